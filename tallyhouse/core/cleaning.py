@@ -18,7 +18,7 @@ def is_complete() -> Column:
 
 def valid_rows(raw: DataFrame, users: DataFrame) -> DataFrame:
     """The complete deliveries of real users. Failed and negative transactions are valid."""
-    return of_real_users(raw.where(is_complete()), users).select(*raw.columns)
+    return of_real_users(raw.where(is_complete()), users)
 
 
 def clean_rows(raw: DataFrame, users: DataFrame, order: Sequence[str] = EXPORT_ORDER) -> DataFrame:

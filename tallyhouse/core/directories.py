@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.membership import having_admitted_id
 from tallyhouse.warehouse.tables import PROMO_CODES
 
 
@@ -30,7 +31,8 @@ def with_test_flag(rows: DataFrame, users: DataFrame, how: str = "left") -> Data
 
 def of_real_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows whose user is in the directory and is not a test user."""
-    return lookup(rows, user_flags(users).where("is_test = 0"), "user_id", "left_semi")
+    flag = F.col("is_test_user")
+    return having_admitted_id(rows, users, "user_id", admits=flag == 0, bars=flag > 0)
 
 
 def user_kind() -> Column:

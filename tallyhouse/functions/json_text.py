@@ -1,13 +1,13 @@
 """Strict reading of JSON objects.
 
-On its own ``from_json`` is too lenient to validate a feed: it accepts single quotes and ``NaN``,
-ignores whatever follows the first value, and respells numbers, so that ``1.50`` reads as ``1.5``.
-The expressions here close those gaps and still leave all parsing to it.
+On their own Spark's JSON functions are too lenient to validate a feed. They ignore whatever follows
+the first value, and ``from_json`` also accepts single quotes and ``NaN`` and respells numbers, so
+that ``1.50`` reads as ``1.5``. The helpers here close those gaps and leave all parsing to Spark.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STANDARD_ONLY = {
@@ -15,71 +15,57 @@ _STANDARD_ONLY = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
-_RESPELLED_NUMBER = r'":\s*+(?:-0|-?[0-9]++[.eE])|\s:'
-_NEXT_BARE_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+_MAY_BE_RESPELLED = r":\s*+(?:-0|-?[0-9]++[.eE])"
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """``text`` as one value of ``data_type``; null unless all of it is standard JSON.
+def _enveloped(text: Column) -> Column:
+    """A parser reaches the envelope's ``end`` only if the text is complete and nothing trails it."""
+    return F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
 
-    The text is parsed inside an envelope that ends with its own checksum. The parser gets that far
-    only if the text is complete and nothing trails it.
-    """
-    checksum = F.hash(text)
-    envelope = F.concat(
-        F.lit('{"body":['), text, F.lit('],"checksum":'), checksum.cast("string"), F.lit("}")
-    )
-    schema = f"body array<{data_type}>, checksum int, corrupt string"
 
-    def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["corrupt"].isNull() & (parsed["checksum"] == checksum)
-        return F.when(is_whole & (F.size(parsed["body"]) == 1), F.get(parsed["body"], 0))
-
-    return F.get(F.transform(F.array(F.from_json(envelope, schema, _STANDARD_ONLY)), unwrap), 0)
+def _computed_once(value: Column) -> Column:
+    """Filters cannot be pushed through a generator, so they do not each repeat the parse."""
+    return F.explode(F.array(value))
 
 
 def _keep_number_spelling(text: Column) -> Column:
     """Put quotes around bare numbers, in those few texts that may hold one Spark would respell."""
     quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
-    return F.when(text.rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
+    return F.when(text.rlike(_MAY_BE_RESPELLED), quoted).otherwise(text)
 
 
-def object_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named top-level fields as text; null unless ``text`` is one JSON object.
+def with_text_fields(rows: DataFrame, name: str, text: Column, fields: Iterable[str]) -> DataFrame:
+    """Add a struct of top-level ``fields`` as text; it is null unless ``text`` is one JSON object.
 
     Strings are unescaped and bare numbers read as they were written.
     """
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    return _parse_whole(_keep_number_spelling(text), f"struct<{fields}>")
-
-
-def object_field_types(text: Column) -> Column:
-    """An array of ``(field_name, json_type)``; null unless ``text`` is one JSON object.
-
-    Every string is first given a leading ``s``, so that the first character of each value tells
-    its type. Of a repeated name the last value counts, as it does when the field is read.
-    """
-    marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-
-    def describe(field: Column) -> Column:
-        first = F.substring(field["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        name = F.substr(field["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
-
-    def last_of_each_name(fields: Column) -> Column:
-        return F.filter(
-            fields, lambda field, at: F.array_position(fields["key"], field["key"]) == at + 1
-        )
-
-    last_first = F.reverse(F.map_entries(_parse_whole(marked, "map<string, string>")))
-    return F.transform(F.get(F.transform(F.array(last_first), last_of_each_name), 0), describe)
+    members = ", ".join(f"`{field}`: string" for field in fields)
+    schema = f"body array<struct<{members}>>, `end` boolean, corrupt string"
+    parsed = F.from_json(_enveloped(_keep_number_spelling(text)), schema, _STANDARD_ONLY)
+    envelope = F.col(name)
+    is_whole = envelope["end"] & envelope["corrupt"].isNull() & (F.size(envelope["body"]) == 1)
+    unwrapped = F.when(is_whole, F.get(envelope["body"], 0))
+    return rows.withColumn(name, _computed_once(parsed)).withColumn(name, unwrapped)
+
+
+def with_variant_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a map of all top-level fields as variants; null unless ``text`` is one JSON object."""
+    parsed = F.try_parse_json(_enveloped(text))
+    has_second_value = F.try_variant_get(name, "$.body[1]", "variant").isNotNull()
+    is_whole = F.try_variant_get(name, "$.end", "boolean") & ~has_second_value
+    unwrapped = F.when(is_whole, F.try_variant_get(name, "$.body[0]", "map<string, variant>"))
+    return rows.withColumn(name, _computed_once(parsed)).withColumn(name, unwrapped)
+
+
+def json_type(variant_schema: Column) -> Column:
+    """JSON's name for the type that ``schema_of_variant`` reports."""
+    return (
+        F.when(variant_schema == "VOID", "null")
+        .when(variant_schema.isin("STRING", "BOOLEAN"), F.lower(variant_schema))
+        .when(variant_schema.startswith("OBJECT"), "object")
+        .when(variant_schema.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )

@@ -12,6 +12,7 @@ from tallyhouse.jobs.directories import load_directories
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.jobs.slots import load_slots
 from tallyhouse.plans.marts import all_marts
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming.ingest import fan_out
@@ -20,15 +21,10 @@ from tallyhouse.warehouse.tables import MARTS, REVENUE_DAILY, TRANSACTIONS_CLEAN
 
 
 def publish_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Store all seven marts, computed from one snapshot and made visible together.
-
-    Pending upserts are folded into the clean table first, so its winners are chosen once and not
-    once per mart.
-    """
-    with warehouse.commit("publish_marts") as commit:
-        if commit.before.uncompacted(TRANSACTIONS_CLEAN):
-            commit.replace(TRANSACTIONS_CLEAN, commit.before.read(TRANSACTIONS_CLEAN))
-        builders = all_marts(LiveTables(commit.after), as_of)
+    """Store all seven marts, computed from one snapshot and made visible together."""
+    with scratch_scope(warehouse.spark), warehouse.commit("publish_marts") as commit:
+        clean = commit.before.read(TRANSACTIONS_CLEAN, settle=True)
+        builders = all_marts(LiveTables(commit.before), clean, as_of)
         map_concurrently(warehouse.spark, lambda m: commit.replace(m, builders[m.name]()), MARTS)
 
 

@@ -51,7 +51,8 @@ class Catalog:
                 return
             for table in MAIN_TABLES:
                 _for_analysts(snapshot, table).createOrReplaceTempView(table.name)
-            for name, build in all_marts(LiveTables(snapshot), self._as_of).items():
+            data = LiveTables(snapshot)
+            for name, build in all_marts(data, data.clean, self._as_of).items():
                 build().createOrReplaceTempView(name)
             self._version = snapshot.manifest.version
 

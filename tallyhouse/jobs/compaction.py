@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.times import month_key
 from tallyhouse.jobs.importing import rehearsal
+from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.sources.dataset import Export
 from tallyhouse.warehouse.snapshot import MONTH, Snapshot
 from tallyhouse.warehouse.store import Warehouse
@@ -35,20 +36,22 @@ def _clustered(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, tables: Iterable[Table], whole: bool = False) -> None:
-    """Rewrite what was added to ``tables`` since their last compaction, or with ``whole`` all of it.
+    """Rewrite the uncompacted part of each table, or with ``whole`` all of it.
 
-    A keyed table is always rewritten whole, and loses its superseded rows. Loaders and streams may
-    go on appending meanwhile.
+    A keyed table loses the superseded rows of that part, and only a whole compaction spares its
+    readers the choice of winners. Loaders and streams may go on appending meanwhile.
     """
     with warehouse.commit("compact") as commit:
         before = commit.before
 
         def rewrite(table: Table) -> None:
-            folders = before.folders(table) if whole else before.uncompacted(table)
-            if folders and table.key:
+            if whole:
                 commit.replace(table, _clustered(before.read(table), table))
-            elif folders:
-                commit.replace(table, _clustered(before.scan(table, folders), table), folders)
+            elif folders := before.uncompacted(table):
+                rows = before.scan(table, folders)
+                if table.key:
+                    rows = latest_by_key(rows, table.key, table.precedence)
+                commit.replace(table, _clustered(rows, table), folders)
 
         map_concurrently(warehouse.spark, rewrite, tables)
 

@@ -2,14 +2,14 @@
 
 A window partitioned by a key sorts the whole of a hot key in one task. Here the rows are first cut
 into blocks of about equal size along ``(key, order)``, so a hot key spans many blocks. Windows run
-within a key's part of one block, and what the other blocks contribute is carried in afterwards.
+within a key's part of one block, and what its other blocks contribute is carried in afterwards.
 
 Only the key of a block's first row can have begun in an earlier block. The carried values thus
 number at most twice the blocks, whatever the data, and are safe to broadcast.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,97 +21,83 @@ _ROW_IN_PARTITION = 2**33 - 1
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Rows grouped by a key and ordered within it. Build one with :func:`ordered_groups`."""
-
-    blocks: DataFrame
-    border_keys: DataFrame
-    key: Sequence[str]
-    order: Sequence[str]
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.blocks.drop("_block")
-
-    def where(self, condition: Column) -> "OrderedGroups":
-        return replace(self, blocks=self.blocks.where(condition))
-
-    def with_running_sums(self, **values: Column) -> "OrderedGroups":
-        """Add the sum of each non-null value over the group's rows up to and including the row."""
-        return self._scan(
-            values,
-            accumulate=F.sum,
-            summarize=F.sum,
-            combine=lambda local, carried: local + F.coalesce(carried, F.lit(0)),
-            direction=F.asc,
-            last_row=Window.currentRow,
-        )
-
-    def with_previous(self, **values: Column) -> "OrderedGroups":
-        """Add each value from the nearest earlier row of the group in which it is not null."""
-        return self._nearest(values, F.asc, F.max_by)
-
-    def with_next(self, **values: Column) -> "OrderedGroups":
-        """Add each value from the nearest later row of the group in which it is not null."""
-        return self._nearest(values, F.desc, F.min_by)
-
-    def _nearest(
-        self, values: dict[str, Column], direction: Callable, outermost: Callable
-    ) -> "OrderedGroups":
-        place = F.struct(*self.order)
-        return self._scan(
-            values,
-            accumulate=lambda value: F.last(value, ignorenulls=True),
-            summarize=lambda value: outermost(value, F.when(value.isNotNull(), place)),
-            combine=F.coalesce,
-            direction=direction,
-            last_row=-1,
-        )
-
-    def _scan(
-        self,
-        values: dict[str, Column],
-        *,
-        accumulate: Callable[[Column], Column],
-        summarize: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        direction: Callable[[str], Column],
-        last_row: int,
-    ) -> "OrderedGroups":
-        """Accumulate within blocks, and combine with the summaries of the blocks passed so far."""
-        part = ["_block", *self.key]
-        rows_so_far = (
-            Window.partitionBy(*part)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, last_row)
-        )
-        blocks_so_far = (
-            Window.partitionBy(*self.key)
-            .orderBy(direction("_block"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carry = F.struct(*[accumulate(F.col(n)).over(blocks_so_far).alias(n) for n in values])
-        carried = (
-            self.blocks.join(F.broadcast(self.border_keys), list(self.key), "left_semi")
-            .groupBy(*part)
-            .agg(*[summarize(value).alias(name) for name, value in values.items()])
-            .select(*part, carry.alias("_carried"))
-        )
-        local = {name: accumulate(value).over(rows_so_far) for name, value in values.items()}
-        whole = {name: combine(F.col(name), F.col("_carried")[name]) for name in values}
-        joined = self.blocks.withColumns(local).join(F.broadcast(carried), part, "left")
-        return replace(self, blocks=joined.withColumns(whole).drop("_carried"))
-
-
-def ordered_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Cut ``rows`` into blocks. The key must not be null, and ``order`` must have no ties in it.
-
-    The cuts come from a sample, so the blocks are written out to fix them for every later pass.
-    """
-    blocks = materialize(
+class Scan:
+    """A value accumulated along a group. Build one with the four functions below."""
+
+    value: Column
+    is_sum: bool
+    backward: bool
+
+    def accumulate(
+        self, value: Column, within: Sequence[str], order: Sequence[str], end: int
+    ) -> Column:
+        """A window over the rows passed so far, ending ``end`` rows from the current one."""
+        direction = F.desc if self.backward else F.asc
+        window = Window.partitionBy(*within).orderBy(*map(direction, order))
+        function = F.sum(value) if self.is_sum else F.last(value, ignorenulls=True)
+        return function.over(window.rowsBetween(Window.unboundedPreceding, end))
+
+    def summarize(self, order: Sequence[str]) -> Column:
+        """An aggregate that gives what a whole block passes on."""
+        if self.is_sum:
+            return F.sum(self.value)
+        outermost = F.min_by if self.backward else F.max_by
+        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        return local + F.coalesce(carried, F.lit(0)) if self.is_sum else F.coalesce(local, carried)
+
+
+def running_sum(value: Column) -> Scan:
+    """The sum of a non-null value from the group's first row through this one."""
+    return Scan(value, is_sum=True, backward=False)
+
+
+def remaining_sum(value: Column) -> Scan:
+    """The sum of a non-null value from this row through the group's last."""
+    return Scan(value, is_sum=True, backward=True)
+
+
+def preceding(value: Column) -> Scan:
+    """The value in the nearest earlier row of the group in which it is not null."""
+    return Scan(value, is_sum=False, backward=False)
+
+
+def following(value: Column) -> Scan:
+    """The value in the nearest later row of the group in which it is not null."""
+    return Scan(value, is_sum=False, backward=True)
+
+
+def _cut_into_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The cuts come from a sample, so the blocks are written out to fix them for every pass."""
+    return materialize(
         rows.repartitionByRange(*key, *order)
         .sortWithinPartitions(*key)
         .withColumn("_block", F.spark_partition_id())
         .withColumn("_opens", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0)
     )
-    return OrderedGroups(blocks.drop("_opens"), blocks.where("_opens").select(*key), key, order)
+
+
+def scan_groups(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan
+) -> DataFrame:
+    """Add a column per scan. The key must not be null, and ``order`` must have no ties within it."""
+    blocks = _cut_into_blocks(rows, key, order)
+    part = ["_block", *key]
+    from_other_blocks = [
+        scan.accumulate(F.col(name), key, ["_block"], end=-1).alias(name)
+        for name, scan in scans.items()
+    ]
+    carried = (
+        blocks.join(F.broadcast(blocks.where("_opens").select(*key)), list(key), "left_semi")
+        .groupBy(*part)
+        .agg(*[scan.summarize(order).alias(name) for name, scan in scans.items()])
+        .select(*part, F.struct(*from_other_blocks).alias("_carried"))
+    )
+    local = {
+        name: scan.accumulate(scan.value, part, order, end=0 if scan.is_sum else -1)
+        for name, scan in scans.items()
+    }
+    whole = [s.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, s in scans.items()]
+    joined = blocks.withColumns(local).join(F.broadcast(carried), part, "left")
+    return joined.select(*rows.columns, *whole)

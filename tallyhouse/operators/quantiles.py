@@ -6,8 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import remaining_sum, running_sum, scan_groups
 
 
 def exact_quantiles(
@@ -18,11 +17,18 @@ def exact_quantiles(
     Spark's own ``percentile`` gathers a group's distinct values in one task. Here they are counted,
     and the counts are summed along the sorted values in balanced blocks.
     """
-    histogram = ordered_groups(rows.groupBy(*key, value).count(), key, [value])
-    sizes = histogram.rows.groupBy(*key).agg(F.sum("count").alias("_size"))
-    reached = histogram.with_running_sums(_reached=F.col("count")).rows
+    count = F.col("count")
+    histogram = scan_groups(
+        rows.groupBy(*key, value).count(),
+        key,
+        [value],
+        _reached=running_sum(count),
+        _remaining=remaining_sum(count),
+    )
+    reached = F.col("_reached")
+    size = reached + F.col("_remaining") - count
     quantiles = [
-        F.expr(f"min({value}) FILTER (WHERE _reached * {q.denominator} >= _size * {q.numerator})")
-        for q in fractions.values()
+        F.min(F.when(reached * q.denominator >= size * q.numerator, F.col(value))).alias(name)
+        for name, q in fractions.items()
     ]
-    return lookup(reached, sizes, key).groupBy(*key).agg(*quantiles).toDF(*key, *fractions)
+    return histogram.groupBy(*key).agg(*quantiles)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.core.directories import user_kind, with_test_flag
 from tallyhouse.functions import rules
-from tallyhouse.plans.marts import count_and_total, user_days
+from tallyhouse.operators.cube import cube_with_distinct
+from tallyhouse.plans.marts import user_days
 from tallyhouse.sources.dataset import open_dataset
 
 ROLLING_SPANS = (1, 7, 28)
@@ -67,19 +68,17 @@ def rolling_users(clean: DataFrame) -> DataFrame:
 
 
 def filter_cube(clean: DataFrame) -> DataFrame:
-    """Rows are summed per user and finest cell before the cube multiplies them by sixteen."""
+    """Amounts are given only within one currency, as different ones do not add up."""
     dimensions = ["date", "transaction_type", "currency", "status"]
     counted = clean.where(rules.has_allowed_sign()).withColumn("date", rules.created_date())
-    within_one_currency = F.grouping("currency") == 0
-    return (
-        count_and_total(counted, "user_id", *dimensions)
-        .cube(*dimensions)
-        .agg(
-            F.sum("tx_count").alias("tx_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.when(within_one_currency, F.sum("total_amount")).alias("total_amount"),
-        )
-        .where("tx_count > 0")
+    cells = cube_with_distinct(
+        counted, dimensions, "user_id", tx_count=F.lit(1), total_amount=F.col("amount")
+    )
+    return cells.selectExpr(
+        *dimensions,
+        "tx_count",
+        "distinct_count AS user_count",
+        "if(currency IS NULL, NULL, total_amount) AS total_amount",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import period
 from tallyhouse.functions import rules
-from tallyhouse.functions.json_text import object_field_types, object_fields
+from tallyhouse.functions.json_text import json_type, with_variant_fields
 from tallyhouse.functions.times import SLOT, read_time, time_form_name
 from tallyhouse.sources.dataset import Export
 from tallyhouse.sources.landing import FEEDS, TRANSACTION_FEED, Feed, Landing, is_blank_line
@@ -82,17 +82,16 @@ def audit_slots(landing: Landing, raw: DataFrame, first_day: date, last_day: dat
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
-    """Messages are counted per shape first; only the few distinct shapes are taken apart."""
-    payload = F.col("payload")
-    names_its_kind = F.expr("array_contains(fields, ('_source' AS field_name, 'string' AS json_type))")
-    kind = F.when(names_its_kind, object_fields(payload, ["_source"])["_source"]).otherwise("")
+    """Unlike decoding, this also covers undeclared fields and values of the wrong type."""
+    tag = F.col("fields")["_source"]
+    kind = F.when(F.schema_of_variant(tag) == "STRING", tag.cast("string")).otherwise("")
+    value_type = json_type(F.schema_of_variant("value")).alias("json_type")
     return (
-        messages.select("message_id", "received_at", "payload")
-        .distinct()
-        .withColumn("fields", F.explode(F.array(object_field_types(payload))))
+        with_variant_fields(messages.distinct(), "fields", F.col("payload"))
         .withColumn("event_kind", kind)
-        .select("event_kind", "received_at", F.inline("fields"))
-        .groupBy("event_kind", "field_name", "json_type")
+        .select("event_kind", "received_at", F.explode_outer("fields").alias("field_name", "value"))
+        .where("field_name IS NOT NULL")
+        .groupBy("event_kind", "field_name", value_type)
         .agg(
             F.count("*").alias("message_count"),
             F.min("received_at").alias("first_seen"),

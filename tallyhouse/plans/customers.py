@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.core.rates import to_base_currency, with_closing_rate
 from tallyhouse.functions import rules
 from tallyhouse.functions.times import follows_within, time_slice
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import running_sum, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import open_dataset
@@ -48,11 +48,13 @@ def sessions(clean: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def running_spend(clean: DataFrame) -> DataFrame:
     columns = ["transaction_id", "user_id", "currency", "created_at", "signed_amount"]
     entries = clean.where(rules.is_revenue()).withColumn("signed_amount", rules.signed_amount())
-    statements = ordered_groups(
-        entries.select(*columns), ["user_id", "currency"], ["created_at", "transaction_id"]
+    return scan_groups(
+        entries.select(*columns),
+        key=["user_id", "currency"],
+        order=["created_at", "transaction_id"],
+        entry_no=running_sum(F.lit(1)),
+        running_spend=running_sum(F.col("signed_amount")),
     )
-    summed = statements.with_running_sums(entry_no=F.lit(1), running_spend=F.col("signed_amount"))
-    return summed.rows.select(*columns, "entry_no", "running_spend")
 
 
 def value_scores(clean: DataFrame, rates: DataFrame) -> DataFrame:

@@ -9,7 +9,14 @@ from tallyhouse.core.cleaning import is_complete, valid_rows
 from tallyhouse.core.directories import with_test_flag
 from tallyhouse.functions import rules
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import (
+    following,
+    preceding,
+    remaining_sum,
+    running_sum,
+    scan_groups,
+)
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import open_dataset
 from tallyhouse.warehouse.tables import CONTENT
 
@@ -49,30 +56,49 @@ def id_conflicts(raw: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def version_history(valid: DataFrame, order: Sequence[str]) -> DataFrame:
+def _successive_versions(valid: DataFrame, order: Sequence[str]) -> DataFrame:
     """A version is a run of deliveries with equal content; the next one's start gives its end."""
     terms = {f"_order_{n}": F.expr(term) for n, term in enumerate(order)}
+    key, order, content = ["transaction_id"], list(terms), F.struct(*CONTENT)
+    deliveries = scan_groups(
+        valid.withColumns(terms).selectExpr(*key, *CONTENT, "_loaded_at AS valid_from", *order),
+        key,
+        order,
+        previous=preceding(content),
+        from_here=remaining_sum(F.lit(1)),
+    )
+    versions = scan_groups(
+        deliveries.where(~content.eqNullSafe(F.col("previous"))).drop("previous"),
+        key,
+        order,
+        version_no=running_sum(F.lit(1)),
+        from_next=following(F.col("from_here")),
+        valid_to=following(F.col("valid_from")),
+    )
+    return versions.withColumn("deliveries", F.expr("from_here - coalesce(from_next, 0)"))
+
+
+def version_history(valid: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Most ids never change and need only an aggregate. The deliveries of the rest are ordered."""
     content = F.struct(*CONTENT)
-    deliveries = valid.withColumns(terms).select("transaction_id", *CONTENT, "_loaded_at", *terms)
-    is_start = ~content.eqNullSafe(F.col("previous"))
-    versions = (
-        ordered_groups(deliveries, ["transaction_id"], list(terms))
-        .with_running_sums(place=F.lit(1))
-        .with_previous(previous=content)
-        .where(is_start)
-        .with_running_sums(version_no=F.lit(1))
-        .with_next(next_place=F.col("place"), valid_to=F.col("_loaded_at"))
+    ids = materialize(
+        valid.groupBy("transaction_id").agg(
+            F.min(content).alias("content"),
+            (F.min(content) != F.max(content)).alias("changes"),
+            F.count("*").alias("deliveries"),
+            F.min("_loaded_at").alias("valid_from"),
+        )
     )
-    totals = valid.groupBy("transaction_id").count()
-    end = F.coalesce("next_place", F.col("count") + 1)
-    return lookup(versions.rows, totals, "transaction_id").select(
+    steady = ids.where("NOT changes").selectExpr(
         "transaction_id",
-        "version_no",
-        *CONTENT,
-        (end - F.col("place")).alias("deliveries"),
-        F.col("_loaded_at").alias("valid_from"),
-        "valid_to",
+        "1L AS version_no",
+        "content.*",
+        "deliveries",
+        "valid_from",
+        "timestamp(NULL) AS valid_to",
     )
+    changing = lookup(valid, ids.where("changes"), "transaction_id", "left_semi")
+    return steady.union(_successive_versions(changing, order).select(*steady.columns))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,9 +137,10 @@ def cohort_users(clean: DataFrame) -> DataFrame:
     )
 
 
-def all_marts(data: Dataset, as_of: date | None = None) -> dict[str, Callable[[], DataFrame]]:
+def all_marts(
+    data: Dataset, clean: DataFrame, as_of: date | None = None
+) -> dict[str, Callable[[], DataFrame]]:
     """For the name under which each mart is published, a function that builds it."""
-    clean = data.clean
     return {
         "mart_hourly_distribution": lambda: hourly_distribution(clean),
         "mart_purchases_hourly": lambda: purchases_hourly(clean),

@@ -8,7 +8,7 @@ from tallyhouse.core.directories import current_promos
 from tallyhouse.core.rates import to_base_currency, with_closing_rate
 from tallyhouse.functions import rules
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import running_sum, scan_groups
 from tallyhouse.operators.overlap import overlapping_sets
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import open_dataset
@@ -17,8 +17,8 @@ from tallyhouse.sources.dataset import open_dataset
 def judge_uses(clean: DataFrame, promo_codes: DataFrame) -> DataFrame:
     columns = ["transaction_id", "promo_code_id", "user_id", "created_at"]
     uses = clean.where(rules.is_promo_use()).select(*columns)
-    in_order = ordered_groups(uses, ["promo_code_id"], ["created_at", "transaction_id"])
-    numbered = in_order.with_running_sums(use_number=F.lit(1)).rows
+    in_time = ["created_at", "transaction_id"]
+    numbered = scan_groups(uses, ["promo_code_id"], in_time, use_number=running_sum(F.lit(1)))
     return lookup(numbered, current_promos(promo_codes), "promo_code_id").select(
         *columns,
         "use_number",

@@ -9,7 +9,7 @@ from tallyhouse.core.cancellations import with_cancelled_flag
 from tallyhouse.functions import rules
 from tallyhouse.functions.times import follows_within, hour_bucket, seconds_between, time_slice
 from tallyhouse.operators.joins import having_keys, lookup
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import following, preceding, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.trailing import trailing_sums
 from tallyhouse.scratch import materialize
@@ -39,7 +39,7 @@ def recoveries(clean: DataFrame, seconds: int = 3600) -> DataFrame:
     )
     troubled = having_keys(attempts, attempts.where("NOT completed"), *payment)
     completion = F.when(F.col("completed"), F.struct("created_at", "transaction_id"))
-    followed = ordered_groups(troubled, payment, order).with_next(retry=completion).rows
+    followed = scan_groups(troubled, payment, order, retry=following(completion))
     in_time = follows_within("created_at", "retry.created_at", seconds)
     return followed.where("NOT completed").select(
         "transaction_id",
@@ -56,7 +56,7 @@ def double_charges(clean: DataFrame, seconds: int = 60) -> DataFrame:
     charge = ["user_id", "amount", "currency"]
     order = ["created_at", "transaction_id"]
     purchases = clean.where(rules.is_purchase() & rules.has_time()).select(*charge, *order)
-    preceded = ordered_groups(purchases, charge, order).with_previous(last=F.struct(*order)).rows
+    preceded = scan_groups(purchases, charge, order, last=preceding(F.struct(*order)))
     return preceded.where(follows_within("last.created_at", "created_at", seconds)).select(
         "transaction_id",
         *charge,

@@ -11,6 +11,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet keeps no statistics for the default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM interprets larger generated methods instead of compiling them, which made decoding
+    # three times slower than letting Spark split the work.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A JSON object may repeat a name. The last value counts, as it does in ``from_json``.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 STARTUP_SETTINGS = {

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import object_fields
+from tallyhouse.functions.json_text import with_text_fields
 from tallyhouse.functions.numbers import to_amount, to_flag, to_id, to_rate
 from tallyhouse.functions.times import read_day
 
@@ -77,8 +77,7 @@ def decode(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     A row is broken if its text is not one JSON object or if a field breaks its type. An absent
     field is null, and undeclared fields are ignored.
     """
-    # Filters cannot be pushed through a generator, so the text is parsed once and not per filter.
-    parsed = rows.withColumn("_text", F.explode(F.array(object_fields(F.col(text), fields))))
+    parsed = with_text_fields(rows, "_text", F.col(text), fields)
     typed = parsed.withColumns({n: kind.read(F.col(f"_text.{n}")) for n, kind in fields.items()})
     faults = [
         f"{name} IS NULL" if kind.required else f"({name} IS NULL AND _text.{name} IS NOT NULL)"

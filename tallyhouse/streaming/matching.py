@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import follows_within, seconds_between
 from tallyhouse.operators.joins import having_keys
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import preceding, scan_groups
 from tallyhouse.scratch import cached, materialize
 from tallyhouse.sources.topic import decode_events
 from tallyhouse.streaming.ingest import replay
@@ -51,11 +51,11 @@ def match_cancellations(cancellations: DataFrame, candidates: DataFrame) -> Data
     cancelled = cancellations.withColumn("time", F.col("cancelled_at"))
     timeline = made.unionByName(cancelled, allowMissingColumns=True)
     # ``cancelled_at`` is null for a transaction, which so sorts before a cancellation at its time.
-    in_order = ordered_groups(timeline, [_ID], ["time", "cancelled_at", "message_id"])
+    order = ["time", "cancelled_at", "message_id"]
     is_recent = follows_within("nearest.created_at", "cancelled_at", MATCH_HOURS * 3600)
     return (
-        in_order.with_previous(nearest=F.col("original"))
-        .rows.where("cancelled_at IS NOT NULL")
+        scan_groups(timeline, [_ID], order, nearest=preceding(F.col("original")))
+        .where("cancelled_at IS NOT NULL")
         .withColumn("match", F.when(is_recent, F.col("nearest")))
         .select(
             *_CANCELLATION,

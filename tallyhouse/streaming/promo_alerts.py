@@ -11,7 +11,7 @@ from tallyhouse.core.cleaning import is_complete, valid_rows
 from tallyhouse.functions import rules
 from tallyhouse.operators.joins import having_keys, lookup
 from tallyhouse.operators.latest import latest_by_key
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import running_sum, scan_groups
 from tallyhouse.plans.marts import promo_usage
 from tallyhouse.scratch import materialize
 from tallyhouse.streaming.ingest import replay
@@ -77,7 +77,7 @@ def _unheard_uses(tables: Snapshot, uses: DataFrame) -> DataFrame:
 def _first_excess(tables: Snapshot, counters: DataFrame) -> DataFrame:
     """For each of ``counters``, the ``alert``: its first streamed use that exceeds the limit."""
     uses = tables.read_matching(STREAMED_PROMO_USES, counters, _CODE)
-    numbered = ordered_groups(uses, [_CODE], _ARRIVAL).with_running_sums(number=F.lit(1)).rows
+    numbered = scan_groups(uses, [_CODE], _ARRIVAL, number=running_sum(F.lit(1)))
     excess = counters.selectExpr(_CODE, "greatest(max_uses - stored_uses, 0) + 1 AS number")
     alert = F.struct("transaction_id", F.col("received_at").alias("alerted_at"), "message_id")
     return lookup(numbered, excess, [_CODE, "number"], "inner").select(_CODE, alert.alias("alert"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.core.cleaning import valid_rows
 from tallyhouse.functions import rules
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import following, scan_groups
 from tallyhouse.scratch import materialize
 from tallyhouse.streaming.ingest import replay
 from tallyhouse.streaming.job import StreamJob
@@ -45,9 +45,8 @@ def find_streaks(outcomes: DataFrame) -> DataFrame:
     """Failures belong to the same streak if the same success, or none yet, follows them."""
     success = F.when(~F.col("failed"), F.col("message_id"))
     return (
-        ordered_groups(outcomes, ["user_id"], _ARRIVAL)
-        .with_next(ended_by=success)
-        .rows.where("failed")
+        scan_groups(outcomes, ["user_id"], _ARRIVAL, ended_by=following(success))
+        .where("failed")
         .groupBy("user_id", "ended_by")
         .agg(
             F.min_by("message_id", F.struct(*_ARRIVAL)).alias("first_message_id"),

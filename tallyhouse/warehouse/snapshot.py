@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.times import month_key
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.manifest import ATTACHED, COMPACTED, Folder, Manifest
 from tallyhouse.warehouse.tables import Table
 
@@ -27,23 +28,26 @@ class Snapshot:
     def uncompacted(self, table: Table) -> list[Folder]:
         return [folder for folder in self.folders(table) if folder.kind != COMPACTED]
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, settle: bool = False) -> DataFrame:
         """The table's current rows.
 
         In a keyed table only the keys written since the last compaction need a winner to be chosen;
-        the other compacted rows pass straight through.
+        the other compacted rows pass straight through. With ``settle`` the winners are chosen now
+        and written to scratch, which pays off if the result is read several times.
         """
         recent = self.uncompacted(table)
         if not (table.key and recent):
             return self.scan(table)
+        key, rivals = list(table.key), self.scan(table, recent)
         compacted = [folder for folder in self.folders(table) if folder.kind == COMPACTED]
-        if not compacted:
-            return latest_by_key(self.scan(table), table.key, table.precedence)
-        old, new, key = self.scan(table, compacted), self.scan(table, recent), list(table.key)
-        touched = new.select(*key).distinct()
-        rivals = old.join(touched, key, "left_semi").unionByName(new)
+        if compacted:
+            old, touched = self.scan(table, compacted), rivals.select(*key).distinct()
+            untouched = old.join(touched, key, "left_anti")
+            rivals = rivals.unionByName(old.join(touched, key, "left_semi"))
         winners = latest_by_key(rivals, key, table.precedence)
-        return old.join(touched, key, "left_anti").unionByName(winners).select(*table.columns)
+        if settle:
+            winners = materialize(winners)
+        return winners.unionByName(untouched) if compacted else winners
 
     def read_matching(self, table: Table, others: DataFrame, *columns: str) -> DataFrame:
         """A keyed table's current rows that agree with some row of ``others`` in key ``columns``."""

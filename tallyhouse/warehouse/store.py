@@ -64,7 +64,7 @@ class Commit:
 
     def attach(self, table: Table, path: str) -> None:
         """Make an existing Parquet dataset part of the table without copying or changing it."""
-        self._added[table.name].append(Folder(str(SharedPath(self.before.spark, path)), ATTACHED))
+        self._add(table, Folder(str(SharedPath(self.before.spark, path)), ATTACHED))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, which for a keyed table is an upsert. Returns them as stored."""
@@ -80,11 +80,12 @@ class Commit:
     ) -> DataFrame:
         """Put ``rows`` in the place of the table as the run found it, or of some of its folders.
 
-        A keyed table must be replaced whole, with one row per key. Rows that other jobs append in
-        the meantime stay. The old folders are left on storage for readers that still use them.
+        A whole keyed table must be given one row per key. Rows that other jobs append in the
+        meantime stay. The old folders are left on storage for readers that still use them.
         """
         self._replaced[table.name] = self.before.folders(table) if folders is None else folders
-        return self._write(table, rows, COMPACTED)
+        has_rivals = table.key and set(self.before.folders(table)) - set(self._replaced[table.name])
+        return self._write(table, rows, APPENDED if has_rivals else COMPACTED)
 
     def apply(self, latest: Manifest) -> Manifest:
         """The manifest that follows ``latest`` once these changes are made."""
@@ -116,6 +117,10 @@ class Commit:
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *map(F.expr, table.sort_by))
         rows.write.partitionBy(partitions).parquet(f"{self.before.root}/{table.name}/{folder.path}")
+        return self._add(table, folder)
+
+    def _add(self, table: Table, folder: Folder) -> DataFrame:
+        """Empty folders are not listed, so a table has folders exactly if it has rows."""
         stored = self.before.scan(table, [folder])
         if not stored.isEmpty():
             self._added[table.name].append(folder)
