@@ -19,6 +19,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    @property
+    def depth(self) -> int:
+        return self._path.depth()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -27,6 +31,9 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -26,8 +26,8 @@ def _enveloped(text: Column) -> Column:
     return F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
 
 
-def _computed_once(value: Column) -> Column:
-    """Filters cannot be pushed through a generator, so they do not each repeat the parse."""
+def computed_once(value: Column) -> Column:
+    """Filters cannot be pushed through a generator, so they do not each repeat the work."""
     return F.explode(F.array(value))
 
 
@@ -48,7 +48,7 @@ def with_text_fields(rows: DataFrame, name: str, text: Column, fields: Iterable[
     envelope = F.col(name)
     is_whole = envelope["end"] & envelope["corrupt"].isNull() & (F.size(envelope["body"]) == 1)
     unwrapped = F.when(is_whole, F.get(envelope["body"], 0))
-    return rows.withColumn(name, _computed_once(parsed)).withColumn(name, unwrapped)
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, unwrapped)
 
 
 def with_variant_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -57,7 +57,7 @@ def with_variant_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
     has_second_value = F.try_variant_get(name, "$.body[1]", "variant").isNotNull()
     is_whole = F.try_variant_get(name, "$.end", "boolean") & ~has_second_value
     unwrapped = F.when(is_whole, F.try_variant_get(name, "$.body[0]", "map<string, variant>"))
-    return rows.withColumn(name, _computed_once(parsed)).withColumn(name, unwrapped)
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, unwrapped)
 
 
 def json_type(variant_schema: Column) -> Column:

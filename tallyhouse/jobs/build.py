@@ -17,7 +17,13 @@ from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming.ingest import fan_out
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.tables import MARTS, REVENUE_DAILY, TRANSACTIONS_CLEAN
+from tallyhouse.warehouse.tables import (
+    CANCELLATIONS_RAW,
+    MARTS,
+    REJECTS,
+    REVENUE_DAILY,
+    TRANSACTIONS_CLEAN,
+)
 
 
 def publish_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
@@ -58,3 +64,13 @@ def warehouse_end_to_end(
     warehouse = rehearsal(export)
     build_warehouse(warehouse, export.landing, export.message_stream, clock, clock.date())
     return warehouse.read(REVENUE_DAILY).orderBy("date")
+
+
+def rejected_records(
+    spark: SparkSession, data_dir: str, clock: datetime = period.CLOSING_TIME
+) -> DataFrame:
+    """The file lines and messages that a build sets aside, with their text, for their producers."""
+    export = Export(spark, data_dir)
+    warehouse = rehearsal(export)
+    load_days(warehouse, export.landing, CANCELLATIONS_RAW, clock=clock)
+    return fan_out([REJECTS]).drain(warehouse, export.message_stream).read(REJECTS)

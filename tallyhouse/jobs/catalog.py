@@ -1,6 +1,7 @@
 """Make a warehouse's tables and marts readable by name in Spark SQL."""
 
 import threading
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,21 @@ def _for_analysts(snapshot: Snapshot, table: Table) -> DataFrame:
 
 
 class Catalog:
-    """Views in the session for the seven tables and the seven marts.
+    """Views in the session for the seven main tables, any ``other_tables`` and the seven marts.
 
     Marts hold no rows; each read computes them from the tables. Spark fixes a view's list of files
     when the view is declared, so the views are declared again after every commit through
     ``warehouse``, and :meth:`sql` first looks for commits that other applications made.
     """
 
-    def __init__(self, warehouse: Warehouse, as_of: date | None = None):
+    def __init__(
+        self, warehouse: Warehouse, as_of: date | None = None, other_tables: Iterable[Table] = ()
+    ):
+        self._tables = {*MAIN_TABLES, *other_tables}
         self._warehouse = warehouse
         self._as_of = as_of
         self._version = None
         self._lock = threading.Lock()
-        create_tables(warehouse)
         self.refresh()
         warehouse.after_commit.append(self.refresh)
 
@@ -49,7 +52,7 @@ class Catalog:
             snapshot = self._warehouse.snapshot()
             if snapshot.manifest.version == self._version:
                 return
-            for table in MAIN_TABLES:
+            for table in self._tables:
                 _for_analysts(snapshot, table).createOrReplaceTempView(table.name)
             data = LiveTables(snapshot)
             for name, build in all_marts(data, data.clean, self._as_of).items():
@@ -70,4 +73,6 @@ class Catalog:
 
 def register_warehouse(spark: SparkSession, data_dir: str, as_of: date = period.AS_OF) -> DataFrame:
     """Make an export's tables and the marts readable by name in SQL, and count each one's rows."""
-    return Catalog(rehearsal(Export(spark, data_dir), *MAIN_TABLES), as_of).row_counts()
+    warehouse = rehearsal(Export(spark, data_dir), *MAIN_TABLES)
+    create_tables(warehouse)
+    return Catalog(warehouse, as_of).row_counts()

@@ -45,7 +45,7 @@ def compact(warehouse: Warehouse, tables: Iterable[Table], whole: bool = False)
         before = commit.before
 
         def rewrite(table: Table) -> None:
-            if whole:
+            if whole and before.folders(table):
                 commit.replace(table, _clustered(before.read(table), table))
             elif folders := before.uncompacted(table):
                 rows = before.scan(table, folders)

@@ -55,8 +55,7 @@ def load_days(
 
 def _report(before: Snapshot, after: Snapshot, table: Table, days: DataFrame) -> DataFrame:
     feed = _READERS[table].feed
-    new_folders = set(after.folders(FILE_LOADS)) - set(before.folders(FILE_LOADS))
-    attempts = after.scan(FILE_LOADS, list(new_folders)).where(F.col("feed") == feed.name)
+    attempts = after.added_since(before, FILE_LOADS).where(F.col("feed") == feed.name)
     skipped = loaded_batches(before, feed).distinct().withColumn("earlier", F.lit("skipped"))
     stored = after.read(table).groupBy(F.col("_batch_date").alias("batch_date")).count()
     return (

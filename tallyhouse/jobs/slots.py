@@ -13,6 +13,7 @@ from tallyhouse.sources.dataset import Export
 from tallyhouse.sources.landing import TRANSACTION_FEED, Landing
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import (
+    FILE_LOADS,
     TIE_BREAK_COLUMNS,
     TRANSACTIONS_CLEAN,
     TRANSACTIONS_RAW,
@@ -55,6 +56,18 @@ def load_transaction_slots(
     return load_slots(rehearsal(export, TRANSACTIONS_RAW), export.landing, clock=clock)
 
 
+def backfill_report(
+    spark: SparkSession, data_dir: str, clock: datetime = period.CLOSING_TIME
+) -> DataFrame:
+    """Backfill an export's transaction files, and report each slot that was loaded or failed."""
+    export = Export(spark, data_dir)
+    warehouse = rehearsal(export, TRANSACTIONS_RAW)
+    before = warehouse.snapshot()
+    load_slots(warehouse, export.landing, clock=clock)
+    attempts = warehouse.snapshot().added_since(before, FILE_LOADS)
+    return attempts.selectExpr("batch AS batch_id", "outcome", "broken_lines", "appended_rows")
+
+
 def merge_slots_into_clean(
     spark: SparkSession, data_dir: str, clock: datetime = period.CLOSING_TIME
 ) -> DataFrame:

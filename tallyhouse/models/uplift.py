@@ -50,6 +50,48 @@ def _shopping_days(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _effects(treated: DataFrame, controls: DataFrame) -> DataFrame:
+    """Per code, the treated users' ``change`` beyond the mean change of their strata's controls.
+
+    All treated users of a stratum share the error of that mean, so it does not average out among
+    them and enters the standard error as a term of its own.
+    """
+    baselines = (
+        controls.groupBy(*_STRATUM)
+        .agg(
+            F.count("*").alias("controls"),
+            F.avg("change").alias("baseline"),
+            (F.variance("change") / F.count("*")).alias("baseline_variance"),
+        )
+        .where(F.col("controls") >= MIN_CONTROLS)
+    )
+    effect = F.col("change") - F.col("baseline")
+    per_stratum = (
+        lookup(treated, baselines, _STRATUM)
+        .groupBy("promo_code_id", *_STRATUM)
+        .agg(
+            F.count("*").alias("treated"),
+            F.count(effect).alias("matched"),
+            F.sum(F.when(effect.isNotNull(), F.col("spend_after"))).alias("spend"),
+            F.sum(effect).alias("effect"),
+            F.sum(effect**2).alias("effect_squared"),
+            (F.max("baseline_variance") * F.count(effect) ** 2).alias("shared_variance"),
+        )
+    )
+    matched, total = F.sum("matched"), F.sum("effect")
+    squares = F.sum("effect_squared") - F.try_divide(total**2, matched)
+    spread = F.try_divide(F.abs(squares), matched - 1)
+    total_variance = spread * matched + F.sum("shared_variance")
+    return per_stratum.groupBy("promo_code_id").agg(
+        F.sum("treated").alias("treated_users"),
+        matched.alias("matched_users"),
+        F.try_divide(F.sum("spend"), matched).alias("spend_per_user_tgrk"),
+        F.try_divide(total, matched).alias("uplift_per_user_tgrk"),
+        F.try_divide(F.sqrt(total_variance), matched).alias("standard_error_tgrk"),
+        total.alias("total_uplift_tgrk"),
+    )
+
+
 def estimate_uplift(clean: DataFrame, promo_codes: DataFrame, rates: DataFrame) -> DataFrame:
     """Controls are averaged per stratum, so users are never paired with one another.
 
@@ -62,26 +104,13 @@ def estimate_uplift(clean: DataFrame, promo_codes: DataFrame, rates: DataFrame)
         .agg(F.count("*").alias("purchases"), F.sum(to_base_currency("amount")).alias("spend"))
     )
     days = materialize(_shopping_days(baskets))
-    controls = (
-        days.where("NOT used_promo")
-        .groupBy(*_STRATUM)
-        .agg(F.when(F.count("*") >= MIN_CONTROLS, F.avg("change")).alias("expected_change"))
-    )
     first_uses = (
         baskets.where(rules.has_promo())
         .groupBy("promo_code_id", "user_id")
         .agg(F.min("date").alias("date"))
     )
-    treated = lookup(lookup(first_uses, days, ["user_id", "date"]), controls, _STRATUM)
-    effect = F.col("change") - F.col("expected_change")
-    effects = treated.groupBy("promo_code_id").agg(
-        F.count("*").alias("treated_users"),
-        F.count(effect).alias("matched_users"),
-        F.avg(F.when(effect.isNotNull(), F.col("spend_after"))).alias("spend_per_user_tgrk"),
-        F.avg(effect).alias("uplift_per_user_tgrk"),
-        F.try_divide(F.stddev(effect), F.sqrt(F.count(effect))).alias("standard_error_tgrk"),
-        F.sum(effect).alias("total_uplift_tgrk"),
-    )
+    treated = lookup(first_uses, days, ["user_id", "date"])
+    effects = _effects(treated, controls=days.where("NOT used_promo"))
     listed = current_promos(promo_codes).select("promo_code_id", "code")
     return listed.join(effects, "promo_code_id", "left").fillna(0, ["treated_users", "matched_users"])
 

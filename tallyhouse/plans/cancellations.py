@@ -9,6 +9,7 @@ from tallyhouse.core.cancellations import (
     with_cancelled_flag,
 )
 from tallyhouse.functions import rules
+from tallyhouse.plans.marts import cancellations_by_reason
 from tallyhouse.sources.dataset import open_dataset
 
 
@@ -62,6 +63,12 @@ def dedup_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     return unite_copies(open_dataset(spark, data_dir).cancellations)
 
 
+def cancellations_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancellations mart without its double counting of copies that came by both channels."""
+    data = open_dataset(spark, data_dir)
+    return cancellations_by_reason(unite_copies(data.cancellations), data.clean)
+
+
 def cancellation_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each day's clean transactions that were cancelled at least once."""
     data = open_dataset(spark, data_dir)

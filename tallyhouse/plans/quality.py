@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.core.directories import current_promos, user_kind, with_test_flag
 from tallyhouse.core.rates import RATE_PRECEDENCE
 from tallyhouse.functions import rules
-from tallyhouse.functions.times import MICROS_PER_SECOND, follows_within
+from tallyhouse.functions.times import MICROS_PER_SECOND, follows_within, time_slice
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.dataset import open_dataset
 from tallyhouse.warehouse.tables import CONTENT
@@ -77,6 +77,33 @@ def reconcile_channels(raw: DataFrame) -> DataFrame:
     )
 
 
+def find_outages(raw: DataFrame, slot_seconds: int = 600, min_missed: int = 5) -> DataFrame:
+    """Runs of slots, by creation time, in which one channel delivered nothing but the other did.
+
+    A slot without any traffic neither starts nor ends a run. The windows hold one row per slot.
+    """
+    slots = (
+        raw.where(rules.has_time() & (rules.from_file() | rules.from_stream()))
+        .groupBy(time_slice("created_at", slot_seconds).alias("slot"))
+        .agg(F.count("*").alias("rows"), F.collect_set("_source").alias("heard"))
+        .withColumn("silent_channel", F.explode(F.lit([rules.FILE_CHANNEL, rules.STREAM_CHANNEL])))
+    )
+    was_heard = F.array_contains("heard", F.col("silent_channel"))
+    in_time = Window.partitionBy("silent_channel").orderBy("slot")
+    return (
+        slots.withColumn("last_heard", F.max(F.when(was_heard, F.col("slot"))).over(in_time))
+        .where(~was_heard)
+        .groupBy("silent_channel", "last_heard")
+        .agg(
+            F.timestamp_seconds(F.min("slot") * slot_seconds).alias("silent_from"),
+            F.timestamp_seconds((F.max("slot") + 1) * slot_seconds).alias("silent_until"),
+            F.sum("rows").alias("missed_rows"),
+        )
+        .where(F.col("missed_rows") >= min_missed)
+        .drop("last_heard")
+    )
+
+
 def missing_ids(
     raw: DataFrame, cancellations: DataFrame, users: DataFrame, promo_codes: DataFrame
 ) -> DataFrame:
@@ -137,6 +164,11 @@ def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_channels(open_dataset(spark, data_dir).raw)
 
 
+def channel_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans in which files or the stream were silent while the other channel carried traffic."""
+    return find_outages(open_dataset(spark, data_dir).raw)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user, promo and transaction ids that rows point to although they do not exist."""
     data = open_dataset(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import SharedPath
 from tallyhouse.functions.times import DAY, SLOT, TimeForm
 from tallyhouse.sources import wire
 
@@ -104,18 +105,23 @@ class LandingFolder:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             listing = reader.load([])
-        return _fitting(listing.select(self._below_root("path", feed)), feed)
+        return _fitting(listing.select(self._below_root("path")), feed)
 
     def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
         paths = [f"{self.root}/{row.file_path}" for row in files.select("file_path").collect()]
+        return self._read(paths).join(F.broadcast(files), "file_path")
+
+    def all_lines(self) -> DataFrame:
+        """``file_path`` and ``line_text`` of every file, whether or not it belongs to a feed."""
+        return self._read([self.root])
+
+    def _read(self, paths: list[str]) -> DataFrame:
         text = self.spark.read.text(paths, recursiveFileLookup=True)
-        path = self._below_root("_metadata.file_path", feed)
-        lines = text.select(path, F.col("value").alias("line_text"))
-        return lines.join(F.broadcast(files), "file_path")
+        return text.select(self._below_root("_metadata.file_path"), text.value.alias("line_text"))
 
-    @staticmethod
-    def _below_root(column: str, feed: Feed) -> Column:
-        return F.substring_index(column, "/", -len(feed.layout.split("/"))).alias("file_path")
+    def _below_root(self, url: str) -> Column:
+        root = rf"\A[^:]+:(//[^/]*)?+(/[^/]+){{{SharedPath(self.spark, self.root).depth}}}/"
+        return F.regexp_replace(url, root, "").alias("file_path")
 
 
 @dataclass(frozen=True)
@@ -133,4 +139,5 @@ class LandingArchive:
         return _fitting(self.table(feed.archive).select("file_path").distinct(), feed)
 
     def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
-        return self.table(feed.archive).drop("line_id").join(F.broadcast(files), "file_path")
+        lines = self.table(feed.archive).drop("line_id").join(F.broadcast(files), "file_path")
+        return wire.spread_if_small(lines, f"{self.folder}/{feed.archive}.parquet")

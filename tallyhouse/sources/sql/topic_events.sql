@@ -1,13 +1,13 @@
 -- Each message that is not blank, with its fields; they are null if it is broken.
 WITH messages AS (
-    SELECT message_id, timezone('UTC', received_at) AS received_at,
+    SELECT message_id, timezone('UTC', received_at) AS received_at, payload,
         CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
     FROM topic_messages WHERE regexp_matches(payload, '[^ \t\r\n]')
 ), faulty AS (
     SELECT message_id FROM (SELECT *, doc ->> field AS text FROM messages, {{typed_fields}} WHERE feed = 'topic')
     WHERE NOT regexp_full_match(text, shape) OR try_cast(text AS DOUBLE) NOT BETWEEN lowest AND highest
 )
-SELECT message_id, received_at, doc IS NULL AS is_broken, doc ->> '_source' AS event_kind,
+SELECT message_id, received_at, payload, doc IS NULL AS is_broken, doc ->> '_source' AS event_kind,
     (doc ->> 'transaction_id')::BIGINT AS transaction_id,
     doc ->> 'user_id' AS user_id,
     doc ->> 'user_uuid' AS user_uuid,

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.wire import MESSAGE_FIELDS, decode
+from tallyhouse.sources.wire import MESSAGE_FIELDS, decode, spread_if_small
 
 MESSAGE_SCHEMA = "message_id bigint, received_at timestamp, payload string"
-EVENT_COLUMNS = ["event_kind" if name == "_source" else name for name in MESSAGE_FIELDS]
 
 _PARTITION_BITS = 16
 
@@ -37,7 +36,7 @@ def read_recording(spark: SparkSession, path: str, files_per_batch: int | None =
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only as a glob pattern.
     parent, separator, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return spread_if_small(reader.parquet(f"{parent}{separator}{{{name}}}"), path)
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -47,5 +46,4 @@ def decode_events(messages: DataFrame) -> DataFrame:
     ``event_kind``, because in tables that name means the channel.
     """
     carrying = messages.where(F.col("payload").rlike(r"[^ \t\r\n]"))
-    events = decode(carrying, "payload", MESSAGE_FIELDS).withColumnRenamed("_source", "event_kind")
-    return events.withColumns({n: F.expr(f"if(is_broken, NULL, {n})") for n in EVENT_COLUMNS})
+    return decode(carrying, "payload", MESSAGE_FIELDS).withColumnRenamed("_source", "event_kind")

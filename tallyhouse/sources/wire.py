@@ -6,10 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import with_text_fields
+from tallyhouse.filesystem import SharedPath
+from tallyhouse.functions.json_text import computed_once, with_text_fields
 from tallyhouse.functions.numbers import to_amount, to_flag, to_id, to_rate
 from tallyhouse.functions.times import read_day
 
+_LEAST_BYTES_PER_TASK = 64 * 2**10
+_BYTES_PER_SPLIT = 4 * 2**20
+
 
 class FieldType(NamedTuple):
     """``read`` turns a field's text into its value, or into null if the text breaks the type."""
@@ -74,8 +78,8 @@ MESSAGE_FIELDS = {
 def decode(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     """Add a typed column per field of the JSON in column ``text``, and ``is_broken``.
 
-    A row is broken if its text is not one JSON object or if a field breaks its type. An absent
-    field is null, and undeclared fields are ignored.
+    A row is broken if its text is not one JSON object or if a field breaks its type; all its fields
+    are then null. An absent field is null too, and undeclared fields are ignored.
     """
     parsed = with_text_fields(rows, "_text", F.col(text), fields)
     typed = parsed.withColumns({n: kind.read(F.col(f"_text.{n}")) for n, kind in fields.items()})
@@ -85,4 +89,18 @@ def decode(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
         if kind is not TEXT
     ]
     is_broken = F.expr(" OR ".join(["_text IS NULL", *faults]))
-    return typed.withColumn("is_broken", is_broken).drop("_text")
+    sound = F.when(~is_broken, F.struct(*fields))
+    return typed.select(*rows.columns, computed_once(sound).alias("_sound")).selectExpr(
+        *rows.columns, "_sound IS NULL AS is_broken", "_sound.*"
+    )
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out rows read from ``path`` if it is too small to give every core a split.
+
+    JSON compresses so well that a few megabytes of Parquet would keep one task parsing for seconds.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = SharedPath(rows.sparkSession, path).total_bytes()
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows

@@ -9,6 +9,11 @@ import re
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\{\{(.+?)\}\}")
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def spec_names() -> set[str]:
+    return set(_FILES)
 
 
 def spec_sql(name: str, /, **stand_ins: str) -> str:
@@ -20,5 +25,4 @@ def spec_sql(name: str, /, **stand_ins: str) -> str:
             return f"({spec_sql(stand_ins[included])})"
         return f"({spec_sql(included, **stand_ins, **dict(swap.split('=') for swap in swaps))})"
 
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return _INCLUDE.sub(written_out, path.read_text("utf-8"))
+    return _INCLUDE.sub(written_out, _FILES[name].read_text("utf-8"))

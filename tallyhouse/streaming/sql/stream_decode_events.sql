@@ -1 +1 @@
-SELECT * EXCLUDE (received_at) FROM {{topic_events}}
+SELECT * EXCLUDE (received_at, payload) FROM {{topic_events}}

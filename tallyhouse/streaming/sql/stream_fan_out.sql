@@ -3,6 +3,5 @@ FROM (
     SELECT 'transactions_raw' AS target_table, created_at AS event_time, amount FROM {{streamed_transactions}}
     UNION ALL SELECT 'cancellations_raw', cancelled_at, refund_amount FROM {{streamed_cancellations}}
     UNION ALL SELECT 'exchange_rates_raw', rate_timestamp, NULL FROM {{stream_route_rates}}
-    UNION ALL SELECT 'rejects', received_at, NULL FROM {{topic_events}} ANTI JOIN {{readable_times}} ON raw_text = cancelled_at
-    WHERE is_broken OR event_kind = 'cancellation' AND original_transaction_id IS NOT NULL AND cancelled_at IS NOT NULL
+    UNION ALL SELECT 'rejects', _loaded_at, NULL FROM {{rejected_messages}}
 ) GROUP BY 1, 2

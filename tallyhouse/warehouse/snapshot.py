@@ -54,6 +54,11 @@ class Snapshot:
         matching = having_keys(self.scan(table), others, *columns)
         return latest_by_key(matching, table.key, table.precedence)
 
+    def added_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+        """The rows in those of the table's folders that the ``earlier`` snapshot did not have."""
+        known = set(earlier.folders(table))
+        return self.scan(table, [folder for folder in self.folders(table) if folder not in known])
+
     def scan(
         self, table: Table, folders: Sequence[Folder] | None = None, with_month: bool = False
     ) -> DataFrame:

@@ -28,6 +28,9 @@ from tallyhouse.warehouse.tables import Table
 MANIFESTS = "_manifests"
 PUBLISH_ATTEMPTS = 20
 
+# Named like a partition, so that Spark finds the months below many folders in one listing.
+_WRITE_PREFIX = "write="
+
 
 class ConcurrentChange(RuntimeError):
     """Another run changed what this one was built on. Nothing was committed; run it again."""
@@ -109,7 +112,7 @@ class Commit:
                 raise ConcurrentChange(f"Another job rewrote {name} first")
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        folder = Folder(f"write={kind}-{uuid4().hex}", kind)
+        folder = Folder(f"{_WRITE_PREFIX}{kind}-{uuid4().hex}", kind)
         rows = rows.select(*table.columns).to(StructType.fromDDL(table.schema))
         partitions = [MONTH] if table.month_of else []
         if table.month_of:
@@ -142,6 +145,18 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that were replaced or never committed. The library removes none of them.
+
+        While a job runs, the folders that it is about to commit are among them.
+        """
+        root = SharedPath(self.spark, self.root)
+        names = [name for name in root.child_names() if not name.startswith("_")]
+        stored = {(name, folder) for name in names for folder in (root / name).child_names()}
+        listed = self._manifests.latest().tables
+        used = {(name, folder.path) for name, folders in listed.items() for folder in folders}
+        return [f"{root}/{n}/{f}" for n, f in sorted(stored - used) if f.startswith(_WRITE_PREFIX)]
+
     @contextmanager
     def commit(self, job: str) -> Iterator[Commit]:
         """Collect the block's changes, and publish them if it ends without an error."""

@@ -55,4 +55,11 @@ def assert_matches_spec(result: DataFrame, name: str, data_dir: str) -> None:
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         columns = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, f"The data gives {name} nothing to find"
+    assert_rows(result, rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. After ``collect`` it shows what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
