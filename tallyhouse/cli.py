@@ -56,10 +56,11 @@ STREAM_JOBS = {
     "failure-streaks": streaks.streak_watch(),
 }
 
-# The tables that grow by small writes. ``users`` is not compacted, as that would drop its history.
+# The tables that grow by small writes.
 GROWING_TABLES = (
     *tables.RAW_TABLES,
     tables.TRANSACTIONS_CLEAN,
+    tables.USERS,
     tables.REJECTS,
     tables.FILE_LOADS,
     ingest.DECODED_EVENTS,

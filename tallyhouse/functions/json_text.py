@@ -22,7 +22,7 @@ _MAY_BE_RESPELLED = r":\s*+(?:-0|-?[0-9]++[.eE])"
 
 
 def _enveloped(text: Column) -> Column:
-    """A parser reaches the envelope's ``end`` only if the text is complete and nothing trails it."""
+    """A parser reaches the envelope's ``end`` only if the text is whole and nothing trails it."""
     return F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
 
 

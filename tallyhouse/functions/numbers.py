@@ -7,7 +7,7 @@ MAX_ID = 2**32 - 1
 
 
 def to_id(text: Column) -> Column:
-    """ASCII digits as an unsigned 32-bit number; null for anything else, such as ``-1`` or ``7.0``."""
+    """ASCII digits as an unsigned 32-bit number; null for all else, such as ``-1`` or ``7.0``."""
     number = text.try_cast("long")
     return F.when(text.rlike(r"\A[0-9]+\z") & (number <= MAX_ID), number)
 

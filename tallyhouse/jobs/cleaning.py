@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.core.cleaning import clean_rows, valid_rows
+from tallyhouse.core.cleaning import clean_rows
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.scratch import materialize
@@ -27,7 +27,7 @@ def append_transactions(commit: Commit, rows: DataFrame) -> DataFrame:
     numbered = rows.withColumn("_ingest_seq", F.expr("xxhash64(uuid())"))
     stored = commit.append(TRANSACTIONS_RAW, numbered)
     if commit.before.folders(USERS):
-        commit.append(TRANSACTIONS_CLEAN, valid_rows(stored, commit.before.read(USERS)))
+        commit.append(TRANSACTIONS_CLEAN, clean_rows(stored, commit.before.read(USERS), LOAD_ORDER))
     return stored
 
 
@@ -80,7 +80,8 @@ def reclean(warehouse: Warehouse, changed_users: DataFrame) -> DataFrame:
         theirs = having_keys(raw, changed_users, "user_id")
         suspects = materialize(theirs.select("transaction_id").distinct())
         old = tables.read_matching(TRANSACTIONS_CLEAN, suspects, "transaction_id")
-        new = clean_rows(having_keys(raw, suspects, "transaction_id"), tables.read(USERS), LOAD_ORDER)
+        deliveries = having_keys(raw, suspects, "transaction_id")
+        new = clean_rows(deliveries, tables.read(USERS), LOAD_ORDER)
         row = F.struct(*TRANSACTIONS_CLEAN.columns)
         changes = materialize(
             old.select("transaction_id", row.alias("old"))

@@ -29,7 +29,7 @@ _TIME_AND_AMOUNT = {
 
 
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
-    """Give each file its own range of the sort key. Copies of a hot key are split by their source."""
+    """Give each file its own range of the sort key. Copies of a hot key are split by input task."""
     month = [month_key(table.month_of)] if table.month_of else []
     ranges = [*month, *map(F.expr, table.sort_by), "_task"]
     return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*ranges)
@@ -45,13 +45,13 @@ def compact(warehouse: Warehouse, tables: Iterable[Table], whole: bool = False)
         before = commit.before
 
         def rewrite(table: Table) -> None:
-            if whole and before.folders(table):
+            if whole and before.folders(table) and not table.keeps_history:
                 commit.replace(table, _clustered(before.read(table), table))
             elif folders := before.uncompacted(table):
                 rows = before.scan(table, folders)
-                if table.key:
+                if table.key and not table.keeps_history:
                     rows = latest_by_key(rows, table.key, table.precedence)
-                commit.replace(table, _clustered(rows, table), folders)
+                commit.replace_uncompacted(table, _clustered(rows, table))
 
         map_concurrently(warehouse.spark, rewrite, tables)
 

@@ -41,7 +41,7 @@ def load_days(
     last: date | None = None,
     clock: datetime | None = None,
 ) -> DataFrame:
-    """Load a daily table's outstanding files from ``first`` through ``last``; return the new rows."""
+    """Load a daily table's outstanding files from ``first`` through ``last``; return the rows."""
     reader = _READERS[table]
     with warehouse.commit(f"load_{reader.feed.name}") as commit:
         files = reader.outstanding(commit.before, landing, first and str(first), last and str(last))
@@ -53,11 +53,15 @@ def load_days(
             return commit.append_all(rows)[table]
 
 
-def _report(before: Snapshot, after: Snapshot, table: Table, days: DataFrame) -> DataFrame:
+def _report(before: Snapshot, after: Snapshot, table: Table, first: date, last: date) -> DataFrame:
     feed = _READERS[table].feed
     attempts = after.added_since(before, FILE_LOADS).where(F.col("feed") == feed.name)
     skipped = loaded_batches(before, feed).distinct().withColumn("earlier", F.lit("skipped"))
-    stored = after.read(table).groupBy(F.col("_batch_date").alias("batch_date")).count()
+    in_range = after.read(table).where(F.col("_batch_date").between(first, last))
+    stored = in_range.groupBy(F.col("_batch_date").alias("batch_date")).count()
+    days = after.spark.range((last - first).days + 1, numPartitions=1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("batch_date")
+    )
     return (
         days.withColumn("batch", F.col("batch_date").cast("string"))
         .join(attempts, "batch", "left")
@@ -90,10 +94,7 @@ def run_daily_load(
             spark, lambda t: load_days(warehouse, landing, t, first, last, clock), DAILY_TABLES
         )
     after = warehouse.snapshot()
-    days = spark.range((last - first).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("batch_date")
-    )
-    report = reduce(DataFrame.union, [_report(before, after, t, days) for t in DAILY_TABLES])
+    report = reduce(DataFrame.union, [_report(before, after, t, first, last) for t in DAILY_TABLES])
     return report.withColumn("outcome", F.lit("blocked")) if is_blocked else report
 
 

@@ -66,4 +66,5 @@ def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         labels = F.lit(table.name).alias("table_name"), F.col(key).cast("string").alias("row_key")
         return tables.read(table).select(*labels, "*").drop(key, "inserted_at", "update_seq")
 
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(listed, DIRECTORIES))
+    side_by_side = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(side_by_side, map(listed, DIRECTORIES))

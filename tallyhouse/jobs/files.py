@@ -1,4 +1,4 @@
-"""What all file loaders share: finding the outstanding files, and accepting or failing each whole."""
+"""What the file loaders share: finding outstanding files, and accepting or failing each whole."""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -40,7 +40,7 @@ def loaded_batches(tables: Snapshot, feed: Feed) -> DataFrame:
 
 @dataclass(frozen=True)
 class FileReader:
-    """Reads a feed. ``normalize`` makes table rows, and rows that meet ``reject_if`` are set aside."""
+    """Reads a feed. ``normalize`` makes table rows; those that meet ``reject_if`` are set aside."""
 
     feed: Feed
     normalize: Callable[[DataFrame], DataFrame]
@@ -70,9 +70,10 @@ class FileReader:
             failed = outcomes.where("outcome = 'failed'").select("batch", "broken_lines")
             examples = failed.take(_FAILURES_TO_LOG)
             for batch, broken_lines in examples:
-                log.warning("Not loaded: %s %s has %d broken lines", self.feed.name, batch, broken_lines)
+                log.warning("%s %s failed: %d broken lines", self.feed.name, batch, broken_lines)
             sound = lines.join(failed, "batch", "left_anti") if examples else lines
-            yield Delivery(sound.where("fate = 'row'"), sound.where("fate = 'reject'"), bool(examples))
+            rows, rejected = sound.where("fate = 'row'"), sound.where("fate = 'reject'")
+            yield Delivery(rows, rejected, has_failures=bool(examples))
 
     def _parse(self, lines: DataFrame, clock: datetime | None) -> DataFrame:
         loaded_at = F.lit(clock or datetime.now(UTC))

@@ -1,12 +1,13 @@
 """Start a warehouse from an export, so that jobs go on where the exported system left off."""
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions import rules
+from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.dataset import Export
 from tallyhouse.sources.landing import CANCELLATION_FEED, RATE_FEED, TRANSACTION_FEED
@@ -23,9 +24,11 @@ def _earlier_loads(table: Table, rows: DataFrame) -> DataFrame:
     A streamed row bears its event's day, which says nothing about that day's file.
     """
     if table in _DAILY_FEEDS:
-        feed, batch, rows = _DAILY_FEEDS[table], "_batch_date", rows.where(rules.from_file())
+        feed, batch = _DAILY_FEEDS[table], "_batch_date"
+        rows = rows.where(rules.from_file())
     else:
         feed, batch = TRANSACTION_FEED, "_batch_id"
+        rows = rows.where(~F.col(batch).startswith("stream_"))
     return rows.groupBy(F.col(batch).cast("string").alias("batch")).agg(
         F.lit(feed.name).alias("feed"),
         F.lit("loaded").alias("outcome"),
@@ -37,16 +40,25 @@ def _earlier_loads(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def import_tables(warehouse: Warehouse, export: Export, wanted: Collection[Table]) -> None:
-    """Fill those ``wanted`` tables that are still empty. Only the clean table has to be written."""
+    """Fill those ``wanted`` tables that are still empty.
+
+    Keyed tables are written with one row per key. The large raw tables are attached where they lie,
+    so the export must stay until they have been compacted.
+    """
     with warehouse.commit("import") as commit:
-        empty = [table for table in wanted if not commit.before.folders(table)]
-        for table in empty:
+
+        def fill(table: Table) -> None:
+            rows = export.read(table)
             if table == TRANSACTIONS_CLEAN:
-                commit.replace(table, export.clean)
+                commit.replace(table, rows)
+            elif table.key:
+                commit.replace(table, latest_by_key(rows, table.key, table.precedence))
             else:
                 commit.attach(table, export.path(table.name))
-        if loads := [_earlier_loads(t, export.read(t)) for t in empty if t in tables.RAW_TABLES]:
-            commit.append(FILE_LOADS, reduce(DataFrame.union, loads))
+                commit.append(FILE_LOADS, _earlier_loads(table, rows))
+
+        empty = [table for table in wanted if not commit.before.folders(table)]
+        map_concurrently(warehouse.spark, fill, empty)
 
 
 def rehearsal(export: Export, *wanted: Table) -> Warehouse:

@@ -44,7 +44,8 @@ def load_slots(
     with warehouse.commit("load_slots") as commit:
         files = _READER.outstanding(commit.before, landing, _batch_id(first), _batch_id(last))
         with _READER.read(commit, landing, files, clock) as delivery:
-            stored = append_transactions(commit, delivery.rows.withColumnRenamed("batch", "_batch_id"))
+            rows = delivery.rows.withColumnRenamed("batch", "_batch_id")
+            stored = append_transactions(commit, rows)
     return stored.drop(*TIE_BREAK_COLUMNS)
 
 

@@ -8,7 +8,7 @@ WITH lines AS {{landing_lines}}, files AS (
     UNION ALL SELECT 'exchange_rates', _batch_date, _source, true FROM {{load_exchange_rates}}
 ), days AS (
     SELECT range::DATE AS batch_date, unnest(['cancellations', 'exchange_rates']) AS feed,
-        EXISTS (FROM lines WHERE source_table = 'reference_files' AND lines.feed IS NOT NULL AND is_broken) AS is_blocked
+        EXISTS (FROM lines WHERE lines.feed IN ('users', 'test_users', 'promo_codes') AND is_broken) AS is_blocked
     FROM range(TIMESTAMP '2026-04-27', TIMESTAMP '2026-06-01', INTERVAL 1 DAY)
 )
 SELECT batch_date, feed,

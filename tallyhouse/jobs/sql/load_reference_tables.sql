@@ -1,6 +1,7 @@
 WITH lines AS {{sound_lines}}, entries AS (
     SELECT feed AS table_name, coalesce(doc ->> 'user_id', '0')::BIGINT::VARCHAR AS row_key,
-        coalesce(doc ->> 'user_uuid', '') AS user_uuid, coalesce(doc ->> 'is_test_user', '0')::BOOLEAN::INT AS is_test_user
+        coalesce(doc ->> 'user_uuid', '') AS user_uuid,
+        coalesce(doc ->> 'is_test_user', '0')::BOOLEAN::INT AS is_test_user
     FROM lines WHERE feed = 'users'
     UNION ALL BY NAME
     SELECT feed AS table_name, coalesce(doc ->> 'test_user_uuid', '') AS row_key FROM lines WHERE feed = 'test_users'

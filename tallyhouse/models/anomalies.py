@@ -44,7 +44,8 @@ def _with_usual(rows: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
     described = rows.withColumn("own", values)
     overall = described.selectExpr(*[f"avg(own.{name}) AS {name}" for name in traits]).first()
     totals = described.groupBy("user_id").agg(
-        *[F.expr(f"{how}(own.{name}) AS {name}_{how}") for name in traits for how in ("sum", "count")]
+        *[F.sum(f"own.{name}").alias(f"{name}_sum") for name in traits],
+        *[F.count(f"own.{name}").alias(f"{name}_count") for name in traits],
     )
     means = [
         (F.expr(f"{name}_sum - own.{name}") + PRIOR_ROWS * (overall[name] or 0.0))

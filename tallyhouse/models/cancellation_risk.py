@@ -36,7 +36,8 @@ def score_purchases(clean: DataFrame, cancellations: DataFrame, cutoff: datetime
     rows = clean.where(rules.is_purchase()).select(
         "transaction_id", "user_id", "amount", "currency", "promo_code_id", "created_at"
     )
-    labelled = with_cancelled_flag(with_cancelled_flag(rows, known, "seen_cancelled"), cancellations)
+    seen = with_cancelled_flag(rows, known, "seen_cancelled")
+    labelled = with_cancelled_flag(seen, cancellations)
     purchases = _with_user_rate(
         materialize(labelled.withColumn("is_past", F.col("created_at") < cutoff))
     )

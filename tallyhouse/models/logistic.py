@@ -31,5 +31,6 @@ def learn_probability(
             return F.lit((positives + 1) / (rows + 2))
         learner = LogisticRegression(regParam=ridge, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         model = learner.fit(examples)
-    terms = (value * float(weight) for value, weight in zip(values, model.coefficients, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (value * weight for value, weight in zip(values, weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -12,12 +12,12 @@ from tallyhouse.sources.dataset import open_dataset
 
 HORIZON = timedelta(days=7)
 
-# Activity fades with these half-lives, so it means the same after two weeks of history as after ten.
+# Activity fades with these half-lives, so its meaning hardly depends on the length of the history.
 HALF_LIVES_DAYS = (2, 14)
 
 
 def _standing(moment: datetime) -> Column:
-    """An aggregate of a user's rows: their activity before ``moment``, and whether more followed."""
+    """An aggregate of a user's rows: their activity before ``moment``, and if more followed."""
     created = F.col("created_at")
     age_days = F.when(created < moment, (moment.timestamp() - F.unix_seconds(created)) / 86_400)
     return F.struct(
@@ -53,5 +53,5 @@ def score_returns(clean: DataFrame, cutoff: datetime) -> DataFrame:
 def user_return_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = period.TRAINING_CUTOFF
 ) -> DataFrame:
-    """Each known user's chance of being active in the week after a cutoff, and whether they were."""
+    """Each known user's chance of being active in the week after a cutoff, and if they were."""
     return score_returns(open_dataset(spark, data_dir).clean, cutoff)

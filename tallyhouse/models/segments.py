@@ -21,9 +21,11 @@ def segment_users(clean: DataFrame, segments: int = 5, seed: int = 0) -> DataFra
         "promo_share": F.avg(rules.has_promo().cast("int")),
         "transfer_share": F.avg(rules.is_transfer().cast("int")),
     }
-    users = materialize(clean.groupBy("user_id").agg(*[t.alias(name) for name, t in traits.items()]))
+    aggregates = [trait.alias(name) for name, trait in traits.items()]
+    users = materialize(clean.groupBy("user_id").agg(*aggregates))
     spreads = users.agg(*[F.stddev_pop(name).alias(name) for name in traits]).first().asDict()
-    scaled = [F.col(name) / spread for name, spread in spreads.items() if (spread or 0) > _LEAST_SPREAD]
+    varying = [name for name in traits if (spreads[name] or 0) > _LEAST_SPREAD]
+    scaled = [F.col(name) / spreads[name] for name in varying]
     if not scaled:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))

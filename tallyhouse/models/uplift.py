@@ -112,7 +112,8 @@ def estimate_uplift(clean: DataFrame, promo_codes: DataFrame, rates: DataFrame)
     treated = lookup(first_uses, days, ["user_id", "date"])
     effects = _effects(treated, controls=days.where("NOT used_promo"))
     listed = current_promos(promo_codes).select("promo_code_id", "code")
-    return listed.join(effects, "promo_code_id", "left").fillna(0, ["treated_users", "matched_users"])
+    every_code = listed.join(effects, "promo_code_id", "left")
+    return every_code.fillna(0, ["treated_users", "matched_users"])
 
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

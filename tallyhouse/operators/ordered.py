@@ -81,7 +81,7 @@ def _cut_into_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 def scan_groups(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
-    """Add a column per scan. The key must not be null, and ``order`` must have no ties within it."""
+    """Add a column per scan. The key must not be null, and ``order`` must have no ties in it."""
     blocks = _cut_into_blocks(rows, key, order)
     part = ["_block", *key]
     from_other_blocks = [
@@ -98,6 +98,9 @@ def scan_groups(
         name: scan.accumulate(scan.value, part, order, end=0 if scan.is_sum else -1)
         for name, scan in scans.items()
     }
-    whole = [s.combine(F.col(name), F.col("_carried")[name]).alias(name) for name, s in scans.items()]
+    whole = [
+        scan.combine(F.col(name), F.col(f"_carried.{name}")).alias(name)
+        for name, scan in scans.items()
+    ]
     joined = blocks.withColumns(local).join(F.broadcast(carried), part, "left")
     return joined.select(*rows.columns, *whole)

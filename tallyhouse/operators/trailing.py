@@ -20,7 +20,8 @@ def trailing_sums(
     """
     span = seconds * MICROS_PER_SECOND
     micros = F.unix_micros(time)
-    own_slice, last_reached = (F.floor(t / (span * _SPANS_PER_SLICE)) for t in (micros, micros + span))
+    width = span * _SPANS_PER_SLICE
+    own_slice, last_reached = F.floor(micros / width), F.floor((micros + span) / width)
     trailing = Window.partitionBy(*key, "_slice").orderBy(micros).rangeBetween(-span, 0)
     return (
         rows.groupBy(*key, time)

@@ -19,7 +19,10 @@ def new_and_returning(clean: DataFrame) -> DataFrame:
     return (
         user_days(clean)
         .groupBy("date")
-        .agg(F.count_if(is_first).alias("new_users"), F.count_if(~is_first).alias("returning_users"))
+        .agg(
+            F.count_if(is_first).alias("new_users"),
+            F.count_if(~is_first).alias("returning_users"),
+        )
         .withColumn("users_to_date", F.sum("new_users").over(Window.orderBy("date")))
     )
 

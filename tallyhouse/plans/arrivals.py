@@ -114,7 +114,7 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_cancellation_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time text of every cancellation line as a UTC instant, with the form it was written in."""
+    """Every cancellation line's time text as a UTC instant, with the form it was written in."""
     return read_cancellation_times(Export(spark, data_dir).landing.table("cancellation_files"))
 
 

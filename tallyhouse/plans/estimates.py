@@ -106,7 +106,8 @@ def heavy_keys(rows: DataFrame, column: str) -> DataFrame:
 
 def sample_for_audit(clean: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     rows = clean.select("transaction_id", rules.created_date(), "currency", "user_id", "amount")
-    return stratified_sample(materialize(rows), ["date", "currency"], "transaction_id", one_in, seed)
+    strata = ["date", "currency"]
+    return stratified_sample(materialize(rows), strata, "transaction_id", one_in, seed)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

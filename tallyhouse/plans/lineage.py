@@ -30,7 +30,8 @@ def delivery_verdicts(raw: DataFrame, users: DataFrame, clean: DataFrame) -> Dat
         .when(F.col("is_test").isNull(), "unknown_user")
         .when(F.col("is_test") != 0, "test_user")
     )
-    judged = with_test_flag(raw, users).select("_ingest_seq", "transaction_id", fault.alias("fault"))
+    flagged = with_test_flag(raw, users)
+    judged = flagged.select("_ingest_seq", "transaction_id", fault.alias("fault"))
     fate = F.when(F.col("_ingest_seq") == F.col("kept_seq"), "kept").otherwise("superseded")
     return lookup(judged, kept, "transaction_id").select(
         "_ingest_seq", "transaction_id", F.coalesce("fault", fate).alias("verdict"), "kept_seq"

@@ -19,7 +19,7 @@ def closing_rates(clean: DataFrame, rates: DataFrame) -> DataFrame:
     days = clean.select(rules.created_date()).distinct()
     wanted = days.withColumn("currency", F.explode(F.lit(list(rules.RATE_COLUMNS))))
     per_currency = [
-        F.max(F.when(F.col("currency") == currency, F.col("rate"))).alias(f"rate_{currency.lower()}")
+        F.expr(f"max(rate) FILTER (WHERE currency = '{currency}') AS rate_{currency.lower()}")
         for currency in rules.RATE_COLUMNS
     ]
     return (

@@ -75,7 +75,8 @@ def far_outliers(clean: DataFrame, spreads: int = 3) -> DataFrame:
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     is_far = F.col("size") > upper + (upper - lower) * spreads
-    return lookup(sized, quartiles, group, "inner").where(is_far).select(*rows.columns, lower, upper)
+    outliers = lookup(sized, quartiles, group, "inner").where(is_far)
+    return outliers.select(*rows.columns, lower, upper)
 
 
 def failure_spikes(clean: DataFrame, min_failures: int = 5, factor: int = 2) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH accounts AS (
-    SELECT user_id, max(is_test_user) AS flag, lower(first(user_uuid ORDER BY is_test_user DESC, user_uuid DESC)) AS uuid
+    SELECT user_id, max(is_test_user) AS flag,
+        lower(first(user_uuid ORDER BY is_test_user DESC, user_uuid DESC)) AS uuid
     FROM users GROUP BY user_id
 ), listed AS (
     SELECT lower(test_user_uuid) AS wanted FROM test_users

@@ -8,5 +8,6 @@ WITH RECURSIVE pairs AS (
     UNION SELECT origin, there FROM reachable JOIN links ON here = user_id WHERE origin < there
 )
 SELECT user_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size,
-    bool_or(user_id IN (SELECT user_id FROM users WHERE is_test_user <> 0)) OVER (PARTITION BY cluster_id) AS has_test_user
+    bool_or(user_id IN (SELECT user_id FROM users WHERE is_test_user <> 0))
+        OVER (PARTITION BY cluster_id) AS has_test_user
 FROM (SELECT user_id, min(origin) AS cluster_id FROM reachable GROUP BY user_id)

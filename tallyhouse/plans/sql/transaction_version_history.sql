@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, (user_id, user_uuid, amount, currency, transaction_type, promo_code_id, status, created_at) AS content,
-        content IS DISTINCT FROM lag(content) OVER (PARTITION BY transaction_id ORDER BY _loaded_at, _ingest_seq) AS is_new
+        content IS DISTINCT FROM lag(content)
+            OVER (PARTITION BY transaction_id ORDER BY _loaded_at, _ingest_seq) AS is_new
     FROM {{valid_rows}}
 ), numbered AS (
     SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY transaction_id ORDER BY _loaded_at, _ingest_seq) AS version_no

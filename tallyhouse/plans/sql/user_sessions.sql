@@ -1,6 +1,7 @@
 WITH starts AS (
     SELECT user_id, created_at AS session_start FROM {{timed_rows}}
-    QUALIFY (created_at <= lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) + INTERVAL 1800 SECONDS) IS NOT TRUE
+    WINDOW in_time AS (PARTITION BY user_id ORDER BY created_at)
+    QUALIFY (created_at <= lag(created_at) OVER in_time + INTERVAL 1800 SECONDS) IS NOT TRUE
 )
 SELECT starts.user_id, session_start, max(created_at) AS session_end, count(*) AS tx_count,
     count(*) FILTER (status = 'failed') AS failed_count,

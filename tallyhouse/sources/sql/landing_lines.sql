@@ -12,8 +12,10 @@ WITH lines AS (
     FROM lines
 ), placed AS (
     SELECT *, CASE (source_table, file_path)
-            WHEN ('transaction_files', strftime(path_time, 'day=%Y-%m-%d/slot=%H-%M/transactions.jsonl')) THEN 'transactions'
-            WHEN ('cancellation_files', strftime(path_time, 'cancellations/day=%Y-%m-%d/cancellations.jsonl')) THEN 'cancellations'
+            WHEN ('transaction_files', strftime(path_time, 'day=%Y-%m-%d/slot=%H-%M/transactions.jsonl'))
+                THEN 'transactions'
+            WHEN ('cancellation_files', strftime(path_time, 'cancellations/day=%Y-%m-%d/cancellations.jsonl'))
+                THEN 'cancellations'
             WHEN ('rate_files', strftime(path_time, 'exchange_rates/day=%Y-%m-%d/rates.jsonl')) THEN 'exchange_rates'
             WHEN ('reference_files', 'reference/users.jsonl') THEN 'users'
             WHEN ('reference_files', 'reference/test_users.jsonl') THEN 'test_users'

@@ -10,7 +10,8 @@ WITH declared (feed, fields, kind) AS (VALUES
     ('users', ['is_test_user'], 'flag'),
     ('promo_codes', ['promo_code_id', 'max_uses'], 'unsigned'),
     ('promo_codes', ['expiry_date'], 'day'),
-    ('topic', ['transaction_id', 'promo_code_id', 'created_at', 'original_transaction_id', 'update_id', 'timestamp'], 'unsigned'),
+    ('topic', ['transaction_id', 'promo_code_id', 'created_at'], 'unsigned'),
+    ('topic', ['original_transaction_id', 'update_id', 'timestamp'], 'unsigned'),
     ('topic', ['amount', 'refund_amount'], 'signed'),
     ('topic', ['rate_tgrk_punk', 'rate_tgrk_rub'], 'rate')
 ), kinds (kind, shape, lowest, highest) AS (VALUES

@@ -105,7 +105,7 @@ def stream_route_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_route_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the topic's cancellations add to the raw table; unreadable times are rejected."""
+    """The rows that the topic's cancellations add to the raw table, if their time is readable."""
     return replay(spark, data_dir, fan_out([CANCELLATIONS_RAW, REJECTS])).read(CANCELLATIONS_RAW)
 
 
@@ -115,7 +115,7 @@ def stream_route_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the three raw tables and the rejects from one reading of the topic; count them by day."""
+    """Feed the raw tables and the rejects from one reading of the topic; count them by day."""
     return daily_intake(replay(spark, data_dir, fan_out()))
 
 

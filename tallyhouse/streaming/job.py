@@ -17,7 +17,7 @@ CHECKPOINTS = "_checkpoints"
 class StreamJob:
     """A stream of messages and what it does to the warehouse.
 
-    ``prepare`` transforms the stream, and ``apply`` stores one micro-batch of the result. ``upkeep``
+    ``prepare`` transforms the stream and ``apply`` stores a micro-batch of the result. ``upkeep``
     steps must be safe to repeat; they run before the first batch and after each one.
 
     A batch's number is committed together with its rows. When Spark offers the batch again after a

@@ -29,13 +29,15 @@ LIVE_NATIVE_REVENUE = Table(
     "live_native_revenue", "date date, currency string, tx_count bigint, signed_native bigint"
 )
 
+_UNUSED = ("user_id", "user_uuid", "promo_code_id", "_source")
+
 
 def _exchanged_rows(
     snapshot: Snapshot, counted: Sequence[Folder], added: Sequence[Folder]
 ) -> tuple[DataFrame, DataFrame]:
     """The old and the new clean row of each id that occurs in the ``added`` folders."""
-    arrived = snapshot.scan(CLEAN, added)
-    rivals = having_keys(snapshot.scan(CLEAN, counted), arrived, *CLEAN.key)
+    held, arrived = (snapshot.scan(CLEAN, part).drop(*_UNUSED) for part in (counted, added))
+    rivals = having_keys(held, arrived, *CLEAN.key)
     old = materialize(latest_by_key(rivals, CLEAN.key, CLEAN.precedence))
     return old, latest_by_key(old.unionByName(arrived), CLEAN.key, CLEAN.precedence)
 

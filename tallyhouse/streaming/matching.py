@@ -86,5 +86,5 @@ def cancellation_matching() -> StreamJob:
 
 
 def stream_cancellation_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed cancellation with the streamed transaction that it undoes, if within 72 hours."""
+    """Each streamed cancellation with the streamed transaction it undoes, if within 72 hours."""
     return replay(spark, data_dir, cancellation_matching()).read(CANCELLATION_MATCHES)

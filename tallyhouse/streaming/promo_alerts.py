@@ -63,7 +63,7 @@ def _open_counters(warehouse: Warehouse) -> None:
 
 
 def _unheard_uses(tables: Snapshot, uses: DataFrame) -> DataFrame:
-    """The ``uses`` that are new, with a null ``heard``, or that precede what was ``heard`` so far."""
+    """The ``uses`` that are new, with a null ``heard``, or that precede what was ``heard``."""
     arrival = F.struct(*_ARRIVAL)
     # A stored use has no arrival. Nulls sort first, so no message precedes it.
     history = tables.scan(STREAMED_PROMO_USES).unionByName(

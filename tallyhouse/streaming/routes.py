@@ -16,7 +16,8 @@ _IS_CANCELLATION = (
 
 def _stamped(events: DataFrame) -> DataFrame:
     """Rows count as loaded when the broker got them, which a replay does not change."""
-    return normalize.stamp_lineage(events, STREAM_CHANNEL, F.col("received_at"), F.col("message_id"))
+    loaded_at, position = F.col("received_at"), F.col("message_id")
+    return normalize.stamp_lineage(events, STREAM_CHANNEL, loaded_at, position)
 
 
 def route_transactions(events: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def find_streaks(outcomes: DataFrame) -> DataFrame:
 
 
 def _settled_until(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each user who ``arrived``, their last success before that. Nothing up to it can change."""
+    """For each user who ``arrived``, their last success before that. Nothing up to it changes."""
     arrival = F.struct(*_ARRIVAL)
     earliest = arrived.groupBy("user_id").agg(F.min(arrival).alias("earliest"))
     is_earlier_success = ~F.col("failed") & (arrival < F.col("earliest"))

@@ -37,7 +37,8 @@ def of_users_real_at_lookup(rows: DataFrame, history: DataFrame, reload_seconds:
     carries a user's flag forward to their lookups.
     """
     just_before = F.col("inserted_at") - F.expr("INTERVAL 1 MICROSECOND")
-    next_reload = F.timestamp_seconds((time_slice(just_before, reload_seconds) + 1) * reload_seconds)
+    next_slice = time_slice(just_before, reload_seconds) + 1
+    next_reload = F.timestamp_seconds(next_slice * reload_seconds)
     moment = ["user_id", "lookup_time"]
     lookups = rows.select(*moment).distinct()
     entries = having_keys(history, lookups, "user_id").withColumn("lookup_time", next_reload)
@@ -56,7 +57,8 @@ def clean_log(reload_seconds: int = 300) -> StreamJob:
     """The job that appends each admitted message once to ``clean_log``."""
 
     def prepare(messages: DataFrame) -> DataFrame:
-        last_reload = F.timestamp_seconds(time_slice("received_at", reload_seconds) * reload_seconds)
+        own_slice = time_slice("received_at", reload_seconds)
+        last_reload = F.timestamp_seconds(own_slice * reload_seconds)
         rows = streamed_transactions(messages).where(is_complete())
         return rows.withColumn("lookup_time", last_reload).select(*CLEAN_LOG.columns)
 

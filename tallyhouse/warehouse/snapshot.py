@@ -50,7 +50,7 @@ class Snapshot:
         return winners.unionByName(untouched) if compacted else winners
 
     def read_matching(self, table: Table, others: DataFrame, *columns: str) -> DataFrame:
-        """A keyed table's current rows that agree with some row of ``others`` in key ``columns``."""
+        """A keyed table's current rows that agree with a row of ``others`` in key ``columns``."""
         matching = having_keys(self.scan(table), others, *columns)
         return latest_by_key(matching, table.key, table.precedence)
 

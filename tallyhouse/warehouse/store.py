@@ -78,17 +78,19 @@ class Commit:
         written = map_concurrently(self.before.spark, lambda t: self.append(t, rows[t]), rows)
         return dict(zip(rows, written, strict=True))
 
-    def replace(
-        self, table: Table, rows: DataFrame, folders: Sequence[Folder] | None = None
-    ) -> DataFrame:
-        """Put ``rows`` in the place of the table as the run found it, or of some of its folders.
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Put ``rows``, at most one per key, in the place of the table as the run found it.
 
-        A whole keyed table must be given one row per key. Rows that other jobs append in the
-        meantime stay. The old folders are left on storage for readers that still use them.
+        Rows that other jobs append in the meantime stay. The old folders are left on storage for
+        readers that still use them.
         """
-        self._replaced[table.name] = self.before.folders(table) if folders is None else folders
-        has_rivals = table.key and set(self.before.folders(table)) - set(self._replaced[table.name])
-        return self._write(table, rows, APPENDED if has_rivals else COMPACTED)
+        self._replaced[table.name] = self.before.folders(table)
+        return self._write(table, rows, COMPACTED)
+
+    def replace_uncompacted(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace only the uncompacted folders. In a keyed table ``rows`` go on competing."""
+        self._replaced[table.name] = self.before.uncompacted(table)
+        return self._write(table, rows, APPENDED if table.key else COMPACTED)
 
     def apply(self, latest: Manifest) -> Manifest:
         """The manifest that follows ``latest`` once these changes are made."""

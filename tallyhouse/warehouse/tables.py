@@ -10,6 +10,7 @@ class Table:
     Rows are kept in a folder per month of ``month_of`` and sorted by ``sort_by`` within each file.
     Appending to a table with a ``key`` is an upsert: readers see only the row with the greatest
     ``precedence``, whatever the order of the writes. Sort and precedence terms are SQL expressions.
+    Compaction drops superseded rows unless the table ``keeps_history``.
     """
 
     name: str
@@ -18,6 +19,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    keeps_history: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -39,16 +41,12 @@ CONTENT = (
 # The order of deliveries in an exported raw table.
 EXPORT_ORDER = ("_loaded_at", "_ingest_seq")
 
-# The order of deliveries in the warehouse. At equal load times a file row beats a streamed one,
-# and both beat an exported one, which has no rank or position. ``_position`` is the message id or
-# the start of the slot. Lines of one file are told apart by content, as a split file has no order.
-LOAD_ORDER = (
-    "_loaded_at",
-    "_channel_rank",
-    "coalesce(_position, _ingest_seq)",
-    *CONTENT,
-    "_ingest_seq",
-)
+# The order of files and messages in the warehouse. At equal load times a file beats a message, and
+# both beat an exported row, which has no rank or position. ``_position`` is the slot or message id.
+_ARRIVAL_ORDER = ("_loaded_at", "_channel_rank", "coalesce(_position, _ingest_seq)")
+
+# Lines of one file are told apart by their content, as a file that is read in splits has no order.
+LOAD_ORDER = (*_ARRIVAL_ORDER, *CONTENT, "_ingest_seq")
 TIE_BREAK_COLUMNS = ("_ingest_seq", "_channel_rank", "_position")
 
 TRANSACTION_COLUMNS = """
@@ -79,13 +77,14 @@ EXCHANGE_RATES_RAW = Table(
     sort_by=("rate_timestamp",),
 )
 
+# Writers settle the ties within a file, so that readers need not scan the content to pick winners.
 TRANSACTIONS_CLEAN = Table(
     "transactions_clean",
     f"{TRANSACTION_COLUMNS}, {_LINEAGE}, {_TIE_BREAK}",
     month_of="created_at",
     sort_by=("transaction_id",),
     key=("transaction_id",),
-    precedence=LOAD_ORDER,
+    precedence=(*_ARRIVAL_ORDER, "_ingest_seq"),
 )
 
 # Rows of the first load have no ``inserted_at`` or ``update_seq``, so every update beats them.
@@ -95,6 +94,7 @@ USERS = Table(
     sort_by=("user_id",),
     key=("user_id",),
     precedence=("inserted_at", "update_seq", "is_test_user", "user_uuid"),
+    keeps_history=True,
 )
 
 TEST_USERS = Table(

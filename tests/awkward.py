@@ -53,12 +53,23 @@ class _Dice(random.Random):
             "user_uuid": self.user(user_id)[1] if self.random() < 0.2 else f"u{user_id}",
             "amount": self.mostly([10, 10, 25, -10], [0, 900, 2**31 - 1, -(2**31)]),
             "currency": self.mostly(["TGRK", "PUNK", "RUB"], ["", " ", "rub", "РУБ"]),
-            "transaction_type": self.mostly(["purchase"] * 3 + ["refund", "transfer"], ["", "Refund"]),
+            "transaction_type": self.mostly(
+                ["purchase"] * 3 + ["refund", "transfer"], ["", "Refund"]
+            ),
             "promo_code_id": self.choice([None, self.hot(12), self.randint(1, 60)]),
             "status": self.mostly(["completed", "completed", "failed"], ["", " failed"]),
             "created_at": self.mostly([self.fine_time()], [EPOCH, self.time()]),
         }
 
+    def retry(self, payment: dict) -> dict:
+        """The same payment under a new id, on or just beyond one of the spans that reports use."""
+        wait = timedelta(seconds=self.choice([0, 60, 600, 1800, 3600]))
+        return payment | {
+            "transaction_id": self.randint(2000, 9000),
+            "status": self.choice(["completed", "completed", "failed"]),
+            "created_at": payment["created_at"] + wait + timedelta(microseconds=self.randint(0, 1)),
+        }
+
     def cancellation(self) -> dict:
         return {
             "cancellation_id": self.choice([None, self.randint(1, 20)]),
@@ -83,7 +94,8 @@ class _Dice(random.Random):
             if name == "cancelled_at":
                 value = self.mostly([value.strftime(self.choice(_TIME_FORMATS))], _BAD_TIMES)
             elif name == "user_id" and "amount" in fields:
-                value = self.mostly([value, str(value)], ["-1", 7.0, "4294967296", " 1", "01", True])
+                odd_ids = ["-1", 7.0, "4294967296", " 1", "01", True]
+                value = self.mostly([value, str(value)], odd_ids)
             elif isinstance(value, int | float):
                 value = self.mostly([value], [str(value), None])
             if name == "expiry_date" or self.random() > 0.01:
@@ -120,15 +132,17 @@ def _directory_lines(dice: _Dice) -> list[tuple]:
     lines = []
     for user_id in [1, *dice.choices(range(2, 32), k=45)]:
         user_id, uuid, flag = dice.user(user_id)
-        user = {"user_id": user_id, "user_uuid": uuid, "is_test_user": dice.choice([flag, bool(flag)])}
+        flag = dice.choice([flag, bool(flag)])
+        user = {"user_id": user_id, "user_uuid": uuid, "is_test_user": flag}
         promo_id, code, limit, expiry = dice.promo()
-        promo = {"promo_code_id": promo_id, "code": code, "max_uses": limit, "expiry_date": str(expiry)}
+        promo = dict(promo_code_id=promo_id, code=code, max_uses=limit, expiry_date=str(expiry))
         lines += [
             ("reference/users.jsonl", to_json(user)),
             ("reference/test_users.jsonl", dice.on_the_wire({"test_user_uuid": uuid})),
             ("reference/promo_codes.jsonl", dice.on_the_wire(promo)),
         ]
-    return _numbered([*lines, ("reference/users.jsonl", "{}"), ("old/reference/users.jsonl", "<p>")])
+    lines += [("reference/users.jsonl", "{}"), ("old/reference/users.jsonl", "<p>")]
+    return _numbered(lines)
 
 
 def write_awkward_export(folder: Path, seed: int) -> str:
@@ -146,7 +160,9 @@ def write_awkward_export(folder: Path, seed: int) -> str:
         events = with_copies([tuple(make().values()) for _ in range(size)])
         return [event + lineage(day("05-01"), day("05-03")) for event in events]
 
-    events = with_copies([tuple(dice.transaction().values()) for _ in range(1500)])
+    payments = [dice.transaction() for _ in range(1500)]
+    payments += [dice.retry(payment) for payment in dice.choices(payments[:200], k=700)]
+    events = with_copies([tuple(payment.values()) for payment in payments])
     raw = [event + lineage("2026-05-25_00-00", "stream_2026-05-25") for event in events]
     slots = ["09-00", "09-10", "00-00", "00-10", "00-13", "23-50", "24-00", "9-00"]
     slot_paths = [f"day=2026-05-25/slot={slot}/transactions.jsonl" for slot in slots]

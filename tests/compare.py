@@ -11,6 +11,12 @@ from tallyhouse.specs import spec_sql
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
+# Makes small rows take the paths of large ones: shuffled joins and groups cut into blocks.
+CLUSTER_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the tables of an export are views."""

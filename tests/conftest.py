@@ -11,6 +11,7 @@ from tallyhouse.warehouse.manifest import ManifestFolder
 from tallyhouse.warehouse.store import Warehouse
 from tests.awkward import write_awkward_export
 from tests.builders import Files, Topic
+from tests.compare import CLUSTER_PLANS
 
 # Collected timestamps come back in the zone of the Python process.
 os.environ["TZ"] = "UTC"
@@ -61,13 +62,7 @@ def settings(spark):
 
 @pytest.fixture
 def cluster_plans(settings):
-    """Make small rows take the paths of large ones: shuffled joins and groups cut into blocks."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(CLUSTER_PLANS)
 
 
 @pytest.fixture

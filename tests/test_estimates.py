@@ -83,7 +83,8 @@ def test_heavy_keys(spark, export, settings):
         counts = dict(spec_rows(export, "deliveries", query))
         total = sum(counts.values())
         found = [row for row in result if row.key_name == column]
-        assert {row.key_value for row in found} >= {k for k, n in counts.items() if n >= total / 1000}
+        heavy = {key for key, count in counts.items() if count >= total / 1000}
+        assert {row.key_value for row in found} >= heavy
         for row in found:
             assert row.total_rows == total
             assert counts[row.key_value] >= total / 2000

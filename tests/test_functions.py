@@ -24,7 +24,8 @@ UNREADABLE_TIMES = [
 ]
 CASES = {
     numbers.to_id: {"0": 0, "007": 7, "4294967295": 2**32 - 1, "0" * 30 + "1": 1}
-    | dict.fromkeys([None, "", "guest", "-1", "+1", "7.0", " 7", "7\n", "٧", "4294967296", "9" * 30]),
+    | dict.fromkeys([None, "", "guest", "-1", "+1", "7.0", " 7", "7\n", "٧"])
+    | dict.fromkeys(["4294967296", "9" * 30]),
     numbers.to_amount: {"-2147483648": -(2**31), "2147483647": 2**31 - 1, "-0": 0}
     | dict.fromkeys(["2147483648", "1.0", "1e3", "", "-"]),
     numbers.to_rate: {"1": 1.0, "-2.5": -2.5, "1E-2": 0.01}
@@ -57,10 +58,12 @@ def test_other_time_forms_can_be_given(spark):
 
 
 @pytest.mark.parametrize(
-    ("value", "places", "rounded"), [(0.25, 1, 0.2), (0.75, 1, 0.8), (-0.25, 1, -0.2), (1.015, 2, 1.01)]
+    ("value", "places", "expected"),
+    [(0.25, 1, 0.2), (0.75, 1, 0.8), (-0.25, 1, -0.2), (1.015, 2, 1.01)],
 )
-def test_scaled_ties_round_to_even(spark, value, places, rounded):
-    assert spark.range(1).select(numbers.round_half_even(F.lit(value), places)).first()[0] == rounded
+def test_scaled_ties_round_to_even(spark, value, places, expected):
+    rounded = numbers.round_half_even(F.lit(value), places)
+    assert spark.range(1).select(rounded).first()[0] == expected
 
 
 @pytest.mark.parametrize(("start", "end", "hours"), [("10:59", "11:01", 1), ("10:10", "10:50", 0)])

@@ -2,8 +2,6 @@
 
 from datetime import UTC
 
-import pytest
-
 from tallyhouse.jobs.cleaning import read_clean, rebuild_clean, reclean, update_users
 from tallyhouse.jobs.daily import load_days, run_daily_load
 from tallyhouse.jobs.directories import load_directories
@@ -65,7 +63,8 @@ def test_a_broken_file_is_reported_and_loads_once_repaired(warehouse, files, cap
 def test_slots_loaded_one_by_one_in_any_order_give_the_same_winner(warehouse, files):
     files.put_users(1)
     files.put_slot("10-00", transaction(1, amount=9))
-    files.put_slot("10-10", transaction(1, amount=5, created_at=at("04-30")), transaction(1, amount=4))
+    moved_to_april = transaction(1, amount=5, created_at=at("04-30"))
+    files.put_slot("10-10", moved_to_april, transaction(1, amount=4))
     files.put_slot("10-20", transaction(1, amount=0))
     load_directories(warehouse, files.landing)
     for start, rows in [("10:10", 2), ("10:00", 1), ("10:20", 1)]:

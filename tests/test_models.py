@@ -75,7 +75,8 @@ def test_later_cancellations_do_not_move_a_risk(awkward):
 
 def test_accounts_are_recognised_by_behaviour(spark, small_export):
     result = account_kind.classify_test_users(spark, small_export)
-    query = "SELECT user_id, is_test <> 0, user_id % 5 FROM spec SEMI JOIN transactions_raw USING (user_id)"
+    query = """SELECT user_id, is_test <> 0, user_id % 5
+        FROM spec SEMI JOIN transactions_raw USING (user_id)"""
     assert_rows(result.drop("test_probability"), spec_rows(small_export, "user_flags", query))
     assert area_under_curve(result.toPandas(), "is_test", "test_probability") >= 0.85
 
@@ -84,7 +85,7 @@ def test_the_flags_of_a_fold_do_not_move_its_scores(awkward):
     flipped = F.expr("if(user_id % 5 = 2, 1 - is_test_user, is_test_user)")
     directories = awkward.users, awkward.users.withColumn("is_test_user", flipped)
     assert_same_scores(
-        *[account_kind.score_accounts(awkward.raw, users).where("fold = 2") for users in directories]
+        *[account_kind.score_accounts(awkward.raw, d).where("fold = 2") for d in directories]
     )
 
 
@@ -169,7 +170,7 @@ def test_every_clean_row_gets_a_finite_anomaly_score(spark, awkward_export):
 
 
 def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_big_spenders(spark, tmp_path):
-    """Code 1 adds 20 a day for a week. Code 2 adds nothing, but big spenders use it before payday."""
+    """Code 1 adds 20 a day for a week. Code 2 adds nothing; big spenders use it before payday."""
     dice = random.Random(0)
     purchases, drift = [], np.zeros(400)
     for user in range(400):

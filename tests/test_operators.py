@@ -70,7 +70,8 @@ def test_quantiles_are_exact(spark, skewed):
     expected = []
     for key in {row[0] for row in skewed}:
         values = sorted(row[2] for row in skewed if row[0] == key)
-        expected.append((key, *[values[math.ceil(q * len(values)) - 1] for q in fractions.values()]))
+        positions = [math.ceil(q * len(values)) for q in fractions.values()]
+        expected.append((key, *[values[position - 1] for position in positions]))
     assert_rows(exact_quantiles(as_frame(spark, skewed), ["key"], "value", **fractions), expected)
 
 
@@ -96,7 +97,8 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_partition(spark, settings):
         }
     )
     rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
-    joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.sum(rows.id * F.col("count")))
+    counted = lookup(rows, rows.groupBy("key").count(), "key")
+    joined = counted.groupBy("key").agg(F.sum(rows.id * F.col("count")))
     assert len(joined.collect()) == 10_000
     assert "skew=true" in physical_plan(joined)
 
@@ -164,7 +166,8 @@ def test_overlaps_are_exact_with_members_in_every_set(spark, dice, min_shared):
 
 def test_a_sample_has_exact_sizes_and_depends_only_on_its_seed(spark, skewed):
     def draw(rows, seed):
-        return stratified_sample(as_frame(spark, rows), ["key"], "place", 7, seed, lots=16).collect()
+        frame = as_frame(spark, rows)
+        return stratified_sample(frame, ["key"], "place", 7, seed, lots=16).collect()
 
     sample = draw(skewed, seed=1)
     sizes = Counter(row[0] for row in skewed)

@@ -1,6 +1,7 @@
 """Every query with an exact result is compared with its SQL statement, and its plans inspected."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,43 +9,55 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse import jobs, plans, streaming
 from tallyhouse.reports import named_queries
 from tallyhouse.specs import spec_names
-from tests.compare import assert_matches_spec, physical_plan
+from tests.compare import CLUSTER_PLANS, assert_matches_spec, physical_plan
 
 QUERIES = named_queries(plans, jobs, streaming)
 EXACT = sorted(QUERIES.keys() & spec_names())
 
-SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
+def assert_no_slow_operator(rows):
+    plan = physical_plan(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), plan
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plans of everything that is written during the test."""
-    seen = []
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes():
+    """Also inspect the plan of everything that a query writes on its way."""
     write = DataFrameWriter.parquet
 
-    def watched(writer, *args, **kwargs):
-        seen.append(physical_plan(writer._df))
+    def inspect_and_write(writer, *args, **kwargs):
+        assert_no_slow_operator(writer._df)
         write(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
-    return seen
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
 
 
-def test_only_estimates_and_samples_lack_a_statement():
-    assert {QUERIES[name].__module__ for name in QUERIES.keys() - EXACT} == {
-        "tallyhouse.plans.estimates"
-    }
+@pytest.fixture(scope="module", params=["small_export", "awkward_export"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query. One at a time would leave most cores idle."""
+    export, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward_export":
+        for key, value in CLUSTER_PLANS.items():
+            session.conf.set(key, value)
 
+    def compare(name):
+        result = QUERIES[name](session, export)
+        assert_matches_spec(result, name, export)
+        assert_no_slow_operator(result)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_realistic_data(spark, small_export, name):
-    assert_matches_spec(QUERIES[name](spark, small_export), name, small_export)
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = sorted({test.callspec.params["name"] for test in tests})
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.usefixtures("cluster_plans")
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_data_without_broadcasts(spark, awkward_export, written_plans, name):
-    result = QUERIES[name](spark, awkward_export)
-    assert_matches_spec(result, name, awkward_export)
-    for plan in [*written_plans, physical_plan(result)]:
-        assert not SLOW_OPERATORS.search(plan), plan
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
+def test_only_estimates_and_samples_lack_a_statement():
+    inexact = {QUERIES[name].__module__ for name in QUERIES.keys() - EXACT}
+    assert inexact == {"tallyhouse.plans.estimates"}

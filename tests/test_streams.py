@@ -21,10 +21,11 @@ from tallyhouse.streaming import (
     user_refresh,
     volume,
 )
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse import tables
 from tallyhouse.warehouse.tables import TIE_BREAK_COLUMNS, TRANSACTIONS_CLEAN, USERS
 from tests.builders import at, cancellation, day, rate, transaction
-from tests.compare import assert_matches_spec, assert_rows
+from tests.compare import assert_matches_spec, assert_rows, physical_plan
 
 LIVE = replace(ingest.fan_out(), upkeep=[live_marts.refresh_purchases, live_marts.refresh_revenue])
 
@@ -89,7 +90,8 @@ def test_matches_end_up_exact(rough_ride, awkward_export):
 
 def test_promo_alerts_end_up_exact(rough_ride, awkward_export):
     result = rough_ride(promo_alerts.promo_watch(), USERS, tables.PROMO_CODES, TRANSACTIONS_CLEAN)
-    assert_matches_spec(promo_alerts.read_alerts(result), "stream_promo_limit_alerts", awkward_export)
+    alerts = promo_alerts.read_alerts(result)
+    assert_matches_spec(alerts, "stream_promo_limit_alerts", awkward_export)
 
 
 def test_failure_streaks_end_up_exact(rough_ride, awkward_export):
@@ -170,3 +172,14 @@ def test_the_volume_window_has_the_length_that_is_asked_for(warehouse, topic):
         windows.select("window_start", "window_end"),
         [(at("05-01 11:55"), at("05-01 12:05")), (at("05-01 12:00"), at("05-01 12:10"))],
     )
+
+
+def test_hot_keys_can_be_split_inside_a_micro_batch(warehouse, topic):
+    plans = []
+
+    def apply(commit, batch):
+        plans.append(physical_plan(batch.groupBy("message_id").count()))
+
+    topic.send(transaction(1))
+    StreamJob("probe", lambda messages: messages, apply).drain(warehouse, topic.stream)
+    assert plans[0].startswith("AdaptiveSparkPlan")

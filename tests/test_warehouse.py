@@ -1,5 +1,6 @@
 """Commits, layout, compaction and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -17,7 +18,14 @@ from tallyhouse.warehouse.tables import RAW_TABLES, TRANSACTIONS_CLEAN, TRANSACT
 from tests.builders import at
 from tests.compare import assert_rows, physical_plan
 
-NOTES = Table("notes", "id int, version int, time timestamp", "time", ("id",), ("id",), ("version",))
+NOTES = Table(
+    "notes",
+    "id int, version int, time timestamp",
+    month_of="time",
+    sort_by=("id",),
+    key=("id",),
+    precedence=("version",),
+)
 APRIL, MAY = at("04-01"), at("05-01")
 
 
@@ -48,7 +56,7 @@ def test_a_run_that_fails_changes_nothing(spark, warehouse):
 @pytest.mark.parametrize("whole", [False, True])
 def test_upserts_win_by_precedence_across_months_and_compactions(warehouse, whole):
     append(warehouse, (1, 5, APRIL), (2, 5, APRIL), (3, 5, APRIL))
-    compact(warehouse, [NOTES])
+    compact(warehouse, [NOTES], whole=True)
     append(warehouse, (1, 6, MAY), (2, 4, MAY))
     append(warehouse, (4, 1, MAY), (4, 2, MAY))
     expected = [(1, 6, MAY), (2, 5, APRIL), (3, 5, APRIL), (4, 2, MAY)]
@@ -60,6 +68,15 @@ def test_upserts_win_by_precedence_across_months_and_compactions(warehouse, whol
     assert len(warehouse.snapshot().folders(NOTES)) == (1 if whole else 2)
 
 
+def test_compaction_spares_the_superseded_rows_of_a_table_that_keeps_history(warehouse):
+    append(warehouse, (1, 1, MAY))
+    append(warehouse, (1, 2, MAY))
+    compact(warehouse, [replace(NOTES, keeps_history=True)], whole=True)
+    assert len(warehouse.snapshot().folders(NOTES)) == 1
+    assert_rows(warehouse.snapshot().scan(NOTES), [(1, 1, MAY), (1, 2, MAY)])
+    assert_rows(warehouse.read(NOTES), [(1, 2, MAY)])
+
+
 def test_different_jobs_may_commit_at_the_same_time(spark, warehouse):
     def write(number):
         append(Warehouse(spark, warehouse.root), (number, 1, MAY), job=f"writer_{number}")

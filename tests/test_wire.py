@@ -67,7 +67,8 @@ def texts(spark):
     mutated = set()
     for text in dice.choices(SOUND, k=6000):
         cut = dice.randrange(len(text))
-        mutated.add(text[:cut] + dice.choice(["", *'{}[]":,\\ 0.e-']) + text[cut + dice.randint(0, 1) :])
+        added = dice.choice(["", *'{}[]":,\\ 0.e-'])
+        mutated.add(text[:cut] + added + text[cut + dice.randint(0, 1) :])
     very_long = json.dumps({"c": 'x": 1.5, \\' * 50_000, "d": [0.5] * 50_000, "a": 2.5})
     cases = [*SOUND, *BROKEN, *mutated, very_long]
     return spark.createDataFrame([(text,) for text in cases], "text string")
@@ -90,9 +91,11 @@ def test_text_fields_agree_with_a_standard_parser(texts):
 def test_field_types_agree_with_a_standard_parser(texts):
     names = {Numeral: "number", str: "string", bool: "boolean", dict: "object", list: "array"}
     types = F.transform_values("fields", lambda _, value: json_type(F.schema_of_variant(value)))
-    for text, found in with_variant_fields(texts, "fields", texts.text).select("text", types).collect():
+    parsed = with_variant_fields(texts, "fields", texts.text)
+    for text, found in parsed.select("text", types).collect():
         fields = parse(text)
-        assert found == (fields and {k: names.get(type(v), "null") for k, v in fields.items()}), text
+        expected = fields and {name: names.get(type(v), "null") for name, v in fields.items()}
+        assert found == expected, text
 
 
 def test_a_field_of_the_wrong_type_breaks_the_whole_row(spark):
@@ -118,10 +121,16 @@ def test_filters_do_not_repeat_the_parse(texts):
 def test_kafka_records_become_messages_with_unique_rising_ids(spark):
     now = at("05-01 10:00")
     records = spark.createDataFrame(
-        [(0, 5, now, b'{"amount": 1}'), (1, 5, now, b"\xff"), (0, 6, now, b"{}"), (0, 7, now, None)],
+        [
+            (0, 5, now, b'{"amount": 1}'),
+            (1, 5, now, b"\xff"),
+            (0, 6, now, b"{}"),
+            (0, 7, now, None),
+        ],
         "partition int, offset bigint, timestamp timestamp, value binary",
     )
     events = decode_events(kafka_messages(records)).orderBy("message_id").collect()
     assert len({event.message_id for event in events}) == 3
-    assert [(event.is_broken, event.amount) for event in events] == [(False, 1), (True, None), (False, None)]
+    decoded = [(event.is_broken, event.amount) for event in events]
+    assert decoded == [(False, 1), (True, None), (False, None)]
     assert_rows([(event.received_at,) for event in events], [(now,)] * 3)
