@@ -56,25 +56,6 @@ STREAM_JOBS = {
     "failure-streaks": streaks.streak_watch(),
 }
 
-# The tables that grow by small writes.
-GROWING_TABLES = (
-    *tables.RAW_TABLES,
-    tables.TRANSACTIONS_CLEAN,
-    tables.USERS,
-    tables.REJECTS,
-    tables.FILE_LOADS,
-    ingest.DECODED_EVENTS,
-    user_refresh.CLEAN_LOG,
-    volume.RECENT_VOLUME,
-    matching.MATCH_CANDIDATES,
-    matching.CANCELLATION_MATCHES,
-    promo_alerts.STREAMED_PROMO_USES,
-    promo_alerts.PROMO_COUNTERS,
-    streaks.PAYMENT_OUTCOMES,
-    streaks.FAILURE_STREAKS,
-)
-LIVE_MARTS = (live_marts.LIVE_PURCHASES_HOURLY, live_marts.LIVE_REVENUE_DAILY)
-
 
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
@@ -159,7 +140,9 @@ def _rebuild_clean(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge small writes into large sorted files."""
-    compact(Warehouse(spark, args.warehouse), GROWING_TABLES, args.whole)
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = warehouse.snapshot().manifest.tables
+    compact(warehouse, [stored[name] for name in args.tables or stored], args.whole)
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:
@@ -175,7 +158,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query the tables and marts by name."""
-    catalog = Catalog(Warehouse(spark, args.warehouse), args.as_of, GROWING_TABLES + LIVE_MARTS)
+    catalog = Catalog(Warehouse(spark, args.warehouse), args.as_of)
     _deliver(catalog.sql(args.query), args)
 
 
@@ -224,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     users.add_argument("updates", help="Parquet file or folder of updates")
     users.add_argument("--keep-clean", action="store_true", help="leave earlier rows as judged")
     command("rebuild-clean", _rebuild_clean, warehouse)
-    command("compact", _compact, warehouse).add_argument("--whole", action="store_true")
+    compaction = command("compact", _compact, warehouse)
+    compaction.add_argument("tables", nargs="*", help="names of the tables (all)")
+    compaction.add_argument("--whole", action="store_true", help="rewrite compacted files too")
     command("unused", _unused, warehouse)
     command("publish", _publish, warehouse, as_of)
     command("sql", _sql, warehouse, as_of, output).add_argument("query")

@@ -17,13 +17,7 @@ from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming.ingest import fan_out
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.tables import (
-    CANCELLATIONS_RAW,
-    MARTS,
-    REJECTS,
-    REVENUE_DAILY,
-    TRANSACTIONS_CLEAN,
-)
+from tallyhouse.warehouse.tables import CANCELLATIONS_RAW, PUBLISHED, REJECTS, TRANSACTIONS_CLEAN
 
 
 def publish_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
@@ -31,7 +25,9 @@ def publish_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
     with scratch_scope(warehouse.spark), warehouse.commit("publish_marts") as commit:
         clean = commit.before.read(TRANSACTIONS_CLEAN, settle=True)
         builders = all_marts(LiveTables(commit.before), clean, as_of)
-        map_concurrently(warehouse.spark, lambda m: commit.replace(m, builders[m.name]()), MARTS)
+        map_concurrently(
+            warehouse.spark, lambda m: commit.replace(PUBLISHED[m], builders[m]()), builders
+        )
 
 
 def build_warehouse(
@@ -63,7 +59,7 @@ def warehouse_end_to_end(
     export = Export(spark, data_dir)
     warehouse = rehearsal(export)
     build_warehouse(warehouse, export.landing, export.message_stream, clock, clock.date())
-    return warehouse.read(REVENUE_DAILY).orderBy("date")
+    return warehouse.read(PUBLISHED["mart_revenue_daily"]).orderBy("date")
 
 
 def rejected_records(

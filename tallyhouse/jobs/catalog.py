@@ -1,7 +1,6 @@
 """Make a warehouse's tables and marts readable by name in Spark SQL."""
 
 import threading
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tallyhouse.plans.marts import all_marts
 from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.warehouse.snapshot import Snapshot
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.tables import MAIN_TABLES, MARTS, TIE_BREAK_COLUMNS, Table
+from tallyhouse.warehouse.tables import MAIN_TABLES, MART_SCHEMAS, TIE_BREAK_COLUMNS, Table
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -24,22 +23,20 @@ def create_tables(warehouse: Warehouse) -> None:
 
 def _for_analysts(snapshot: Snapshot, table: Table) -> DataFrame:
     """Monthly raw tables also show ``yyyymm``, by which a query can skip whole months."""
-    rows = snapshot.read(table) if table.key else snapshot.scan(table, with_month=True)
+    by_month = table.month_of and not table.key
+    rows = snapshot.scan(table, with_month=True) if by_month else snapshot.read(table)
     return rows.drop(*TIE_BREAK_COLUMNS)
 
 
 class Catalog:
-    """Views in the session for the seven main tables, any ``other_tables`` and the seven marts.
+    """Views in the session for a warehouse's tables and the seven marts.
 
     Marts hold no rows; each read computes them from the tables. Spark fixes a view's list of files
     when the view is declared, so the views are declared again after every commit through
     ``warehouse``, and :meth:`sql` first looks for commits that other applications made.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, as_of: date | None = None, other_tables: Iterable[Table] = ()
-    ):
-        self._tables = {*MAIN_TABLES, *other_tables}
+    def __init__(self, warehouse: Warehouse, as_of: date | None = None):
         self._warehouse = warehouse
         self._as_of = as_of
         self._version = None
@@ -52,7 +49,7 @@ class Catalog:
             snapshot = self._warehouse.snapshot()
             if snapshot.manifest.version == self._version:
                 return
-            for table in self._tables:
+            for table in {*MAIN_TABLES, *snapshot.tables}:
                 _for_analysts(snapshot, table).createOrReplaceTempView(table.name)
             data = LiveTables(snapshot)
             for name, build in all_marts(data, data.clean, self._as_of).items():
@@ -67,7 +64,7 @@ class Catalog:
     def row_counts(self) -> DataFrame:
         count = "SELECT '{0}' AS object_name, '{1}' AS object_type, count(*) AS row_count FROM {0}"
         tables = [count.format(table.name, "table") for table in MAIN_TABLES]
-        views = [count.format(mart.name, "view") for mart in MARTS]
+        views = [count.format(mart, "view") for mart in MART_SCHEMAS]
         return self.sql(" UNION ALL ".join(tables + views))
 
 

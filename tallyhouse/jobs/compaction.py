@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
-from tallyhouse.functions.times import month_key
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.sources.dataset import Export
-from tallyhouse.warehouse.snapshot import MONTH, Snapshot
+from tallyhouse.warehouse.manifest import MERGED
+from tallyhouse.warehouse.snapshot import Snapshot
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import (
     CANCELLATIONS_RAW,
     EXCHANGE_RATES_RAW,
+    MONTH,
     RAW_TABLES,
     TRANSACTIONS_RAW,
     Table,
@@ -30,8 +31,7 @@ _TIME_AND_AMOUNT = {
 
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     """Give each file its own range of the sort key. Copies of a hot key are split by input task."""
-    month = [month_key(table.month_of)] if table.month_of else []
-    ranges = [*month, *map(F.expr, table.sort_by), "_task"]
+    ranges = [table.month, *map(F.expr, table.sort_by), "_task"]
     return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*ranges)
 
 
@@ -45,9 +45,10 @@ def compact(warehouse: Warehouse, tables: Iterable[Table], whole: bool = False)
         before = commit.before
 
         def rewrite(table: Table) -> None:
+            folders = before.uncompacted(table)
             if whole and before.folders(table) and not table.keeps_history:
                 commit.replace(table, _clustered(before.read(table), table))
-            elif folders := before.uncompacted(table):
+            elif any(folder.kind != MERGED for folder in folders):
                 rows = before.scan(table, folders)
                 if table.key and not table.keeps_history:
                     rows = latest_by_key(rows, table.key, table.precedence)
@@ -59,10 +60,9 @@ def compact(warehouse: Warehouse, tables: Iterable[Table], whole: bool = False)
 def control_totals(snapshot: Snapshot, table: Table) -> DataFrame:
     """Rows, time span and amount per stored month of a raw table; the month is 0 if it has none."""
     time, amount = _TIME_AND_AMOUNT[table]
-    month = F.col(MONTH) if table.month_of else F.lit(0).alias(MONTH)
     return (
         snapshot.scan(table, with_month=True)
-        .select(F.lit(table.name).alias("table_name"), month, time, F.expr(amount).alias("amount"))
+        .select(F.lit(table.name).alias("table_name"), MONTH, time, F.expr(amount).alias("amount"))
         .groupBy("table_name", MONTH)
         .agg(
             F.count("*").alias("row_count"),

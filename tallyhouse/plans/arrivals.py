@@ -104,18 +104,18 @@ def profile_fields(messages: DataFrame) -> DataFrame:
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing file checked against its layout and fields, to see which would fail to load."""
     landing = Export(spark, data_dir).landing
-    verdicts = [
-        check_files(landing.table(name), [feed for feed in FEEDS if feed.archive == name]).select(
-            F.lit(name).alias("source_table"), "*"
-        )
-        for name in dict.fromkeys(feed.archive for feed in FEEDS)
-    ]
-    return reduce(DataFrame.union, verdicts)
+
+    def verdicts(archive: str) -> DataFrame:
+        feeds = [feed for feed in FEEDS if feed.archive == archive]
+        checked = check_files(landing.all_lines(archive), feeds)
+        return checked.select(F.lit(archive).alias("source_table"), "*")
+
+    return reduce(DataFrame.union, map(verdicts, sorted({feed.archive for feed in FEEDS})))
 
 
 def normalize_cancellation_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancellation line's time text as a UTC instant, with the form it was written in."""
-    return read_cancellation_times(Export(spark, data_dir).landing.table("cancellation_files"))
+    return read_cancellation_times(Export(spark, data_dir).landing.all_lines("cancellation_files"))
 
 
 def slot_load_audit(

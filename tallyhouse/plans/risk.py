@@ -15,8 +15,6 @@ from tallyhouse.operators.trailing import trailing_sums
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import open_dataset
 
-_PASSES_PER_CHECKPOINT = 2
-
 
 def bursts(clean: DataFrame, seconds: int = 600, min_count: int = 5) -> DataFrame:
     columns = ["transaction_id", "user_id", "created_at"]
@@ -98,7 +96,8 @@ def spread_suspicion(clean: DataFrame, cancellations: DataFrame, passes: int = 1
     """Each pass scores a code by its users, then a user half by their own mark and half by codes.
 
     The links are written once with their user's mark. A pass is two joins of scores to the links,
-    each followed by a mean that is taken partly before the shuffle, so hubs stay spread out.
+    each followed by a mean that is taken partly before the shuffle, so hubs stay spread out. The
+    codes' scores are written after each pass, which cuts the lineage.
     """
     marked = with_cancelled_flag(clean, cancellations.where("reason = 'fraud'"))
     seen = materialize(
@@ -112,10 +111,9 @@ def spread_suspicion(clean: DataFrame, cancellations: DataFrame, passes: int = 1
     blended = (F.max("mark") + F.avg("score")) / 2
 
     scored_links = links.withColumn("score", F.col("mark"))
-    for remaining in reversed(range(passes)):
-        codes = scored_links.groupBy("promo_code_id").agg(link_count, F.avg("score").alias("score"))
-        if remaining % _PASSES_PER_CHECKPOINT == 0:
-            codes = materialize(codes)
+    for _ in range(passes):
+        by_code = scored_links.groupBy("promo_code_id")
+        codes = materialize(by_code.agg(link_count, F.avg("score").alias("score")))
         reached = lookup(links, codes.drop("link_count"), "promo_code_id")
         users = reached.groupBy("user_id").agg(link_count, blended.alias("score"))
         scored_links = lookup(links, users.drop("link_count"), "user_id")

@@ -1,6 +1,7 @@
 """The landing area: JSON Lines files that arrive per ten-minute slot, per day or once."""
 
 from dataclasses import dataclass
+from posixpath import basename, dirname
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -98,9 +99,11 @@ class LandingFolder:
     root: str
 
     def files(self, feed: Feed) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        fixed_part = feed.layout.partition("*")[0]
+        folder, name = f"{self.root}/{dirname(fixed_part)}", basename(feed.layout)
+        reader = self.spark.read.format("binaryFile")
         try:
-            listing = reader.load(f"{self.root}/{feed.layout}")
+            listing = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=name)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -131,13 +134,16 @@ class LandingArchive:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str) -> DataFrame:
-        schema = "line_id bigint, file_path string, line_text string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-
     def files(self, feed: Feed) -> DataFrame:
-        return _fitting(self.table(feed.archive).select("file_path").distinct(), feed)
+        return _fitting(self._read(feed.archive).select("file_path").distinct(), feed)
 
     def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
-        lines = self.table(feed.archive).drop("line_id").join(F.broadcast(files), "file_path")
-        return wire.spread_if_small(lines, f"{self.folder}/{feed.archive}.parquet")
+        return self.all_lines(feed.archive).drop("line_id").join(F.broadcast(files), "file_path")
+
+    def all_lines(self, archive: str) -> DataFrame:
+        """``line_id``, ``file_path`` and ``line_text`` of every file in one table."""
+        return wire.spread_if_small(self._read(archive), f"{self.folder}/{archive}.parquet")
+
+    def _read(self, archive: str) -> DataFrame:
+        schema = "line_id bigint, file_path string, line_text string"
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{archive}.parquet")

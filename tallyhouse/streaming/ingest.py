@@ -48,9 +48,15 @@ def fan_out(targets: Collection[Table] = tuple(ROUTES)) -> StreamJob:
     """The job that decodes each message once and appends it to its table among ``targets``.
 
     Transactions are also upserted into the clean table. There is no watermark, so no event is ever
-    too late, and no stream state, as redeliveries are absorbed by the clean table's key.
+    too late, and no stream state, as redeliveries are absorbed by the clean table's key. A
+    warehouse has one position in the topic, so a target that is added later starts from there.
     """
 
+    def prepare(messages: DataFrame) -> DataFrame:
+        may_be_rejected = F.col("is_broken") | (F.col("event_kind") == "cancellation")
+        payload = F.when(may_be_rejected, F.col("payload"))
+        return decode_events(messages).withColumn("payload", payload)
+
     def apply(commit: Commit, events: DataFrame) -> None:
         def store(table: Table) -> None:
             if table == TRANSACTIONS_RAW:
@@ -61,7 +67,7 @@ def fan_out(targets: Collection[Table] = tuple(ROUTES)) -> StreamJob:
         with cached(events) if len(targets) > 1 else nullcontext():
             map_concurrently(commit.before.spark, store, targets)
 
-    return StreamJob("fan_out", decode_events, apply)
+    return StreamJob("fan_out", prepare, apply)
 
 
 def event_log() -> StreamJob:

@@ -23,8 +23,8 @@ from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import EXCHANGE_RATES_RAW, TRANSACTIONS_RAW, USERS, Table
 from tallyhouse.warehouse.tables import TRANSACTIONS_CLEAN as CLEAN
 
-LIVE_PURCHASES_HOURLY = replace(tables.PURCHASES_HOURLY, name="live_purchases_hourly")
-LIVE_REVENUE_DAILY = replace(tables.REVENUE_DAILY, name="live_revenue_daily")
+LIVE_PURCHASES_HOURLY = Table("live_purchases_hourly", tables.MART_SCHEMAS["mart_purchases_hourly"])
+LIVE_REVENUE_DAILY = Table("live_revenue_daily", tables.MART_SCHEMAS["mart_revenue_daily"])
 LIVE_NATIVE_REVENUE = Table(
     "live_native_revenue", "date date, currency string, tx_count bigint, signed_native bigint"
 )

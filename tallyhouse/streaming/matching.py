@@ -1,10 +1,11 @@
 """Pair streamed cancellations with streamed transactions, whichever comes first.
 
 A transaction may arrive any time after its cancellation, so a watermarked stream join would lose
-matches. Both sides are kept in tables instead, and a batch revisits only the ids that it mentions.
+matches. Both sides are kept in tables instead, and a batch revisits only the ids that it mentions,
+in the days that its events can reach.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import follows_within, seconds_between
@@ -26,7 +27,7 @@ _CANCELLATION = ("message_id", _ID, "cancelled_at", "refund_amount")
 MATCH_CANDIDATES = Table(
     "match_candidates",
     f"message_id bigint, {_ID} bigint, created_at timestamp, amount int, currency string",
-    sort_by=(_ID,),
+    sort_by=("created_at",),
 )
 
 # More transactions can only bring a closer match, so the closest one published is the current one.
@@ -34,7 +35,7 @@ CANCELLATION_MATCHES = Table(
     "cancellation_matches",
     f"""message_id bigint, {_ID} bigint, cancelled_at timestamp, refund_amount int,
     matched_message_id bigint, amount int, currency string, seconds_to_cancel bigint""",
-    sort_by=(_ID,),
+    sort_by=("cancelled_at",),
     key=("message_id",),
     precedence=("-seconds_to_cancel", "matched_message_id"),
 )
@@ -67,16 +68,38 @@ def match_cancellations(cancellations: DataFrame, candidates: DataFrame) -> Data
     )
 
 
+def _within_reach(time: str, events: DataFrame, event_time: str) -> Column:
+    """A filter that keeps every ``time`` near one of the ``events`` and lets Parquet skip the rest.
+
+    It has one span per year, so that a missing time, which reads as 1970, does not widen the rest.
+    Transactions are timed in 32-bit Unix seconds, which bounds the spans to fewer than 140.
+    """
+    reach = MATCH_HOURS * 3600
+    seconds = F.unix_seconds(event_time)
+    years = (
+        events.where(seconds.between(0, 2**32 + reach))
+        .groupBy(F.year(event_time))
+        .agg(F.min(seconds) - reach, F.max(seconds) + reach)
+    )
+    spans = [
+        f"{time} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})"
+        for _, first, last in years.collect()
+    ]
+    return F.expr(" OR ".join(spans) or "false")
+
+
 def _apply(commit: Commit, events: DataFrame) -> None:
     with cached(events):
         transactions = route_transactions(events).withColumn(_ID, F.col("transaction_id"))
         arrived = commit.append(MATCH_CANDIDATES, transactions)
-        reopened = having_keys(commit.before.scan(CANCELLATION_MATCHES), arrived, _ID)
-        new = route_cancellations(events)
-        pending = materialize(
-            reopened.select(*_CANCELLATION).union(new.select(*_CANCELLATION)).distinct()
-        )
-    candidates = having_keys(commit.after.scan(MATCH_CANDIDATES), pending, _ID).distinct()
+        waiting = commit.before.scan(CANCELLATION_MATCHES)
+        nearby = waiting.where(_within_reach("cancelled_at", arrived, "created_at"))
+        reopened = having_keys(nearby, arrived, _ID).select(*_CANCELLATION)
+        new = route_cancellations(events).select(*_CANCELLATION)
+        pending = materialize(reopened.union(new).distinct())
+    made = commit.after.scan(MATCH_CANDIDATES)
+    nearby = made.where(_within_reach("created_at", pending, "cancelled_at"))
+    candidates = having_keys(nearby, pending, _ID).distinct()
     commit.append(CANCELLATION_MATCHES, match_cancellations(pending, candidates))
 
 

@@ -7,15 +7,18 @@ stops before that has changed nothing.
 
 import json
 import threading
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from tallyhouse.filesystem import SharedPath
+from tallyhouse.warehouse.tables import Table
 
-# A folder is an ``ATTACHED`` dataset that lives elsewhere, ``APPENDED`` rows as they arrived, or
-# ``COMPACTED`` rows that replaced other folders and hold each key once.
-ATTACHED, APPENDED, COMPACTED = "attached", "appended", "compacted"
+# Kinds of folder.
+ATTACHED = "attached"  # A dataset that lives elsewhere.
+APPENDED = "appended"  # Rows as they arrived.
+MERGED = "merged"  # Earlier appends to a keyed table in one; they still compete with older rows.
+COMPACTED = "compacted"  # Rewritten rows, among which no key occurs twice.
 
 # A local disk lets a rename overwrite its target, so threads of one process take turns.
 _publishing = threading.Lock()
@@ -28,12 +31,26 @@ class Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """The folders of every table, and the note of progress that each job left last."""
+    """Every table's declaration and folders, and the note of progress that each job left last."""
 
     version: int = 0
-    tables: dict[str, list[Folder]] = field(default_factory=dict)
+    tables: dict[str, Table] = field(default_factory=dict)
+    folders: dict[str, list[Folder]] = field(default_factory=dict)
     jobs: dict[str, dict[str, Any]] = field(default_factory=dict)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Manifest":
+        stored = json.loads(text)
+        tables = {
+            name: Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in table.items()})
+            for name, table in stored["tables"].items()
+        }
+        folders = {name: [Folder(*f) for f in listed] for name, listed in stored["folders"].items()}
+        return cls(stored["version"], tables, folders, stored["jobs"])
+
 
 class ManifestFolder:
     """The numbered manifests of one warehouse. The one with the greatest number counts."""
@@ -52,15 +69,13 @@ class ManifestFolder:
         while self._file(version + 1).exists():
             version += 1
         if version != seen.version:
-            stored = json.loads(self._file(version).read_text())
-            tables = {name: [Folder(*f) for f in fs] for name, fs in stored["tables"].items()}
-            seen = self._seen = Manifest(version, tables, stored["jobs"])
+            seen = self._seen = Manifest.from_json(self._file(version).read_text())
         return seen
 
     def publish(self, manifest: Manifest) -> bool:
         """Make ``manifest`` the latest; false if another job took its version first."""
         draft = self._path / f"{uuid4().hex}.draft"
-        draft.write_text(json.dumps(vars(manifest)))
+        draft.write_text(manifest.to_json())
         with _publishing:
             if draft.rename_if_free(self._file(manifest.version)):
                 self._seen = manifest

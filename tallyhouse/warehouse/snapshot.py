@@ -6,24 +6,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.times import month_key
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.manifest import ATTACHED, COMPACTED, Folder, Manifest
-from tallyhouse.warehouse.tables import Table
-
-MONTH = "yyyymm"
+from tallyhouse.warehouse.tables import MONTH, Table
 
 
 @dataclass(frozen=True)
 class Snapshot:
+    """Reads the tables that one manifest lists. A table that was never written is empty."""
+
     spark: SparkSession
     root: str
     manifest: Manifest
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that were created or written so far."""
+        return list(self.manifest.tables.values())
+
     def folders(self, table: Table) -> list[Folder]:
-        return self.manifest.tables.get(table.name, [])
+        return self.manifest.folders.get(table.name, [])
 
     def uncompacted(self, table: Table) -> list[Folder]:
         return [folder for folder in self.folders(table) if folder.kind != COMPACTED]
@@ -64,13 +68,12 @@ class Snapshot:
     ) -> DataFrame:
         """Every row stored in the table, or in some of its folders, superseded ones included.
 
-        ``with_month`` adds the partition column of a monthly table; a filter on it skips folders.
+        ``with_month`` adds the partition column; a filter on it skips folders.
         """
         folders = self.folders(table) if folders is None else folders
         location = f"{self.root}/{table.name}"
         own = [f"{location}/{folder.path}" for folder in folders if folder.kind != ATTACHED]
         attached = [folder.path for folder in folders if folder.kind == ATTACHED]
-        with_month = with_month and table.month_of is not None
         columns = [*table.columns, MONTH] if with_month else table.columns
         parts = []
         if own:
@@ -78,5 +81,5 @@ class Snapshot:
             parts.append(reader.parquet(*own))
         if attached or not own:
             rows = self.spark.read.schema(table.schema).parquet(*attached)
-            parts.append(rows.withColumn(MONTH, month_key(table.month_of)) if with_month else rows)
+            parts.append(rows.withColumn(MONTH, table.month))
         return reduce(DataFrame.union, [part.select(*columns) for part in parts])

@@ -12,18 +12,18 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.filesystem import SharedPath
-from tallyhouse.functions.times import month_key
 from tallyhouse.session import configure
 from tallyhouse.warehouse.manifest import (
     APPENDED,
     ATTACHED,
     COMPACTED,
+    MERGED,
     Folder,
     Manifest,
     ManifestFolder,
 )
-from tallyhouse.warehouse.snapshot import MONTH, Snapshot
-from tallyhouse.warehouse.tables import Table
+from tallyhouse.warehouse.snapshot import Snapshot
+from tallyhouse.warehouse.tables import MONTH, Table
 
 MANIFESTS = "_manifests"
 PUBLISH_ATTEMPTS = 20
@@ -48,8 +48,8 @@ class Commit:
         self.progress: Any = before.manifest.jobs.get(job, {}).get("progress")
         self._job = job
         self._found_progress = self.progress
-        self._added: dict[str, list[Folder]] = defaultdict(list)
-        self._replaced: dict[str, Sequence[Folder]] = {}
+        self._added: dict[Table, list[Folder]] = defaultdict(list)
+        self._replaced: dict[Table, Sequence[Folder]] = {}
 
     @property
     def after(self) -> Snapshot:
@@ -61,13 +61,15 @@ class Commit:
         return not (self._added or self._replaced) and self.progress == self._found_progress
 
     def create(self, table: Table) -> None:
-        """Declare an empty table unless it exists."""
+        """Record the table with its types, layout and key, unless it exists."""
         if table.name not in self.before.manifest.tables:
-            self._added.setdefault(table.name, [])
+            self._added.setdefault(table, [])
 
     def attach(self, table: Table, path: str) -> None:
         """Make an existing Parquet dataset part of the table without copying or changing it."""
-        self._add(table, Folder(str(SharedPath(self.before.spark, path)), ATTACHED))
+        folder = Folder(str(SharedPath(self.before.spark, path)), ATTACHED)
+        if not self.before.scan(table, [folder]).isEmpty():
+            self._added[table].append(folder)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, which for a keyed table is an upsert. Returns them as stored."""
@@ -84,52 +86,51 @@ class Commit:
         Rows that other jobs append in the meantime stay. The old folders are left on storage for
         readers that still use them.
         """
-        self._replaced[table.name] = self.before.folders(table)
+        self._replaced[table] = self.before.folders(table)
         return self._write(table, rows, COMPACTED)
 
     def replace_uncompacted(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace only the uncompacted folders. In a keyed table ``rows`` go on competing."""
-        self._replaced[table.name] = self.before.uncompacted(table)
-        return self._write(table, rows, APPENDED if table.key else COMPACTED)
+        self._replaced[table] = self.before.uncompacted(table)
+        return self._write(table, rows, MERGED if table.key else COMPACTED)
 
     def apply(self, latest: Manifest) -> Manifest:
         """The manifest that follows ``latest`` once these changes are made."""
         self._check_conflicts(latest)
-        tables = dict(latest.tables)
-        for name in self._added.keys() | self._replaced.keys():
-            gone = set(self._replaced.get(name, ()))
-            kept = [folder for folder in tables.get(name, []) if folder not in gone]
-            tables[name] = kept + self._added.get(name, [])
+        tables, folders = dict(latest.tables), dict(latest.folders)
+        for table in self._added.keys() | self._replaced.keys():
+            gone = set(self._replaced.get(table, ()))
+            kept = [folder for folder in folders.get(table.name, []) if folder not in gone]
+            tables[table.name] = table
+            folders[table.name] = kept + self._added.get(table, [])
         version = latest.version + 1
         note = {"version": version, "progress": self.progress}
-        return Manifest(version, tables, latest.jobs | {self._job: note})
+        return Manifest(version, tables, folders, latest.jobs | {self._job: note})
 
     def _check_conflicts(self, latest: Manifest) -> None:
         found = self.before.manifest
         if latest.jobs.get(self._job) != found.jobs.get(self._job):
             raise ConcurrentChange(f"Another run of {self._job} committed first")
-        for name in self._replaced:
-            then, now = set(found.tables.get(name, ())), set(latest.tables.get(name, ()))
+        for table in self._replaced:
+            then, now = set(self.before.folders(table)), set(latest.folders.get(table.name, ()))
             if then - now or any(folder.kind == COMPACTED for folder in now - then):
-                raise ConcurrentChange(f"Another job rewrote {name} first")
+                raise ConcurrentChange(f"Another job rewrote {table.name} first")
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
         folder = Folder(f"{_WRITE_PREFIX}{kind}-{uuid4().hex}", kind)
-        rows = rows.select(*table.columns).to(StructType.fromDDL(table.schema))
-        partitions = [MONTH] if table.month_of else []
-        if table.month_of:
-            rows = rows.withColumn(MONTH, month_key(table.month_of))
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *map(F.expr, table.sort_by))
-        rows.write.partitionBy(partitions).parquet(f"{self.before.root}/{table.name}/{folder.path}")
-        return self._add(table, folder)
-
-    def _add(self, table: Table, folder: Folder) -> DataFrame:
-        """Empty folders are not listed, so a table has folders exactly if it has rows."""
-        stored = self.before.scan(table, [folder])
-        if not stored.isEmpty():
-            self._added[table.name].append(folder)
-        return stored
+        path = SharedPath(self.before.spark, f"{self.before.root}/{table.name}/{folder.path}")
+        (
+            rows.select(*table.columns)
+            .to(StructType.fromDDL(table.schema))
+            .withColumn(MONTH, table.month)
+            .sortWithinPartitions(MONTH, *map(F.expr, table.sort_by))
+            .write.partitionBy(MONTH)
+            .parquet(str(path))
+        )
+        # A write without rows is not listed, so a table has folders exactly if it has rows.
+        if any(name.startswith(MONTH) for name in path.child_names()):
+            self._added[table].append(folder)
+        return self.before.scan(table, [folder])
 
 
 class Warehouse:
@@ -155,7 +156,7 @@ class Warehouse:
         root = SharedPath(self.spark, self.root)
         names = [name for name in root.child_names() if not name.startswith("_")]
         stored = {(name, folder) for name in names for folder in (root / name).child_names()}
-        listed = self._manifests.latest().tables
+        listed = self._manifests.latest().folders
         used = {(name, folder.path) for name, folders in listed.items() for folder in folders}
         return [f"{root}/{n}/{f}" for n, f in sorted(stored - used) if f.startswith(_WRITE_PREFIX)]
 

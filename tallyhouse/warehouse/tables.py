@@ -2,6 +2,13 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import month_key
+
+MONTH = "yyyymm"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -25,6 +32,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.schema.split(",")]
 
+    @property
+    def month(self) -> Column:
+        """A row's value of the partition column; 0 in a table that is not split by month."""
+        return month_key(self.month_of) if self.month_of else F.lit(0)
+
 
 # What a transaction says, apart from its id. Deliveries that agree in all of it are copies.
 CONTENT = (
@@ -134,33 +146,20 @@ RAW_TABLES = (TRANSACTIONS_RAW, CANCELLATIONS_RAW, EXCHANGE_RATES_RAW)
 DIRECTORIES = (USERS, TEST_USERS, PROMO_CODES)
 MAIN_TABLES = (*RAW_TABLES, *DIRECTORIES, TRANSACTIONS_CLEAN)
 
-# The marts as they are published for readers that should not pay for computing them.
-REVENUE_DAILY = Table("mart_revenue_daily", "date date, tx_count bigint, revenue_tgrk double")
-PURCHASES_HOURLY = Table(
-    "mart_purchases_hourly", "dt timestamp, currency string, tx_count bigint, total_amount bigint"
-)
-MARTS = (
-    Table(
-        "mart_hourly_distribution",
-        """dt timestamp, transaction_type string, currency string, tx_count bigint,
-        total_amount bigint""",
-    ),
-    PURCHASES_HOURLY,
-    REVENUE_DAILY,
-    Table(
-        "mart_promo_analysis",
-        """promo_code_id bigint, code string, max_uses bigint, expiry_date date, actual_uses bigint,
-        usage_pct double, is_expired boolean, is_over_limit boolean""",
-    ),
-    Table(
-        "mart_cancellations",
-        """date date, reason string, cancel_count bigint, total_refund bigint,
+_TOTALS = "tx_count bigint, total_amount bigint"
+MART_SCHEMAS = {
+    "mart_hourly_distribution": f"""dt timestamp, transaction_type string, currency string,
+        {_TOTALS}""",
+    "mart_purchases_hourly": f"dt timestamp, currency string, {_TOTALS}",
+    "mart_revenue_daily": "date date, tx_count bigint, revenue_tgrk double",
+    "mart_promo_analysis": """promo_code_id bigint, code string, max_uses bigint, expiry_date date,
+        actual_uses bigint, usage_pct double, is_expired boolean, is_over_limit boolean""",
+    "mart_cancellations": """date date, reason string, cancel_count bigint, total_refund bigint,
         avg_hours_to_cancel double""",
-    ),
-    Table(
-        "mart_test_vs_real",
-        """date date, is_test int, transaction_type string, status string, tx_count bigint,
-        total_amount bigint""",
-    ),
-    Table("mart_cohort_users", "date date, new_users bigint, returning_users bigint"),
-)
+    "mart_test_vs_real": f"""date date, is_test int, transaction_type string, status string,
+        {_TOTALS}""",
+    "mart_cohort_users": "date date, new_users bigint, returning_users bigint",
+}
+
+# Stored copies of the marts, for readers that should not pay for computing them.
+PUBLISHED = {name: Table(f"published_{name}", schema) for name, schema in MART_SCHEMAS.items()}

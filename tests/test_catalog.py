@@ -8,7 +8,7 @@ from tallyhouse.period import AS_OF, CLOSING_TIME
 from tallyhouse.plans import lineage
 from tallyhouse.sources.dataset import Export
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.tables import MAIN_TABLES, MARTS, REJECTS, TRANSACTIONS_CLEAN
+from tallyhouse.warehouse.tables import MAIN_TABLES, PUBLISHED, REJECTS, TRANSACTIONS_CLEAN
 from tests.builders import transaction
 from tests.compare import assert_rows
 
@@ -48,10 +48,10 @@ def test_a_built_warehouse_is_complete_and_a_second_build_adds_nothing(
         assert first.folders(table) == second.folders(table) != []
 
     catalog = Catalog(warehouse, AS_OF)
-    for mart in MARTS:
-        published = second.read(mart).collect()
+    for mart, table in PUBLISHED.items():
+        published = second.read(table).collect()
         assert published
-        assert_rows(catalog.sql(f"SELECT * FROM {mart.name}"), published)
+        assert_rows(catalog.sql(f"SELECT * FROM {mart}"), published)
 
     clean = second.read(TRANSACTIONS_CLEAN)
     kept = lineage.cleaning_audit(spark, warehouse.root).where("verdict = 'kept'")

@@ -89,7 +89,7 @@ def test_a_load_that_stops_before_its_commit_leaves_both_tables_untouched(wareho
 
 def test_real_files_load_like_their_archived_lines(spark, warehouse, files, awkward_export):
     export = Export(spark, awkward_export)
-    lines = export.landing.table("transaction_files").collect()
+    lines = export.landing.all_lines("transaction_files").collect()
     for path in {line.file_path for line in lines}:
         files.put(path, *[line.line_text for line in lines if line.file_path == path])
     import_tables(warehouse, export, [TRANSACTIONS_RAW])

@@ -44,6 +44,14 @@ def test_a_table_that_was_never_written_is_empty_and_typed(warehouse):
     assert rows.collect() == []
 
 
+def test_another_application_finds_the_declared_tables(spark, warehouse):
+    for _ in range(2):
+        with warehouse.commit("setup") as commit:
+            commit.create(NOTES)
+    found = Warehouse(spark, warehouse.root).snapshot()
+    assert (found.tables, found.manifest.version) == ([NOTES], 1)
+
+
 def test_a_run_that_fails_changes_nothing(spark, warehouse):
     append(warehouse, (1, 1, MAY))
     with pytest.raises(KeyboardInterrupt), warehouse.commit("writer") as commit:
@@ -65,7 +73,11 @@ def test_upserts_win_by_precedence_across_months_and_compactions(warehouse, whol
     compact(warehouse, [NOTES], whole)
     assert_rows(warehouse.read(NOTES), expected)
     assert_rows(earlier_read, expected)
-    assert len(warehouse.snapshot().folders(NOTES)) == (1 if whole else 2)
+    folders = warehouse.snapshot().folders(NOTES)
+    assert len(folders) == (1 if whole else 2)
+
+    compact(warehouse, [NOTES])
+    assert warehouse.snapshot().folders(NOTES) == folders
 
 
 def test_compaction_spares_the_superseded_rows_of_a_table_that_keeps_history(warehouse):
