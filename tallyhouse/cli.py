@@ -36,6 +36,7 @@ from tallyhouse.streaming import (
     user_refresh,
     volume,
 )
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse import tables
 from tallyhouse.warehouse.store import Warehouse
 
@@ -43,17 +44,16 @@ Arguments = argparse.Namespace
 
 QUERIES = named_queries(plans, models, jobs, streaming)
 
-STREAM_JOBS = {
-    "ingest": ingest.fan_out(),
-    "ingest-live": replace(
-        ingest.fan_out(), upkeep=[live_marts.refresh_purchases, live_marts.refresh_revenue]
-    ),
-    "event-log": ingest.event_log(),
-    "clean-log": user_refresh.clean_log(),
-    "volume": volume.recent_volume(),
-    "cancellations": matching.cancellation_matching(),
-    "promo-limits": promo_alerts.promo_watch(),
-    "failure-streaks": streaks.streak_watch(),
+LIVE_MARTS = (live_marts.refresh_purchases, live_marts.refresh_revenue)
+STREAM_JOBS: dict[str, Callable[[Arguments], StreamJob]] = {
+    "ingest": lambda args: ingest.fan_out(),
+    "ingest-live": lambda args: replace(ingest.fan_out(), upkeep=LIVE_MARTS),
+    "event-log": lambda args: ingest.event_log(),
+    "clean-log": lambda args: user_refresh.clean_log(),
+    "volume": lambda args: volume.recent_volume(args.minutes, max_lateness=args.max_lateness),
+    "cancellations": lambda args: matching.cancellation_matching(),
+    "promo-limits": lambda args: promo_alerts.promo_watch(),
+    "failure-streaks": lambda args: streaks.streak_watch(),
 }
 
 
@@ -113,7 +113,8 @@ def _load_daily(spark: SparkSession, args: Arguments) -> bool:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job: continuously with --every, else until it has caught up."""
     warehouse = Warehouse(spark, args.warehouse)
-    STREAM_JOBS[args.job].start(warehouse, _messages(spark, args), args.every).awaitTermination()
+    job = STREAM_JOBS[args.job](args)
+    job.start(warehouse, _messages(spark, args), args.every).awaitTermination()
 
 
 def _build(spark: SparkSession, args: Arguments) -> bool:
@@ -202,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, warehouse, topic)
     stream.add_argument("--job", choices=STREAM_JOBS, default="ingest")
     stream.add_argument("--every", help="interval between batches, such as '1 minute'")
+    stream.add_argument("--minutes", type=int, default=15, help="length of the volume windows")
+    stream.add_argument("--max-lateness", help="how long volume windows stay open (for ever)")
     command("build", _build, warehouse, landing, topic, as_of)
     users = command("update-users", _update_users, warehouse)
     users.add_argument("updates", help="Parquet file or folder of updates")

@@ -1,11 +1,11 @@
 """The user and promo directories, reduced to one row per key and joined to transactions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
-from tallyhouse.operators.membership import having_admitted_id
+from tallyhouse.operators.membership import with_memberships
 from tallyhouse.warehouse.tables import PROMO_CODES
 
 
@@ -24,22 +24,23 @@ def user_flags(users: DataFrame) -> DataFrame:
     return users.groupBy("user_id").agg(F.max("is_test_user").alias("is_test"))
 
 
-def with_test_flag(rows: DataFrame, users: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``is_test``. Guests and unknown users get null, or are dropped by an inner join."""
-    return lookup(rows, user_flags(users), "user_id", how)
+def with_test_flag(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of listed users, with ``is_test``."""
+    return lookup(rows, user_flags(users), "user_id", "inner")
 
 
-def of_real_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows whose user is in the directory and is not a test user."""
+def with_user_kind(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``user_kind``: 'guest', 'unknown', 'real' if the greatest flag is 0, or else 'test'."""
     flag = F.col("is_test_user")
-    return having_admitted_id(rows, users, "user_id", admits=flag == 0, bars=flag > 0)
+    sets = {"_above_0": flag > 0, "_at_0": flag == 0, "_below_0": flag < 0}
+    kind = F.expr(
+        """CASE WHEN _above_0 THEN 'test' WHEN _at_0 THEN 'real' WHEN _below_0 THEN 'test'
+        WHEN user_id IS NULL THEN 'guest' ELSE 'unknown' END"""
+    )
+    judged = with_memberships(rows, users, "user_id", **sets)
+    return judged.withColumn("user_kind", kind).drop(*sets)
 
 
-def user_kind() -> Column:
-    """'guest', 'unknown', 'real' or 'test', for a row that went through :func:`with_test_flag`."""
-    return (
-        F.when(F.col("user_id").isNull(), "guest")
-        .when(F.col("is_test").isNull(), "unknown")
-        .when(F.col("is_test") == 0, "real")
-        .otherwise("test")
-    )
+def of_real_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose user is in the directory and is not a test user."""
+    return with_user_kind(rows, users).where("user_kind = 'real'").drop("user_kind")

@@ -1,4 +1,4 @@
-"""Filter rows by a set of integer ids that is too large to broadcast row by row."""
+"""Test rows against sets of integer ids that are too large to broadcast row by row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +16,16 @@ def _with_true_size(table: DataFrame) -> DataFrame:
     return table if estimate <= _SURELY_SMALL_BYTES else materialize(table)
 
 
-def having_admitted_id(
-    rows: DataFrame, entries: DataFrame, column: str, admits: Column, bars: Column
-) -> DataFrame:
-    """The ``rows`` whose id has an entry that ``admits`` it and none that ``bars`` it.
+def with_memberships(rows: DataFrame, entries: DataFrame, column: str, **sets: Column) -> DataFrame:
+    """For each named condition, add whether the row's id has an entry that meets it.
 
     The ids are packed into words of 64 bits. Ids that were handed out in sequence so take about a
-    bit each, and tens of millions of them still pass Spark's size check for a broadcast, which
+    bit per set, and tens of millions of them still pass Spark's size check for a broadcast, which
     spares ``rows`` a shuffle. Beyond that the join is shuffled and its hot partitions are split.
     """
-    word, bit = F.shiftright(column, 6), F.expr(f"shiftleft(1L, int({column} & 63))")
-
-    def packed(condition: Column) -> Column:
-        return F.bit_or(F.when(condition, bit).otherwise(0))
-
-    admitted = packed(admits).bitwiseAND(F.bitwise_not(packed(bars)))
-    words = _with_true_size(entries.groupBy(word.alias("_word")).agg(admitted.alias("_admitted")))
-    return (
-        lookup(rows.withColumn("_word", word), words, "_word", "inner")
-        .where(F.col("_admitted").bitwiseAND(bit) != 0)
-        .drop("_word", "_admitted")
-    )
+    word, bit = F.shiftright(column, 6), f"shiftleft(1L, int({column} & 63))"
+    packed = [F.bit_or(F.when(is_in, F.expr(bit))).alias(name) for name, is_in in sets.items()]
+    words = _with_true_size(entries.groupBy(word.alias("_word")).agg(*packed))
+    unpacked = {name: F.expr(f"coalesce({name} & {bit}, 0) != 0") for name in sets}
+    joined = lookup(rows.withColumn("_word", word), words, "_word")
+    return joined.withColumns(unpacked).drop("_word")

@@ -9,16 +9,17 @@ from tallyhouse.operators.joins import lookup
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], row_id: str, one_in: int, seed: int, lots: int = 1024
+    rows: DataFrame, strata: Sequence[str], row_id: str, one_in: int, seed: int, lots: int = 4096
 ) -> DataFrame:
     """Draw n / ``one_in``, rounded up, of each stratum's n rows, with size and weight columns.
 
-    A seeded hash of the unique ``row_id`` deals the rows into ``lots``. Counting the lots shows
-    which are taken whole and which one is taken in part, so only the rows of those lots are ranked
-    and no task sorts a stratum.
+    A seeded hash of the unique ``row_id`` deals the rows into lots so small that the sample fills
+    about ``lots`` of them. Counting the lots shows which are needed, and only their rows are
+    ranked, so no task sorts a stratum. Lots far beyond the expected need are counted as one; a
+    stratum that reaches into that one is tiny, and its sample is exact all the same.
     """
     ticket = F.xxhash64(F.lit(seed), row_id)
-    dealt = rows.withColumn("_lot", F.pmod(ticket, F.lit(lots)))
+    dealt = rows.withColumn("_lot", F.least(F.pmod(ticket, F.lit(lots * one_in)), F.lit(2 * lots)))
     stratum = Window.partitionBy(*strata)
     in_earlier_lots = F.sum("count").over(stratum.orderBy("_lot")) - F.col("count")
     quota = F.ceil(F.col("stratum_rows") / one_in)

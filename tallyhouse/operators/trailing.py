@@ -19,15 +19,23 @@ def trailing_sums(
     tasks handle, and instants near the end of a slice are lent to the next one as its look-back.
     """
     span = seconds * MICROS_PER_SECOND
-    micros = F.unix_micros(time)
+    micros = F.col("_micros")
     width = span * _SPANS_PER_SLICE
     own_slice, last_reached = F.floor(micros / width), F.floor((micros + span) / width)
-    trailing = Window.partitionBy(*key, "_slice").orderBy(micros).rangeBetween(-span, 0)
+    in_time = Window.partitionBy(*key, "_slice").orderBy("_micros")
+
+    def summed_until(name: str, offset: int) -> Column:
+        frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
+
+    # Spark adds a sliding frame up anew for each row, but two growing frames in one pass.
+    sums = {name: summed_until(name, 0) - summed_until(name, -span - 1) for name in values}
     return (
         rows.groupBy(*key, time)
         .agg(*[F.sum(value).alias(name) for name, value in values.items()])
+        .withColumn("_micros", F.unix_micros(time))
         .withColumn("_slice", F.explode(F.sequence(own_slice, last_reached)))
-        .withColumns({name: F.sum(name).over(trailing) for name in values})
+        .withColumns(sums)
         .where(F.col("_slice") == own_slice)
-        .drop("_slice")
+        .drop("_micros", "_slice")
     )

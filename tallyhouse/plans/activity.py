@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.core.directories import user_kind, with_test_flag
+from tallyhouse.core.directories import with_user_kind
 from tallyhouse.functions import rules
 from tallyhouse.operators.cube import cube_with_distinct
 from tallyhouse.plans.marts import user_days
@@ -87,11 +87,11 @@ def filter_cube(clean: DataFrame) -> DataFrame:
 
 def weekly_rhythm(raw: DataFrame, users: DataFrame) -> DataFrame:
     hour_of_week = (F.weekday("created_at") * 24 + F.hour("created_at")).alias("id")
-    kind = user_kind()
+    kind = F.col("user_kind")
     counts = {f"{name}_rows": F.count_if(kind == name) for name in USER_KINDS}
     measures = counts | {"test_share": counts["test_rows"] / F.count("*")}
     traffic = (
-        with_test_flag(raw.where(rules.has_time()), users)
+        with_user_kind(raw.where(rules.has_time()), users)
         .groupBy(hour_of_week)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )

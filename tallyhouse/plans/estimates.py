@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
 from tallyhouse.operators.sampling import stratified_sample
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_path
 from tallyhouse.sources.dataset import open_dataset
 
 # 2**15 registers give a distinct count a standard error of about 0.6%.
@@ -110,10 +110,17 @@ def sample_for_audit(clean: DataFrame, one_in: int = 100, seed: int = 0) -> Data
     return stratified_sample(materialize(rows), strata, "transaction_id", one_in, seed)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active users per day, week, month and overall, from stored daily sketches."""
-    stored = materialize(daily_user_sketches(open_dataset(spark, data_dir).clean))
-    return roll_up_user_sketches(stored)
+def approx_active_users(
+    spark: SparkSession, data_dir: str, keep_at: str | None = None
+) -> DataFrame:
+    """Estimated active users per day, week, month and overall, from stored daily sketches.
+
+    The sketches go to the new folder ``keep_at`` for later roll-ups, or else to scratch.
+    """
+    sketches = daily_user_sketches(open_dataset(spark, data_dir).clean)
+    path = keep_at or scratch_path(spark)
+    sketches.write.parquet(path)
+    return roll_up_user_sketches(spark.read.schema(sketches.schema).parquet(path))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.core.directories import current_users, user_flags
+from tallyhouse.core.directories import current_users, with_test_flag, with_user_kind
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
@@ -45,11 +45,10 @@ def compare_test_list(users: DataFrame, test_users: DataFrame, raw: DataFrame) -
 
 
 def attribute_by_uuid(raw: DataFrame, users: DataFrame) -> DataFrame:
-    flags = user_flags(users)
     holders = _with_uuid(users).select("user_uuid", "user_id").distinct()
     is_unambiguous = F.count("*") == 1
     owners = (
-        lookup(holders, flags, "user_id", "inner")
+        with_test_flag(holders, users)
         .groupBy("user_uuid")
         .agg(
             F.count("*").alias("candidate_users"),
@@ -57,7 +56,7 @@ def attribute_by_uuid(raw: DataFrame, users: DataFrame) -> DataFrame:
             F.when(is_unambiguous, F.max("is_test")).alias("is_test_user"),
         )
     )
-    unattributed = lookup(raw, flags, "user_id", "left_anti")
+    unattributed = with_user_kind(raw, users).where("user_kind IN ('guest', 'unknown')")
     return lookup(_lower_cased(unattributed), owners, "user_uuid").select(
         "_ingest_seq",
         "transaction_id",

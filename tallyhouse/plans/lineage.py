@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.core.cleaning import is_complete, valid_rows
-from tallyhouse.core.directories import with_test_flag
+from tallyhouse.core.directories import with_user_kind
 from tallyhouse.functions import rules
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import (
@@ -27,10 +27,10 @@ def delivery_verdicts(raw: DataFrame, users: DataFrame, clean: DataFrame) -> Dat
         F.when(F.col("user_id").isNull(), "no_user")
         .when(~rules.has_all_text(), "empty_text")
         .when(F.col("amount") == 0, "zero_amount")
-        .when(F.col("is_test").isNull(), "unknown_user")
-        .when(F.col("is_test") != 0, "test_user")
+        .when(F.col("user_kind") == "unknown", "unknown_user")
+        .when(F.col("user_kind") == "test", "test_user")
     )
-    flagged = with_test_flag(raw, users)
+    flagged = with_user_kind(raw, users)
     judged = flagged.select("_ingest_seq", "transaction_id", fault.alias("fault"))
     fate = F.when(F.col("_ingest_seq") == F.col("kept_seq"), "kept").otherwise("superseded")
     return lookup(judged, kept, "transaction_id").select(
@@ -40,10 +40,10 @@ def delivery_verdicts(raw: DataFrame, users: DataFrame, clean: DataFrame) -> Dat
 
 def id_conflicts(raw: DataFrame, users: DataFrame) -> DataFrame:
     """Copies collapse before the first shuffle; validity depends on the content alone."""
-    is_valid = is_complete() & (F.col("is_test") == 0)
+    is_valid = is_complete() & (F.col("user_kind") == "real")
     contents = raw.groupBy("transaction_id", *CONTENT).agg(F.count("*").alias("copies"))
     return (
-        with_test_flag(contents, users)
+        with_user_kind(contents, users)
         .groupBy("transaction_id")
         .agg(
             F.sum("copies").alias("deliveries"),

@@ -112,7 +112,7 @@ def cancellations_by_reason(cancellations: DataFrame, clean: DataFrame) -> DataF
 
 def traffic_by_test_flag(raw: DataFrame, users: DataFrame) -> DataFrame:
     keys = ["is_test", "transaction_type", "status"]
-    known = with_test_flag(raw, users, "inner")
+    known = with_test_flag(raw, users)
     return count_and_total(known, rules.created_date(), *keys).orderBy("date", *keys)
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.core.directories import current_promos, user_kind, with_test_flag
+from tallyhouse.core.directories import current_promos, with_user_kind
 from tallyhouse.core.rates import RATE_PRECEDENCE
 from tallyhouse.functions import rules
 from tallyhouse.functions.times import MICROS_PER_SECOND, follows_within, time_slice
@@ -29,8 +29,8 @@ def _unrepeated_ids(raw: DataFrame) -> DataFrame:
 
 
 def defect_counts(raw: DataFrame, users: DataFrame, promo_codes: DataFrame) -> DataFrame:
-    described = lookup(with_test_flag(raw, users), current_promos(promo_codes), "promo_code_id")
-    kind = user_kind()
+    described = lookup(with_user_kind(raw, users), current_promos(promo_codes), "promo_code_id")
+    kind = F.col("user_kind")
     row_defects = {
         "no_user": kind == "guest",
         "unknown_user": kind == "unknown",

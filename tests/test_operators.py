@@ -11,9 +11,10 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import membership, ordered
+from tallyhouse.operators import ordered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import asof_lookup, lookup
+from tallyhouse.operators.membership import with_memberships
 from tallyhouse.operators.overlap import overlapping_sets
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.sampling import stratified_sample
@@ -120,23 +121,22 @@ def test_asof_lookup_takes_the_last_entry_however_old(spark, dice):
     assert_rows(asof_lookup(rows, F.col("time"), series, "name", "since"), expected)
 
 
-def test_packed_ids_filter_like_a_set(spark, dice):
+def test_packed_ids_behave_like_sets(spark, dice):
     ids = [*range(-70, 140), 2**32 - 1, 2**63 - 1, -(2**63)]
     entries = [(n, dice.randint(-1, 1)) for n in dice.choices(ids, k=400)]
-    admitted = {n for n, flag in entries if flag == 0} - {n for n, flag in entries if flag > 0}
-    rows = spark.createDataFrame([(n,) for n in [*ids, *ids, None]], "id bigint")
+    zero, positive = ({n for n, flag in entries if flag == wanted} for wanted in (0, 1))
+    asked = [*ids, *ids, 10**6, None]
+    rows = spark.createDataFrame([(n,) for n in asked], "id bigint")
     listed = spark.createDataFrame(entries, "id bigint, flag int")
-    kept = membership.having_admitted_id(rows, listed, "id", listed.flag == 0, listed.flag > 0)
-    assert_rows(kept, [(n,) for n in admitted] * 2)
+    tested = with_memberships(rows, listed, "id", zero=listed.flag == 0, positive=listed.flag > 0)
+    assert_rows(tested, [(n, n in zero, n in positive) for n in asked])
 
 
 def test_millions_of_packed_ids_still_spare_the_rows_a_shuffle(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     listed = spark.range(20_000_000)
-    kept = membership.having_admitted_id(
-        spark.range(10**9), listed, "id", F.lit(True), F.hash("id") % 8 == 0
-    )
-    assert re.findall(r"\w*Exchange", physical_plan(kept)) == ["BroadcastExchange"]
+    tested = with_memberships(spark.range(10**9), listed, "id", picked=F.hash("id") % 8 == 0)
+    assert re.findall(r"\w*Exchange", physical_plan(tested)) == ["BroadcastExchange"]
 
 
 def test_components_follow_long_chains_and_hubs(spark, dice):
