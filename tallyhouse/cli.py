@@ -223,5 +223,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     return int(bool(args.run(build_session(), args)))

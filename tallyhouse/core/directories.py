@@ -43,4 +43,6 @@ def with_user_kind(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 def of_real_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows whose user is in the directory and is not a test user."""
-    return with_user_kind(rows, users).where("user_kind = 'real'").drop("user_kind")
+    flag = F.col("is_test_user")
+    known = with_memberships(rows, users, "user_id", "inner", _above_0=flag > 0, _at_0=flag == 0)
+    return known.where("_at_0 AND NOT _above_0").drop("_above_0", "_at_0")

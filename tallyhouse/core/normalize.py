@@ -47,10 +47,12 @@ def normalize_users(fields: DataFrame) -> DataFrame:
 
 
 def normalize_test_users(fields: DataFrame) -> DataFrame:
+    """A missing uuid becomes ''."""
     return fill_defaults(fields, test_user_uuid="")
 
 
 def normalize_promo_codes(fields: DataFrame) -> DataFrame:
+    """A missing code becomes '', and a missing id or limit 0."""
     return fill_defaults(fields, promo_code_id=0, code="", max_uses=0)
 
 

@@ -65,6 +65,7 @@ def has_allowed_sign() -> Column:
 
 
 def is_purchase_attempt() -> Column:
+    """A purchase of a positive amount, whatever became of it."""
     return (F.col("transaction_type") == "purchase") & (F.col("amount") > 0)
 
 

@@ -4,13 +4,15 @@ import threading
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import period
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.plans.marts import all_marts
+from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.warehouse.snapshot import Snapshot
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import MANIFESTS, Warehouse
 from tallyhouse.warehouse.tables import MAIN_TABLES, MART_SCHEMAS, TIE_BREAK_COLUMNS, Table
 
 
@@ -56,6 +58,17 @@ class Catalog:
                 build().createOrReplaceTempView(name)
             self._version = snapshot.manifest.version
 
+    def follow(self, every: str = "1 second") -> StreamingQuery:
+        """Watch for other applications' commits, for clients that cannot go through :meth:`sql`."""
+        manifests = f"{self._warehouse.root}/{MANIFESTS}"
+        return (
+            self._warehouse.spark.readStream.text(manifests, pathGlobFilter="*.json")
+            .writeStream.foreachBatch(lambda batch, number: self.refresh())
+            .option("checkpointLocation", scratch_path(self._warehouse.spark))
+            .trigger(processingTime=every)
+            .start()
+        )
+
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run a query, with ``:name`` parameters, on the tables as they are now."""
         self.refresh()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.core.cleaning import clean_rows
 from tallyhouse.jobs.importing import rehearsal
-from tallyhouse.operators.joins import having_keys
+from tallyhouse.operators.membership import having_keys, lacking_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import Export
 from tallyhouse.warehouse.store import Commit, Warehouse
@@ -69,7 +69,7 @@ def update_users(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 
 def reclean(warehouse: Warehouse, changed_users: DataFrame) -> DataFrame:
-    """Judge again every id that ``changed_users`` ever used, and return what that changed.
+    """Clean again every id that ``changed_users`` ever used, and return what that changed.
 
     An id can pass to another user's delivery, so all of its deliveries are read, not only theirs.
     Rows can be deleted, which an upsert cannot express, so the table is rewritten if any changed.
@@ -89,7 +89,7 @@ def reclean(warehouse: Warehouse, changed_users: DataFrame) -> DataFrame:
             .where("old._ingest_seq IS DISTINCT FROM new._ingest_seq")
         )
         if not changes.isEmpty():
-            unchanged = tables.read(TRANSACTIONS_CLEAN).join(changes, "transaction_id", "left_anti")
+            unchanged = lacking_keys(tables.read(TRANSACTIONS_CLEAN), changes, "transaction_id")
             winners = changes.where("new IS NOT NULL").select("new.*")
             commit.replace(TRANSACTIONS_CLEAN, unchanged.unionByName(winners))
     return changes.selectExpr(

@@ -69,7 +69,10 @@ def _choice_surprise(choices: Mapping[str, Column]) -> Column:
 
 
 def score_anomalies(clean: DataFrame, rates: DataFrame) -> DataFrame:
-    """A part that cannot be judged, for want of a time or a rate, adds nothing."""
+    """Each row's four surprises, their sum as ``anomaly_score`` and the greatest by name.
+
+    A part that cannot be judged, for want of a time or a rate, adds nothing.
+    """
     hours = {name: F.when(rules.has_time(), part) for name, part in rules.day_parts().items()}
     currencies = {f"in_{code}": F.col("currency") == code for code in rules.CURRENCIES}
     currencies["in_other"] = ~F.col("currency").isin(*rules.CURRENCIES)

@@ -93,9 +93,10 @@ def _effects(treated: DataFrame, controls: DataFrame) -> DataFrame:
 
 
 def estimate_uplift(clean: DataFrame, promo_codes: DataFrame, rates: DataFrame) -> DataFrame:
-    """Controls are averaged per stratum, so users are never paired with one another.
+    """Per listed code, the extra base-currency spending per matched user and in total.
 
-    Users without enough controls, such as the very busiest, count as treated but not as matched.
+    Controls are averaged per stratum, so users are never paired with one another. Users without
+    enough controls, such as the very busiest, count as treated but not as matched.
     """
     purchases = clean.where(rules.is_purchase() & rules.has_time())
     baskets = materialize(

@@ -20,11 +20,6 @@ def lookup(
     return rows.join(table.withColumns({name: F.greatest(name, name) for name in key}), key, how)
 
 
-def having_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. The key may be hot on both sides."""
-    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
-
-
 def asof_lookup(rows: DataFrame, at: Column, series: DataFrame, by: str, since: str) -> DataFrame:
     """Give each row the entry of its ``series`` that was in force ``at`` its time, however old.
 

@@ -1,31 +1,49 @@
-"""Test rows against sets of integer ids that are too large to broadcast row by row."""
+"""Test rows against sets of keys, without shuffling the rows where that can be avoided.
+
+Integer ids are packed into words of 64 bits. Ids that were handed out in sequence so take about a
+bit per set, and tens of millions of them still pass Spark's size check for a broadcast. Beyond
+that the join is shuffled and its hot partitions are split.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import materialize
-
-# Spark's default limit for a broadcast. A smaller estimate is not worth correcting.
-_SURELY_SMALL_BYTES = 10 * 2**20
-
+from tallyhouse.scratch import with_true_size
 
-def _with_true_size(table: DataFrame) -> DataFrame:
-    """The planner takes an aggregate to be about as large as its input, until it is written out."""
-    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return table if estimate <= _SURELY_SMALL_BYTES else materialize(table)
 
-
-def with_memberships(rows: DataFrame, entries: DataFrame, column: str, **sets: Column) -> DataFrame:
+def with_memberships(
+    rows: DataFrame, entries: DataFrame, column: str, how: str = "left", **sets: Column
+) -> DataFrame:
     """For each named condition, add whether the row's id has an entry that meets it.
 
-    The ids are packed into words of 64 bits. Ids that were handed out in sequence so take about a
-    bit per set, and tens of millions of them still pass Spark's size check for a broadcast, which
-    spares ``rows`` a shuffle. Beyond that the join is shuffled and its hot partitions are split.
+    An inner join may drop rows that are in none of the sets.
     """
     word, bit = F.shiftright(column, 6), f"shiftleft(1L, int({column} & 63))"
     packed = [F.bit_or(F.when(is_in, F.expr(bit))).alias(name) for name, is_in in sets.items()]
-    words = _with_true_size(entries.groupBy(word.alias("_word")).agg(*packed))
+    words = with_true_size(entries.groupBy(word.alias("_word")).agg(*packed))
     unpacked = {name: F.expr(f"coalesce({name} & {bit}, 0) != 0") for name in sets}
-    joined = lookup(rows.withColumn("_word", word), words, "_word")
+    joined = lookup(rows.withColumn("_word", word), words, "_word", how)
     return joined.withColumns(unpacked).drop("_word")
+
+
+def _is_one_id(keys: DataFrame) -> bool:
+    return [kind for _, kind in keys.dtypes] == ["bigint"]
+
+
+def having_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. The key may be hot on both sides."""
+    keys = others.select(*key)
+    if not _is_one_id(keys):
+        return lookup(rows, keys.distinct(), key, "left_semi")
+    marked = with_memberships(rows, keys, *key, how="inner", _occurs=F.lit(True))
+    return marked.where("_occurs").drop("_occurs")
+
+
+def lacking_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The ``rows`` that :func:`having_keys` leaves out."""
+    keys = others.select(*key)
+    if not _is_one_id(keys):
+        return lookup(rows, keys.distinct(), key, "left_anti")
+    marked = with_memberships(rows, keys, *key, _occurs=F.lit(True))
+    return marked.where("NOT _occurs").drop("_occurs")

@@ -14,7 +14,10 @@ USER_KINDS = ("guest", "unknown", "real", "test")
 
 
 def new_and_returning(clean: DataFrame) -> DataFrame:
-    """The running total is taken over the result, which has one row per day."""
+    """Per day, the distinct users on their first day, the other active ones, and all so far.
+
+    The running total is taken over the result, which has one row per day.
+    """
     is_first = F.col("is_first")
     return (
         user_days(clean)
@@ -28,6 +31,10 @@ def new_and_returning(clean: DataFrame) -> DataFrame:
 
 
 def weekly_retention(clean: DataFrame) -> DataFrame:
+    """Per cohort and week since its first, the users active then and their share of the cohort.
+
+    Weeks begin on Monday. Rows without a time are left out, and a silent week has no row.
+    """
     week = F.trunc(F.to_date("created_at"), "week").alias("week")
     offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     # Everyone is active in their first week, so no later week has more users.
@@ -45,10 +52,11 @@ def weekly_retention(clean: DataFrame) -> DataFrame:
 
 
 def rolling_users(clean: DataFrame) -> DataFrame:
-    """Exact distinct counts without copying each user to every day of every span.
+    """Per active day, the users of each trailing span; ``stickiness`` is shortest by longest.
 
-    On any day a user is counted through their latest active day alone. So it is enough to know,
-    per day, how many users then stayed silent for how long; only those counts are spread out.
+    On any day a user is counted through their latest active day alone. So it is enough to know, per
+    day, how many users then stayed silent for how long. Only those counts are spread over the
+    following days, never the users.
     """
     longest = max(ROLLING_SPANS)
     next_active = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
@@ -71,7 +79,10 @@ def rolling_users(clean: DataFrame) -> DataFrame:
 
 
 def filter_cube(clean: DataFrame) -> DataFrame:
-    """Amounts are given only within one currency, as different ones do not add up."""
+    """Rows, exact users and amounts for each subset of day, type, currency and status.
+
+    Amounts are given only within one currency, as different ones do not add up.
+    """
     dimensions = ["date", "transaction_type", "currency", "status"]
     counted = clean.where(rules.has_allowed_sign()).withColumn("date", rules.created_date())
     cells = cube_with_distinct(
@@ -86,6 +97,7 @@ def filter_cube(clean: DataFrame) -> DataFrame:
 
 
 def weekly_rhythm(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """All 168 hours of the week, from Monday, with their rows per kind of user."""
     hour_of_week = (F.weekday("created_at") * 24 + F.hour("created_at")).alias("id")
     kind = F.col("user_kind")
     counts = {f"{name}_rows": F.count_if(kind == name) for name in USER_KINDS}

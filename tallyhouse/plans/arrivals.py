@@ -42,6 +42,7 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def read_cancellation_times(lines: DataFrame) -> DataFrame:
+    """Each JSON object's ``cancelled_at`` as written and as read, or marked 'unreadable'."""
     text = F.col("raw_text")
     form = F.when(F.col("cancelled_at").isNull(), "unreadable").otherwise(time_form_name(text))
     return (
@@ -54,7 +55,12 @@ def read_cancellation_times(lines: DataFrame) -> DataFrame:
 
 
 def audit_slots(landing: Landing, raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Covers the slots of the given days, and any other for which a file or rows exist."""
+    """Per slot, the lines in its file against the rows stored from it.
+
+    A slot is 'missing' with neither, 'pending' with only a file, a 'mismatch' if the numbers
+    differ, and else 'loaded'. The report covers the slots of the given days, and any other that has
+    a file or rows.
+    """
     minutes = ((last_day - first_day).days + 1) * 24 * 60
     start = F.timestamp_add("MINUTE", "id", F.lit(first_day).cast("timestamp"))
     due = raw.sparkSession.range(0, minutes, SLOT_MINUTES, numPartitions=1).select(
@@ -82,7 +88,10 @@ def audit_slots(landing: Landing, raw: DataFrame, first_day: date, last_day: dat
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
-    """Unlike decoding, this also covers undeclared fields and values of the wrong type."""
+    """Per event kind, top-level field and JSON type, the distinct messages and their time span.
+
+    Unlike decoding, this also covers undeclared fields and values of the wrong type.
+    """
     tag = F.col("fields")["_source"]
     kind = F.when(F.schema_of_variant(tag) == "STRING", tag.cast("string")).otherwise("")
     value_type = json_type(F.schema_of_variant("value")).alias("json_type")

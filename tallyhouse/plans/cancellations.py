@@ -14,6 +14,7 @@ from tallyhouse.sources.dataset import open_dataset
 
 
 def unite_copies(cancellations: DataFrame) -> DataFrame:
+    """Each distinct cancellation with its least id, its deliveries per channel and first load."""
     return cancellations.groupBy(*CANCELLATION_KEY).agg(
         F.min("cancellation_id").alias("cancellation_id"),
         F.count("*").alias("deliveries"),
@@ -24,6 +25,7 @@ def unite_copies(cancellations: DataFrame) -> DataFrame:
 
 
 def cancelled_share(clean: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Per day of creation, the transactions and how many of them any cancellation names."""
     return (
         with_cancelled_flag(clean, cancellations)
         .groupBy(rules.created_date())
@@ -33,7 +35,12 @@ def cancelled_share(clean: DataFrame, cancellations: DataFrame) -> DataFrame:
 
 
 def audit_cancellations(cancellations: DataFrame, raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """All three sides are reduced to one row per id, so the joins reuse that partitioning."""
+    """Per cancelled id, its distinct cancellations beside the transaction that they name.
+
+    The id is 'clean', 'raw_only' if cleaning removed all its rows, or an 'orphan'. Only clean ones
+    can be checked for too large a refund or too early a time. All three sides are reduced to one
+    row per id, so the joins reuse that partitioning.
+    """
     delivered = raw.select("transaction_id").distinct().withColumn("was_delivered", F.lit(True))
     match_state = (
         F.when(F.col("created_at").isNotNull(), "clean")

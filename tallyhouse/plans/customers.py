@@ -17,9 +17,10 @@ GRADES = 5
 
 
 def sessions(clean: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Rows within one slice of time as long as the gap always share a session.
+    """One row per visit. A visit ends when its user is silent for more than ``gap_seconds``.
 
-    They are summed per slice first, so the window sees 48 rows a day however busy a user is.
+    Rows within one slice of time as long as the gap always share a session. They are summed per
+    slice first, so the window sees 48 rows a day however busy a user is.
     """
     counts = {
         "tx_count": F.count("*"),
@@ -46,6 +47,7 @@ def sessions(clean: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 
 def running_spend(clean: DataFrame) -> DataFrame:
+    """Purchases and refunds, numbered in time per user and currency, with the total so far."""
     columns = ["transaction_id", "user_id", "currency", "created_at", "signed_amount"]
     entries = clean.where(rules.is_revenue()).withColumn("signed_amount", rules.signed_amount())
     return scan_groups(
@@ -58,9 +60,11 @@ def running_spend(clean: DataFrame) -> DataFrame:
 
 
 def value_scores(clean: DataFrame, rates: DataFrame) -> DataFrame:
-    """A score is one more than the number of quintile borders that the value exceeds.
+    """Each buyer's last purchase, count and rounded spend, each graded by its quintile.
 
-    That equals grading by rank, but needs only four borders per measure and no ranking of users.
+    A score is one more than the number of quintile borders that the value exceeds. That equals
+    grading by rank, but needs only four borders per measure and no ranking of users. Equal values
+    get equal grades.
     """
     purchases = clean.where(rules.is_purchase()).withColumn("date", rules.created_date())
     buyers = materialize(

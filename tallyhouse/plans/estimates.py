@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
 from tallyhouse.operators.sampling import stratified_sample
-from tallyhouse.scratch import materialize, scratch_path
+from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.dataset import open_dataset
 
 # 2**15 registers give a distinct count a standard error of about 0.6%.
@@ -55,6 +55,7 @@ def _percentiles(value: str, percents: tuple[int, ...], suffix: str = "") -> lis
 
 
 def amount_percentiles(clean: DataFrame) -> DataFrame:
+    """Exact count and extremes, and estimated percentiles, of signed completed amounts."""
     completed = clean.where(rules.is_completed())
     return completed.groupBy("currency", "transaction_type").agg(
         F.count("*").alias("tx_count"),
@@ -65,6 +66,7 @@ def amount_percentiles(clean: DataFrame) -> DataFrame:
 
 
 def load_delays(raw: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per channel and load day, the early and late deliveries and their delays in seconds."""
     return (
         raw.where(rules.has_time())
         .withColumn("delay", F.unix_seconds("_loaded_at") - F.unix_seconds("created_at"))
@@ -105,9 +107,9 @@ def heavy_keys(rows: DataFrame, column: str) -> DataFrame:
 
 
 def sample_for_audit(clean: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """One in ``one_in`` rows, and at least one, of each day and currency."""
     rows = clean.select("transaction_id", rules.created_date(), "currency", "user_id", "amount")
-    strata = ["date", "currency"]
-    return stratified_sample(materialize(rows), strata, "transaction_id", one_in, seed)
+    return stratified_sample(rows, ["date", "currency"], "transaction_id", one_in, seed)
 
 
 def approx_active_users(
@@ -141,4 +143,5 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted one percent of the clean transactions of every day and currency."""
-    return sample_for_audit(open_dataset(spark, data_dir).clean, seed=seed)
+    columns = "transaction_id", "created_at", "currency", "user_id", "amount"
+    return sample_for_audit(open_dataset(spark, data_dir).stored_clean(*columns), seed=seed)

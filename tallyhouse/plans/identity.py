@@ -20,6 +20,11 @@ def _with_uuid(rows: DataFrame) -> DataFrame:
 
 
 def compare_test_list(users: DataFrame, test_users: DataFrame, raw: DataFrame) -> DataFrame:
+    """One verdict per uuid that is listed or belongs to a flagged user.
+
+    It is 'not_listed' if only the directory marks it, 'not_flagged' if a user who has it passes as
+    real, 'no_such_user' if nobody has it, and else 'agreed'.
+    """
     listed = test_users.select(F.col("test_user_uuid").alias("user_uuid"))
     flags = current_users(users).select("user_uuid", "is_test_user")
     flag = F.col("is_test_user")
@@ -45,6 +50,7 @@ def compare_test_list(users: DataFrame, test_users: DataFrame, raw: DataFrame) -
 
 
 def attribute_by_uuid(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """Each row without a listed user, with how many users hold its uuid and who, if just one."""
     holders = _with_uuid(users).select("user_uuid", "user_id").distinct()
     is_unambiguous = F.count("*") == 1
     owners = (
@@ -68,7 +74,10 @@ def attribute_by_uuid(raw: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def cluster_identities(raw: DataFrame, users: DataFrame) -> DataFrame:
-    """The holders of a uuid are each linked to the least of them, not to one another."""
+    """Every user id with its cluster's least id, its size and whether it has a test user.
+
+    The holders of a uuid are each linked to the least of them, not to one another.
+    """
     sightings = raw.selectExpr("user_id", "user_uuid", "false AS is_test").unionByName(
         users.selectExpr("user_id", "user_uuid", "is_test_user != 0 AS is_test")
     )

@@ -9,6 +9,7 @@ from tallyhouse.core.cleaning import is_complete, valid_rows
 from tallyhouse.core.directories import with_user_kind
 from tallyhouse.functions import rules
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import (
     following,
     preceding,
@@ -22,6 +23,7 @@ from tallyhouse.warehouse.tables import CONTENT
 
 
 def delivery_verdicts(raw: DataFrame, users: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each delivery's ``verdict``, and as ``kept_seq`` the delivery that was kept for its id."""
     kept = clean.select("transaction_id", F.col("_ingest_seq").alias("kept_seq"))
     fault = (
         F.when(F.col("user_id").isNull(), "no_user")
@@ -39,7 +41,10 @@ def delivery_verdicts(raw: DataFrame, users: DataFrame, clean: DataFrame) -> Dat
 
 
 def id_conflicts(raw: DataFrame, users: DataFrame) -> DataFrame:
-    """Copies collapse before the first shuffle; validity depends on the content alone."""
+    """The ids with several contents. All valid contents but one are ``hidden`` from reports.
+
+    Copies collapse before the first shuffle; validity depends on the content alone.
+    """
     is_valid = is_complete() & (F.col("user_kind") == "real")
     contents = raw.groupBy("transaction_id", *CONTENT).agg(F.count("*").alias("copies"))
     return (
@@ -80,7 +85,10 @@ def _successive_versions(valid: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def version_history(valid: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Most ids never change and need only an aggregate. The deliveries of the rest are ordered."""
+    """One row per id and run of equal deliveries, valid from its first load until the next run.
+
+    Most ids never change and need only an aggregate. The deliveries of the rest are ordered.
+    """
     content = F.struct(*CONTENT)
     ids = materialize(
         valid.groupBy("transaction_id").agg(
@@ -98,7 +106,7 @@ def version_history(valid: DataFrame, order: Sequence[str]) -> DataFrame:
         "valid_from",
         "timestamp(NULL) AS valid_to",
     )
-    changing = lookup(valid, ids.where("changes"), "transaction_id", "left_semi")
+    changing = having_keys(valid, ids.where("changes"), "transaction_id")
     return steady.union(_successive_versions(changing, order).select(*steady.columns))
 
 

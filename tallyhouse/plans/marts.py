@@ -23,6 +23,7 @@ def count_and_total(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def hourly_distribution(clean: DataFrame) -> DataFrame:
+    """Totals per hour, type and currency, of any status. Only transfers may be negative."""
     hour = hour_bucket("created_at").alias("dt")
     counted = clean.where(rules.has_allowed_sign())
     totals = count_and_total(counted, hour, "transaction_type", "currency")
@@ -30,11 +31,13 @@ def hourly_distribution(clean: DataFrame) -> DataFrame:
 
 
 def purchase_totals(clean: DataFrame) -> DataFrame:
+    """Totals of purchases per hour and currency, in no order."""
     hour = hour_bucket("created_at").alias("dt")
     return count_and_total(clean.where(rules.is_purchase()), hour, "currency")
 
 
 def purchases_hourly(clean: DataFrame) -> DataFrame:
+    """:func:`purchase_totals` in order of time."""
     return purchase_totals(clean).orderBy("dt", "currency")
 
 
@@ -62,6 +65,7 @@ def converted_revenue(native: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def revenue_daily(clean: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per day, the purchases and refunds counted and their net value in the base currency."""
     return converted_revenue(native_revenue(clean), rates).orderBy("date")
 
 
@@ -77,7 +81,11 @@ def promo_usage(clean: DataFrame, promo_codes: DataFrame) -> DataFrame:
 
 
 def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: date | None) -> DataFrame:
-    """Expiry is judged on ``as_of``, or today if that is ``None``; uses after expiry count too."""
+    """Every listed code's uses as a percentage of its limit, the most used first.
+
+    Expiry is judged on ``as_of``, or today if that is ``None``; uses after expiry count too. A code
+    is still valid on its expiry date, and a limit of 0 gives no percentage.
+    """
     uses = F.col("actual_uses")
     measures = {
         "usage_pct": round_half_even(F.try_divide(uses * 100, "max_uses"), 1),
@@ -89,10 +97,11 @@ def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: date | None)
 
 
 def cancellations_by_reason(cancellations: DataFrame, clean: DataFrame) -> DataFrame:
-    """Counts cover every delivery, and the mean only those that follow a clean transaction.
+    """Per day and reason: cancellations, refunds and the mean clock hours since the transaction.
 
-    The two are computed apart, so the join is an inner one and may stream the clean table past the
-    much smaller set of cancellations.
+    Counts cover every delivery, and the mean only those that follow a clean transaction. The two
+    are computed apart, so the join is an inner one and may stream the clean table past the much
+    smaller set of cancellations.
     """
     keys = [F.to_date("cancelled_at").alias("date"), "reason"]
     totals = cancellations.groupBy(*keys).agg(
@@ -111,6 +120,7 @@ def cancellations_by_reason(cancellations: DataFrame, clean: DataFrame) -> DataF
 
 
 def traffic_by_test_flag(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """Daily totals of all deliveries of listed users, with copies and with currencies mixed."""
     keys = ["is_test", "transaction_type", "status"]
     known = with_test_flag(raw, users)
     return count_and_total(known, rules.created_date(), *keys).orderBy("date", *keys)
@@ -127,6 +137,7 @@ def user_days(clean: DataFrame) -> DataFrame:
 
 
 def cohort_users(clean: DataFrame) -> DataFrame:
+    """Per day, the rows of users on their first day and the rows of all others."""
     on_first_day = F.sum(F.when(F.col("is_first"), F.col("tx_count")).otherwise(0))
     later = F.sum("tx_count") - on_first_day
     return (

@@ -15,6 +15,7 @@ from tallyhouse.sources.dataset import open_dataset
 
 
 def judge_uses(clean: DataFrame, promo_codes: DataFrame) -> DataFrame:
+    """Each use with its number among its code's uses. For an unlisted code the flags are null."""
     columns = ["transaction_id", "promo_code_id", "user_id", "created_at"]
     uses = clean.where(rules.is_promo_use()).select(*columns)
     in_time = ["created_at", "transaction_id"]
@@ -29,7 +30,11 @@ def judge_uses(clean: DataFrame, promo_codes: DataFrame) -> DataFrame:
 
 
 def code_performance(clean: DataFrame, cancellations: DataFrame, rates: DataFrame) -> DataFrame:
-    """Attempts are summed per user and code first, which also finds each user's first purchase."""
+    """Per code on any purchase attempt, listed or not, what its completed purchases brought.
+
+    A buyer is new if their first purchase of all carried the code. Attempts are summed per user and
+    code first, which also finds each user's first purchase.
+    """
     attempts = clean.where(rules.is_purchase_attempt()).withColumn("date", rules.created_date())
     priced = with_closing_rate(with_cancelled_flag(attempts, cancellations), rates)
     bought = rules.is_completed()
@@ -71,6 +76,7 @@ def code_performance(clean: DataFrame, cancellations: DataFrame, rates: DataFram
 
 
 def overlapping_codes(clean: DataFrame, min_shared_users: int = 3) -> DataFrame:
+    """Pairs of codes with enough users in common, and those users' share of both audiences."""
     uses = clean.where(rules.is_promo_use())
     audiences = uses.selectExpr("promo_code_id AS set_id", "user_id AS member")
     return overlapping_sets(audiences, min_shared_users).selectExpr(

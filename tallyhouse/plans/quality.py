@@ -29,6 +29,10 @@ def _unrepeated_ids(raw: DataFrame) -> DataFrame:
 
 
 def defect_counts(raw: DataFrame, users: DataFrame, promo_codes: DataFrame) -> DataFrame:
+    """Per day of creation and channel, the rows with each defect. A row can have several.
+
+    An id counts as repeated if another row of the same channel has it, on whichever day.
+    """
     described = lookup(with_user_kind(raw, users), current_promos(promo_codes), "promo_code_id")
     kind = F.col("user_kind")
     row_defects = {
@@ -55,6 +59,11 @@ def defect_counts(raw: DataFrame, users: DataFrame, promo_codes: DataFrame) -> D
 
 
 def reconcile_channels(raw: DataFrame) -> DataFrame:
+    """Per day of creation, the distinct transactions by the channels that delivered them.
+
+    Deliveries are the same transaction if id and content agree. The lead is how many seconds before
+    the first file copy the first streamed copy was loaded.
+    """
     def first_load(channel: Column) -> Column:
         return F.min(F.when(channel, F.unix_micros("_loaded_at")))
 
@@ -107,6 +116,7 @@ def find_outages(raw: DataFrame, slot_seconds: int = 600, min_missed: int = 5) -
 def missing_ids(
     raw: DataFrame, cancellations: DataFrame, users: DataFrame, promo_codes: DataFrame
 ) -> DataFrame:
+    """Per kind and missing id, how many rows point to it and when they were loaded."""
     def missing(kind: str, referring: DataFrame, column: str, known_ids: DataFrame) -> DataFrame:
         return (
             referring.where(F.col(column).isNotNull())
@@ -131,7 +141,10 @@ def missing_ids(
 
 
 def rate_history(rates: DataFrame, gap_hours: int = 24) -> DataFrame:
-    """The window holds one row per update, and those come a few times a day at any traffic."""
+    """Per update time, the rates that count, how many disagreed, and the step from the last.
+
+    The window holds one row per update, and those come a few times a day at any traffic.
+    """
     winner = F.max(F.struct(*RATE_PRECEDENCE))
     updates = rates.groupBy("rate_timestamp").agg(
         winner["rate_tgrk_punk"].alias("rate_punk"),

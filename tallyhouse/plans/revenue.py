@@ -31,17 +31,22 @@ def closing_rates(clean: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def revenue_per_currency(clean: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each day's revenue per currency with its closing rate and its unrounded base value."""
     priced = with_closing_rate(native_revenue(clean), rates).drop("rate_timestamp")
     return priced.withColumn("revenue_tgrk", to_base_currency("signed_native"))
 
 
 def spot_values(clean: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each transaction with the last rate published before or with it, and its base value."""
     rows = clean.select("transaction_id", "created_at", "currency", "amount")
     return with_spot_rate(rows, rates).withColumn("amount_tgrk", to_base_currency("amount"))
 
 
 def net_revenue(clean: DataFrame, cancellations: DataFrame, rates: DataFrame) -> DataFrame:
-    """Refunds of distinct cancellations are charged in full, even beyond the purchase's amount."""
+    """Revenue per day and currency, less the refunds of its purchases, whenever cancelled.
+
+    Refunds of distinct cancellations are charged in full, even beyond the purchase's amount.
+    """
     refunded = clean.join(refunds_by_transaction(cancellations), "transaction_id", "left")
     charged_back = F.sum(F.when(rules.is_purchase(), F.col("total_refund")))
     native = native_revenue(refunded, F.coalesce(charged_back, F.lit(0)).alias("cancelled_native"))
@@ -101,7 +106,10 @@ def restatement(valid: DataFrame, order: Sequence[str], report_hour: int = 1) ->
 
 
 def top_spenders(clean: DataFrame, places: int = 10) -> DataFrame:
-    """The rank filter is also applied before the shuffle, so no task sees all of a day's buyers."""
+    """The first ``places`` buyers per day and currency. The smaller user id wins a tie.
+
+    The rank filter is also applied before the shuffle, so no task sees all of a day's buyers.
+    """
     purchases = clean.where(rules.is_purchase())
     spend = count_and_total(purchases, rules.created_date(), "currency", "user_id")
     turnover = spend.groupBy("date", "currency").agg(F.sum("total_amount").alias("turnover"))

@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 from tallyhouse.core.cancellations import with_cancelled_flag
 from tallyhouse.functions import rules
 from tallyhouse.functions.times import follows_within, hour_bucket, seconds_between, time_slice
-from tallyhouse.operators.joins import having_keys, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import following, preceding, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.trailing import trailing_sums
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, with_true_size
 from tallyhouse.sources.dataset import open_dataset
 
 
 def bursts(clean: DataFrame, seconds: int = 600, min_count: int = 5) -> DataFrame:
+    """Rows whose user made at least ``min_count`` in the ``seconds`` up to and including them."""
     columns = ["transaction_id", "user_id", "created_at"]
-    failed = rules.is_failed().cast("int").alias("failed")
-    rows = materialize(clean.where(rules.has_time()).select(*columns, failed))
-    counts = {"recent_count": F.lit(1), "recent_failed": F.col("failed")}
+    rows = clean.where(rules.has_time())
+    counts = {"recent_count": F.lit(1), "recent_failed": rules.is_failed().cast("int")}
     recent = trailing_sums(rows, ["user_id"], "created_at", seconds, **counts)
     busy_instants = recent.where(F.col("recent_count") >= min_count)
     return lookup(rows, busy_instants, ["user_id", "created_at"], "inner").select(*columns, *counts)
 
 
 def recoveries(clean: DataFrame, seconds: int = 3600) -> DataFrame:
-    """Failures sort before completions of the same instant, so each looks only for the next one."""
+    """Each failure with the first completion of the same payment within ``seconds``, or nulls.
+
+    Failures sort before completions of the same instant, so each looks only for the next one.
+    """
     payment = ["user_id", "amount", "currency", "transaction_type"]
     order = ["created_at", "completed", "transaction_id"]
     attempts = (
@@ -39,18 +43,18 @@ def recoveries(clean: DataFrame, seconds: int = 3600) -> DataFrame:
     completion = F.when(F.col("completed"), F.struct("created_at", "transaction_id"))
     followed = scan_groups(troubled, payment, order, retry=following(completion))
     in_time = follows_within("created_at", "retry.created_at", seconds)
+    wait = seconds_between("created_at", "retry.created_at")
     return followed.where("NOT completed").select(
         "transaction_id",
         "user_id",
         "created_at",
         F.when(in_time, F.col("retry.transaction_id")).alias("recovered_by"),
-        F.when(in_time, seconds_between("created_at", "retry.created_at")).alias(
-            "seconds_to_recover"
-        ),
+        F.when(in_time, wait).alias("seconds_to_recover"),
     )
 
 
 def double_charges(clean: DataFrame, seconds: int = 60) -> DataFrame:
+    """Purchases made at most ``seconds`` after the user's last one of that amount and currency."""
     charge = ["user_id", "amount", "currency"]
     order = ["created_at", "transaction_id"]
     purchases = clean.where(rules.is_purchase() & rules.has_time()).select(*charge, *order)
@@ -66,19 +70,22 @@ def double_charges(clean: DataFrame, seconds: int = 60) -> DataFrame:
 def far_outliers(clean: DataFrame, spreads: int = 3) -> DataFrame:
     """Rows whose size is more than ``spreads`` interquartile ranges above the upper quartile."""
     group = ["currency", "transaction_type"]
-    rows = materialize(clean.select("transaction_id", "user_id", *group, "amount"))
+    rows = clean.select("transaction_id", "user_id", *group, "amount")
     sized = rows.withColumn("size", rules.amount_size())
     quartiles = exact_quantiles(
         sized, group, "size", lower_quartile=Fraction(1, 4), upper_quartile=Fraction(3, 4)
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     is_far = F.col("size") > upper + (upper - lower) * spreads
-    outliers = lookup(sized, quartiles, group, "inner").where(is_far)
+    outliers = lookup(sized, with_true_size(quartiles), group, "inner").where(is_far)
     return outliers.select(*rows.columns, lower, upper)
 
 
 def failure_spikes(clean: DataFrame, min_failures: int = 5, factor: int = 2) -> DataFrame:
-    """The window runs over the hourly totals, 24 rows a day."""
+    """Hourly failure rates. A spike has enough failures and over ``factor`` times the usual rate.
+
+    The window runs over the hourly totals, 24 rows a day.
+    """
     day_before = Window.orderBy(time_slice("dt", 3600)).rangeBetween(-24, -1)
     baseline = F.sum("failures").over(day_before) / F.sum("attempts").over(day_before)
     is_high = F.col("failure_rate") > F.col("baseline_rate") * factor
@@ -93,11 +100,13 @@ def failure_spikes(clean: DataFrame, min_failures: int = 5, factor: int = 2) ->
 
 
 def spread_suspicion(clean: DataFrame, cancellations: DataFrame, passes: int = 10) -> DataFrame:
-    """Each pass scores a code by its users, then a user half by their own mark and half by codes.
+    """A score from 0 to 1 for each user and code that a promo use links.
 
-    The links are written once with their user's mark. A pass is two joins of scores to the links,
-    each followed by a mean that is taken partly before the shuffle, so hubs stay spread out. The
-    codes' scores are written after each pass, which cuts the lineage.
+    Users who had a transaction cancelled for fraud bear the mark 1. Each pass scores a code by its
+    users, then a user half by their own mark and half by codes. The links are written once with
+    their user's mark. A pass is two joins of scores to the links, each followed by a mean that is
+    taken partly before the shuffle, so hubs stay spread out. The codes' scores are written after
+    each pass, which cuts the lineage.
     """
     marked = with_cancelled_flag(clean, cancellations.where("reason = 'fraud'"))
     seen = materialize(
@@ -124,7 +133,8 @@ def spread_suspicion(clean: DataFrame, cancellations: DataFrame, passes: int = 1
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that are at least their user's fifth within ten minutes."""
-    return bursts(open_dataset(spark, data_dir).clean)
+    columns = "transaction_id", "user_id", "created_at", "status"
+    return bursts(open_dataset(spark, data_dir).stored_clean(*columns))
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +149,8 @@ def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far larger than is usual for their currency and type, by exact quartiles."""
-    return far_outliers(open_dataset(spark, data_dir).clean)
+    columns = "transaction_id", "user_id", "currency", "transaction_type", "amount"
+    return far_outliers(open_dataset(spark, data_dir).stored_clean(*columns))
 
 
 def failure_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.core.cleaning import clean_rows
 from tallyhouse.filesystem import SharedPath
+from tallyhouse.scratch import materialize
 from tallyhouse.session import configure
 from tallyhouse.sources.landing import LandingArchive
 from tallyhouse.sources.topic import MESSAGE_SCHEMA, read_recording
@@ -20,7 +21,12 @@ class Dataset(ABC):
     load_order: tuple[str, ...]
 
     @abstractmethod
-    def read(self, table: tables.Table) -> DataFrame: ...
+    def read(self, table: tables.Table) -> DataFrame:
+        """The rows of one table."""
+
+    @abstractmethod
+    def stored_clean(self, *columns: str) -> DataFrame:
+        """Columns of the clean table, for a report that reads them more than once."""
 
     @property
     def raw(self) -> DataFrame:
@@ -73,6 +79,9 @@ class Export(Dataset):
             return clean_rows(self.raw, self.users, self.load_order)
         return self.spark.read.schema(table.schema).parquet(self.path(table.name))
 
+    def stored_clean(self, *columns: str) -> DataFrame:
+        return materialize(self.clean.select(*columns))
+
     @property
     def user_updates(self) -> DataFrame:
         return self.spark.read.schema(tables.USERS.schema).parquet(self.path("user_updates"))
@@ -97,6 +106,9 @@ class LiveTables(Dataset):
     def read(self, table: tables.Table) -> DataFrame:
         return self._snapshot.read(table)
 
+    def stored_clean(self, *columns: str) -> DataFrame:
+        return self._snapshot.read(tables.TRANSACTIONS_CLEAN, settle=True).select(*columns)
+
 
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The tables in ``data_dir``, which is the root of a warehouse or an export."""

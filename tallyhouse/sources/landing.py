@@ -73,6 +73,7 @@ FEEDS = (TRANSACTION_FEED, CANCELLATION_FEED, RATE_FEED, USER_FEED, TEST_USER_FE
 
 
 def is_blank_line() -> Column:
+    """``line_text`` is empty or holds only spaces and tabs."""
     return F.col("line_text").rlike(r"\A[ \t]*+\z")
 
 

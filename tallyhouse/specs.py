@@ -13,6 +13,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def spec_names() -> set[str]:
+    """The names of all statements."""
     return set(_FILES)
 
 

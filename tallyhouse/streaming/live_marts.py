@@ -11,8 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import having_keys
 from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.plans.marts import converted_revenue, native_revenue, purchase_totals
 from tallyhouse.scratch import materialize
 from tallyhouse.streaming.ingest import fan_out, replay

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import follows_within, seconds_between
-from tallyhouse.operators.joins import having_keys
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import preceding, scan_groups
 from tallyhouse.scratch import cached, materialize
 from tallyhouse.sources.topic import decode_events

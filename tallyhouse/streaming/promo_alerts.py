@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.core.cleaning import is_complete, valid_rows
 from tallyhouse.functions import rules
-from tallyhouse.operators.joins import having_keys, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import running_sum, scan_groups
 from tallyhouse.plans.marts import promo_usage
 from tallyhouse.scratch import materialize
@@ -49,9 +50,9 @@ PROMO_COUNTERS = Table(
 
 
 def _open_counters(warehouse: Warehouse) -> None:
-    """Start each listed code from its uses in the clean table. This happens once."""
+    """Start each listed code from its uses in the clean table, once there are codes."""
     with warehouse.commit("open_promo_counters") as commit:
-        if commit.progress:
+        if commit.before.folders(PROMO_COUNTERS) or not commit.before.folders(PROMO_CODES):
             return
         clean = commit.before.read(TRANSACTIONS_CLEAN)
         uses = dict.fromkeys(["stored_uses", "total_uses"], F.col("actual_uses"))
@@ -59,7 +60,6 @@ def _open_counters(warehouse: Warehouse) -> None:
         counters = promo_usage(clean, commit.before.read(PROMO_CODES)).withColumns(uses | no_alert)
         stored_uses = clean.where(rules.is_promo_use())
         commit.append_all({PROMO_COUNTERS: counters, STORED_PROMO_USES: stored_uses})
-        commit.progress = "opened"
 
 
 def _unheard_uses(tables: Snapshot, uses: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def _unheard_uses(tables: Snapshot, uses: DataFrame) -> DataFrame:
     history = tables.scan(STREAMED_PROMO_USES).unionByName(
         tables.scan(STORED_PROMO_USES), allowMissingColumns=True
     )
-    heard = having_keys(history, uses, *_USE).groupBy(*_USE).agg(F.min(arrival).alias("heard"))
+    same_ids = having_keys(history, uses, "transaction_id")
+    heard = same_ids.groupBy(*_USE).agg(F.min(arrival).alias("heard"))
     is_news = F.col("heard").isNull() | (arrival < F.col("heard"))
     return uses.join(heard, list(_USE), "left").where(is_news)
 
@@ -85,6 +86,8 @@ def _first_excess(tables: Snapshot, counters: DataFrame) -> DataFrame:
 
 def _apply(commit: Commit, rows: DataFrame) -> None:
     before = commit.before
+    if not before.folders(PROMO_COUNTERS):
+        return
     valid = valid_rows(rows, before.read(USERS)).select(*STREAMED_PROMO_USES.columns)
     uses = materialize(latest_by_key(valid, _USE, STREAMED_PROMO_USES.precedence))
     news = materialize(_unheard_uses(before, uses))
@@ -114,6 +117,7 @@ def promo_watch() -> StreamJob:
 
 
 def read_alerts(tables: Snapshot) -> DataFrame:
+    """The codes that are over their limit, each with the use that took it there."""
     return tables.read(PROMO_COUNTERS).where("alerted_at IS NOT NULL").drop("message_id")
 
 

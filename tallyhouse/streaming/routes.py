@@ -21,12 +21,14 @@ def _stamped(events: DataFrame) -> DataFrame:
 
 
 def route_transactions(events: DataFrame) -> DataFrame:
+    """Transaction events that have an id. Their batch is named after the day of creation."""
     chosen = events.where("event_kind = 'transaction' AND transaction_id IS NOT NULL")
     rows = normalize.normalize_transactions(_stamped(chosen))
     return rows.withColumn("_batch_id", F.expr("concat('stream_', to_date(created_at))"))
 
 
 def route_cancellations(events: DataFrame) -> DataFrame:
+    """Cancellation events that name a transaction and have a readable time. They have no id."""
     rows = normalize.normalize_cancellations(_stamped(events.where(_IS_CANCELLATION)))
     return rows.where("cancelled_at IS NOT NULL").withColumns(
         {"cancellation_id": F.lit(None).cast("long"), "_batch_date": F.to_date("cancelled_at")}
@@ -34,6 +36,7 @@ def route_cancellations(events: DataFrame) -> DataFrame:
 
 
 def route_rates(events: DataFrame) -> DataFrame:
+    """All rate events, even empty ones."""
     rows = normalize.normalize_rates(_stamped(events.where("event_kind = 'exchange_rate'")))
     return rows.withColumn("_batch_date", F.to_date("rate_timestamp"))
 

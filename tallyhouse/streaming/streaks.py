@@ -97,6 +97,7 @@ def streak_watch() -> StreamJob:
 
 
 def read_streaks(tables: Snapshot) -> DataFrame:
+    """The streaks as they stand. One is open if no message of its user follows it."""
     return tables.read(FAILURE_STREAKS).where("failures > 0").drop("revision")
 
 

@@ -11,8 +11,9 @@ from tallyhouse.core.cleaning import is_complete
 from tallyhouse.functions.times import time_slice
 from tallyhouse.jobs.cleaning import update_users
 from tallyhouse.jobs.importing import rehearsal
-from tallyhouse.operators.joins import having_keys, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.scratch import cached
 from tallyhouse.sources.dataset import Export
 from tallyhouse.streaming.job import StreamJob

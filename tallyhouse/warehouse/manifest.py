@@ -25,6 +25,8 @@ _publishing = threading.Lock()
 
 
 class Folder(NamedTuple):
+    """Part of a table. Unless it is attached, its path is relative to the table's own folder."""
+
     path: str
     kind: str
 

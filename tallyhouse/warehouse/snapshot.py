@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import having_keys
 from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.membership import having_keys, lacking_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.manifest import ATTACHED, COMPACTED, Folder, Manifest
 from tallyhouse.warehouse.tables import MONTH, Table
@@ -42,12 +42,12 @@ class Snapshot:
         recent = self.uncompacted(table)
         if not (table.key and recent):
             return self.scan(table)
-        key, rivals = list(table.key), self.scan(table, recent)
+        key, rivals = table.key, self.scan(table, recent)
         compacted = [folder for folder in self.folders(table) if folder.kind == COMPACTED]
         if compacted:
-            old, touched = self.scan(table, compacted), rivals.select(*key).distinct()
-            untouched = old.join(touched, key, "left_anti")
-            rivals = rivals.unionByName(old.join(touched, key, "left_semi"))
+            old = self.scan(table, compacted)
+            untouched = lacking_keys(old, rivals, *key)
+            rivals = rivals.unionByName(having_keys(old, rivals, *key))
         winners = latest_by_key(rivals, key, table.precedence)
         if settle:
             winners = materialize(winners)

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import Context
 from typing import Any
 from uuid import uuid4
 
@@ -168,7 +169,8 @@ class Warehouse:
         if not commit.is_empty:
             self._publish(commit)
             for listener in self.after_commit:
-                listener()
+                # A fresh context, so that what it builds outlives a micro-batch's scratch files.
+                Context().run(listener)
 
     def _publish(self, commit: Commit) -> None:
         for _ in range(PUBLISH_ATTEMPTS):

@@ -163,3 +163,9 @@ class Topic:
     def send(self, *payloads: str | None, received_at: datetime = at("05-01 12:00")) -> None:
         first, self._last_id = self._last_id + 1, self._last_id + len(payloads)
         self.deliver([(n, received_at, payload) for n, payload in enumerate(payloads, start=first)])
+
+
+def catch_up(query) -> None:
+    """Wait for a running stream. The first wait can end on a poll that began before the call."""
+    query.processAllAvailable()
+    query.processAllAvailable()

@@ -9,7 +9,7 @@ from tallyhouse.plans import lineage
 from tallyhouse.sources.dataset import Export
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import MAIN_TABLES, PUBLISHED, REJECTS, TRANSACTIONS_CLEAN
-from tests.builders import transaction
+from tests.builders import catch_up, transaction
 from tests.compare import assert_rows
 
 REVENUE = "SELECT revenue_tgrk FROM mart_revenue_daily"
@@ -34,6 +34,15 @@ def test_views_show_the_rows_of_the_moment(spark, warehouse, files):
     count = "SELECT count(*) FROM transactions_raw WHERE _batch_id = :batch"
     assert_rows(catalog.sql(count, batch="2026-05-01_10-10"), [(1,)])
 
+    watcher = catalog.follow("100 milliseconds")
+    try:
+        files.put_slot("10-20", transaction(3))
+        load_slots(elsewhere, files.landing)
+        catch_up(watcher)
+    finally:
+        watcher.stop()
+    assert_rows(spark.sql(REVENUE), [(300.0,)])
+
 
 def test_a_built_warehouse_is_complete_and_a_second_build_adds_nothing(
     spark, warehouse, awkward_export

@@ -1,7 +1,6 @@
 """Streams give the same result however the messages are ordered, cut and interrupted."""
 
 import random
-import time
 from dataclasses import replace
 
 import pytest
@@ -24,7 +23,7 @@ from tallyhouse.streaming import (
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse import tables
 from tallyhouse.warehouse.tables import TIE_BREAK_COLUMNS, TRANSACTIONS_CLEAN, USERS
-from tests.builders import at, cancellation, day, rate, transaction
+from tests.builders import at, cancellation, catch_up, day, rate, transaction
 from tests.compare import assert_matches_spec, assert_rows, physical_plan
 
 LIVE = replace(ingest.fan_out(), upkeep=[live_marts.refresh_purchases, live_marts.refresh_revenue])
@@ -133,14 +132,12 @@ def test_a_running_stream_sees_a_user_who_is_added_later(spark, warehouse, topic
     query = user_refresh.clean_log().start(warehouse, topic.stream, every="100 milliseconds")
     try:
         topic.send(transaction(1), received_at=at("05-01 12:00"))
-        query.processAllAvailable()
+        catch_up(query)
         added = [(1, "u", 0, at("05-01 12:01"), 1)]
         update_users(warehouse, spark.createDataFrame(added, USERS.schema))
         topic.send(transaction(2), received_at=at("05-01 12:04"))
         topic.send(transaction(3), received_at=at("05-01 12:05"))
-        # Let a poll that began before these files existed finish.
-        time.sleep(0.5)
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
     assert_rows(warehouse.read(user_refresh.CLEAN_LOG).select("transaction_id"), [(3,)])
