@@ -4,23 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import RATE_COLUMNS
-from tallyhouse.operators.joins import asof_lookup
+from tallyhouse.operators.asof import asof_by_day, asof_join
 from tallyhouse.operators.latest import latest_by_key
 
 # Which of several rate deliveries counts: the greatest in these columns.
 RATE_PRECEDENCE = ("rate_timestamp", "update_id", *RATE_COLUMNS.values())
 
 
-def _with_rate(rows: DataFrame, at: Column, rates: DataFrame, effective: Column) -> DataFrame:
+def _quotes(rates: DataFrame, effective: Column) -> DataFrame:
+    """Per currency and ``effective`` time, the rate of the delivery that counts."""
     updates = latest_by_key(rates.withColumn("_since", effective), ["_since"], RATE_PRECEDENCE)
     per_currency = [
         F.struct(F.lit(currency).alias("currency"), F.col(column).alias("rate"))
         for currency, column in RATE_COLUMNS.items()
     ]
-    quotes = updates.select("_since", "rate_timestamp", F.inline(F.array(*per_currency)))
-    priced = asof_lookup(rows, at, quotes, by="currency", since="_since").drop("_since")
+    return updates.select("_since", "rate_timestamp", F.inline(F.array(*per_currency)))
+
+
+def _unquoted_at_par(priced: DataFrame) -> DataFrame:
     is_quoted = F.col("currency").isin(*RATE_COLUMNS)
-    return priced.withColumn("rate", F.when(is_quoted, F.col("rate")).otherwise(1.0))
+    return priced.withColumn("rate", F.when(is_quoted, F.col("rate")).otherwise(1.0)).drop("_since")
 
 
 def with_closing_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -30,12 +33,14 @@ def with_closing_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     Currencies that are not quoted have the rate 1.
     """
     midnight = F.col("date").cast("timestamp")
-    return _with_rate(rows, midnight, rates, effective=F.date_trunc("day", "rate_timestamp"))
+    one_a_day = _quotes(rates, effective=F.date_trunc("day", "rate_timestamp"))
+    return _unquoted_at_par(asof_by_day(rows, midnight, one_a_day, "currency", "_since"))
 
 
 def with_spot_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Like :func:`with_closing_rate`, but for the instant ``created_at``."""
-    return _with_rate(rows, F.col("created_at"), rates, effective=F.col("rate_timestamp"))
+    quotes = _quotes(rates, effective=F.col("rate_timestamp"))
+    return _unquoted_at_par(asof_join(rows, F.col("created_at"), quotes, "currency", "_since"))
 
 
 def to_base_currency(amount: Column | str) -> Column:

@@ -30,7 +30,8 @@ def _observations(clean: DataFrame, rates: DataFrame) -> DataFrame:
     """The logarithms of each row's base-currency ``size`` and ``pace``, null where unknown."""
     columns = ["transaction_id", "user_id", "created_at", "currency"]
     size = F.log(to_base_currency(rules.amount_size())).alias("size")
-    rows = materialize(with_spot_rate(clean, rates).select(*columns, size))
+    priced = with_spot_rate(clean.select(*columns, "amount"), rates)
+    rows = materialize(priced.select(*columns, size))
     timed = rows.where(rules.has_time())
     recent = trailing_sums(timed, ["user_id"], "created_at", PACE_SECONDS, recent=F.lit(1))
     paced = lookup(rows, recent.where("recent > 1"), ["user_id", "created_at"])

@@ -1,8 +1,8 @@
-"""Joins from large, skewed rows to tables that describe them."""
+"""The join from large, skewed rows to a table that describes them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,28 +18,3 @@ def lookup(
     """
     key = [on] if isinstance(on, str) else list(on)
     return rows.join(table.withColumns({name: F.greatest(name, name) for name in key}), key, how)
-
-
-def asof_lookup(rows: DataFrame, at: Column, series: DataFrame, by: str, since: str) -> DataFrame:
-    """Give each row the entry of its ``series`` that was in force ``at`` its time, however old.
-
-    This suits a series with a few entries a day, unique in ``(by, since)``. Each entry is listed
-    under every day on which it is in force, which turns the search into a hash join on the day and
-    spares ``rows`` a sort. Rows before the first entry get nulls.
-    """
-    in_time = Window.partitionBy(by).orderBy(since)
-    last_day = series.agg(F.max(F.to_date(since))).scalar()
-    spans = (
-        series.withColumn("_until", F.lead(since).over(in_time))
-        .withColumn("_last_day", F.coalesce(F.to_date("_until"), last_day))
-        .withColumn("_span_day", F.explode(F.sequence(F.to_date(since), "_last_day")))
-        .withColumnRenamed(by, "_series")
-    )
-    timed = rows.withColumns({"_at": at, "_day": F.least(F.to_date(at), last_day)})
-    in_force = F.expr(
-        f"{by} = _series AND _day = _span_day "
-        f"AND {since} <= _at AND (_until IS NULL OR _at < _until)"
-    )
-    return timed.join(spans, in_force, "left").drop(
-        "_at", "_day", "_series", "_span_day", "_until", "_last_day"
-    )

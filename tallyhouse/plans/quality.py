@@ -10,6 +10,7 @@ from tallyhouse.core.rates import RATE_PRECEDENCE
 from tallyhouse.functions import rules
 from tallyhouse.functions.times import MICROS_PER_SECOND, follows_within, time_slice
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import following, preceding, scan_groups
 from tallyhouse.sources.dataset import open_dataset
 from tallyhouse.warehouse.tables import CONTENT
 
@@ -141,10 +142,7 @@ def missing_ids(
 
 
 def rate_history(rates: DataFrame, gap_hours: int = 24) -> DataFrame:
-    """Per update time, the rates that count, how many disagreed, and the step from the last.
-
-    The window holds one row per update, and those come a few times a day at any traffic.
-    """
+    """Per update time, the rates that count, how many disagreed, and the step from the last."""
     winner = F.max(F.struct(*RATE_PRECEDENCE))
     updates = rates.groupBy("rate_timestamp").agg(
         winner["rate_tgrk_punk"].alias("rate_punk"),
@@ -152,17 +150,21 @@ def rate_history(rates: DataFrame, gap_hours: int = 24) -> DataFrame:
         F.count("*").alias("deliveries"),
         F.count_distinct(*rules.RATE_COLUMNS.values()).alias("versions"),
     )
-    in_time = Window.orderBy("rate_timestamp")
-    previous_time = F.lag("rate_timestamp").over(in_time)
-    is_timely = follows_within(previous_time, "rate_timestamp", gap_hours * 3600)
-    return updates.withColumns(
-        {
-            "valid_to": F.lead("rate_timestamp").over(in_time),
-            "punk_ratio": F.try_divide("rate_punk", F.lag("rate_punk").over(in_time)),
-            "rub_ratio": F.try_divide("rate_rub", F.lag("rate_rub").over(in_time)),
-            "after_gap": is_timely.eqNullSafe(False),
-            "has_bad_rate": F.least("rate_punk", "rate_rub") <= 0,
-        }
+    history = scan_groups(
+        updates.withColumn("feed", F.lit("rates")),
+        key=["feed"],
+        order=["rate_timestamp"],
+        last=preceding(F.struct("rate_timestamp", "rate_punk", "rate_rub")),
+        valid_to=following(F.col("rate_timestamp")),
+    )
+    is_timely = follows_within("last.rate_timestamp", "rate_timestamp", gap_hours * 3600)
+    return history.select(
+        *updates.columns,
+        "valid_to",
+        F.try_divide("rate_punk", "last.rate_punk").alias("punk_ratio"),
+        F.try_divide("rate_rub", "last.rate_rub").alias("rub_ratio"),
+        is_timely.eqNullSafe(False).alias("after_gap"),
+        (F.least("rate_punk", "rate_rub") <= 0).alias("has_bad_rate"),
     )
 
 

@@ -62,16 +62,26 @@ def net_revenue(clean: DataFrame, cancellations: DataFrame, rates: DataFrame) ->
 
 
 def trend(daily: DataFrame) -> DataFrame:
-    """Calendar spans over daily revenue. The windows hold one row per day, not transactions."""
-    days = Window.orderBy(F.unix_date("date"))
+    """Calendar spans over daily revenue. Days without revenue add nothing and shift nothing."""
     month = Window.partitionBy(F.trunc("date", "month")).orderBy("date")
-    total = F.sum("revenue_tgrk")
-    return daily.select(
-        "date",
-        "revenue_tgrk",
-        total.over(days.rangeBetween(-6, 0)).alias("trailing_week_tgrk"),
-        total.over(month).alias("month_to_date_tgrk"),
-        total.over(days.rangeBetween(-7, -7)).alias("week_before_tgrk"),
+    age = F.col("age")
+
+    def revenue_of(days: Column) -> Column:
+        return F.sum(F.when(days, F.col("revenue_tgrk")))
+
+    return (
+        daily.withColumn("month_so_far", F.sum("revenue_tgrk").over(month))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .groupBy(F.date_add("date", age).alias("date"))
+        .agg(
+            revenue_of(age == 0).alias("revenue_tgrk"),
+            revenue_of(age < 7).alias("trailing_week_tgrk"),
+            F.min_by("month_so_far", age).alias("month_to_date_tgrk"),
+            revenue_of(age == 7).alias("week_before_tgrk"),
+            F.bool_or(age == 0).alias("is_active"),
+        )
+        .where("is_active")
+        .drop("is_active")
     )
 
 

@@ -2,12 +2,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.core.cancellations import with_cancelled_flag
 from tallyhouse.functions import rules
-from tallyhouse.functions.times import follows_within, hour_bucket, seconds_between, time_slice
+from tallyhouse.functions.times import follows_within, hour_bucket, seconds_between
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import following, preceding, scan_groups
@@ -82,20 +82,28 @@ def far_outliers(clean: DataFrame, spreads: int = 3) -> DataFrame:
 
 
 def failure_spikes(clean: DataFrame, min_failures: int = 5, factor: int = 2) -> DataFrame:
-    """Hourly failure rates. A spike has enough failures and over ``factor`` times the usual rate.
-
-    The window runs over the hourly totals, 24 rows a day.
-    """
-    day_before = Window.orderBy(time_slice("dt", 3600)).rangeBetween(-24, -1)
-    baseline = F.sum("failures").over(day_before) / F.sum("attempts").over(day_before)
-    is_high = F.col("failure_rate") > F.col("baseline_rate") * factor
-    return (
+    """Hourly failure rates. A spike has enough failures and over ``factor`` times the baseline."""
+    hours = (
         clean.where(rules.is_failed() | rules.is_completed())
         .groupBy(hour_bucket("created_at").alias("dt"))
         .agg(F.count("*").alias("attempts"), F.count_if(rules.is_failed()).alias("failures"))
-        .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
-        .withColumn("baseline_rate", baseline)
+    )
+    is_high = F.col("failure_rate") > F.col("baseline_rate") * factor
+    # Each hour's totals count for itself, at age 0, and in the baseline of the next 24 hours.
+    return (
+        hours.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(24))))
+        .groupBy(F.timestamp_add("HOUR", "age", "dt").alias("dt"))
+        .agg(
+            F.expr("sum(attempts) FILTER (WHERE age = 0) AS attempts"),
+            F.expr("sum(failures) FILTER (WHERE age = 0) AS failures"),
+            F.expr("sum(attempts) FILTER (WHERE age > 0) AS earlier_attempts"),
+            F.expr("sum(failures) FILTER (WHERE age > 0) AS earlier_failures"),
+        )
+        .where("attempts > 0")
+        .withColumn("failure_rate", F.expr("failures / attempts"))
+        .withColumn("baseline_rate", F.expr("earlier_failures / earlier_attempts"))
         .withColumn("is_spike", (F.col("failures") >= min_failures) & is_high.eqNullSafe(True))
+        .drop("earlier_attempts", "earlier_failures")
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import follows_within, seconds_between
+from tallyhouse.operators.asof import asof_by_merge
 from tallyhouse.operators.membership import having_keys
-from tallyhouse.operators.ordered import preceding, scan_groups
 from tallyhouse.scratch import cached, materialize
 from tallyhouse.sources.topic import decode_events
 from tallyhouse.streaming.ingest import replay
@@ -42,29 +42,17 @@ CANCELLATION_MATCHES = Table(
 
 
 def match_cancellations(cancellations: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give each cancellation the last candidate of its id that was created before it, if recent.
-
-    Both are merged into one timeline per id, which avoids comparing every cancellation of a stuck
-    id with every one of its transactions.
-    """
-    original = F.struct("message_id", "created_at", "amount", "currency").alias("original")
-    made = candidates.select(_ID, "message_id", F.col("created_at").alias("time"), original)
-    cancelled = cancellations.withColumn("time", F.col("cancelled_at"))
-    timeline = made.unionByName(cancelled, allowMissingColumns=True)
-    # ``cancelled_at`` is null for a transaction, which so sorts before a cancellation at its time.
-    order = ["time", "cancelled_at", "message_id"]
-    is_recent = follows_within("nearest.created_at", "cancelled_at", MATCH_HOURS * 3600)
-    return (
-        scan_groups(timeline, [_ID], order, nearest=preceding(F.col("original")))
-        .where("cancelled_at IS NOT NULL")
-        .withColumn("match", F.when(is_recent, F.col("nearest")))
-        .select(
-            *_CANCELLATION,
-            F.col("match.message_id").alias("matched_message_id"),
-            "match.amount",
-            "match.currency",
-            seconds_between("match.created_at", "cancelled_at").alias("seconds_to_cancel"),
-        )
+    """Give each cancellation the last candidate of its id created up to then, if it is recent."""
+    details = ["matched_message_id", "amount", "currency"]
+    made = candidates.withColumnRenamed("message_id", "matched_message_id")
+    series = made.select(_ID, "created_at", *details)
+    nearest = asof_by_merge(cancellations, F.col("cancelled_at"), series, _ID, "created_at")
+    is_recent = follows_within("created_at", "cancelled_at", MATCH_HOURS * 3600)
+    wait = seconds_between("created_at", "cancelled_at")
+    return nearest.select(
+        *_CANCELLATION,
+        *[F.when(is_recent, F.col(name)).alias(name) for name in details],
+        F.when(is_recent, wait).alias("seconds_to_cancel"),
     )
 
 

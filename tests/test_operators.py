@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered
+from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import asof_lookup, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.membership import with_memberships
 from tallyhouse.operators.overlap import overlapping_sets
 from tallyhouse.operators.quantiles import exact_quantiles
@@ -104,11 +105,12 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_partition(spark, settings):
     assert "skew=true" in physical_plan(joined)
 
 
-def test_asof_lookup_takes_the_last_entry_however_old(spark, dice):
+@pytest.mark.parametrize(("size", "step_minutes"), [(14, 360), (9000, 2)], ids=["sparse", "dense"])
+def test_asof_join_takes_the_last_entry_however_old(spark, dice, size, step_minutes):
     def some_time():
-        return at("05-01") + timedelta(hours=6 * dice.randint(0, 80))
+        return at("05-01") + timedelta(minutes=dice.randrange(0, 20 * 1440 + 1, step_minutes))
 
-    entries = {("a", EPOCH): 0} | {(dice.choice("ab"), some_time()): n for n in range(1, 14)}
+    entries = {("a", EPOCH): 0} | {(dice.choice("ab"), some_time()): n for n in range(1, size)}
     asked = [(dice.choice("abc"), some_time()) for _ in range(300)] + [("b", at("12-31"))]
     series = spark.createDataFrame(
         [(*key, value) for key, value in entries.items()], "name string, since timestamp, value int"
@@ -118,7 +120,9 @@ def test_asof_lookup_takes_the_last_entry_however_old(spark, dice):
     for name, time in asked:
         since = max((s for n, s in entries if n == name and s <= time), default=None)
         expected.append((name, time, since, entries.get((name, since))))
-    assert_rows(asof_lookup(rows, F.col("time"), series, "name", "since"), expected)
+    joined = asof_join(rows, F.col("time"), series, "name", "since")
+    assert_rows(joined, expected)
+    assert ("_span_day" in physical_plan(joined)) == (size < 50)
 
 
 def test_packed_ids_behave_like_sets(spark, dice):
