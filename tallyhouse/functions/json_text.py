@@ -18,7 +18,6 @@ _STANDARD_ONLY = {
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
 _NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
-_MAY_BE_RESPELLED = r":\s*+(?:-0|-?[0-9]++[.eE])"
 
 
 def _enveloped(text: Column) -> Column:
@@ -31,24 +30,35 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _keep_number_spelling(text: Column) -> Column:
-    """Put quotes around bare numbers, in those few texts that may hold one Spark would respell."""
-    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
-    return F.when(text.rlike(_MAY_BE_RESPELLED), quoted).otherwise(text)
+def _may_be_respelled(values: list[Column]) -> Column:
+    """Spark prints a fraction or an exponent as a double, and ``-0`` as ``0``."""
+    listed = F.concat_ws("|", F.lit(""), *values, F.lit(""))
+    return listed.contains(".") | listed.contains("Infinity") | listed.contains("|0|")
 
 
-def with_text_fields(rows: DataFrame, name: str, text: Column, fields: Iterable[str]) -> DataFrame:
+def with_text_fields(
+    rows: DataFrame, name: str, text: Column, fields: Iterable[str], as_written: Iterable[str]
+) -> DataFrame:
     """Add a struct of top-level ``fields`` as text; it is null unless ``text`` is one JSON object.
 
-    Strings are unescaped and bare numbers read as they were written.
+    In the fields ``as_written`` a bare number keeps its spelling. For that, the few texts in which
+    it may have changed are parsed again with quotes around their numbers.
     """
     members = ", ".join(f"`{field}`: string" for field in fields)
     schema = f"body array<struct<{members}>>, `end` boolean, corrupt string"
-    parsed = F.from_json(_enveloped(_keep_number_spelling(text)), schema, _STANDARD_ONLY)
-    envelope = F.col(name)
-    is_whole = envelope["end"] & envelope["corrupt"].isNull() & (F.size(envelope["body"]) == 1)
-    unwrapped = F.when(is_whole, F.get(envelope["body"], 0))
-    return rows.withColumn(name, computed_once(parsed)).withColumn(name, unwrapped)
+
+    def parse(json: Column) -> Column:
+        return F.from_json(_enveloped(json), schema, _STANDARD_ONLY)
+
+    value = F.col(name)
+    is_whole = value["end"] & value["corrupt"].isNull() & (F.size(value["body"]) == 1)
+    is_doubtful = _may_be_respelled([value[field] for field in as_written])
+    parsed_again = parse(F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"'))
+    return (
+        rows.withColumn(name, computed_once(parse(text)))
+        .withColumn(name, F.when(is_whole, F.get(value["body"], 0)))
+        .withColumn(name, F.when(is_doubtful, F.get(parsed_again["body"], 0)).otherwise(value))
+    )
 
 
 def with_variant_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:

@@ -81,7 +81,8 @@ def decode(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     A row is broken if its text is not one JSON object or if a field breaks its type; all its fields
     are then null. An absent field is null too, and undeclared fields are ignored.
     """
-    parsed = with_text_fields(rows, "_text", F.col(text), fields)
+    as_written = [name for name, kind in fields.items() if kind is TEXT]
+    parsed = with_text_fields(rows, "_text", F.col(text), fields, as_written)
     typed = parsed.withColumns({n: kind.read(F.col(f"_text.{n}")) for n, kind in fields.items()})
     faults = [
         f"{name} IS NULL" if kind.required else f"({name} IS NULL AND _text.{name} IS NOT NULL)"

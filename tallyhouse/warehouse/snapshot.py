@@ -82,4 +82,7 @@ class Snapshot:
         if attached or not own:
             rows = self.spark.read.schema(table.schema).parquet(*attached)
             parts.append(rows.withColumn(MONTH, table.month))
+        if not folders:
+            # Known to be empty, so the optimizer drops the joins that it takes part in.
+            return parts[0].select(*columns).limit(0)
         return reduce(DataFrame.union, [part.select(*columns) for part in parts])

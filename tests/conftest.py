@@ -5,6 +5,7 @@ import time
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session
 from tallyhouse.warehouse.manifest import ManifestFolder
@@ -99,3 +100,16 @@ def crash(monkeypatch):
             yield
 
     return dying
+
+
+@pytest.fixture
+def forgetful_cluster(spark, monkeypatch):
+    """Drop every cached block before each write, as if the executors that held them were lost."""
+    write = DataFrameWriter.parquet
+
+    def forget_and_write(writer, *args, **kwargs):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", forget_and_write)

@@ -1,6 +1,9 @@
 """A day in the life of a warehouse, through the command line."""
 
-from tallyhouse.cli import main
+import re
+from pathlib import Path
+
+from tallyhouse.cli import QUERIES, main
 from tests.builders import EXPORT_SCHEMAS, at, day, rate, transaction, write_table
 from tests.compare import assert_rows
 
@@ -32,3 +35,8 @@ def test_commands_load_repair_and_report(spark, tmp_path, files, topic, capsys):
     output = str(tmp_path / "report")
     assert main(["report", "mart_revenue_daily", root, "--output", output]) == 0
     assert_rows(spark.read.parquet(output), [(day("05-01"), 3, 175.0)])
+
+
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == list(QUERIES)

@@ -32,7 +32,7 @@ def assert_percentiles(values, estimated):
     assert list(estimated.values()) == sorted(estimated.values())
 
 
-def test_active_users(spark, export):
+def test_active_users(spark, export, tmp_path):
     rows = spec_rows(export, "clean_rows", "SELECT created_at::DATE, user_id FROM spec")
     first_day = min(rows)[0]
     periods = grouped(
@@ -45,7 +45,9 @@ def test_active_users(spark, export):
             ("all", first_day),
         ]
     )
-    result = estimates.approx_active_users(spark, export).collect()
+    kept = str(tmp_path / "sketches")
+    result = estimates.approx_active_users(spark, export, keep_at=kept).collect()
+    assert spark.read.parquet(kept).count() == len({date for date, _ in rows})
     assert sorted(row[:3] for row in result) == sorted((*k, len(v)) for k, v in periods.items())
     for row in result:
         assert row.active_users == pytest.approx(len(set(periods[row[:2]])), rel=0.05, abs=2)

@@ -2,6 +2,8 @@
 
 from datetime import UTC
 
+import pytest
+
 from tallyhouse.jobs.cleaning import read_clean, rebuild_clean, reclean, update_users
 from tallyhouse.jobs.daily import load_days, run_daily_load
 from tallyhouse.jobs.directories import load_directories
@@ -87,6 +89,7 @@ def test_a_load_that_stops_before_its_commit_leaves_both_tables_untouched(wareho
     assert ids(warehouse.read(TRANSACTIONS_RAW)) == ids(read_clean(warehouse)) == [1, 2]
 
 
+@pytest.mark.usefixtures("forgetful_cluster")
 def test_real_files_load_like_their_archived_lines(spark, warehouse, files, awkward_export):
     export = Export(spark, awkward_export)
     lines = export.landing.all_lines("transaction_files").collect()

@@ -82,6 +82,7 @@ def test_the_clean_table_and_live_marts_end_up_exact(rough_ride, awkward_export)
         assert_matches_spec(result.read(table).drop(*TIE_BREAK_COLUMNS), name, awkward_export)
 
 
+@pytest.mark.usefixtures("forgetful_cluster")
 def test_matches_end_up_exact(rough_ride, awkward_export):
     matches = rough_ride(matching.cancellation_matching()).read(matching.CANCELLATION_MATCHES)
     assert_matches_spec(matches, "stream_cancellation_match", awkward_export)
@@ -161,6 +162,19 @@ def test_a_success_that_is_read_late_withdraws_a_streak(warehouse, topic):
     assert streaks.read_streaks(streaks.streak_watch().drain(warehouse, topic.stream)).isEmpty()
 
 
+@pytest.mark.usefixtures("one_user")
+def test_the_promo_watch_waits_for_the_codes_and_moves_an_alert_forward(warehouse, files, topic):
+    def alerts_after(minute):
+        topic.send(transaction(minute, promo_code_id=7), received_at=at(f"05-01 12:0{minute}"))
+        return promo_alerts.read_alerts(promo_alerts.promo_watch().drain(warehouse, topic.stream))
+
+    assert_rows(alerts_after(0), [])
+    files.put("reference/promo_codes.jsonl", '{"promo_code_id": 7, "expiry_date": "2026-12-31"}')
+    load_directories(warehouse, files.landing)
+    assert_rows(alerts_after(5), [(7, 0, 0, 5, at("05-01 12:05"), 1)])
+    assert_rows(alerts_after(3), [(7, 0, 0, 3, at("05-01 12:03"), 2)])
+
+
 def test_the_volume_window_has_the_length_that_is_asked_for(warehouse, topic):
     topic.send(transaction(1), received_at=at("05-01 12:00"))
     job = volume.recent_volume(window_minutes=10, max_lateness="1 day")

@@ -15,6 +15,8 @@ from tests.compare import assert_rows, physical_plan
 SOUND = [
     '{"a": 1.50, "b": "x"}',
     '{"a":-0,"b":1e3}',
+    '{"a": -0}',
+    '{"b": -1e999}',
     ' {"b" : 12345678901234567890123 , "a" : -0.0E+1}\t',
     '{"a": "say \\"b\\": 1.50, \\u00e9\\n\\\\", "b": 2.0}',
     '{"c": {"a": 1, "a": [1.0, {"b": null}]}, "A": "upper"}',
