@@ -1,5 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import os
+from contextlib import suppress
+
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +54,12 @@ class SharedPath:
 
     def rename_if_free(self, target: "SharedPath") -> bool:
         """Take the name ``target`` unless something has it already."""
+        if self._fs.getScheme() == "file":
+            # On a mounted disk a rename overwrites, but a hard link, where supported, does not.
+            with suppress(OSError):
+                os.link(self._path.toUri().getPath(), target._path.toUri().getPath())
+                self.remove()
+                return True
         return not target.exists() and self._fs.rename(self._path, target._path)
 
     def make_temporary_folder(self) -> None:
@@ -59,4 +68,5 @@ class SharedPath:
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
+        """Only for paths that this application named and created itself."""
         self._fs.delete(self._path, True)

@@ -47,12 +47,13 @@ class Catalog:
         warehouse.after_commit.append(self.refresh)
 
     def refresh(self) -> None:
+        """Declare the views again if anything was committed since they were declared."""
         with self._lock:
             snapshot = self._warehouse.snapshot()
             if snapshot.manifest.version == self._version:
                 return
-            for table in {*MAIN_TABLES, *snapshot.tables}:
-                _for_analysts(snapshot, table).createOrReplaceTempView(table.name)
+            for name, table in {t.name: t for t in (*snapshot.tables, *MAIN_TABLES)}.items():
+                _for_analysts(snapshot, table).createOrReplaceTempView(name)
             data = LiveTables(snapshot)
             for name, build in all_marts(data, data.clean, self._as_of).items():
                 build().createOrReplaceTempView(name)
@@ -75,6 +76,7 @@ class Catalog:
         return self._warehouse.spark.sql(query, parameters)
 
     def row_counts(self) -> DataFrame:
+        """The number of rows in each main table and mart, read by name."""
         count = "SELECT '{0}' AS object_name, '{1}' AS object_type, count(*) AS row_count FROM {0}"
         tables = [count.format(table.name, "table") for table in MAIN_TABLES]
         views = [count.format(mart, "view") for mart in MART_SCHEMAS]

@@ -80,9 +80,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the block. The lineage stays, so lost partitions are computed again."""
+    """Cache ``rows`` for the block. The lineage stays, so lost partitions are computed again.
+
+    The cache is filled first, or readers that start together would each compute it.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

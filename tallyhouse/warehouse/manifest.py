@@ -20,7 +20,7 @@ APPENDED = "appended"  # Rows as they arrived.
 MERGED = "merged"  # Earlier appends to a keyed table in one; they still compete with older rows.
 COMPACTED = "compacted"  # Rewritten rows, among which no key occurs twice.
 
-# A local disk lets a rename overwrite its target, so threads of one process take turns.
+# An object store may let a rename overwrite its target, so threads of one process take turns.
 _publishing = threading.Lock()
 
 

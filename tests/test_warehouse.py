@@ -10,6 +10,7 @@ import pytest
 
 from tallyhouse import scratch
 from tallyhouse.concurrency import map_concurrently
+from tallyhouse.filesystem import SharedPath
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.importing import import_tables
 from tallyhouse.sources.dataset import Export
@@ -97,6 +98,16 @@ def test_different_jobs_may_commit_at_the_same_time(spark, warehouse):
     assert warehouse.read(NOTES).count() == 6
 
 
+def test_a_name_that_is_taken_at_the_last_moment_is_not_overwritten(spark, tmp_path):
+    drafts = [SharedPath(spark, str(tmp_path / f"draft-{number}")) for number in range(8)]
+    for draft in drafts:
+        draft.write_text(str(draft))
+    target = SharedPath(spark, str(tmp_path / "target"))
+    won = map_concurrently(spark, lambda draft: draft.rename_if_free(target), drafts)
+    assert won.count(True) == 1
+    assert target.read_text() == str(drafts[won.index(True)])
+
+
 def test_rows_appended_during_a_rewrite_survive_it(warehouse):
     append(warehouse, (1, 1, MAY))
     with warehouse.commit("rewriter") as commit:
