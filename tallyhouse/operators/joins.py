@@ -2,19 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def splittable(key: str) -> Column:
+    """A join key, unchanged in value, under which Spark can split the join's hot partitions.
+
+    Spark splits only a join that reads two shuffles directly, and a table that was just grouped by
+    the key would enter without one. Behind this expression the planner no longer sees the grouping,
+    so it shuffles the table. In a broadcast join it costs nothing.
+    """
+    return F.greatest(key, key)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has one row per key.
 
     Spark broadcasts the table if it measures small enough, and otherwise splits the hot partitions
-    of the shuffled join. It can only split a join that reads two shuffles directly, and a table
-    that was just grouped by the key would enter without one. Passing the key through an expression
-    that leaves it unchanged makes the planner shuffle the table, and costs nothing in a broadcast.
+    of the shuffled join.
     """
     key = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({name: F.greatest(name, name) for name in key}), key, how)
+    return rows.join(table.withColumns({name: splittable(name) for name in key}), key, how)

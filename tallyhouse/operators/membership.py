@@ -5,13 +5,33 @@ bit per set, and tens of millions of them still pass Spark's size check for a br
 that the join is shuffled and its hot partitions are split.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, splittable
 from tallyhouse.scratch import with_true_size
 
 
+def _word(column: str) -> Column:
+    return F.shiftright(column, 6)
+
+
+def _bit(column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({column} & 63))")
+
+
+def _packed(entries: DataFrame, column: str, **sets: Column) -> DataFrame:
+    """Per ``_word``, the bits of the ids that have an entry in each of the sets."""
+    bits = [F.bit_or(F.when(is_in, _bit(column))).alias(name) for name, is_in in sets.items()]
+    return with_true_size(entries.groupBy(_word(column).alias("_word")).agg(*bits))
+
+
+def _is_set(bits: str, column: str) -> Column:
+    return F.coalesce(_bit(column).bitwiseAND(F.col(bits)), F.lit(0)) != 0
+
+
 def with_memberships(
     rows: DataFrame, entries: DataFrame, column: str, how: str = "left", **sets: Column
 ) -> DataFrame:
@@ -19,31 +39,25 @@ def with_memberships(
 
     An inner join may drop rows that are in none of the sets.
     """
-    word, bit = F.shiftright(column, 6), f"shiftleft(1L, int({column} & 63))"
-    packed = [F.bit_or(F.when(is_in, F.expr(bit))).alias(name) for name, is_in in sets.items()]
-    words = with_true_size(entries.groupBy(word.alias("_word")).agg(*packed))
-    unpacked = {name: F.expr(f"coalesce({name} & {bit}, 0) != 0") for name in sets}
-    joined = lookup(rows.withColumn("_word", word), words, "_word", how)
-    return joined.withColumns(unpacked).drop("_word")
+    words = _packed(entries, column, **sets)
+    joined = lookup(rows.withColumn("_word", _word(column)), words, "_word", how)
+    return joined.withColumns({name: _is_set(name, column) for name in sets}).drop("_word")
 
 
-def _is_one_id(keys: DataFrame) -> bool:
-    return [kind for _, kind in keys.dtypes] == ["bigint"]
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*key)
+    if [kind for _, kind in keys.dtypes] != ["bigint"]:
+        return lookup(rows, keys.distinct(), key, how)
+    (column,) = key
+    words = _packed(keys, column, _bits=F.lit(True))
+    return rows.join(words, (_word(column) == splittable("_word")) & _is_set("_bits", column), how)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. The key may be hot on both sides."""
-    keys = others.select(*key)
-    if not _is_one_id(keys):
-        return lookup(rows, keys.distinct(), key, "left_semi")
-    marked = with_memberships(rows, keys, *key, how="inner", _occurs=F.lit(True))
-    return marked.where("_occurs").drop("_occurs")
+    return _filter_by_keys(rows, others, key, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` that :func:`having_keys` leaves out."""
-    keys = others.select(*key)
-    if not _is_one_id(keys):
-        return lookup(rows, keys.distinct(), key, "left_anti")
-    marked = with_memberships(rows, keys, *key, _occurs=F.lit(True))
-    return marked.where("NOT _occurs").drop("_occurs")
+    return _filter_by_keys(rows, others, key, "left_anti")

@@ -15,7 +15,7 @@ from tallyhouse.operators import ordered
 from tallyhouse.operators.asof import asof_join
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.membership import with_memberships
+from tallyhouse.operators.membership import having_keys, lacking_keys, with_memberships
 from tallyhouse.operators.overlap import overlapping_sets
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.sampling import stratified_sample
@@ -104,6 +104,10 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_partition(spark, settings):
     assert len(joined.collect()) == 10_000
     assert "skew=true" in physical_plan(joined)
 
+    filtered = having_keys(rows, rows, "key").agg(F.sum("id"))
+    assert filtered.collect() == [(sum(range(100_000)),)]
+    assert "skew=true" in physical_plan(filtered)
+
 
 @pytest.mark.parametrize(("size", "step_minutes"), [(14, 360), (9000, 2)], ids=["sparse", "dense"])
 def test_asof_join_takes_the_last_entry_however_old(spark, dice, size, step_minutes):
@@ -134,6 +138,9 @@ def test_packed_ids_behave_like_sets(spark, dice):
     listed = spark.createDataFrame(entries, "id bigint, flag int")
     tested = with_memberships(rows, listed, "id", zero=listed.flag == 0, positive=listed.flag > 0)
     assert_rows(tested, [(n, n in zero, n in positive) for n in asked])
+    zeros = listed.where("flag = 0")
+    assert_rows(having_keys(rows, zeros, "id"), [(n,) for n in asked if n in zero])
+    assert_rows(lacking_keys(rows, zeros, "id"), [(n,) for n in asked if n not in zero])
 
 
 def test_millions_of_packed_ids_still_spare_the_rows_a_shuffle(spark, settings):
