@@ -164,7 +164,7 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a warehouse or an export."""
+    """Run a named query. Those about landing files or messages need an export."""
     _deliver(QUERIES[args.name](spark, args.data), args)
 
 

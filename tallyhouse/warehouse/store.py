@@ -144,9 +144,11 @@ class Warehouse:
         self._manifests = ManifestFolder(SharedPath(spark, f"{self.root}/{MANIFESTS}"))
 
     def snapshot(self) -> Snapshot:
+        """All tables as of the latest commit. Later commits do not change what it reads."""
         return Snapshot(self.spark, self.root, self._manifests.latest())
 
     def read(self, table: Table) -> DataFrame:
+        """One table's current rows."""
         return self.snapshot().read(table)
 
     def unused_folders(self) -> list[str]:
