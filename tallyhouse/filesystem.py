@@ -44,14 +44,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; fail if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def rename_if_free(self, target: "SharedPath") -> bool:
         """Take the name ``target`` unless something has it already."""
         if self._fs.getScheme() == "file":

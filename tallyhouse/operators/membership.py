@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, splittable
-from tallyhouse.scratch import with_true_size
 
 
 def _word(column: str) -> Column:
@@ -25,7 +24,7 @@ def _bit(column: str) -> Column:
 def _packed(entries: DataFrame, column: str, **sets: Column) -> DataFrame:
     """Per ``_word``, the bits of the ids that have an entry in each of the sets."""
     bits = [F.bit_or(F.when(is_in, _bit(column))).alias(name) for name, is_in in sets.items()]
-    return with_true_size(entries.groupBy(_word(column).alias("_word")).agg(*bits))
+    return entries.groupBy(_word(column).alias("_word")).agg(*bits)
 
 
 def _is_set(bits: str, column: str) -> Column:
@@ -44,13 +43,24 @@ def with_memberships(
     return joined.withColumns({name: _is_set(name, column) for name in sets}).drop("_word")
 
 
+def pack_ids(entries: DataFrame, column: str) -> DataFrame:
+    """The set of ids in a column. Once stored, its size is known before a join is planned."""
+    return _packed(entries, column, _bits=F.lit(True))
+
+
+def filter_packed(
+    rows: DataFrame, ids: DataFrame, column: str, how: str = "left_semi"
+) -> DataFrame:
+    """The ``rows`` whose id is in a set from :func:`pack_ids`, or with ``left_anti`` is not."""
+    return rows.join(ids, (_word(column) == splittable("_word")) & _is_set("_bits", column), how)
+
+
 def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*key)
     if [kind for _, kind in keys.dtypes] != ["bigint"]:
         return lookup(rows, keys.distinct(), key, how)
     (column,) = key
-    words = _packed(keys, column, _bits=F.lit(True))
-    return rows.join(words, (_word(column) == splittable("_word")) & _is_set("_bits", column), how)
+    return filter_packed(rows, pack_ids(keys, column), column, how)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:

@@ -31,14 +31,19 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A new path on shared storage that nothing uses yet."""
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder on shared storage."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = SharedPath(spark, f"{_shared_root(spark)}/tallyhouse-{uuid4().hex}")
         folder.make_temporary_folder()
         _application_folders[application] = str(folder)
-    path = f"{_application_folders[application]}/{uuid4().hex}"
+    return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path on shared storage that nothing uses yet."""
+    path = f"{application_folder(spark)}/{uuid4().hex}"
     if (made := _scope.get()) is not None:
         made.append(path)
     return path
