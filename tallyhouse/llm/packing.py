@@ -110,7 +110,7 @@ def _sweep(state: DataFrame, largest: int) -> DataFrame:
 
 
 def _fill_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Each piece's ``sequence``. A gap has the id of the piece that opened it, or one below zero."""
+    """Each piece's ``sequence``. A gap has the id of the piece that opened it, or a new one."""
     is_long = f"2 * size > {capacity}"
     placed = [pieces.where(is_long).selectExpr("id AS sequence", "id", "size")]
     room_or_length = f"least(size, {capacity} - size) AS size"

@@ -1,8 +1,9 @@
 """Spread documents over shards so that bytes, tokens and rows are all balanced.
 
 Equal texts form a group, which stays together. A group is a vector of its shares of all bytes,
-tokens and rows. Largest first, each goes to the shard whose residual capacity has the highest dot
-product with it, among the shards that have room for its bytes: where the three conflict, bytes win.
+tokens and rows. Each goes to the shard whose residual capacity has the highest dot product with it,
+among the shards that have room for its bytes: where the three conflict, bytes win. Large and
+lopsided groups go first, while there is room to offset them, and a few small ones last, as filler.
 
 That rule is sequential, so the groups are dealt into lanes, and each lane fills its own slice of
 every shard. The few groups that are too heavy for a slice are placed beforehand, and the slices are
@@ -30,6 +31,7 @@ SHARDS = 24
 ID_BYTES = 8
 GROUPS_PER_LANE = 2048
 MAX_LANES = 1024
+FILLERS_PER_SLICE = 4
 
 DIMENSIONS = ("size", "n_tokens", "n_rows")
 _HEAVY = -1
@@ -75,7 +77,7 @@ def _fill_lanes(
 def _place(groups: DataFrame, capacities: dict[int, np.ndarray], totals: np.ndarray) -> DataFrame:
     lanes = groups.repartition(max(1, len(capacities)), "lane")
     return map_partitions(
-        lanes.sortWithinPartitions("lane", F.desc("weight"), "group"),
+        lanes.sortWithinPartitions("lane", F.desc("priority"), "group"),
         partial(_fill_lanes, capacities=capacities, totals=totals),
         "group binary, size long, n_tokens long, n_rows long, shard int",
     )
@@ -93,18 +95,25 @@ def _split_of_room(loads: np.ndarray, remaining: np.ndarray) -> np.ndarray:
     return np.clip(level - loads, 0, None) / np.where(remaining > 0, remaining, 1)
 
 
+def _deal(groups: DataFrame, count: int, totals: list[int], shards: int, lanes: int) -> DataFrame:
+    """Give each of the ``count`` groups its ``lane`` and its ``priority`` there."""
+    shares = [F.col(name) / total for name, total in zip(DIMENSIONS, totals)]
+    # All shares add up to three, so at most 6 * shards * lanes groups are heavy.
+    is_heavy = sum(shares) > 1 / (2 * shards * lanes)
+    lane = F.when(is_heavy, _HEAVY).otherwise(F.pmod(F.xxhash64("group"), lanes))
+    is_drawn = F.pmod(F.xxhash64(F.lit(0), "group"), count) < FILLERS_PER_SLICE * shards * lanes
+    as_filler = F.when(is_drawn & (shares[0] < 1 / count), shares[0] - 1)
+    priority = as_filler.otherwise(F.greatest(*shares) - F.least(*shares) + sum(shares) / 10)
+    return groups.withColumns({"lane": lane, "priority": priority})
+
+
 def place_groups(rows: DataFrame, shards: int, groups_per_lane: int = GROUPS_PER_LANE) -> DataFrame:
     """From rows with a binary ``group``, ``size`` and ``n_tokens`` to each group's ``shard``."""
     sums = [F.sum(name).alias(name) for name in DIMENSIONS]
     groups = materialize(rows.withColumn("n_rows", F.lit(1)).groupBy("group").agg(*sums))
     count, *totals = (value or 1 for value in groups.agg(F.count("*"), *sums).first())
     lanes = min(MAX_LANES, math.ceil(count / groups_per_lane))
-
-    # All weights add up to three, so at most 6 * shards * lanes groups are heavy.
-    weight = sum(F.col(name) / total for name, total in zip(DIMENSIONS, totals))
-    is_heavy = weight > 1 / (2 * shards * lanes)
-    lane = F.when(is_heavy, _HEAVY).otherwise(F.pmod(F.xxhash64("group"), lanes))
-    groups, totals = groups.withColumns({"weight": weight, "lane": lane}), np.array(totals)
+    groups, totals = _deal(groups, count, totals, shards, lanes), np.array(totals)
 
     whole_shards = {_HEAVY: np.full((shards, len(DIMENSIONS)), 1 / shards)}
     heavy = materialize(_place(groups.where(F.col("lane") == _HEAVY), whole_shards, totals))
