@@ -5,7 +5,8 @@ the first value, and ``from_json`` also accepts single quotes and ``NaN`` and re
 that ``1.50`` reads as ``1.5``. The helpers here close those gaps and leave all parsing to Spark.
 """
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,15 @@ _STANDARD_ONLY = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
-_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^-"0-9]++)*+)([-+.0-9eE]++)'
+
+# A name that no producer can know, and so cannot forge.
+_MARK = f"m{secrets.token_hex(8)}"
 
 
 def _enveloped(text: Column) -> Column:
-    """A parser reaches the envelope's ``end`` only if the text is whole and nothing trails it."""
-    return F.concat(F.lit('{"body":['), text, F.lit('],"end":true}'))
+    """The mark is the array's second element only if the text is one value and nothing else."""
+    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
 
 
 def computed_once(value: Column) -> Column:
@@ -37,36 +40,42 @@ def _may_be_respelled(values: list[Column]) -> Column:
 
 
 def with_text_fields(
-    rows: DataFrame, name: str, text: Column, fields: Iterable[str], as_written: Iterable[str]
+    rows: DataFrame, name: str, text: Column, fields: Collection[str], as_written: Iterable[str]
 ) -> DataFrame:
     """Add a struct of top-level ``fields`` as text; it is null unless ``text`` is one JSON object.
 
     In the fields ``as_written`` a bare number keeps its spelling. For that, the few texts in which
-    it may have changed are parsed again with quotes around their numbers.
+    it may have changed are parsed again with their numbers quoted and marked. An object or array in
+    a field reads as its JSON, without blanks between the tokens.
     """
-    members = ", ".join(f"`{field}`: string" for field in fields)
-    schema = f"body array<struct<{members}>>, `end` boolean, corrupt string"
+    members = ", ".join(f"`{field}`: string" for field in [*fields, _MARK])
+    schema = f"{_MARK} array<struct<{members}>>, corrupt string"
 
     def parse(json: Column) -> Column:
         return F.from_json(_enveloped(json), schema, _STANDARD_ONLY)
 
+    def unmarked(parsed: Column) -> Column:
+        marks = rf'\A{_MARK}|"{_MARK}([^"]++)"'
+        spelled = [F.regexp_replace(parsed[field], marks, "$1").alias(field) for field in fields]
+        return F.struct(*spelled, parsed[_MARK].alias(_MARK))
+
     value = F.col(name)
-    is_whole = value["end"] & value["corrupt"].isNull() & (F.size(value["body"]) == 1)
+    is_whole = value["corrupt"].isNull() & F.get(value[_MARK], 1)[_MARK].isNotNull()
     is_doubtful = _may_be_respelled([value[field] for field in as_written])
-    parsed_again = parse(F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"'))
+    quoted = parse(F.regexp_replace(text, _NEXT_BARE_NUMBER, f'$1"{_MARK}$2"'))
+    exact = F.get(F.transform(quoted[_MARK], unmarked), 0)
     return (
         rows.withColumn(name, computed_once(parse(text)))
-        .withColumn(name, F.when(is_whole, F.get(value["body"], 0)))
-        .withColumn(name, F.when(is_doubtful, F.get(parsed_again["body"], 0)).otherwise(value))
+        .withColumn(name, F.when(is_whole, F.get(value[_MARK], 0)))
+        .withColumn(name, F.when(is_doubtful, exact).otherwise(value))
     )
 
 
 def with_variant_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map of all top-level fields as variants; null unless ``text`` is one JSON object."""
     parsed = F.try_parse_json(_enveloped(text))
-    has_second_value = F.try_variant_get(name, "$.body[1]", "variant").isNotNull()
-    is_whole = F.try_variant_get(name, "$.end", "boolean") & ~has_second_value
-    unwrapped = F.when(is_whole, F.try_variant_get(name, "$.body[0]", "map<string, variant>"))
+    is_whole = F.try_variant_get(name, f"$.{_MARK}[1].{_MARK}", "boolean")
+    unwrapped = F.when(is_whole, F.try_variant_get(name, f"$.{_MARK}[0]", "map<string, variant>"))
     return rows.withColumn(name, computed_once(parsed)).withColumn(name, unwrapped)
 
 

@@ -22,6 +22,7 @@ SOUND = [
     '{"c": {"a": 1, "a": [1.0, {"b": null}]}, "A": "upper"}',
     '{"a": 1, "a": "last", "b": null, "corrupt": true, "end": false}',
     '{"\\u0061": "escaped name", "": 1}',
+    '{"a": {"c": 1.50, "d": [-0, 2e1, "3.0"]}, "b": [0.10]}',
     "{}",
 ]
 BROKEN = [
@@ -31,6 +32,9 @@ BROKEN = [
     '{"a": 1},null',
     '{"a": 1}]',
     '{"a": 1}]}',
+    '{"a": 1}],"x":[0',
+    '{"a": 2}],"end":true}',
+    '{"a": 3}],"body":[{"a": 4}',
     '[{"a": 1}]',
     "{'a': 1}",
     '{"a": NaN}',
@@ -87,7 +91,14 @@ def test_text_fields_agree_with_a_standard_parser(texts):
         assert row.is_broken == (expected is None), row.text
         for name in "ab":
             value = (expected or {}).get(name)
-            assert isinstance(value, dict | list) or row[name] == value, row.text
+            is_nested = isinstance(value, dict | list)
+            found = parse(f'{{"v": {row[name]}}}')["v"] if is_nested else row[name]
+            assert found == value, row.text
+
+
+def test_numbers_nested_in_a_text_field_stay_bare(spark):
+    rows = spark.createDataFrame([('{"a": {"b":1.50,"c":["2.0",3e0]}}',)], "text string")
+    assert wire.decode(rows, "text", {"a": wire.TEXT}).first().a == '{"b":1.50,"c":["2.0",3e0]}'
 
 
 def test_field_types_agree_with_a_standard_parser(texts):
