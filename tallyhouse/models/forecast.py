@@ -15,9 +15,6 @@ WEEK_HOURS = 7 * 24
 # Each week further back counts this much less towards the shape of the week.
 WEEKLY_DECAY = 0.8
 
-# Last week's growth is taken to go on at about half its pace, and within these bounds.
-GROWTH_BOUNDS = (0.9, 1.1)
-
 
 def _week_cells(clean: DataFrame, start: datetime) -> DataFrame:
     """For every currency and hour of the week: weighted history, two last weeks and the outcome."""
@@ -55,9 +52,9 @@ def forecast_week(clean: DataFrame, start: datetime) -> DataFrame:
     hour = F.col("hour")
     own_share = F.try_divide("history", total("history"))
     shape = (own_share + share(F.floor(hour / 24)) * share(hour % 24)) / 2
+    # Last week's growth is taken to go on at about half its pace.
     growth = F.coalesce(F.sqrt(F.try_divide(total("last_week"), total("week_before"))), F.lit(1))
-    slowest, fastest = map(F.lit, GROWTH_BOUNDS)
-    expected = total("last_week") * F.greatest(slowest, F.least(fastest, growth)) * shape
+    expected = total("last_week") * growth * shape
     return (
         _week_cells(clean, start)
         .repartition("currency")

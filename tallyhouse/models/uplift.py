@@ -1,9 +1,10 @@
 """How much extra spending each promo code brings, by matched differences in differences.
 
-A user is treated on the day they first buy with a code. Their controls bought on the same day
-without any code, and had bought about as often and as much in the week before (coarsened exact
-matching). The effect is how much more the treated user's spending rose from the week before to the
-week after. The day itself is left out, because more purchases make a promo among them more likely.
+A user is treated on the day they first buy with a code. Their controls bought on the same day, had
+bought about as often and as much in the week before (coarsened exact matching), never used that
+code, and used no other within a week of the day. The effect is how much more the treated user's
+spending rose from the week before to the week after. The day itself is left out, because more
+purchases make a promo among them more likely. A week that the data covers in part is scaled up.
 This is observational: it cannot correct for what past spending does not show.
 """
 
@@ -14,23 +15,39 @@ from tallyhouse.core.directories import current_promos
 from tallyhouse.core.rates import to_base_currency, with_closing_rate
 from tallyhouse.functions import rules
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import open_dataset
 
 SPAN_DAYS = 7
-MIN_CONTROLS = 3
 
-_STRATUM = ("date", "count_band", "spend_band")
+# With fewer controls than this, the next wider stratum is preferred.
+ENOUGH_CONTROLS = 3
+
+# What controls must share with a treated user, from the closest match to the widest.
+_STRATA = (("date", "count_band", "spend_band"), ("date", "count_band"), ("date",), ("has_past",))
+
+_CODE = "promo_code_id"
+_STRATUM = ("width", "stratum")
+_MOMENTS = ("controls", "total", "squares")
 
 
 def _shopping_days(baskets: DataFrame) -> DataFrame:
-    """Per user and day with a purchase: the stratum, and the ``change`` of spending around it."""
+    """Per user and day with a purchase: what strata go by, and the ``change`` of spending.
+
+    On the last day of the data nothing can follow, and the change is null.
+    """
+    first_day, last_day = map(F.lit, baskets.agg(F.min("date"), F.max("date")).first())
     days = Window.partitionBy("user_id").orderBy(F.unix_date("date"))
 
-    def total(column: str, first: int, last: int) -> Column:
-        return F.coalesce(F.sum(column).over(days.rangeBetween(first, last)), F.lit(0))
+    def weekly(column: str, first: int, last: int, days_covered: Column) -> Column:
+        total = F.coalesce(F.sum(column).over(days.rangeBetween(first, last)), F.lit(0))
+        return F.try_divide(total * SPAN_DAYS, F.least(days_covered, F.lit(SPAN_DAYS)))
+
+    def before(column: str) -> Column:
+        return F.coalesce(weekly(column, -SPAN_DAYS, -1, F.datediff("date", first_day)), F.lit(0))
 
-    before, after = total("spend", -SPAN_DAYS, -1), total("spend", 1, SPAN_DAYS)
+    after = weekly("spend", 1, SPAN_DAYS, F.datediff(last_day, "date"))
     return (
         baskets.groupBy("user_id", "date")
         .agg(
@@ -41,83 +58,103 @@ def _shopping_days(baskets: DataFrame) -> DataFrame:
         .select(
             "user_id",
             "date",
-            "used_promo",
-            F.floor(F.log2(total("purchases", -SPAN_DAYS, -1) + 1)).alias("count_band"),
-            F.floor(F.log1p(F.abs(before))).alias("spend_band"),
+            F.max("used_promo").over(days.rangeBetween(-SPAN_DAYS, SPAN_DAYS)).alias("near_promo"),
+            (F.col("date") > first_day).alias("has_past"),
+            F.floor(F.log2(before("purchases") + 1)).alias("count_band"),
+            F.floor(F.log1p(F.abs(before("spend")))).alias("spend_band"),
             after.alias("spend_after"),
-            (after - before).alias("change"),
+            (after - before("spend")).alias("change"),
         )
     )
 
 
+def _in_strata(days: DataFrame) -> DataFrame:
+    """Each day that has a change, once in its stratum of each width."""
+    names = [F.concat_ws("|", *[F.col(c).cast("string") for c in shared]) for shared in _STRATA]
+    strata = F.posexplode(F.array(*names)).alias(*_STRATUM)
+    return days.where("change IS NOT NULL").select("*", strata)
+
+
+def _baselines(treated: DataFrame, controls: DataFrame) -> DataFrame:
+    """Per code and stratum, the mean change of the controls who never used the code.
+
+    Sums are taken once per stratum, and those of each code's own users are subtracted from them.
+    """
+    change = F.col("change")
+    sums = F.count("*"), F.sum(change), F.sum(change**2)
+    moments = F.struct(*[value.alias(name) for value, name in zip(sums, _MOMENTS, strict=True)])
+    everyone = controls.groupBy(*_STRATUM).agg(moments.alias("everyone"))
+    own = treated.select(_CODE, "user_id").join(controls, "user_id")
+    own = own.groupBy(_CODE, *_STRATUM).agg(moments.alias("own"))
+    needed = _in_strata(treated).select(_CODE, *_STRATUM).distinct()
+    others = [f"everyone.{name} - coalesce(own.{name}, 0) AS {name}" for name in _MOMENTS]
+    variance = "try_divide(abs(squares - total * total / controls), controls * (controls - 1))"
+    return (
+        lookup(needed.join(own, [_CODE, *_STRATUM], "left"), everyone, _STRATUM, "inner")
+        .selectExpr(_CODE, *_STRATUM, *others)
+        .where("controls > 0")
+        .withColumns({"baseline": F.expr("total / controls"), "mean_variance": F.expr(variance)})
+    )
+
+
 def _effects(treated: DataFrame, controls: DataFrame) -> DataFrame:
     """Per code, the treated users' ``change`` beyond the mean change of their strata's controls.
 
     All treated users of a stratum share the error of that mean, so it does not average out among
     them and enters the standard error as a term of its own.
     """
-    baselines = (
-        controls.groupBy(*_STRATUM)
-        .agg(
-            F.count("*").alias("controls"),
-            F.avg("change").alias("baseline"),
-            (F.variance("change") / F.count("*")).alias("baseline_variance"),
-        )
-        .where(F.col("controls") >= MIN_CONTROLS)
-    )
+    offers = lookup(_in_strata(treated), _baselines(treated, controls), [_CODE, *_STRATUM], "inner")
+    preference = [f"least(controls, {ENOUGH_CONTROLS})", "-width"]
     effect = F.col("change") - F.col("baseline")
     per_stratum = (
-        lookup(treated, baselines, _STRATUM)
-        .groupBy("promo_code_id", *_STRATUM)
+        latest_by_key(offers, [_CODE, "user_id"], preference)
+        .groupBy(_CODE, *_STRATUM)
         .agg(
-            F.count("*").alias("treated"),
-            F.count(effect).alias("matched"),
-            F.sum(F.when(effect.isNotNull(), F.col("spend_after"))).alias("spend"),
+            F.count("*").alias("matched"),
+            F.sum("spend_after").alias("spend"),
             F.sum(effect).alias("effect"),
             F.sum(effect**2).alias("effect_squared"),
-            (F.max("baseline_variance") * F.count(effect) ** 2).alias("shared_variance"),
+            (F.max("mean_variance") * F.count("*") ** 2).alias("shared_variance"),
         )
     )
     matched, total = F.sum("matched"), F.sum("effect")
-    squares = F.sum("effect_squared") - F.try_divide(total**2, matched)
-    spread = F.try_divide(F.abs(squares), matched - 1)
+    spread = F.try_divide(F.abs(F.sum("effect_squared") - total**2 / matched), matched - 1)
     total_variance = spread * matched + F.sum("shared_variance")
-    return per_stratum.groupBy("promo_code_id").agg(
-        F.sum("treated").alias("treated_users"),
+    return per_stratum.groupBy(_CODE).agg(
         matched.alias("matched_users"),
-        F.try_divide(F.sum("spend"), matched).alias("spend_per_user_tgrk"),
-        F.try_divide(total, matched).alias("uplift_per_user_tgrk"),
-        F.try_divide(F.sqrt(total_variance), matched).alias("standard_error_tgrk"),
-        total.alias("total_uplift_tgrk"),
+        F.sum(F.expr("if(width = 0, matched, 0)")).alias("closely_matched_users"),
+        (F.sum("spend") / matched).alias("spend_per_user_tgrk"),
+        (total / matched).alias("uplift_per_user_tgrk"),
+        (F.sqrt(total_variance) / matched).alias("standard_error_tgrk"),
     )
 
 
 def estimate_uplift(clean: DataFrame, promo_codes: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per listed code, the extra base-currency spending per matched user and in total.
+    """Per listed code, the extra base-currency spending per user and of all its users together.
 
-    Controls are averaged per stratum, so users are never paired with one another. Users without
-    enough controls, such as the very busiest, count as treated but not as matched.
+    Controls are averaged per stratum, so users are never paired with one another. Users whose first
+    use is on the last day cannot be matched yet; the total takes them to be like the others.
     """
     purchases = clean.where(rules.is_purchase() & rules.has_time())
     baskets = materialize(
         with_closing_rate(purchases.withColumn("date", rules.created_date()), rates)
-        .groupBy("user_id", "date", "promo_code_id")
+        .groupBy("user_id", "date", _CODE)
         .agg(F.count("*").alias("purchases"), F.sum(to_base_currency("amount")).alias("spend"))
     )
     days = materialize(_shopping_days(baskets))
-    first_uses = (
-        baskets.where(rules.has_promo())
-        .groupBy("promo_code_id", "user_id")
-        .agg(F.min("date").alias("date"))
+    uses = baskets.where(rules.has_promo()).groupBy(_CODE, "user_id")
+    treated = materialize(lookup(uses.agg(F.min("date").alias("date")), days, ["user_id", "date"]))
+    return (
+        current_promos(promo_codes)
+        .select(_CODE, "code")
+        .join(treated.groupBy(_CODE).agg(F.count("*").alias("treated_users")), _CODE, "left")
+        .join(_effects(treated, _in_strata(days.where("NOT near_promo"))), _CODE, "left")
+        .fillna(0, ["treated_users", "matched_users", "closely_matched_users"])
+        .withColumn("total_uplift_tgrk", F.col("uplift_per_user_tgrk") * F.col("treated_users"))
     )
-    treated = lookup(first_uses, days, ["user_id", "date"])
-    effects = _effects(treated, controls=days.where("NOT used_promo"))
-    listed = current_promos(promo_codes).select("promo_code_id", "code")
-    every_code = listed.join(effects, "promo_code_id", "left")
-    return every_code.fillna(0, ["treated_users", "matched_users"])
 
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra spending in the week after a code's first use, against like buyers without one."""
+    """The extra spending in the week after a code's first use, against like buyers without it."""
     data = open_dataset(spark, data_dir)
     return estimate_uplift(data.clean, data.promo_codes, data.rates)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -114,7 +115,18 @@ def test_the_forecast_beats_repeating_last_week(spark, request, fixture):
     actual = [counts.get(row[:2], 0) for row in week]
     assert [row.actual_count for row in week] == actual
     repeated = [counts.get((row.dt - timedelta(days=7), row.currency), 0) for row in week]
-    assert math.dist(actual, [row.forecast_count for row in week]) < math.dist(actual, repeated)
+    level = Counter()
+    for row, count in zip(week, repeated, strict=True):
+        level[row.currency] += count / forecast.WEEK_HOURS
+    for naive in (repeated, [level[row.currency] for row in week]):
+        assert math.dist(actual, [row.forecast_count for row in week]) < math.dist(actual, naive)
+
+
+def test_the_forecast_follows_fast_growth_at_half_its_pace(spark, tmp_path):
+    weeks = [{"created_at": at("05-05 10:00")}] * 10 + [{"created_at": at("05-12 10:00")}] * 40
+    export = write_export(tmp_path, transactions_raw=deliveries(*weeks), users=real_users([1]))
+    week = forecast.hourly_volume_forecast(spark, export)
+    assert_rows(week.agg(F.sum("forecast_count")), [(80.0,)])
 
 
 def test_segments_are_tight_and_settled(spark, small_export):
@@ -207,6 +219,38 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_big_spenders(spark,
     assert (unused.treated_users, unused.uplift_per_user_tgrk) == (0, None)
 
 
+@pytest.mark.parametrize(
+    ("first_uses", "last_day", "control_amount"),
+    [((7, 14), 21, 100), ((7, 7), 9, 100), ((3, 3), 10, 100), ((7, 7), 14, 9000)],
+    ids=["staggered", "short follow-up", "short past", "no close controls"],
+)
+def test_uplift_recovers_a_lasting_effect_exactly(
+    spark, tmp_path, first_uses, last_day, control_amount
+):
+    """Two groups of ten adopt the code and spend 20 more a day from then on. Four never do."""
+    purchases = []
+    for user in range(24):
+        first_use = (*first_uses, math.inf)[user // 10]
+        for days in range(last_day + 1):
+            purchases.append(
+                {
+                    "user_id": user,
+                    "amount": (100 if user < 20 else control_amount) + 20 * (days > first_use),
+                    "created_at": at("05-01 12:00") + timedelta(days),
+                    "promo_code_id": 1 if days == first_use else None,
+                }
+            )
+    export = write_export(
+        tmp_path,
+        transactions_raw=deliveries(*purchases),
+        users=real_users(range(24)),
+        promo_codes=[(1, "CODE", 1000, day("12-31"))],
+    )
+    found = uplift.promo_uplift(spark, export)
+    estimate = found.select("matched_users", "uplift_per_user_tgrk", "total_uplift_tgrk")
+    assert_rows(estimate, [(20, 140.0, 2800.0)])
+
+
 def test_uplift_counts_each_buyer_of_each_listed_code(spark, awkward_export):
     query = """SELECT promo_code_id, count(DISTINCT user_id) FILTER (epoch_us(created_at) > 0)
         FROM promo_codes LEFT JOIN spec USING (promo_code_id) GROUP BY ALL"""
