@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
-from tallyhouse.operators.membership import with_memberships
+from tallyhouse.operators.membership import with_label, with_memberships
 from tallyhouse.warehouse.tables import PROMO_CODES
 
 
@@ -26,7 +25,8 @@ def user_flags(users: DataFrame) -> DataFrame:
 
 def with_test_flag(rows: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of listed users, with ``is_test``."""
-    return lookup(rows, user_flags(users), "user_id", "inner")
+    flags = users.selectExpr("user_id", "is_test_user AS is_test")
+    return with_label(rows, flags, "user_id", "is_test")
 
 
 def with_user_kind(rows: DataFrame, users: DataFrame) -> DataFrame:

@@ -43,6 +43,17 @@ def with_memberships(
     return joined.withColumns({name: _is_set(name, column) for name in sets}).drop("_word")
 
 
+def with_label(rows: DataFrame, entries: DataFrame, column: str, label: str) -> DataFrame:
+    """The rows whose id has entries, with the greatest ``label`` among those.
+
+    Each value of the label is a packed set, so this suits a label with few values.
+    """
+    by_word = entries.withColumn("_word", _word(column)).repartition("_word")
+    greatest = by_word.groupBy("_word", column).agg(F.max(label).alias(label))
+    words = greatest.groupBy("_word", label).agg(F.bit_or(_bit(column)).alias("_bits"))
+    return filter_packed(rows, words, column, "inner").drop("_word", "_bits")
+
+
 def pack_ids(entries: DataFrame, column: str) -> DataFrame:
     """The set of ids in a column. Once stored, its size is known before a join is planned."""
     return _packed(entries, column, _bits=F.lit(True))

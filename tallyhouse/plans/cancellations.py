@@ -9,6 +9,7 @@ from tallyhouse.core.cancellations import (
     with_cancelled_flag,
 )
 from tallyhouse.functions import rules
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.plans.marts import cancellations_by_reason
 from tallyhouse.sources.dataset import open_dataset
 
@@ -39,9 +40,11 @@ def audit_cancellations(cancellations: DataFrame, raw: DataFrame, clean: DataFra
 
     The id is 'clean', 'raw_only' if cleaning removed all its rows, or an 'orphan'. Only clean ones
     can be checked for too large a refund or too early a time. All three sides are reduced to one
-    row per id, so the joins reuse that partitioning.
+    row per cancelled id, so the joins reuse that partitioning.
     """
-    delivered = raw.select("transaction_id").distinct().withColumn("was_delivered", F.lit(True))
+    named = cancellations.selectExpr("original_transaction_id AS transaction_id")
+    delivered = having_keys(raw.select("transaction_id"), named, "transaction_id")
+    delivered = delivered.distinct().withColumn("was_delivered", F.lit(True))
     match_state = (
         F.when(F.col("created_at").isNotNull(), "clean")
         .when(F.col("was_delivered"), "raw_only")
@@ -73,7 +76,7 @@ def dedup_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellations_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cancellations mart without its double counting of copies that came by both channels."""
     data = open_dataset(spark, data_dir)
-    return cancellations_by_reason(unite_copies(data.cancellations), data.clean)
+    return cancellations_by_reason(unite_copies(data.cancellations), data.cancelled)
 
 
 def cancellation_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +88,4 @@ def cancellation_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cancelled id: does it exist, was too much refunded, was it cancelled before it began?"""
     data = open_dataset(spark, data_dir)
-    return audit_cancellations(data.cancellations, data.raw, data.clean)
+    return audit_cancellations(data.cancellations, data.raw, data.cancelled)

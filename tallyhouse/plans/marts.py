@@ -99,24 +99,22 @@ def promo_analysis(clean: DataFrame, promo_codes: DataFrame, as_of: date | None)
 def cancellations_by_reason(cancellations: DataFrame, clean: DataFrame) -> DataFrame:
     """Per day and reason: cancellations, refunds and the mean clock hours since the transaction.
 
-    Counts cover every delivery, and the mean only those that follow a clean transaction. The two
-    are computed apart, so the join is an inner one and may stream the clean table past the much
-    smaller set of cancellations.
+    Counts cover every delivery, and the mean only those that follow a clean transaction. ``clean``
+    need hold only the cancelled ids.
     """
-    keys = [F.to_date("cancelled_at").alias("date"), "reason"]
-    totals = cancellations.groupBy(*keys).agg(
-        F.count("*").alias("cancel_count"), F.sum("refund_amount").alias("total_refund")
-    )
     originals = clean.selectExpr("transaction_id AS original_transaction_id", "created_at")
-    hours = F.avg(hour_boundaries("created_at", "cancelled_at"))
-    waits = (
-        lookup(cancellations, originals, "original_transaction_id", "inner")
-        .where(rules.has_time() & (F.col("created_at") <= F.col("cancelled_at")))
-        .groupBy(*keys)
-        .agg(round_half_even(hours, 1).alias("avg_hours_to_cancel"))
+    follows = rules.has_time() & (F.col("created_at") <= F.col("cancelled_at"))
+    hours = F.avg(F.when(follows, hour_boundaries("created_at", "cancelled_at")))
+    return (
+        lookup(cancellations, originals, "original_transaction_id")
+        .groupBy(F.to_date("cancelled_at").alias("date"), "reason")
+        .agg(
+            F.count("*").alias("cancel_count"),
+            F.sum("refund_amount").alias("total_refund"),
+            round_half_even(hours, 1).alias("avg_hours_to_cancel"),
+        )
+        .orderBy("date", F.desc("cancel_count"), "reason")
     )
-    whole = totals.join(waits, ["date", "reason"], "left")
-    return whole.orderBy("date", F.desc("cancel_count"), "reason")
 
 
 def traffic_by_test_flag(raw: DataFrame, users: DataFrame) -> DataFrame:
@@ -157,7 +155,7 @@ def all_marts(
         "mart_purchases_hourly": lambda: purchases_hourly(clean),
         "mart_revenue_daily": lambda: revenue_daily(clean, data.rates),
         "mart_promo_analysis": lambda: promo_analysis(clean, data.promo_codes, as_of),
-        "mart_cancellations": lambda: cancellations_by_reason(data.cancellations, clean),
+        "mart_cancellations": lambda: cancellations_by_reason(data.cancellations, data.cancelled),
         "mart_test_vs_real": lambda: traffic_by_test_flag(data.raw, data.users),
         "mart_cohort_users": lambda: cohort_users(clean),
     }
@@ -190,7 +188,7 @@ def mart_promo_analysis(
 def mart_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations and refunds per day and reason, with the mean hours until cancellation."""
     data = open_dataset(spark, data_dir)
-    return cancellations_by_reason(data.cancellations, data.clean)
+    return cancellations_by_reason(data.cancellations, data.cancelled)
 
 
 def mart_test_vs_real(spark: SparkSession, data_dir: str) -> DataFrame:

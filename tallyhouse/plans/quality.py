@@ -10,7 +10,6 @@ from tallyhouse.core.rates import RATE_PRECEDENCE
 from tallyhouse.functions import rules
 from tallyhouse.functions.times import MICROS_PER_SECOND, follows_within, time_slice
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import following, preceding, scan_groups
 from tallyhouse.sources.dataset import open_dataset
 from tallyhouse.warehouse.tables import CONTENT
 
@@ -87,7 +86,7 @@ def reconcile_channels(raw: DataFrame) -> DataFrame:
     )
 
 
-def find_outages(raw: DataFrame, slot_seconds: int = 600, min_missed: int = 5) -> DataFrame:
+def find_outages(raw: DataFrame, slot_seconds: int = 600) -> DataFrame:
     """Runs of slots, by creation time, in which one channel delivered nothing but the other did.
 
     A slot without any traffic neither starts nor ends a run. The windows hold one row per slot.
@@ -109,7 +108,6 @@ def find_outages(raw: DataFrame, slot_seconds: int = 600, min_missed: int = 5) -
             F.timestamp_seconds((F.max("slot") + 1) * slot_seconds).alias("silent_until"),
             F.sum("rows").alias("missed_rows"),
         )
-        .where(F.col("missed_rows") >= min_missed)
         .drop("last_heard")
     )
 
@@ -150,13 +148,11 @@ def rate_history(rates: DataFrame, gap_hours: int = 24) -> DataFrame:
         F.count("*").alias("deliveries"),
         F.count_distinct(*rules.RATE_COLUMNS.values()).alias("versions"),
     )
-    history = scan_groups(
-        updates.withColumn("feed", F.lit("rates")),
-        key=["feed"],
-        order=["rate_timestamp"],
-        last=preceding(F.struct("rate_timestamp", "rate_punk", "rate_rub")),
-        valid_to=following(F.col("rate_timestamp")),
-    )
+    # There are a few updates a day, whatever the traffic.
+    in_time = Window.partitionBy(F.lit(0)).orderBy("rate_timestamp")
+    last = F.lag(F.struct("rate_timestamp", "rate_punk", "rate_rub")).over(in_time)
+    valid_to = F.lead("rate_timestamp").over(in_time)
+    history = updates.withColumns({"last": last, "valid_to": valid_to})
     is_timely = follows_within("last.rate_timestamp", "rate_timestamp", gap_hours * 3600)
     return history.select(
         *updates.columns,

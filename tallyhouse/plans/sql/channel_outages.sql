@@ -7,4 +7,4 @@ WITH slots AS (
 SELECT silent_channel, min(slot) AS silent_from, max(slot) + INTERVAL 10 MINUTES AS silent_until,
     sum(delivered)::BIGINT AS missed_rows
 FROM (SELECT *, count(*) FILTER (was_heard) OVER (PARTITION BY silent_channel ORDER BY slot) AS run FROM slots)
-WHERE NOT was_heard GROUP BY silent_channel, run HAVING missed_rows >= 5
+WHERE NOT was_heard GROUP BY silent_channel, run

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.core.cleaning import clean_rows
 from tallyhouse.filesystem import SharedPath
+from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.session import configure
 from tallyhouse.sources.landing import LandingArchive
@@ -28,6 +30,16 @@ class Dataset(ABC):
     def stored_clean(self, *columns: str) -> DataFrame:
         """Columns of the clean table, for a report that reads them more than once."""
 
+    @abstractmethod
+    def clean_among(self, ids: DataFrame) -> DataFrame:
+        """The clean rows with a ``transaction_id`` in ``ids``. No other id's rows are ranked."""
+
+    @property
+    def cancelled(self) -> DataFrame:
+        """The clean rows that a cancellation names."""
+        ids = self.cancellations.selectExpr("original_transaction_id AS transaction_id")
+        return self.clean_among(ids)
+
     @property
     def raw(self) -> DataFrame:
         return self.read(tables.TRANSACTIONS_RAW)
@@ -82,6 +94,9 @@ class Export(Dataset):
     def stored_clean(self, *columns: str) -> DataFrame:
         return materialize(self.clean.select(*columns))
 
+    def clean_among(self, ids: DataFrame) -> DataFrame:
+        return clean_rows(having_keys(self.raw, ids, "transaction_id"), self.users, self.load_order)
+
     @property
     def user_updates(self) -> DataFrame:
         return self.spark.read.schema(tables.USERS.schema).parquet(self.path("user_updates"))
@@ -109,6 +124,11 @@ class LiveTables(Dataset):
     def stored_clean(self, *columns: str) -> DataFrame:
         return self._snapshot.read(tables.TRANSACTIONS_CLEAN, settle=True).select(*columns)
 
+    def clean_among(self, ids: DataFrame) -> DataFrame:
+        table = tables.TRANSACTIONS_CLEAN
+        rivals = having_keys(self._snapshot.scan(table), ids, *table.key)
+        return latest_by_key(rivals, table.key, table.precedence)
+
 
 def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The tables in ``data_dir``, which is the root of a warehouse or an export."""

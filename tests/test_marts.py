@@ -157,3 +157,17 @@ def test_revenue_scans_once_prunes_and_limits_before_its_shuffle(spark, export,
     assert "promo_code_id" not in scan and "_batch_id" not in scan
     assert sum("Exchange hashpartitioning(transaction_id" in line for line in plan) == 1
     assert any("WindowGroupLimit [transaction_id" in line and "Partial" in line for line in plan)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_only_cancelled_ids_are_ranked(spark, export):
+    plan = physical_plan(marts.mart_cancellations(spark, export))
+    below_the_ranking = plan.rpartition("WindowGroupLimit [transaction_id")[2]
+    assert "LeftSemi" in below_the_ranking and "original_transaction_id" in below_the_ranking
+
+
+def test_raw_rows_meet_packed_flags_and_are_not_shuffled_by_user(spark, export, settings):
+    for threshold in ("10m", "-1"):
+        settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        plan = physical_plan(marts.mart_test_vs_real(spark, export))
+        assert "bit_or" in plan and "hashpartitioning(user_id" not in plan
