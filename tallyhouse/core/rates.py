@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import RATE_COLUMNS
-from tallyhouse.operators.asof import asof_by_day, asof_join
+from tallyhouse.operators.asof import asof_by_day
 from tallyhouse.operators.latest import latest_by_key
 
 # Which of several rate deliveries counts: the greatest in these columns.
@@ -40,7 +40,7 @@ def with_closing_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
 def with_spot_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Like :func:`with_closing_rate`, but for the instant ``created_at``."""
     quotes = _quotes(rates, effective=F.col("rate_timestamp"))
-    return _unquoted_at_par(asof_join(rows, F.col("created_at"), quotes, "currency", "_since"))
+    return _unquoted_at_par(asof_by_day(rows, F.col("created_at"), quotes, "currency", "_since"))
 
 
 def to_base_currency(amount: Column | str) -> Column:

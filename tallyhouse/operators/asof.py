@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import preceding, scan_groups
 
-_MOST_ENTRIES_PER_DAY = 50
-
 
 def asof_by_day(rows: DataFrame, at: Column, series: DataFrame, by: str, since: str) -> DataFrame:
     """For a series with a few entries a day, no two of them at one time.
@@ -54,10 +52,3 @@ def asof_by_merge(rows: DataFrame, at: Column, series: DataFrame, by: str, since
     order = ["_time", "_is_row", "_entry", "_salt"]
     matched = scan_groups(timeline, [by], order, _found=preceding(F.col("_entry")))
     return matched.where("_is_row").select(*rows.columns, "_found.*")
-
-
-def asof_join(rows: DataFrame, at: Column, series: DataFrame, by: str, since: str) -> DataFrame:
-    """Check how dense a series without ties is, and join in the way that suits it."""
-    per_day = series.groupBy(by, F.to_date(since)).count()
-    is_sparse = per_day.where(F.col("count") > _MOST_ENTRIES_PER_DAY).isEmpty()
-    return (asof_by_day if is_sparse else asof_by_merge)(rows, at, series, by, since)

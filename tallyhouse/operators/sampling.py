@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import with_true_size
+from tallyhouse.scratch import materialize
 
 
 def stratified_sample(
@@ -35,7 +35,7 @@ def stratified_sample(
     )
     by_ticket = Window.partitionBy(*strata, "_lot").orderBy(ticket, row_id)
     return (
-        lookup(dealt, with_true_size(needed_lots), [*strata, "_lot"], "inner")
+        lookup(dealt, materialize(needed_lots), [*strata, "_lot"], "inner")
         .withColumn("_place", F.row_number().over(by_ticket))
         .where("_place <= _wanted")
         .select(*rows.columns, "stratum_rows", "sample_weight")

@@ -13,7 +13,7 @@ from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import following, preceding, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.trailing import trailing_sums
-from tallyhouse.scratch import materialize, with_true_size
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import open_dataset
 
 
@@ -77,7 +77,7 @@ def far_outliers(clean: DataFrame, spreads: int = 3) -> DataFrame:
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     is_far = F.col("size") > upper + (upper - lower) * spreads
-    outliers = lookup(sized, with_true_size(quartiles), group, "inner").where(is_far)
+    outliers = lookup(sized, materialize(quartiles), group, "inner").where(is_far)
     return outliers.select(*rows.columns, lower, upper)
 
 

@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.filesystem import SharedPath
 
-# Spark's default limit for a broadcast. A smaller estimate is not worth correcting.
-_SURELY_SMALL_BYTES = 10 * 2**20
-
 _application_folders: dict[str, str] = {}
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,15 +58,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def with_true_size(summary: DataFrame) -> DataFrame:
-    """Materialize an aggregate that the planner takes to be about as large as its input.
-
-    Otherwise the large side of a join is shuffled before Spark finds that it could broadcast.
-    """
-    estimate = int(summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return summary if estimate <= _SURELY_SMALL_BYTES else materialize(summary)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so a stream leaves no trail."""

@@ -12,14 +12,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered
-from tallyhouse.operators.asof import asof_join
+from tallyhouse.operators.asof import asof_by_day, asof_by_merge
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.membership import having_keys, lacking_keys, with_memberships
+from tallyhouse.operators.membership import (
+    filter_packed,
+    having_keys,
+    lacking_keys,
+    pack_ids,
+    with_label,
+    with_memberships,
+)
 from tallyhouse.operators.overlap import overlapping_sets
 from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.operators.ranges import MAX_RANGES, id_ranges, within
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.operators.trailing import trailing_sums
+from tallyhouse.scratch import materialize
 from tests.builders import EPOCH, at
 from tests.compare import assert_rows, physical_plan
 
@@ -110,7 +119,8 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_partition(spark, settings):
 
 
 @pytest.mark.parametrize(("size", "step_minutes"), [(14, 360), (9000, 2)], ids=["sparse", "dense"])
-def test_asof_join_takes_the_last_entry_however_old(spark, dice, size, step_minutes):
+@pytest.mark.parametrize("asof_join", [asof_by_day, asof_by_merge])
+def test_asof_join_takes_the_last_entry_however_old(spark, dice, size, step_minutes, asof_join):
     def some_time():
         return at("05-01") + timedelta(minutes=dice.randrange(0, 20 * 1440 + 1, step_minutes))
 
@@ -126,7 +136,6 @@ def test_asof_join_takes_the_last_entry_however_old(spark, dice, size, step_minu
         expected.append((name, time, since, entries.get((name, since))))
     joined = asof_join(rows, F.col("time"), series, "name", "since")
     assert_rows(joined, expected)
-    assert ("_span_day" in physical_plan(joined)) == (size < 50)
 
 
 def test_packed_ids_behave_like_sets(spark, dice):
@@ -141,12 +150,25 @@ def test_packed_ids_behave_like_sets(spark, dice):
     zeros = listed.where("flag = 0")
     assert_rows(having_keys(rows, zeros, "id"), [(n,) for n in asked if n in zero])
     assert_rows(lacking_keys(rows, zeros, "id"), [(n,) for n in asked if n not in zero])
+    greatest = dict(sorted(entries))
+    labelled = [(n, greatest[n]) for n in asked if n in greatest]
+    assert_rows(with_label(rows, listed, "id", "flag"), labelled)
+
+
+def test_a_few_ranges_cover_all_ids_and_leave_out_the_widest_gaps(spark, dice):
+    ids = [-(2**63), 2**63 - 1, None, *dice.sample(range(-5000, 5000), 500)]
+    ids += range(10**9, 10**9 + 9)
+    rows = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    ranges = id_ranges(rows, "id")
+    assert len(ranges) == MAX_RANGES and (10**9, 10**9 + 8) in ranges
+    assert rows.where(within("id", ranges)).count() == len(ids) - 1
+    assert rows.where(within("id", id_ranges(rows.limit(0), "id"))).isEmpty()
 
 
 def test_millions_of_packed_ids_still_spare_the_rows_a_shuffle(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
-    listed = spark.range(20_000_000)
-    tested = with_memberships(spark.range(10**9), listed, "id", picked=F.hash("id") % 8 == 0)
+    listed = materialize(pack_ids(spark.range(20_000_000).where(F.hash("id") % 8 == 0), "id"))
+    tested = filter_packed(spark.range(10**9), listed, "id")
     assert re.findall(r"\w*Exchange", physical_plan(tested)) == ["BroadcastExchange"]
 
 
