@@ -19,7 +19,9 @@ from tallyhouse.jobs.catalog import Catalog, create_tables
 from tallyhouse.jobs.cleaning import rebuild_clean, reclean, update_users
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.daily import run_daily_load
+from tallyhouse.jobs.files import FILES_PER_COMMIT
 from tallyhouse.jobs.importing import import_tables
+from tallyhouse.jobs.repair import repair_mismatches
 from tallyhouse.jobs.slots import load_slots
 from tallyhouse.plans.arrivals import check_files
 from tallyhouse.reports import named_queries
@@ -50,7 +52,7 @@ STREAM_JOBS: dict[str, Callable[[Arguments], StreamJob]] = {
     "ingest-live": lambda args: replace(ingest.fan_out(), upkeep=LIVE_MARTS),
     "event-log": lambda args: ingest.event_log(),
     "clean-log": lambda args: user_refresh.clean_log(),
-    "volume": lambda args: volume.recent_volume(args.minutes, max_lateness=args.max_lateness),
+    "volume": lambda args: volume.recent_volume(args.minutes),
     "cancellations": lambda args: matching.cancellation_matching(),
     "promo-limits": lambda args: promo_alerts.promo_watch(),
     "failure-streaks": lambda args: streaks.streak_watch(),
@@ -97,10 +99,17 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 def _load_slots(spark: SparkSession, args: Arguments) -> bool:
     """Load outstanding transaction files. Run it every ten minutes."""
     warehouse, clock = Warehouse(spark, args.warehouse), datetime.now(UTC)
-    load_slots(warehouse, LandingFolder(spark, args.landing), args.first, args.last, clock)
+    landing = LandingFolder(spark, args.landing)
+    load_slots(warehouse, landing, args.first, args.last, clock, args.files_per_commit)
     return _has_failures(warehouse, clock)
 
 
+def _repair_slots(spark: SparkSession, args: Arguments) -> bool:
+    """Reload the slots that were cut short or loaded twice, and repair the clean table."""
+    warehouse, landing = Warehouse(spark, args.warehouse), LandingFolder(spark, args.landing)
+    return bool(repair_mismatches(warehouse, landing, args.first, args.last))
+
+
 def _load_daily(spark: SparkSession, args: Arguments) -> bool:
     """Load the directories, then outstanding cancellations and rates."""
     warehouse, clock = Warehouse(spark, args.warehouse), datetime.now(UTC)
@@ -195,8 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     command("init", _init, warehouse).add_argument("--export", help="folder of exported tables")
     command("validate", _validate, landing, output)
     slots = command("load-slots", _load_slots, warehouse, landing)
-    slots.add_argument("--first", type=_instant, help="start of the first slot, in UTC")
-    slots.add_argument("--last", type=_instant, help="start of the last slot, in UTC")
+    slots.add_argument("--files-per-commit", type=int, default=FILES_PER_COMMIT)
+    for ranged in (slots, command("repair-slots", _repair_slots, warehouse, landing)):
+        ranged.add_argument("--first", type=_instant, help="start of the first slot, in UTC")
+        ranged.add_argument("--last", type=_instant, help="start of the last slot, in UTC")
     daily = command("load-daily", _load_daily, warehouse, landing, output)
     daily.add_argument("--first", type=date.fromisoformat, required=True)
     daily.add_argument("--last", type=date.fromisoformat)
@@ -204,7 +215,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAM_JOBS, default="ingest")
     stream.add_argument("--every", help="interval between batches, such as '1 minute'")
     stream.add_argument("--minutes", type=int, default=15, help="length of the volume windows")
-    stream.add_argument("--max-lateness", help="how long volume windows stay open (for ever)")
     command("build", _build, warehouse, landing, topic, as_of)
     users = command("update-users", _update_users, warehouse)
     users.add_argument("updates", help="Parquet file or folder of updates")

@@ -10,6 +10,7 @@ from tallyhouse.functions.times import read_time
 # Reasons given in the rejects table.
 UNREADABLE_TIME = "unreadable_time"
 BROKEN_MESSAGE = "broken_message"
+BROKEN_LINE = "broken_line"
 
 _CHANNEL_RANKS = {STREAM_CHANNEL: 1, FILE_CHANNEL: 2}
 

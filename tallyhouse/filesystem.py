@@ -2,9 +2,16 @@
 
 import os
 from contextlib import suppress
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# File systems whose rename fails, in one step, if its target exists.
+_EXCLUSIVE_SCHEMES = ("hdfs",)
+
+# On a mounted disk a rename overwrites, but a hard link, where supported, does not.
+_LINKING_SCHEMES = ("file",)
+
 
 class SharedPath:
     """A path on HDFS, an object store or a mounted disk, in the manner of ``pathlib.Path``."""
@@ -34,9 +41,6 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def total_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -56,14 +60,31 @@ class SharedPath:
         self.write_bytes(text.encode())
 
     def rename_if_free(self, target: "SharedPath") -> bool:
-        """Take the name ``target`` unless something has it already."""
-        if self._fs.getScheme() == "file":
-            # On a mounted disk a rename overwrites, but a hard link, where supported, does not.
+        """Take the name ``target`` unless something has it, or is taking it at this moment."""
+        scheme = self._fs.getScheme()
+        if scheme in _LINKING_SCHEMES:
             with suppress(OSError):
                 os.link(self._path.toUri().getPath(), target._path.toUri().getPath())
                 self.remove()
                 return True
-        return not target.exists() and self._fs.rename(self._path, target._path)
+        if scheme in _EXCLUSIVE_SCHEMES:
+            return self._fs.rename(self._path, target._path)
+        return not target.exists() and self._rename_if_alone(target)
+
+    def _rename_if_alone(self, target: "SharedPath") -> bool:
+        """For stores on which a rename may overwrite: claim the name, then look for other claims.
+
+        Of two rivals at least one sees the other and gives way. A claim that a killed process left
+        behind makes writers fail until someone removes it.
+        """
+        claims = SharedPath(self._spark, f"{target}.claims")
+        own = claims / uuid4().hex
+        own.write_text("")
+        try:
+            is_alone = len(claims.child_names()) == 1
+            return is_alone and not target.exists() and self._fs.rename(self._path, target._path)
+        finally:
+            own.remove()
 
     def make_temporary_folder(self) -> None:
         """Create this folder and have it removed when the application ends."""

@@ -4,20 +4,24 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import period
 from tallyhouse.concurrency import map_concurrently
+from tallyhouse.core.normalize import BROKEN_LINE
+from tallyhouse.functions.rules import FILE_CHANNEL
 from tallyhouse.jobs.daily import DAILY_TABLES, load_days
 from tallyhouse.jobs.directories import load_directories
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.jobs.slots import load_slots
-from tallyhouse.plans.marts import all_marts
+from tallyhouse.plans.marts import all_marts, mart_revenue_daily
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming.ingest import fan_out
+from tallyhouse.warehouse.snapshot import Snapshot
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.warehouse.tables import CANCELLATIONS_RAW, PUBLISHED, REJECTS, TRANSACTIONS_CLEAN
+from tallyhouse.warehouse.tables import BROKEN_LINES, PUBLISHED, REJECTS, TRANSACTIONS_CLEAN
 
 
 def publish_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
@@ -30,26 +34,42 @@ def publish_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
         )
 
 
+def load_files(warehouse: Warehouse, landing: Landing, clock: datetime | None = None) -> None:
+    """Load all outstanding transaction, cancellation and rate files, the feeds side by side."""
+    loads = [load_slots, *[partial(load_days, table=table) for table in DAILY_TABLES]]
+    map_concurrently(warehouse.spark, lambda load: load(warehouse, landing, clock=clock), loads)
+
+
 def build_warehouse(
     warehouse: Warehouse,
     landing: Landing,
     messages: DataFrame,
     clock: datetime | None = None,
     as_of: date | None = None,
-) -> None:
+) -> bool:
     """Load the directories, then all outstanding files and messages, then publish the marts.
 
-    The order in which deliveries are stored has no bearing on which one wins, so the three file
-    feeds and the stream are loaded side by side.
+    The order in which deliveries are stored has no bearing on which one wins, so files and stream
+    are loaded side by side. If a directory's file is broken the marts would be wrong, so none is
+    published and the result is false.
     """
-    load_directories(warehouse, landing, clock)
+    failed_directories = load_directories(warehouse, landing, clock)
     loads = [
-        partial(load_slots, warehouse, landing, clock=clock),
-        *[partial(load_days, warehouse, landing, table, clock=clock) for table in DAILY_TABLES],
+        partial(load_files, warehouse, landing, clock),
         partial(fan_out().drain, warehouse, messages),
     ]
     map_concurrently(warehouse.spark, lambda load: load(), loads)
-    publish_marts(warehouse, as_of)
+    if not failed_directories:
+        publish_marts(warehouse, as_of)
+    return not failed_directories
+
+
+def read_rejected(tables: Snapshot) -> DataFrame:
+    """The lines and messages that were rejected alone, and the lines that failed their file."""
+    broken = tables.read(BROKEN_LINES).select(
+        "file_path", F.lit(BROKEN_LINE), "line_text", F.lit(FILE_CHANNEL), "first_seen_at"
+    )
+    return tables.read(REJECTS).union(broken)
 
 
 def warehouse_end_to_end(
@@ -58,8 +78,9 @@ def warehouse_end_to_end(
     """Build a warehouse from an export's files and messages alone, and return its daily revenue."""
     export = Export(spark, data_dir)
     warehouse = rehearsal(export)
-    build_warehouse(warehouse, export.landing, export.message_stream, clock, clock.date())
-    return warehouse.read(PUBLISHED["mart_revenue_daily"]).orderBy("date")
+    if build_warehouse(warehouse, export.landing, export.message_stream, clock, clock.date()):
+        return warehouse.read(PUBLISHED["mart_revenue_daily"]).orderBy("date")
+    return mart_revenue_daily(spark, warehouse.root)
 
 
 def rejected_records(
@@ -68,5 +89,10 @@ def rejected_records(
     """The file lines and messages that a build sets aside, with their text, for their producers."""
     export = Export(spark, data_dir)
     warehouse = rehearsal(export)
-    load_days(warehouse, export.landing, CANCELLATIONS_RAW, clock=clock)
-    return fan_out([REJECTS]).drain(warehouse, export.message_stream).read(REJECTS)
+    loads = [
+        partial(load_directories, warehouse, export.landing, clock),
+        partial(load_files, warehouse, export.landing, clock),
+        partial(fan_out([REJECTS]).drain, warehouse, export.message_stream),
+    ]
+    map_concurrently(spark, lambda load: load(), loads)
+    return read_rejected(warehouse.snapshot())

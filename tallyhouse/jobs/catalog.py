@@ -1,7 +1,9 @@
 """Make a warehouse's tables and marts readable by name in Spark SQL."""
 
 import threading
+from collections.abc import Callable
 from datetime import date
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,8 +36,9 @@ class Catalog:
     """Views in the session for a warehouse's tables and the seven marts.
 
     Marts hold no rows; each read computes them from the tables. Spark fixes a view's list of files
-    when the view is declared, so the views are declared again after every commit through
-    ``warehouse``, and :meth:`sql` first looks for commits that other applications made.
+    when the view is declared, and has no hook that runs before a query. So the catalog wraps
+    ``sql`` and ``table`` of this one session: they first look for a newer commit by any writer,
+    which takes two probes of the storage. A session follows the catalog that was opened in it last.
     """
 
     def __init__(self, warehouse: Warehouse, as_of: date | None = None):
@@ -44,7 +47,16 @@ class Catalog:
         self._version = None
         self._lock = threading.Lock()
         self.refresh()
-        warehouse.after_commit.append(self.refresh)
+        for name in ("sql", "table"):
+            setattr(warehouse.spark, name, self._refreshing(getattr(type(warehouse.spark), name)))
+
+    def _refreshing(self, read: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(read)
+        def refresh_and_read(*args: object, **kwargs: object) -> DataFrame:
+            self.refresh()
+            return read(self._warehouse.spark, *args, **kwargs)
+
+        return refresh_and_read
 
     def refresh(self) -> None:
         """Declare the views again if anything was committed since they were declared."""
@@ -60,7 +72,7 @@ class Catalog:
             self._version = snapshot.manifest.version
 
     def follow(self, every: str = "1 second") -> StreamingQuery:
-        """Watch for other applications' commits, for clients that cannot go through :meth:`sql`."""
+        """Poll for commits, for clients that reach the views without ``sql`` or ``table``."""
         manifests = f"{self._warehouse.root}/{MANIFESTS}"
         return (
             self._warehouse.spark.readStream.text(manifests, pathGlobFilter="*.json")
@@ -72,7 +84,6 @@ class Catalog:
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run a query, with ``:name`` parameters, on the tables as they are now."""
-        self.refresh()
         return self._warehouse.spark.sql(query, parameters)
 
     def row_counts(self) -> DataFrame:

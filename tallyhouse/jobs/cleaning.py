@@ -1,13 +1,15 @@
 """Keep the clean table and the user directory that it depends on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.core.cleaning import clean_rows
 from tallyhouse.jobs.importing import rehearsal
-from tallyhouse.operators.membership import having_keys, lacking_keys
+from tallyhouse.jobs.user_lookup import refresh_user_lookup, valid_now
+from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import Export
+from tallyhouse.warehouse.snapshot import Snapshot
 from tallyhouse.warehouse.store import Commit, Warehouse
 from tallyhouse.warehouse.tables import (
     LOAD_ORDER,
@@ -17,24 +19,65 @@ from tallyhouse.warehouse.tables import (
     USERS,
 )
 
+# ``_ingest_seq`` is made of the write's number, the task and the row. It is negative, which keeps
+# it apart from the numbers of an export.
+_WRITE_BITS, _TASK_BITS, _ROW_BITS = 22, 16, 25
 
-def append_transactions(commit: Commit, rows: DataFrame) -> DataFrame:
+
+def _ingest_seq(write: int) -> Column:
+    task = F.spark_partition_id().cast("long")
+    row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
+    fits = (task < 2**_TASK_BITS) & (row < 2**_ROW_BITS) & F.lit(write < 2**_WRITE_BITS)
+    number = (task - (write << _TASK_BITS)) * 2**_ROW_BITS + row
+    return F.when(fits, number).otherwise(F.raise_error("Too many writes, tasks or rows to number"))
+
+
+def _winners(tables: Snapshot, deliveries: DataFrame) -> DataFrame:
+    return latest_by_key(valid_now(tables, deliveries), TRANSACTIONS_CLEAN.key, LOAD_ORDER)
+
+
+def append_raw(commit: Commit, rows: DataFrame) -> DataFrame:
+    """Append deliveries to the raw table, each under a number of its own."""
+    numbered = rows.withColumn("_ingest_seq", _ingest_seq(commit.warehouse.draw_number()))
+    return commit.append(TRANSACTIONS_RAW, numbered)
+
+
+def append_transactions(commit: Commit, rows: DataFrame) -> None:
     """Append deliveries to the raw table and upsert the valid ones into the clean table.
 
     Both happen in one commit, and neither reads earlier transactions. Users are judged as the
     directory stands now; :func:`reclean` catches up with later changes to it.
     """
-    numbered = rows.withColumn("_ingest_seq", F.expr("xxhash64(uuid())"))
-    stored = commit.append(TRANSACTIONS_RAW, numbered)
+    stored = append_raw(commit, rows)
     if commit.before.folders(USERS):
-        commit.append(TRANSACTIONS_CLEAN, clean_rows(stored, commit.before.read(USERS), LOAD_ORDER))
-    return stored
+        commit.append(TRANSACTIONS_CLEAN, _winners(commit.before, stored))
 
 
 def derive_clean(commit: Commit) -> None:
     """Replace the clean table with what all raw deliveries and the current directory give."""
-    raw, users = commit.after.read(TRANSACTIONS_RAW), commit.after.read(USERS)
-    commit.replace(TRANSACTIONS_CLEAN, clean_rows(raw, users, LOAD_ORDER))
+    tables = commit.after
+    commit.replace(TRANSACTIONS_CLEAN, _winners(tables, tables.read(TRANSACTIONS_RAW)))
+
+
+def revise_clean(commit: Commit, suspects: DataFrame) -> DataFrame:
+    """Clean the ids of ``suspects`` again; return the ``old`` and ``new`` row where they differ.
+
+    Only those ids are written. Each is deleted first, as its new row may be an older delivery.
+    """
+    tables = commit.after
+    ids = materialize(suspects.select("transaction_id").distinct())
+    old = tables.read_matching(TRANSACTIONS_CLEAN, ids, "transaction_id")
+    new = _winners(tables, tables.scan_matching(TRANSACTIONS_RAW, ids, "transaction_id"))
+    row = F.struct(*TRANSACTIONS_CLEAN.columns)
+    changes = materialize(
+        old.select("transaction_id", row.alias("old"))
+        .join(new.select("transaction_id", row.alias("new")), "transaction_id", "full")
+        .where("old IS DISTINCT FROM new")
+    )
+    if not changes.isEmpty():
+        commit.delete(TRANSACTIONS_CLEAN, changes)
+        commit.append(TRANSACTIONS_CLEAN, changes.where("new IS NOT NULL").select("new.*"))
+    return changes
 
 
 def rebuild_clean(warehouse: Warehouse) -> None:
@@ -48,6 +91,7 @@ def update_users(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     with warehouse.commit("update_users") as commit:
         applied = commit.before.scan(USERS).where("update_seq IS NOT NULL")
         commit.append(USERS, updates.select(*USERS.columns).subtract(applied))
+        refresh_user_lookup(commit)
     entry = F.struct("user_uuid", "is_test_user")
     old = commit.before.read(USERS).select("user_id", entry.alias("old"))
     change_kind = (
@@ -68,30 +112,23 @@ def update_users(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     )
 
 
-def reclean(warehouse: Warehouse, changed_users: DataFrame) -> DataFrame:
-    """Clean again every id that ``changed_users`` ever used, and return what that changed.
+def _changed_standing(tables: Snapshot, users: DataFrame) -> DataFrame:
+    """Those of ``users`` who were real at one time, and unknown or test users at another."""
+    was_real = F.expr("bool_or(is_test_user = 0)")
+    was_not = F.expr("bool_or(is_test_user != 0) OR bool_and(update_seq IS NOT NULL)")
+    entries = having_keys(tables.scan(USERS), users, "user_id").groupBy("user_id")
+    return materialize(entries.agg((was_real & was_not).alias("changed")).where("changed"))
+
+
+def reclean(warehouse: Warehouse, updated_users: DataFrame) -> DataFrame:
+    """Clean again every id of the ``updated_users`` whose standing changed; return the changes.
 
     An id can pass to another user's delivery, so all of its deliveries are read, not only theirs.
-    Rows can be deleted, which an upsert cannot express, so the table is rewritten if any changed.
     """
     with warehouse.commit("reclean") as commit:
-        tables = commit.before
-        raw = tables.read(TRANSACTIONS_RAW)
-        theirs = having_keys(raw, changed_users, "user_id")
-        suspects = materialize(theirs.select("transaction_id").distinct())
-        old = tables.read_matching(TRANSACTIONS_CLEAN, suspects, "transaction_id")
-        deliveries = having_keys(raw, suspects, "transaction_id")
-        new = clean_rows(deliveries, tables.read(USERS), LOAD_ORDER)
-        row = F.struct(*TRANSACTIONS_CLEAN.columns)
-        changes = materialize(
-            old.select("transaction_id", row.alias("old"))
-            .join(new.select("transaction_id", row.alias("new")), "transaction_id", "full")
-            .where("old._ingest_seq IS DISTINCT FROM new._ingest_seq")
-        )
-        if not changes.isEmpty():
-            unchanged = lacking_keys(tables.read(TRANSACTIONS_CLEAN), changes, "transaction_id")
-            winners = changes.where("new IS NOT NULL").select("new.*")
-            commit.replace(TRANSACTIONS_CLEAN, unchanged.unionByName(winners))
+        changed = _changed_standing(commit.before, updated_users)
+        theirs = commit.before.scan_matching(TRANSACTIONS_RAW, changed, "user_id")
+        changes = revise_clean(commit, theirs)
     return changes.selectExpr(
         "transaction_id",
         "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS change_kind",

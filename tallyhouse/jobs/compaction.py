@@ -22,6 +22,8 @@ from tallyhouse.warehouse.tables import (
     Table,
 )
 
+COMPACTION_JOB = "compact"
+
 _TIME_AND_AMOUNT = {
     TRANSACTIONS_RAW: ("created_at", "amount"),
     CANCELLATIONS_RAW: ("cancelled_at", "refund_amount"),
@@ -41,7 +43,7 @@ def compact(warehouse: Warehouse, tables: Iterable[Table], whole: bool = False)
     A keyed table loses the superseded rows of that part, and only a whole compaction spares its
     readers the choice of winners. Loaders and streams may go on appending meanwhile.
     """
-    with warehouse.commit("compact") as commit:
+    with warehouse.commit(COMPACTION_JOB) as commit:
         before = commit.before
 
         def rewrite(table: Table) -> None:

@@ -10,12 +10,12 @@ from tallyhouse import period
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.core.normalize import UNREADABLE_TIME, normalize_cancellations, normalize_rates
 from tallyhouse.jobs.directories import load_directories
-from tallyhouse.jobs.files import FileReader, loaded_batches
+from tallyhouse.jobs.files import Delivery, FileReader, loaded_batches
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.sources.dataset import Export
-from tallyhouse.sources.landing import CANCELLATION_FEED, RATE_FEED, Landing
+from tallyhouse.sources.landing import CANCELLATION_FEED, RATE_FEED, Landing, Span
 from tallyhouse.warehouse.snapshot import Snapshot
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import Commit, Warehouse
 from tallyhouse.warehouse.tables import (
     CANCELLATIONS_RAW,
     EXCHANGE_RATES_RAW,
@@ -24,11 +24,24 @@ from tallyhouse.warehouse.tables import (
     Table,
 )
 
+
+def _store(commit: Commit, table: Table, delivery: Delivery) -> None:
+    rows = {table: delivery.rows.withColumn("_batch_date", F.to_date("batch"))}
+    if table == CANCELLATIONS_RAW:
+        lines = delivery.rejected.withColumn("reason", F.lit(UNREADABLE_TIME))
+        rows[REJECTS] = lines.withColumnsRenamed({"file_path": "origin", "line_text": "payload"})
+    commit.append_all(rows)
+
+
 _READERS = {
     CANCELLATIONS_RAW: FileReader(
-        CANCELLATION_FEED, normalize_cancellations, reject_if="cancelled_at IS NULL"
+        CANCELLATION_FEED,
+        CANCELLATIONS_RAW,
+        normalize_cancellations,
+        _store,
+        reject_if="cancelled_at IS NULL",
     ),
-    EXCHANGE_RATES_RAW: FileReader(RATE_FEED, normalize_rates),
+    EXCHANGE_RATES_RAW: FileReader(RATE_FEED, EXCHANGE_RATES_RAW, normalize_rates, _store),
 }
 DAILY_TABLES = tuple(_READERS)
 
@@ -42,15 +55,8 @@ def load_days(
     clock: datetime | None = None,
 ) -> DataFrame:
     """Load a daily table's outstanding files from ``first`` through ``last``; return the rows."""
-    reader = _READERS[table]
-    with warehouse.commit(f"load_{reader.feed.name}") as commit:
-        files = reader.outstanding(commit.before, landing, first and str(first), last and str(last))
-        with reader.read(commit, landing, files, clock) as delivery:
-            rows = {table: delivery.rows.withColumn("_batch_date", F.to_date("batch"))}
-            if table == CANCELLATIONS_RAW:
-                why = {"origin": F.col("file_path"), "reason": F.lit(UNREADABLE_TIME)}
-                rows[REJECTS] = delivery.rejected.withColumns(why)
-            return commit.append_all(rows)[table]
+    reader, span = _READERS[table], Span(first and str(first), last and str(last))
+    return reader.load_outstanding(warehouse, f"load_{reader.feed.name}", landing, span, clock)
 
 
 def _report(before: Snapshot, after: Snapshot, table: Table, first: date, last: date) -> DataFrame:

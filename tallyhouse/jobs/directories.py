@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.core.normalize import normalize_promo_codes, normalize_test_users, normalize_users
 from tallyhouse.jobs.cleaning import derive_clean
-from tallyhouse.jobs.files import FileReader
+from tallyhouse.jobs.files import Delivery, FileReader
 from tallyhouse.jobs.importing import rehearsal
+from tallyhouse.jobs.user_lookup import refresh_user_lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.sources.dataset import Export
 from tallyhouse.sources.landing import PROMO_FEED, TEST_USER_FEED, USER_FEED, Landing
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import Commit, Warehouse
 from tallyhouse.warehouse.tables import (
     DIRECTORIES,
     PROMO_CODES,
@@ -24,11 +25,16 @@ from tallyhouse.warehouse.tables import (
     Table,
 )
 
-_READERS = {
-    USERS: FileReader(USER_FEED, normalize_users),
-    TEST_USERS: FileReader(TEST_USER_FEED, normalize_test_users),
-    PROMO_CODES: FileReader(PROMO_FEED, normalize_promo_codes),
-}
+
+def _store(commit: Commit, table: Table, delivery: Delivery) -> None:
+    commit.replace(table, latest_by_key(delivery.rows, table.key, table.precedence))
+
+
+_READERS = (
+    FileReader(USER_FEED, USERS, normalize_users, _store),
+    FileReader(TEST_USER_FEED, TEST_USERS, normalize_test_users, _store),
+    FileReader(PROMO_FEED, PROMO_CODES, normalize_promo_codes, _store),
+)
 
 
 def load_directories(
@@ -40,18 +46,16 @@ def load_directories(
     """
     with warehouse.commit("load_directories") as commit:
 
-        def load_fails(table: Table) -> bool:
-            reader = _READERS[table]
-            with reader.read(commit, landing, landing.files(reader.feed), clock) as delivery:
-                commit.replace(table, latest_by_key(delivery.rows, table.key, table.precedence))
-                return delivery.has_failures
+        def load(reader: FileReader) -> list[str]:
+            return reader.load(commit, landing, list(landing.batches(reader.feed)), clock)
 
-        empty = [table for table in DIRECTORIES if not commit.before.folders(table)]
-        failures = map_concurrently(warehouse.spark, load_fails, empty)
-        got_users = USERS in empty and commit.after.folders(USERS)
+        due = [reader for reader in _READERS if not commit.before.folders(reader.table)]
+        failures = map_concurrently(warehouse.spark, load, due)
+        refresh_user_lookup(commit)
+        got_users = commit.after.folders(USERS) != commit.before.folders(USERS)
         if got_users and commit.before.folders(TRANSACTIONS_RAW):
             derive_clean(commit)
-    return [table.name for table, failed in zip(empty, failures, strict=True) if failed]
+    return [reader.table.name for reader, failed in zip(due, failures, strict=True) if failed]
 
 
 def load_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:

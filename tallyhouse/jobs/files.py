@@ -1,35 +1,38 @@
 """What the file loaders share: finding outstanding files, and accepting or failing each whole."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import map_concurrently
 from tallyhouse.core.normalize import stamp_lineage
 from tallyhouse.functions.rules import FILE_CHANNEL
 from tallyhouse.scratch import cached
-from tallyhouse.sources.landing import Feed, Landing, is_blank_line
+from tallyhouse.sources.landing import Feed, Landing, Span, is_blank_line
 from tallyhouse.sources.wire import decode
 from tallyhouse.warehouse.snapshot import Snapshot
-from tallyhouse.warehouse.store import Commit
-from tallyhouse.warehouse.tables import FILE_LOADS
+from tallyhouse.warehouse.store import Commit, Warehouse
+from tallyhouse.warehouse.tables import BROKEN_LINES, FILE_LOADS, Table
 
 log = logging.getLogger(__name__)
 
-_FAILURES_TO_LOG = 20
+# Ten days of slots. This bounds the list of files, and the parsed rows that a commit caches.
+FILES_PER_COMMIT = 1440
 
 
 class Delivery(NamedTuple):
-    """The rows and rejected lines of the sound files, and whether any file failed instead."""
+    """The sound files' batches, rows and rejected lines."""
 
+    batches: list[str]
     rows: DataFrame
     rejected: DataFrame
-    has_failures: bool
 
 
 def loaded_batches(tables: Snapshot, feed: Feed) -> DataFrame:
@@ -38,45 +41,84 @@ def loaded_batches(tables: Snapshot, feed: Feed) -> DataFrame:
     return tables.scan(FILE_LOADS).where((F.col("feed") == feed.name) & is_done).select("batch")
 
 
+def _record_broken_lines(commit: Commit, lines: DataFrame, seen_at: Column) -> None:
+    """A retry finds the same lines again and adds none."""
+    columns = ["file_path", "line_text"]
+    found = lines.where("fate = 'broken'").select(columns)
+    unknown = found.exceptAll(commit.before.scan(BROKEN_LINES).select(columns))
+    commit.append(BROKEN_LINES, unknown.withColumn("first_seen_at", seen_at))
+
+
 @dataclass(frozen=True)
 class FileReader:
-    """Reads a feed. ``normalize`` makes table rows; those that meet ``reject_if`` are set aside."""
+    """Loads a feed into ``table``.
+
+    ``normalize`` makes table rows, those that meet ``reject_if`` are set aside, and ``store`` adds
+    a delivery to a commit.
+    """
 
     feed: Feed
+    table: Table
     normalize: Callable[[DataFrame], DataFrame]
+    store: Callable[[Commit, Table, Delivery], object]
     reject_if: str = "false"
 
-    def outstanding(
-        self, tables: Snapshot, landing: Landing, first: str | None, last: str | None
+    def load_outstanding(
+        self,
+        warehouse: Warehouse,
+        job: str,
+        landing: Landing,
+        span: Span,
+        clock: datetime | None,
+        files_per_commit: int = FILES_PER_COMMIT,
     ) -> DataFrame:
-        """The files from batch ``first`` through ``last`` that are present and not yet loaded."""
-        files = landing.files(self.feed)
-        if first:
-            files = files.where(F.col("batch") >= first)
-        if last:
-            files = files.where(F.col("batch") <= last)
-        return files.join(loaded_batches(tables, self.feed), "batch", "left_anti")
-
-    @contextmanager
-    def read(
-        self, commit: Commit, landing: Landing, files: DataFrame, clock: datetime | None
-    ) -> Iterator[Delivery]:
-        """Parse ``files`` once, in one scan, and record each one's outcome in ``file_loads``.
-
-        A file with a broken line delivers nothing and stays outstanding until it is repaired.
+        """Load the files in ``span`` that are present and not yet loaded; return the new rows.
+
+        A long backfill goes on commit by commit until none is left, so a stop loses little work.
         """
-        with cached(self._parse(landing.lines(self.feed, files), clock)) as lines:
-            outcomes = commit.append(FILE_LOADS, self._outcomes(lines))
-            failed = outcomes.where("outcome = 'failed'").select("batch", "broken_lines")
-            examples = failed.take(_FAILURES_TO_LOG)
-            for batch, broken_lines in examples:
+        clock, stored = clock or datetime.now(UTC), []
+        while True:
+            with warehouse.commit(job) as commit:
+                done = loaded_batches(commit.before, self.feed).where(span.holds("batch"))
+                waiting = landing.batches(self.feed, span, {row.batch for row in done.collect()})
+                self.load(commit, landing, list(islice(waiting, files_per_commit)), clock)
+                stored.append(commit.after.added_since(commit.before, self.table))
+            span = Span(next(waiting, None), span.last)
+            if span.first is None:
+                return reduce(DataFrame.union, stored)
+
+    def load(
+        self, commit: Commit, landing: Landing, batches: Sequence[str], clock: datetime | None
+    ) -> list[str]:
+        """Parse the files once, store the sound ones, and return the batches that failed.
+
+        Each file's outcome goes to ``file_loads``. A file with a broken line delivers nothing and
+        stays outstanding until it is repaired; ``broken_lines`` says what to repair.
+        """
+        if not batches:
+            return []
+        spark, now = commit.before.spark, F.lit(clock or datetime.now(UTC))
+        with cached(self._parse(landing.lines(self.feed, batches), now)) as lines:
+            failed = dict(lines.where("fate = 'broken'").groupBy("batch").count().collect())
+            for batch, broken_lines in sorted(failed.items()):
                 log.warning("%s %s failed: %d broken lines", self.feed.name, batch, broken_lines)
-            sound = lines.join(failed, "batch", "left_anti") if examples else lines
-            rows, rejected = sound.where("fate = 'row'"), sound.where("fate = 'reject'")
-            yield Delivery(rows, rejected, has_failures=bool(examples))
-
-    def _parse(self, lines: DataFrame, clock: datetime | None) -> DataFrame:
-        loaded_at = F.lit(clock or datetime.now(UTC))
+            sound = lines.where(~F.col("batch").isin(list(failed)))
+            delivery = Delivery(
+                [batch for batch in batches if batch not in failed],
+                sound.where("fate = 'row'"),
+                sound.where("fate = 'reject'"),
+            )
+            outcomes = self._outcomes(lines, batches).withColumn("attempted_at", now)
+            writes = [
+                partial(self.store, commit, self.table, delivery),
+                partial(commit.append, FILE_LOADS, outcomes),
+            ]
+            if failed:
+                writes.append(partial(_record_broken_lines, commit, lines, now))
+            map_concurrently(spark, lambda write: write(), writes)
+        return sorted(failed)
+
+    def _parse(self, lines: DataFrame, loaded_at: Column) -> DataFrame:
         position = F.regexp_replace("batch", r"\D", "").try_cast("long")
         fate = (
             F.when(is_blank_line(), "blank")
@@ -88,14 +130,17 @@ class FileReader:
         return (
             stamp_lineage(rows, FILE_CHANNEL, loaded_at, position)
             .withColumn("fate", fate)
-            .withColumn("payload", F.expr("if(fate = 'reject', line_text, NULL)"))
-            .drop("line_text")
+            .withColumn("line_text", F.expr("if(fate = 'row', NULL, line_text)"))
         )
 
-    def _outcomes(self, lines: DataFrame) -> DataFrame:
+    def _outcomes(self, lines: DataFrame, batches: Sequence[str]) -> DataFrame:
+        """Every file has one, even if it has no lines."""
+        files = self.feed.files(lines.sparkSession, batches).select("batch", F.lit("blank"))
         counts = [F.expr(f"count_if(fate = '{f}') AS `{f}`") for f in ("broken", "row", "reject")]
         return (
-            lines.groupBy("batch", "_loaded_at")
+            lines.select("batch", "fate")
+            .union(files)
+            .groupBy("batch")
             .agg(*counts)
             .selectExpr(
                 f"'{self.feed.name}' AS feed",
@@ -104,6 +149,5 @@ class FileReader:
                 "broken AS broken_lines",
                 "if(broken > 0, 0, `row`) AS appended_rows",
                 "if(broken > 0, 0, reject) AS rejected_rows",
-                "_loaded_at AS attempted_at",
             )
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions import rules
+from tallyhouse.jobs.user_lookup import refresh_user_lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.dataset import Export
@@ -59,6 +60,7 @@ def import_tables(warehouse: Warehouse, export: Export, wanted: Collection[Table
 
         empty = [table for table in wanted if not commit.before.folders(table)]
         map_concurrently(warehouse.spark, fill, empty)
+        refresh_user_lookup(commit)
 
 
 def rehearsal(export: Export, *wanted: Table) -> Warehouse:

@@ -3,14 +3,15 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import period
 from tallyhouse.core.normalize import fill_defaults, normalize_transactions
 from tallyhouse.jobs.cleaning import append_transactions, read_clean
-from tallyhouse.jobs.files import FileReader
+from tallyhouse.jobs.files import FILES_PER_COMMIT, FileReader
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.sources.dataset import Export
-from tallyhouse.sources.landing import TRANSACTION_FEED, Landing
+from tallyhouse.sources.landing import TRANSACTION_FEED, Landing, Span
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import (
     FILE_LOADS,
@@ -20,13 +21,23 @@ from tallyhouse.warehouse.tables import (
     USERS,
 )
 
-_READER = FileReader(
-    TRANSACTION_FEED, lambda fields: normalize_transactions(fill_defaults(fields, transaction_id=0))
+
+def _normalize(fields: DataFrame) -> DataFrame:
+    rows = normalize_transactions(fill_defaults(fields, transaction_id=0))
+    return rows.withColumn("_batch_id", F.col("batch"))
+
+
+SLOT_READER = FileReader(
+    TRANSACTION_FEED,
+    TRANSACTIONS_RAW,
+    _normalize,
+    store=lambda commit, table, delivery: append_transactions(commit, delivery.rows),
 )
 
 
-def _batch_id(slot_start: datetime | None) -> str | None:
-    return slot_start and f"{slot_start.astimezone(UTC):%Y-%m-%d_%H-%M}"
+def slot_span(first: datetime | None, last: datetime | None) -> Span:
+    """The slots that start from ``first`` through ``last``."""
+    return Span(*[start and f"{start.astimezone(UTC):%Y-%m-%d_%H-%M}" for start in (first, last)])
 
 
 def load_slots(
@@ -35,17 +46,16 @@ def load_slots(
     first: datetime | None = None,
     last: datetime | None = None,
     clock: datetime | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
     """Load the outstanding slots that start from ``first`` through ``last``; return the new rows.
 
-    Without bounds this is a backfill that also picks up every late or repaired file. However many
-    slots there are, they make one scan and one commit.
+    Only the folders of those days are looked into, and a single slot is reached by its path. With
+    no bounds this is a backfill that also picks up every late or repaired file.
     """
-    with warehouse.commit("load_slots") as commit:
-        files = _READER.outstanding(commit.before, landing, _batch_id(first), _batch_id(last))
-        with _READER.read(commit, landing, files, clock) as delivery:
-            rows = delivery.rows.withColumnRenamed("batch", "_batch_id")
-            stored = append_transactions(commit, rows)
+    stored = SLOT_READER.load_outstanding(
+        warehouse, "load_slots", landing, slot_span(first, last), clock, files_per_commit
+    )
     return stored.drop(*TIE_BREAK_COLUMNS)
 
 

@@ -67,7 +67,7 @@ def audit_slots(landing: Landing, raw: DataFrame, first_day: date, last_day: dat
         F.date_format(start, SLOT.pattern).alias("batch_id")
     )
     waiting = (
-        landing.lines(TRANSACTION_FEED, landing.files(TRANSACTION_FEED))
+        landing.lines(TRANSACTION_FEED, list(landing.batches(TRANSACTION_FEED)))
         .groupBy(F.col("batch").alias("batch_id"))
         .agg(F.count_if(~is_blank_line()).alias("file_lines"))
     )
@@ -90,17 +90,20 @@ def audit_slots(landing: Landing, raw: DataFrame, first_day: date, last_day: dat
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Per event kind, top-level field and JSON type, the distinct messages and their time span.
 
-    Unlike decoding, this also covers undeclared fields and values of the wrong type.
+    Unlike decoding, this also covers undeclared fields and values of the wrong type. Copies are
+    removed only once their payloads are reduced to names and types.
     """
     tag = F.col("fields")["_source"]
     kind = F.when(F.schema_of_variant(tag) == "STRING", tag.cast("string")).otherwise("")
-    value_type = json_type(F.schema_of_variant("value")).alias("json_type")
+    types = F.transform_values("fields", lambda _, value: F.schema_of_variant(value))
+    shape = F.map_entries(F.transform_values(types, lambda _, schema: json_type(schema)))
     return (
-        with_variant_fields(messages.distinct(), "fields", F.col("payload"))
-        .withColumn("event_kind", kind)
-        .select("event_kind", "received_at", F.explode_outer("fields").alias("field_name", "value"))
+        with_variant_fields(messages, "fields", F.col("payload"))
+        .select("message_id", "received_at", kind.alias("event_kind"), shape.alias("shape"))
+        .distinct()
+        .selectExpr("event_kind", "received_at", "inline_outer(shape) AS (field_name, json_type)")
         .where("field_name IS NOT NULL")
-        .groupBy("event_kind", "field_name", value_type)
+        .groupBy("event_kind", "field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("received_at").alias("first_seen"),

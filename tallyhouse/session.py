@@ -24,11 +24,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch can use more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Stream state grows with traffic, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -39,6 +34,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster, with the same SQL settings but views of its own."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("tallyhouse")

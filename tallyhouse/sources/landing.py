@@ -1,10 +1,12 @@
 """The landing area: JSON Lines files that arrive per ten-minute slot, per day or once."""
 
+import json
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from posixpath import basename, dirname
-from typing import Protocol
+from datetime import datetime
+from os.path import commonprefix
+from typing import NamedTuple, Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,27 @@ from tallyhouse.functions.times import DAY, SLOT, TimeForm
 from tallyhouse.sources import wire
 
 
+class Span(NamedTuple):
+    """The batches from ``first`` through ``last``. An end that is missing is open."""
+
+    first: str | None = None
+    last: str | None = None
+
+    @property
+    def shared_parts(self) -> list[str]:
+        """The day, and perhaps the slot, that all its batches have."""
+        return commonprefix([end.split("_") for end in self]) if all(self) else []
+
+    def reaches(self, beginning: str) -> bool:
+        """Whether it holds a batch that begins like this."""
+        first, last = ((end or beginning)[: len(beginning)] for end in self)
+        return first <= beginning <= last
+
+    def holds(self, column: str) -> Column:
+        from_first = F.col(column) >= (self.first or "")
+        return from_first & (F.col(column) <= self.last) if self.last else from_first
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of landing file.
@@ -28,6 +51,27 @@ class Feed:
     fields: wire.Fields
     archive: str
 
+    def path(self, batch: str) -> str:
+        """The batch's file. For a day alone, the slot's ``*`` stays."""
+        path = self.layout
+        for part in filter(None, batch.split("_")):
+            path = path.replace("*", part, 1)
+        return path
+
+    def is_batch(self, text: str) -> bool:
+        """Whether ``text`` has the form of the feed's batches and names a real time."""
+        form = {None: "", DAY: "%Y-%m-%d", SLOT: "%Y-%m-%d_%H-%M"}[self.period]
+        try:
+            return datetime.strptime(text, form).strftime(form) == text
+        except ValueError:
+            return False
+
+    def files(self, spark: SparkSession, batches: Sequence[str]) -> DataFrame:
+        """``file_path`` and ``batch`` for each of the batches."""
+        listing = json.dumps({self.path(batch): batch for batch in batches})
+        entries = F.explode(F.from_json(F.lit(listing), "map<string, string>"))
+        return spark.range(1, numPartitions=1).select(entries.alias("file_path", "batch"))
+
     def resembles_layout(self) -> Column:
         """A cheap test of ``file_path`` that every file of the feed passes."""
         return F.col("file_path").endswith(self.layout.rpartition("*")[2])
@@ -78,18 +122,13 @@ def is_blank_line() -> Column:
 
 
 class Landing(Protocol):
-    """Where files wait. A loader lists them first and then reads only those that it needs."""
-
-    def files(self, feed: Feed) -> DataFrame:
-        """``file_path`` and ``batch`` of each file of the feed: at most one per minute or day."""
+    """Where files wait. A loader finds them first and then reads only those that it needs."""
 
-    def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """``file_path``, ``batch`` and ``line_text`` for every line of some of those files."""
+    def batches(self, feed: Feed, span: Span = Span(), skip: Collection[str] = ()) -> Iterator[str]:
+        """In order, the batches in ``span`` that have a file, even an empty one."""
 
-
-def _fitting(paths: DataFrame, feed: Feed) -> DataFrame:
-    """Exploding keeps the check above a ``distinct``, so it runs per file and not per line."""
-    return paths.withColumn("batch", F.explode(F.array_compact(F.array(feed.batch()))))
+    def lines(self, feed: Feed, batches: Sequence[str]) -> DataFrame:
+        """``file_path``, ``batch`` and ``line_text`` for every line of those batches' files."""
 
 
 @dataclass(frozen=True)
@@ -99,26 +138,37 @@ class LandingFolder:
     spark: SparkSession
     root: str
 
-    def files(self, feed: Feed) -> DataFrame:
-        fixed_part = feed.layout.partition("*")[0]
-        folder, name = f"{self.root}/{dirname(fixed_part)}", basename(feed.layout)
-        reader = self.spark.read.format("binaryFile")
-        try:
-            listing = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=name)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            listing = reader.load([])
-        return _fitting(listing.select(self._below_root("path")), feed)
-
-    def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
-        paths = [f"{self.root}/{row.file_path}" for row in files.select("file_path").collect()]
-        return self._read(paths).join(F.broadcast(files), "file_path")
+    def batches(self, feed: Feed, span: Span = Span(), skip: Collection[str] = ()) -> Iterator[str]:
+        for batch in self._candidates(feed, span, []):
+            if batch not in skip and feed.is_batch(batch) and self._at(feed.path(batch)).exists():
+                yield batch
+
+    def _candidates(self, feed: Feed, span: Span, known: list[str]) -> Iterator[str]:
+        """Walk down by day and slot. A folder is listed only if the span leaves a choice in it."""
+        if len(known) == feed.layout.count("*"):
+            yield "_".join(known)
+            return
+        if len(span.shared_parts) > len(known):
+            choices = [span.shared_parts[len(known)]]
+        else:
+            folder, _, prefix = feed.path("_".join(known)).partition("*")[0].rpartition("/")
+            names = self._at(folder).child_names()
+            choices = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        for choice in choices:
+            if span.reaches("_".join([*known, choice])):
+                yield from self._candidates(feed, span, [*known, choice])
+
+    def lines(self, feed: Feed, batches: Sequence[str]) -> DataFrame:
+        text = self._read([f"{self.root}/{feed.path(batch)}" for batch in batches])
+        return text.join(feed.files(self.spark, batches), "file_path")
 
     def all_lines(self) -> DataFrame:
         """``file_path`` and ``line_text`` of every file, whether or not it belongs to a feed."""
         return self._read([self.root])
 
+    def _at(self, path: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{path}")
+
     def _read(self, paths: list[str]) -> DataFrame:
         text = self.spark.read.text(paths, recursiveFileLookup=True)
         return text.select(self._below_root("_metadata.file_path"), text.value.alias("line_text"))
@@ -135,16 +185,22 @@ class LandingArchive:
     spark: SparkSession
     folder: str
 
-    def files(self, feed: Feed) -> DataFrame:
-        return _fitting(self._read(feed.archive).select("file_path").distinct(), feed)
+    def batches(self, feed: Feed, span: Span = Span(), skip: Collection[str] = ()) -> Iterator[str]:
+        paths = self._lines_in(feed, span).select("file_path").distinct()
+        # Exploding keeps the check above the ``distinct``, so it runs per file and not per line.
+        fitting = paths.select(F.explode(F.array_compact(F.array(feed.batch()))))
+        return iter(sorted(batch for (batch,) in fitting.collect() if batch not in skip))
 
-    def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
-        return self.all_lines(feed.archive).drop("line_id").join(F.broadcast(files), "file_path")
+    def lines(self, feed: Feed, batches: Sequence[str]) -> DataFrame:
+        span = Span(min(batches, default=None), max(batches, default=None))
+        lines = self._lines_in(feed, span).drop("line_id")
+        return lines.join(feed.files(self.spark, batches), "file_path")
 
     def all_lines(self, archive: str) -> DataFrame:
         """``line_id``, ``file_path`` and ``line_text`` of every file in one table."""
-        return wire.spread_if_small(self._read(archive), f"{self.folder}/{archive}.parquet")
-
-    def _read(self, archive: str) -> DataFrame:
         schema = "line_id bigint, file_path string, line_text string"
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{archive}.parquet")
+
+    def _lines_in(self, feed: Feed, span: Span) -> DataFrame:
+        paths = Span(*[batch and feed.path(batch) for batch in span])
+        return self.all_lines(feed.archive).where(paths.holds("file_path"))

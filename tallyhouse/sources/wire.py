@@ -6,14 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import SharedPath
 from tallyhouse.functions.json_text import computed_once, with_text_fields
 from tallyhouse.functions.numbers import to_amount, to_flag, to_id, to_rate
 from tallyhouse.functions.times import read_day
 
-_LEAST_BYTES_PER_TASK = 64 * 2**10
-_BYTES_PER_SPLIT = 4 * 2**20
-
 
 class FieldType(NamedTuple):
     """``read`` turns a field's text into its value, or into null if the text breaks the type."""
@@ -94,14 +90,3 @@ def decode(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     return typed.select(*rows.columns, computed_once(sound).alias("_sound")).selectExpr(
         *rows.columns, "_sound IS NULL AS is_broken", "_sound.*"
     )
-
-
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out rows read from ``path`` if it is too small to give every core a split.
-
-    JSON compresses so well that a few megabytes of Parquet would keep one task parsing for seconds.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = SharedPath(rows.sparkSession, path).total_bytes()
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows

@@ -2,7 +2,7 @@
 
 Each package keeps its statements in ``sql/``. They read an export's tables by name and favour the
 obvious wording over speed. ``{{mart}}`` includes another statement, and ``{{mart rows=other}}``
-includes it with ``other`` wherever it would include ``rows``.
+includes it with ``other``, a statement or a table in scope, wherever it would include ``rows``.
 """
 
 import re
@@ -22,8 +22,8 @@ def spec_sql(name: str, /, **stand_ins: str) -> str:
 
     def written_out(include: re.Match) -> str:
         included, *swaps = include[1].split()
-        if included in stand_ins:
-            return f"({spec_sql(stand_ins[included])})"
+        if other := stand_ins.get(included):
+            return f"({spec_sql(other)})" if other in _FILES else f"(FROM {other})"
         return f"({spec_sql(included, **stand_ins, **dict(swap.split('=') for swap in swaps))})"
 
     return _INCLUDE.sub(written_out, _FILES[name].read_text("utf-8"))

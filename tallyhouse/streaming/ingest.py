@@ -49,7 +49,7 @@ def fan_out(targets: Collection[Table] = tuple(ROUTES)) -> StreamJob:
 
     Transactions are also upserted into the clean table. There is no watermark, so no event is ever
     too late, and no stream state, as redeliveries are absorbed by the clean table's key. A
-    warehouse has one position in the topic, so a target that is added later starts from there.
+    warehouse has one position in the topic, so its targets cannot be changed later.
     """
 
     def prepare(messages: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def fan_out(targets: Collection[Table] = tuple(ROUTES)) -> StreamJob:
         with cached(events) if len(targets) > 1 else nullcontext():
             map_concurrently(commit.before.spark, store, targets)
 
-    return StreamJob("fan_out", prepare, apply)
+    names = ", ".join(sorted(table.name for table in targets))
+    return StreamJob("fan_out", prepare, apply, settings=f"the targets {names}")
 
 
 def event_log() -> StreamJob:

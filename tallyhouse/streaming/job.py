@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -23,24 +24,27 @@ class StreamJob:
     A batch's number is committed together with its rows. When Spark offers the batch again after a
     stop, it is recognised and passed over. The checkpoint lies inside the warehouse, so the two are
     kept, copied and restored together.
+
+    ``settings`` describes what must stay the same between runs. A run with other settings would go
+    on from the same place in the topic and so miss messages; it is refused.
     """
 
     name: str
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Commit, DataFrame], object]
     upkeep: Sequence[Callable[[Warehouse], None]] = ()
-    output_mode: str = "append"
+    settings: str = ""
 
     def start(
         self, warehouse: Warehouse, messages: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start with a batch ``every`` interval; without one, stop when caught up."""
+        self._check_settings(warehouse)
         self._keep_up(warehouse)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(messages)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self._commit_batch(warehouse, batch, number))
+            .writeStream.foreachBatch(partial(self._commit_batch, warehouse))
             .option("checkpointLocation", f"{warehouse.root}/{CHECKPOINTS}/{self.name}")
             .trigger(**trigger)
             .start()
@@ -51,14 +55,17 @@ class StreamJob:
         self.start(warehouse, messages).awaitTermination()
         return warehouse.snapshot()
 
+    def _check_settings(self, warehouse: Warehouse) -> None:
+        with warehouse.commit(f"settings_{self.name}") as commit:
+            if commit.progress not in (None, self.settings):
+                raise ValueError(f"{self.name} began with {commit.progress}, not {self.settings}")
+            commit.progress = self.settings
+
     def _commit_batch(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         # A new checkpoint counts its batches from 0 again, but under a new query id.
         position = [warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
         with scratch_scope(warehouse.spark), warehouse.commit(f"stream_{self.name}") as commit:
-            if commit.progress == position:
-                # Stateful operators save their state only when the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if commit.progress != position:
                 self.apply(commit, batch)
                 commit.progress = position
         self._keep_up(warehouse)

@@ -1,25 +1,25 @@
 """Marts that follow the clean table by adding what entered it and subtracting what left.
 
 A streaming aggregate could not take back a purchase that a later delivery replaces. These marts
-instead remember which folders of the clean table they have counted, so they also see what the file
-loader upserts, and a refresh that was cut short is simply made up by the next.
+instead remember the commit up to which they have counted, and look up only the ids written since.
+So they also see what loaders and repairs change, a compaction costs them nothing, and a refresh
+that was cut short is simply made up by the next.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.latest import latest_by_key
-from tallyhouse.operators.membership import having_keys
+from tallyhouse.jobs.compaction import COMPACTION_JOB
 from tallyhouse.plans.marts import converted_revenue, native_revenue, purchase_totals
-from tallyhouse.scratch import materialize
 from tallyhouse.streaming.ingest import fan_out, replay
 from tallyhouse.warehouse import tables
-from tallyhouse.warehouse.manifest import Folder
 from tallyhouse.warehouse.snapshot import Snapshot
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import Commit, Warehouse
 from tallyhouse.warehouse.tables import EXCHANGE_RATES_RAW, TRANSACTIONS_RAW, USERS, Table
 from tallyhouse.warehouse.tables import TRANSACTIONS_CLEAN as CLEAN
 
@@ -29,17 +29,34 @@ LIVE_NATIVE_REVENUE = Table(
     "live_native_revenue", "date date, currency string, tx_count bigint, signed_native bigint"
 )
 
-_UNUSED = ("user_id", "user_uuid", "promo_code_id", "_source")
+_ID = "transaction_id"
 
 
-def _exchanged_rows(
-    snapshot: Snapshot, counted: Sequence[Folder], added: Sequence[Folder]
-) -> tuple[DataFrame, DataFrame]:
-    """The old and the new clean row of each id that occurs in the ``added`` folders."""
-    held, arrived = (snapshot.scan(CLEAN, part).drop(*_UNUSED) for part in (counted, added))
-    rivals = having_keys(held, arrived, *CLEAN.key)
-    old = materialize(latest_by_key(rivals, CLEAN.key, CLEAN.precedence))
-    return old, latest_by_key(old.unionByName(arrived), CLEAN.key, CLEAN.precedence)
+def _writes_since(commit: Commit) -> tuple[Snapshot | None, list[DataFrame]]:
+    """The warehouse as it was last counted, and the ids that were upserted or deleted since.
+
+    There is no such snapshot at first, after a rebuild, or once its files have been cleared away.
+    """
+    if commit.progress is None:
+        return None, []
+    now = commit.before
+    history = commit.warehouse.history(commit.progress, now.manifest.version)
+    counted, upserts, deletions = next(history), [], set()
+    for earlier, later in pairwise(chain([counted], history)):
+        if not (earlier and later):
+            return None, []
+        old, new = earlier.paths(CLEAN), later.paths(CLEAN)
+        if later.manifest.was_made_by(COMPACTION_JOB):
+            if not all(now.is_stored(CLEAN, path) for path in old - new):
+                return None, []
+        elif old - new:
+            return None, []
+        else:
+            added = [folder for folder in later.folders(CLEAN) if folder.path not in old]
+            upserts += added
+            deletions |= new - old - {folder.path for folder in added}
+    written = [now.scan(CLEAN, upserts).select(_ID)] if upserts else []
+    return counted, written + ([now.deleted(CLEAN, deletions)] if deletions else [])
 
 
 def _refresh_totals(
@@ -49,22 +66,19 @@ def _refresh_totals(
     summarize: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Keep ``table`` equal to ``summarize(clean)``, whose measures are counts and sums."""
-    with warehouse.commit(f"refresh_{table.name}") as commit:
-        snapshot, folders = commit.before, commit.before.folders(CLEAN)
-        known = set(commit.progress or ())
-        counted = [folder for folder in folders if folder.path in known]
-        added = [folder for folder in folders if folder.path not in known]
-        was_rewritten = len(counted) < len(known)
-        if was_rewritten or (added and not counted):
-            commit.replace(table, summarize(snapshot.read(CLEAN)))
-        elif added:
-            old, new = _exchanged_rows(snapshot, counted, added)
+    with warehouse.commit(f"count_{table.name}") as commit:
+        now, (counted, written) = commit.before, _writes_since(commit)
+        if counted is None:
+            commit.replace(table, summarize(now.read(CLEAN)))
+        elif written:
+            ids = reduce(DataFrame.union, written)
+            old, new = (summarize(then.read_matching(CLEAN, ids, _ID)) for then in (counted, now))
             measures = [name for name in table.columns if name not in keys]
-            taken_back = summarize(old).withColumns({name: -F.col(name) for name in measures})
-            parts = snapshot.read(table).unionByName(summarize(new)).unionByName(taken_back)
+            taken_back = old.withColumns({name: -F.col(name) for name in measures})
+            parts = now.read(table).unionByName(new).unionByName(taken_back)
             totals = parts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
             commit.replace(table, totals.where("tx_count > 0"))
-        commit.progress = [folder.path for folder in folders]
+        commit.progress = now.manifest.version
 
 
 def refresh_purchases(warehouse: Warehouse) -> None:

@@ -1,19 +1,21 @@
 """Raise one alert per promo code, at the first streamed use beyond its limit.
 
 Each batch adds to a counter per code. A code's uses are ranked only when it crosses its limit, or
-when a message that was read late belongs before its alert and so moves the alert forward.
+when a message that was read late belongs before its alert and so moves the alert forward. Uses that
+arrive before the codes are loaded are kept, and counted then.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.core.cleaning import is_complete, valid_rows
+from tallyhouse.core.cleaning import is_complete
 from tallyhouse.functions import rules
+from tallyhouse.jobs.user_lookup import valid_now
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.membership import having_keys
-from tallyhouse.operators.ordered import running_sum, scan_groups
-from tallyhouse.plans.marts import promo_usage
+from tallyhouse.operators.ordered import remaining_sum, scan_groups
+from tallyhouse.operators.ranges import onward
 from tallyhouse.scratch import materialize
 from tallyhouse.streaming.ingest import replay
 from tallyhouse.streaming.job import StreamJob
@@ -25,15 +27,19 @@ from tallyhouse.warehouse.tables import PROMO_CODES, TRANSACTIONS_CLEAN, USERS,
 _CODE = "promo_code_id"
 _USE = (_CODE, "transaction_id")
 _ARRIVAL = ("received_at", "message_id")
+_ALERT = ("transaction_id", "alerted_at", "message_id")
 
 # The uses that the clean table held when the watch began.
-STORED_PROMO_USES = Table("stored_promo_uses", "promo_code_id bigint, transaction_id bigint")
+STORED_PROMO_USES = Table(
+    "stored_promo_uses", "promo_code_id bigint, transaction_id bigint", sort_by=("transaction_id",)
+)
 
 # The first message of each use since then.
 STREAMED_PROMO_USES = Table(
     "streamed_promo_uses",
     "promo_code_id bigint, transaction_id bigint, received_at timestamp, message_id bigint",
-    sort_by=_USE,
+    month_of="received_at",
+    sort_by=("transaction_id",),
     key=_USE,
     precedence=("-unix_micros(received_at)", "-message_id"),
 )
@@ -49,62 +55,76 @@ PROMO_COUNTERS = Table(
 )
 
 
+def _first_excess(tables: Snapshot, unsettled: DataFrame, since: int) -> DataFrame:
+    """For each counter, the ``alert``: the first streamed use that exceeds the limit.
+
+    That use is not before the counter's ``earliest``, so it is found by counting back from the last
+    use, and only messages received ``since`` the earliest of them all are read.
+    """
+    heard = tables.scan_during(STREAMED_PROMO_USES, onward(since))
+    heard = materialize(having_keys(heard, unsettled, _CODE).select(*_USE))
+    uses = tables.read_matching(STREAMED_PROMO_USES, heard, "transaction_id")
+    excess = unsettled.selectExpr(_CODE, "total_uses - greatest(max_uses, stored_uses) AS excess")
+    uses = lookup(uses, excess, _CODE, "inner")
+    numbered = scan_groups(uses, [_CODE], _ARRIVAL, from_last=remaining_sum(F.lit(1)))
+    alert = F.struct("transaction_id", F.col("received_at").alias("alerted_at"), "message_id")
+    return numbered.where("from_last = excess").select(_CODE, alert.alias("alert"))
+
+
+def _count_uses(commit: Commit, counters: DataFrame, news: DataFrame) -> None:
+    """Store ``counters`` with the ``news`` added, and with the alerts that these raise or move."""
+    touched = news.groupBy(_CODE).agg(
+        F.count_if(F.col("heard").isNull()).alias("added"),
+        F.min("received_at").alias("earliest"),
+    )
+    total = F.expr("total_uses + coalesce(added, 0)")
+    counters = materialize(counters.join(touched, _CODE, "left").withColumn("total_uses", total))
+    may_move = F.col("earliest") <= F.coalesce("alerted_at", "earliest")
+    unsettled = counters.where((F.col("total_uses") > F.col("max_uses")) & may_move)
+    (since,) = unsettled.agg(F.min(F.unix_micros("earliest"))).first()
+    if since is not None:
+        counters = counters.join(_first_excess(commit.after, unsettled, since), _CODE, "left")
+        counters = counters.withColumns({n: F.coalesce(f"alert.{n}", n) for n in _ALERT})
+    commit.append(PROMO_COUNTERS, counters)
+
+
 def _open_counters(warehouse: Warehouse) -> None:
-    """Start each listed code from its uses in the clean table, once there are codes."""
+    """Note the stored uses at the start. Once there are codes, count all uses heard until then."""
     with warehouse.commit("open_promo_counters") as commit:
-        if commit.before.folders(PROMO_COUNTERS) or not commit.before.folders(PROMO_CODES):
-            return
-        clean = commit.before.read(TRANSACTIONS_CLEAN)
-        uses = dict.fromkeys(["stored_uses", "total_uses"], F.col("actual_uses"))
-        no_alert = dict.fromkeys(["transaction_id", "alerted_at", "message_id"], F.lit(None))
-        counters = promo_usage(clean, commit.before.read(PROMO_CODES)).withColumns(uses | no_alert)
-        stored_uses = clean.where(rules.is_promo_use())
-        commit.append_all({PROMO_COUNTERS: counters, STORED_PROMO_USES: stored_uses})
+        if commit.progress is None and not commit.before.folders(PROMO_COUNTERS):
+            uses = commit.before.read(TRANSACTIONS_CLEAN).where(rules.is_promo_use())
+            commit.append(STORED_PROMO_USES, uses)
+            commit.progress = "begun"
+        tables = commit.after
+        if tables.folders(PROMO_CODES) and not tables.folders(PROMO_COUNTERS):
+            stored = tables.read(STORED_PROMO_USES).groupBy(_CODE).count()
+            start = dict.fromkeys(["stored_uses", "total_uses"], F.coalesce("count", F.lit(0)))
+            counters = tables.read(PROMO_CODES).join(stored, _CODE, "left").withColumns(start)
+            counters = tables.read(PROMO_COUNTERS).unionByName(counters, allowMissingColumns=True)
+            news = tables.read(STREAMED_PROMO_USES).withColumn("heard", F.lit(None))
+            _count_uses(commit, counters, news)
 
 
 def _unheard_uses(tables: Snapshot, uses: DataFrame) -> DataFrame:
     """The ``uses`` that are new, with a null ``heard``, or that precede what was ``heard``."""
     arrival = F.struct(*_ARRIVAL)
+    streamed = tables.scan_matching(STREAMED_PROMO_USES, uses, "transaction_id")
+    stored = tables.scan_matching(STORED_PROMO_USES, uses, "transaction_id")
     # A stored use has no arrival. Nulls sort first, so no message precedes it.
-    history = tables.scan(STREAMED_PROMO_USES).unionByName(
-        tables.scan(STORED_PROMO_USES), allowMissingColumns=True
-    )
-    same_ids = having_keys(history, uses, "transaction_id")
+    same_ids = streamed.unionByName(stored, allowMissingColumns=True)
     heard = same_ids.groupBy(*_USE).agg(F.min(arrival).alias("heard"))
     is_news = F.col("heard").isNull() | (arrival < F.col("heard"))
     return uses.join(heard, list(_USE), "left").where(is_news)
 
 
-def _first_excess(tables: Snapshot, counters: DataFrame) -> DataFrame:
-    """For each of ``counters``, the ``alert``: its first streamed use that exceeds the limit."""
-    uses = tables.read_matching(STREAMED_PROMO_USES, counters, _CODE)
-    numbered = scan_groups(uses, [_CODE], _ARRIVAL, number=running_sum(F.lit(1)))
-    excess = counters.selectExpr(_CODE, "greatest(max_uses - stored_uses, 0) + 1 AS number")
-    alert = F.struct("transaction_id", F.col("received_at").alias("alerted_at"), "message_id")
-    return lookup(numbered, excess, [_CODE, "number"], "inner").select(_CODE, alert.alias("alert"))
-
-
 def _apply(commit: Commit, rows: DataFrame) -> None:
     before = commit.before
-    if not before.folders(PROMO_COUNTERS):
-        return
-    valid = valid_rows(rows, before.read(USERS)).select(*STREAMED_PROMO_USES.columns)
+    valid = valid_now(before, rows).select(*STREAMED_PROMO_USES.columns)
     uses = materialize(latest_by_key(valid, _USE, STREAMED_PROMO_USES.precedence))
     news = materialize(_unheard_uses(before, uses))
     commit.append(STREAMED_PROMO_USES, news)
-    touched = news.groupBy(_CODE).agg(
-        F.count_if(F.col("heard").isNull()).alias("added"),
-        F.min("received_at").alias("earliest"),
-    )
-    counters = materialize(
-        before.read_matching(PROMO_COUNTERS, news, _CODE)
-        .join(touched, _CODE)
-        .withColumn("total_uses", F.col("total_uses") + F.col("added"))
-    )
-    unsettled = counters.where("total_uses > max_uses AND (earliest > alerted_at) IS NOT TRUE")
-    alerts = _first_excess(commit.after, unsettled)
-    moved = {n: F.coalesce(f"alert.{n}", n) for n in ("transaction_id", "alerted_at", "message_id")}
-    commit.append(PROMO_COUNTERS, counters.join(alerts, _CODE, "left").withColumns(moved))
+    if before.folders(PROMO_COUNTERS):
+        _count_uses(commit, before.read_matching(PROMO_COUNTERS, news, _CODE), news)
 
 
 def promo_watch() -> StreamJob:

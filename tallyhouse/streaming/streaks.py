@@ -1,17 +1,20 @@
 """Watch for users whose payments fail several times in a row.
 
-A message that is read late can split a streak or lengthen a closed one, so a counter per user would
-not do. Outcomes are kept in a table, and for each of its users a batch works through only the part
-after their last success that precedes the batch.
+Each user has one row with their open run of failures, from which a batch goes on without reading
+any history. But a message that is read late can split a streak or lengthen a closed one. So all
+outcomes are kept too, and a batch reaches back in them for just the users with such a message.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.core.cleaning import valid_rows
 from tallyhouse.functions import rules
+from tallyhouse.functions.times import MICROS_PER_SECOND
+from tallyhouse.jobs.user_lookup import valid_now
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import following, scan_groups
+from tallyhouse.operators.ranges import onward
 from tallyhouse.scratch import materialize
 from tallyhouse.streaming.ingest import replay
 from tallyhouse.streaming.job import StreamJob
@@ -23,13 +26,25 @@ from tallyhouse.warehouse.tables import USERS, Table
 MIN_FAILURES = 3
 
 _ARRIVAL = ("received_at", "message_id")
+_NEAR_MICROS = 3600 * MICROS_PER_SECOND
 
 PAYMENT_OUTCOMES = Table(
     "payment_outcomes",
     "user_id bigint, received_at timestamp, message_id bigint, failed boolean",
+    month_of="received_at",
     sort_by=("user_id", *_ARRIVAL),
 )
 
+# Each user's last message, and the failures since their last success if there are any.
+OPEN_FAILURES = Table(
+    "open_failures",
+    """user_id bigint, last_received_at timestamp, last_message_id bigint, first_message_id bigint,
+    started_at timestamp, ended_at timestamp, failures bigint, revision bigint""",
+    sort_by=("user_id",),
+    key=("user_id",),
+    precedence=("revision",),
+)
+
 # A streak that no longer exists is withdrawn by a later revision with no failures.
 FAILURE_STREAKS = Table(
     "failure_streaks",
@@ -41,54 +56,88 @@ FAILURE_STREAKS = Table(
 )
 
 
-def find_streaks(outcomes: DataFrame) -> DataFrame:
-    """Failures belong to the same streak if the same success, or none yet, follows them."""
-    success = F.when(~F.col("failed"), F.col("message_id"))
+def _find_runs(steps: DataFrame) -> DataFrame:
+    """Failures belong to the same run if the same success, or none yet, follows them.
+
+    A step stands for a number of ``failures`` until ``ended_at``, or with none for a success.
+    """
+    success = F.when(F.col("failures") == 0, F.col("message_id"))
     return (
-        scan_groups(outcomes, ["user_id"], _ARRIVAL, ended_by=following(success))
-        .where("failed")
+        scan_groups(steps, ["user_id"], _ARRIVAL, ended_by=following(success))
+        .where("failures > 0")
         .groupBy("user_id", "ended_by")
         .agg(
             F.min_by("message_id", F.struct(*_ARRIVAL)).alias("first_message_id"),
             F.min("received_at").alias("started_at"),
-            F.max("received_at").alias("ended_at"),
-            F.count("*").alias("failures"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("failures").alias("failures"),
             F.col("ended_by").isNull().alias("is_open"),
         )
-        .where(F.col("failures") >= MIN_FAILURES)
         .drop("ended_by")
     )
 
 
-def _settled_until(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each user who ``arrived``, their last success before that. Nothing up to it changes."""
+def _reach_back(tables: Snapshot, late: DataFrame, since: int) -> tuple[DataFrame, DataFrame]:
+    """The outcomes and streaks of ``late`` users that follow their last success before the batch.
+
+    That success is looked for just before the late messages. Only users who have none there, and so
+    pay rarely, have all their outcomes read.
+    """
     arrival = F.struct(*_ARRIVAL)
-    earliest = arrived.groupBy("user_id").agg(F.min(arrival).alias("earliest"))
+    near = tables.scan_during(PAYMENT_OUTCOMES, onward(since - _NEAR_MICROS))
     is_earlier_success = ~F.col("failed") & (arrival < F.col("earliest"))
-    return (
-        lookup(history, earliest, "user_id", "inner")
+    borders = materialize(
+        lookup(near, late.select("user_id", "earliest"), "user_id", "inner")
         .groupBy("user_id")
-        .agg(F.max(F.when(is_earlier_success, arrival)).alias("settled_until"))
+        .agg(F.max(F.when(is_earlier_success, arrival)).alias("border"))
     )
 
+    def beyond_border(rows: DataFrame, is_beyond: Column) -> DataFrame:
+        return lookup(rows, borders, "user_id", "inner").where(is_beyond).select(rows.columns)
 
-def _apply(commit: Commit, rows: DataFrame) -> None:
-    before = commit.before
-    valid = valid_rows(rows, before.read(USERS))
-    arrived = commit.append(PAYMENT_OUTCOMES, valid.withColumn("failed", rules.is_failed()))
-    history = commit.after.scan(PAYMENT_OUTCOMES)
-    borders = materialize(_settled_until(history, arrived))
-
-    def unsettled(table: DataFrame, arrival: Column) -> DataFrame:
-        is_later = F.col("settled_until").isNull() | (arrival > F.col("settled_until"))
-        return lookup(table, borders, "user_id", "inner").where(is_later).drop("settled_until")
-
-    found = find_streaks(unsettled(history, F.struct(*_ARRIVAL)).distinct())
-    published = before.read_matching(FAILURE_STREAKS, borders, "user_id").where("failures > 0")
+    far = tables.scan_matching(PAYMENT_OUTCOMES, borders.where("border IS NULL"), "user_id")
+    published = tables.read_matching(FAILURE_STREAKS, borders, "user_id").where("failures > 0")
     start = F.expr("struct(started_at AS received_at, first_message_id AS message_id)")
-    withdrawn = unsettled(published, start).withColumn("failures", F.lit(0)).drop("revision")
-    revised = found.unionByName(withdrawn).withColumn("revision", F.lit(before.manifest.version))
-    commit.append(FAILURE_STREAKS, revised)
+    return (
+        beyond_border(near, arrival > F.col("border")).union(far),
+        beyond_border(published, F.isnull("border") | (start > F.col("border"))),
+    )
+
+
+def _apply(commit: Commit, rows: DataFrame) -> None:
+    before, arrival = commit.before, F.struct(*_ARRIVAL)
+    valid = valid_now(before, rows).withColumn("failed", rules.is_failed())
+    arrived = commit.append(PAYMENT_OUTCOMES, valid)
+    last_heard = F.expr("struct(last_received_at AS received_at, last_message_id AS message_id)")
+    users = materialize(
+        arrived.groupBy("user_id")
+        .agg(F.min(arrival).alias("earliest"), F.max(arrival).alias("latest"))
+        .join(before.read_matching(OPEN_FAILURES, arrived, "user_id"), "user_id", "left")
+        .withColumn("is_late", F.col("earliest") <= last_heard)
+        .withColumn("latest", F.greatest("latest", last_heard))
+    )
+    late, timely = users.where("is_late"), users.where("NOT is_late")
+    outcomes, doubtful = having_keys(arrived, timely, "user_id"), before.scan(FAILURE_STREAKS, [])
+    (since,) = late.agg(F.min(F.unix_micros("earliest.received_at"))).first()
+    if since is not None:
+        again, doubtful = _reach_back(commit.after, late, since)
+        outcomes = outcomes.union(again)
+
+    steps = outcomes.distinct().selectExpr(
+        "user_id", *_ARRIVAL, "received_at AS ended_at", "bigint(failed) AS failures"
+    )
+    carried = timely.where("failures > 0").select(
+        "user_id", "started_at", "first_message_id", "ended_at", "failures"
+    )
+    runs = materialize(_find_runs(steps.union(carried)))
+    withdrawn = doubtful.withColumn("failures", F.lit(0)).drop("revision")
+    heard = users.select("user_id", "latest.*").toDF(*OPEN_FAILURES.columns[:3])
+    revised = {
+        FAILURE_STREAKS: runs.where(F.col("failures") >= MIN_FAILURES).unionByName(withdrawn),
+        OPEN_FAILURES: heard.join(runs.where("is_open"), "user_id", "left"),
+    }
+    revision = F.lit(before.manifest.version)
+    commit.append_all({t: new.withColumn("revision", revision) for t, new in revised.items()})
 
 
 def streak_watch() -> StreamJob:

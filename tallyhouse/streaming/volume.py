@@ -1,12 +1,24 @@
-"""A live counter of the transactions received in the last few minutes."""
+"""A live counter of the transactions received in the last few minutes.
+
+A stream's state could forget a message id only by dropping what is read late. Copies of a message
+share their time of receipt, so the ids are kept in a table by that time instead, and a batch reads
+only the times at which it has messages. The job is exact and keeps no state in Spark.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
+from tallyhouse.functions.times import MICROS_PER_SECOND
+from tallyhouse.operators.latest import latest_by_key
+from tallyhouse.operators.ranges import time_ranges
+from tallyhouse.scratch import materialize
 from tallyhouse.streaming.ingest import replay
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.routes import streamed_transactions
+from tallyhouse.warehouse.store import Commit
 from tallyhouse.warehouse.tables import Table
 
 # A window's count only grows, so its greatest count is its latest.
@@ -14,45 +26,51 @@ RECENT_VOLUME = Table(
     "recent_volume",
     """window_start timestamp, currency string, window_end timestamp, tx_count bigint,
     failed_count bigint, total_amount bigint""",
+    month_of="window_start",
     sort_by=("window_start",),
     key=("window_start", "currency", "window_end"),
     precedence=("tx_count",),
 )
 
 
-def recent_volume(
-    window_minutes: int = 15, step_minutes: int = 5, max_lateness: str | None = None
-) -> StreamJob:
-    """The job that counts distinct messages in sliding windows and upserts those that changed.
-
-    By default a message counts however late it is read, and the state store remembers every id.
-    Where the broker's clock bounds the disorder, ``max_lateness`` such as ``"2 days"`` lets it
-    forget older ones.
-    """
-
-    def prepare(messages: DataFrame) -> DataFrame:
-        rows = streamed_transactions(messages).select(
-            "message_id", "received_at", "currency", "status", "amount"
-        )
-        if max_lateness:
-            rows = rows.withWatermark("received_at", max_lateness)
-        window = F.window("received_at", f"{window_minutes} minutes", f"{step_minutes} minutes")
-        return (
-            rows.dropDuplicates(["message_id", "received_at"])
-            .groupBy(window, "currency")
-            .agg(
-                F.count("*").alias("tx_count"),
-                F.count_if(rules.is_failed()).alias("failed_count"),
-                F.sum("amount").alias("total_amount"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        )
+def _counted_messages(window_minutes: int) -> Table:
+    return Table(
+        f"counted_messages_{window_minutes}",
+        "received_at timestamp, message_id bigint",
+        month_of="received_at",
+        sort_by=("received_at",),
+    )
+
+
+def _apply(window_minutes: int, step_minutes: int, commit: Commit, rows: DataFrame) -> None:
+    counted, key = _counted_messages(window_minutes), RECENT_VOLUME.key
+    batch = materialize(rows.select(*counted.columns, "currency", "status", "amount").distinct())
+    times = time_ranges(batch, "received_at")
+    new = materialize(batch.join(commit.before.scan_during(counted, times), "message_id", "anti"))
+
+    window = F.window("received_at", f"{window_minutes} minutes", f"{step_minutes} minutes")
+    sums = new.groupBy(window, "currency").agg(
+        F.count("*").alias("tx_count"),
+        F.count_if(rules.is_failed()).alias("failed_count"),
+        F.sum("amount").alias("total_amount"),
+    )
+    ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    added = sums.withColumns(ends).select(*RECENT_VOLUME.columns)
+
+    length = window_minutes * 60 * MICROS_PER_SECOND
+    nearby = commit.before.scan_during(RECENT_VOLUME, [(a - length, b) for a, b in times])
+    earlier = latest_by_key(nearby.join(added, list(key), "semi"), key, RECENT_VOLUME.precedence)
+    totals = added.union(earlier).groupBy(*key).sum().toDF(*RECENT_VOLUME.columns)
+    commit.append_all({counted: new, RECENT_VOLUME: totals})
+
 
+def recent_volume(window_minutes: int = 15, step_minutes: int = 5) -> StreamJob:
+    """The job that counts distinct messages in sliding windows and upserts those that changed."""
     return StreamJob(
-        f"recent_volume_{window_minutes}_{step_minutes}",
-        prepare,
-        lambda commit, windows: commit.append(RECENT_VOLUME, windows),
-        output_mode="update",
+        f"recent_volume_{window_minutes}",
+        streamed_transactions,
+        partial(_apply, window_minutes, step_minutes),
+        settings=f"a window every {step_minutes} minutes",
     )
 
 

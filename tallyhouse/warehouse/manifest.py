@@ -6,7 +6,9 @@ stops before that has changed nothing.
 """
 
 import json
-import threading
+import random
+import time
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -20,15 +22,22 @@ APPENDED = "appended"  # Rows as they arrived.
 MERGED = "merged"  # Earlier appends to a keyed table in one; they still compete with older rows.
 COMPACTED = "compacted"  # Rewritten rows, among which no key occurs twice.
 
-# An object store may let a rename overwrite its target, so threads of one process take turns.
-_publishing = threading.Lock()
+PUBLISH_ATTEMPTS = 30
+
+
+class ConcurrentChange(RuntimeError):
+    """Another run changed what this one was built on. Nothing was committed; run it again."""
 
 
 class Folder(NamedTuple):
-    """Part of a table. Unless it is attached, its path is relative to the table's own folder."""
+    """Part of a table. Unless it is attached, its path is relative to the table's own folder.
+
+    ``deletions`` are the paths of lists of keys whose rows in this folder no longer count.
+    """
 
     path: str
     kind: str
+    deletions: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -40,6 +49,9 @@ class Manifest:
     folders: dict[str, list[Folder]] = field(default_factory=dict)
     jobs: dict[str, dict[str, Any]] = field(default_factory=dict)
 
+    def was_made_by(self, job: str) -> bool:
+        return self.jobs.get(job, {}).get("version") == self.version
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
@@ -50,7 +62,10 @@ class Manifest:
             name: Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in table.items()})
             for name, table in stored["tables"].items()
         }
-        folders = {name: [Folder(*f) for f in listed] for name, listed in stored["folders"].items()}
+        folders = {
+            name: [Folder(path, kind, *map(tuple, rest)) for path, kind, *rest in listed]
+            for name, listed in stored["folders"].items()
+        }
         return cls(stored["version"], tables, folders, stored["jobs"])
 
 
@@ -71,17 +86,32 @@ class ManifestFolder:
         while self._file(version + 1).exists():
             version += 1
         if version != seen.version:
-            seen = self._seen = Manifest.from_json(self._file(version).read_text())
+            seen = self._seen = self.read(version)
         return seen
 
+    def read(self, version: int) -> Manifest | None:
+        """The manifest of that version, unless it has been removed."""
+        file = self._file(version)
+        if file.exists():
+            return Manifest.from_json(file.read_text())
+        return None if version else Manifest()
+
+    def advance(self, successor: Callable[[Manifest], Manifest]) -> Manifest:
+        """Publish the ``successor`` of whichever manifest is the latest by then."""
+        for attempt in range(PUBLISH_ATTEMPTS):
+            time.sleep(random.uniform(0, 0.02 * attempt))
+            manifest = successor(self.latest())
+            if self.publish(manifest):
+                return manifest
+        raise ConcurrentChange(f"Other writers keep claiming {self._file(manifest.version)}")
+
     def publish(self, manifest: Manifest) -> bool:
         """Make ``manifest`` the latest; false if another job took its version first."""
         draft = self._path / f"{uuid4().hex}.draft"
         draft.write_text(manifest.to_json())
-        with _publishing:
-            if draft.rename_if_free(self._file(manifest.version)):
-                self._seen = manifest
-                return True
+        if draft.rename_if_free(self._file(manifest.version)):
+            self._seen = manifest
+            return True
         draft.remove()
         return False
 

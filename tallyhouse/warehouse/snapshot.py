@@ -1,13 +1,16 @@
 """A consistent view of all tables at one moment."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.filesystem import SharedPath
 from tallyhouse.operators.latest import latest_by_key
 from tallyhouse.operators.membership import having_keys, lacking_keys
+from tallyhouse.operators.ranges import Ranges, id_ranges, within
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.manifest import ATTACHED, COMPACTED, Folder, Manifest
 from tallyhouse.warehouse.tables import MONTH, Table
@@ -29,6 +32,13 @@ class Snapshot:
     def folders(self, table: Table) -> list[Folder]:
         return self.manifest.folders.get(table.name, [])
 
+    def paths(self, table: Table) -> set[str]:
+        """Everything that reading the table needs: its folders and their lists of deletions."""
+        return {path for folder in self.folders(table) for path in (folder.path, *folder.deletions)}
+
+    def is_stored(self, table: Table, path: str) -> bool:
+        return SharedPath(self.spark, f"{self.root}/{table.name}/{path}").exists()
+
     def uncompacted(self, table: Table) -> list[Folder]:
         return [folder for folder in self.folders(table) if folder.kind != COMPACTED]
 
@@ -53,15 +63,35 @@ class Snapshot:
             winners = materialize(winners)
         return winners.unionByName(untouched) if compacted else winners
 
-    def read_matching(self, table: Table, others: DataFrame, *columns: str) -> DataFrame:
-        """A keyed table's current rows that agree with a row of ``others`` in key ``columns``."""
-        matching = having_keys(self.scan(table), others, *columns)
-        return latest_by_key(matching, table.key, table.precedence)
+    def scan_matching(self, table: Table, others: DataFrame, column: str) -> DataFrame:
+        """The stored rows whose integer ``column`` has a value that it has in ``others``.
+
+        ``others`` is read at once, for ranges by which the scan can skip most of a sorted table.
+        """
+        ranges = id_ranges(others, column) if self.folders(table) else []
+        return having_keys(self.scan(table).where(within(column, ranges)), others, column)
+
+    def read_matching(self, table: Table, others: DataFrame, column: str) -> DataFrame:
+        """Like :meth:`scan_matching`, for the current rows and a ``column`` of the table's key."""
+        return latest_by_key(self.scan_matching(table, others, column), table.key, table.precedence)
+
+    def scan_during(self, table: Table, times: Ranges) -> DataFrame:
+        """The stored rows of a monthly table whose time, in microseconds, is in those ranges."""
+        time = "timestamp_micros({}L)"
+        in_months = within(MONTH, times, f"int(date_format({time}, 'yyyyMM'))")
+        rows = self.scan(table, with_month=True).where(in_months).drop(MONTH)
+        return rows.where(within(table.month_of, times, time))
 
     def added_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows in those of the table's folders that the ``earlier`` snapshot did not have."""
-        known = set(earlier.folders(table))
-        return self.scan(table, [folder for folder in self.folders(table) if folder not in known])
+        known = {folder.path for folder in earlier.folders(table)}
+        return self.scan(table, [f for f in self.folders(table) if f.path not in known])
+
+    def deleted(self, table: Table, deletions: Iterable[str]) -> DataFrame:
+        """The keys or batches in some of the table's lists of deletions."""
+        paths = [f"{self.root}/{table.name}/{path}" for path in deletions]
+        lists = self.spark.read.schema(table.schema).parquet(*paths)
+        return lists.select(*table.key or table.batch)
 
     def scan(
         self, table: Table, folders: Sequence[Folder] | None = None, with_month: bool = False
@@ -70,19 +100,24 @@ class Snapshot:
 
         ``with_month`` adds the partition column; a filter on it skips folders.
         """
-        folders = self.folders(table) if folders is None else folders
-        location = f"{self.root}/{table.name}"
-        own = [f"{location}/{folder.path}" for folder in folders if folder.kind != ATTACHED]
-        attached = [folder.path for folder in folders if folder.kind == ATTACHED]
+        alike, parts = defaultdict(list), []
+        for folder in self.folders(table) if folders is None else folders:
+            alike[folder.kind == ATTACHED, folder.deletions].append(folder.path)
+        for (is_attached, deletions), paths in alike.items():
+            rows = self._attached(table, paths) if is_attached else self._own(table, paths)
+            if deletions:
+                deleted = self.deleted(table, deletions)
+                rows = lacking_keys(rows, deleted, *deleted.columns)
+            parts.append(rows)
+        # A table that is known to be empty lets the optimizer drop the joins it takes part in.
+        parts = parts or [self._attached(table, []).limit(0)]
         columns = [*table.columns, MONTH] if with_month else table.columns
-        parts = []
-        if own:
-            reader = self.spark.read.schema(table.schema).option("basePath", location)
-            parts.append(reader.parquet(*own))
-        if attached or not own:
-            rows = self.spark.read.schema(table.schema).parquet(*attached)
-            parts.append(rows.withColumn(MONTH, table.month))
-        if not folders:
-            # Known to be empty, so the optimizer drops the joins that it takes part in.
-            return parts[0].select(*columns).limit(0)
         return reduce(DataFrame.union, [part.select(*columns) for part in parts])
+
+    def _own(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        location = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(table.schema).option("basePath", location)
+        return reader.parquet(*[f"{location}/{path}" for path in paths])
+
+    def _attached(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths).withColumn(MONTH, table.month)

@@ -1,9 +1,8 @@
 """A warehouse on shared storage, and the commits that change it."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import Context
 from typing import Any
 from uuid import uuid4
 
@@ -19,6 +18,7 @@ from tallyhouse.warehouse.manifest import (
     ATTACHED,
     COMPACTED,
     MERGED,
+    ConcurrentChange,
     Folder,
     Manifest,
     ManifestFolder,
@@ -27,16 +27,12 @@ from tallyhouse.warehouse.snapshot import Snapshot
 from tallyhouse.warehouse.tables import MONTH, Table
 
 MANIFESTS = "_manifests"
-PUBLISH_ATTEMPTS = 20
+NUMBERS = "_numbers"
 
 # Named like a partition, so that Spark finds the months below many folders in one listing.
 _WRITE_PREFIX = "write="
 
 
-class ConcurrentChange(RuntimeError):
-    """Another run changed what this one was built on. Nothing was committed; run it again."""
-
-
 class Commit:
     """The changes of one run of a job. They become visible together or not at all.
 
@@ -44,9 +40,10 @@ class Commit:
     last commit left; set it to tell the next run how far this one got.
     """
 
-    def __init__(self, before: Snapshot, job: str):
-        self.before = before
-        self.progress: Any = before.manifest.jobs.get(job, {}).get("progress")
+    def __init__(self, warehouse: "Warehouse", job: str):
+        self.warehouse = warehouse
+        self.before = warehouse.snapshot()
+        self.progress: Any = self.before.manifest.jobs.get(job, {}).get("progress")
         self._job = job
         self._found_progress = self.progress
         self._added: dict[Table, list[Folder]] = defaultdict(list)
@@ -95,6 +92,19 @@ class Commit:
         self._replaced[table] = self.before.uncompacted(table)
         return self._write(table, rows, MERGED if table.key else COMPACTED)
 
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        """Delete the keys or batches of ``rows`` from the table as the run found it.
+
+        Only their list is written; readers leave them out until a compaction does. What this run or
+        another appends meanwhile stays. A run may delete from, or replace, each table once.
+        """
+        path = f"{_WRITE_PREFIX}deleted-{uuid4().hex}"
+        keys = rows.select(*table.key or table.batch).distinct()
+        keys.write.parquet(f"{self.before.root}/{table.name}/{path}")
+        self._replaced[table] = self.before.folders(table)
+        for folder in self._replaced[table]:
+            self._added[table].append(folder._replace(deletions=(*folder.deletions, path)))
+
     def apply(self, latest: Manifest) -> Manifest:
         """The manifest that follows ``latest`` once these changes are made."""
         self._check_conflicts(latest)
@@ -140,13 +150,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = str(SharedPath(spark, root))
-        self.after_commit: list[Callable[[], None]] = []
         self._manifests = ManifestFolder(SharedPath(spark, f"{self.root}/{MANIFESTS}"))
+        self._numbers = ManifestFolder(SharedPath(spark, f"{self.root}/{NUMBERS}"))
 
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit. Later commits do not change what it reads."""
         return Snapshot(self.spark, self.root, self._manifests.latest())
 
+    def history(self, first: int, last: int) -> Iterator[Snapshot | None]:
+        """The warehouse after each commit in a range; None where the manifest has been removed."""
+        for manifest in map(self._manifests.read, range(first, last + 1)):
+            yield manifest and Snapshot(self.spark, self.root, manifest)
+
     def read(self, table: Table) -> DataFrame:
         """One table's current rows."""
         return self.snapshot().read(table)
@@ -159,23 +174,18 @@ class Warehouse:
         root = SharedPath(self.spark, self.root)
         names = [name for name in root.child_names() if not name.startswith("_")]
         stored = {(name, folder) for name in names for folder in (root / name).child_names()}
-        listed = self._manifests.latest().folders
-        used = {(name, folder.path) for name, folders in listed.items() for folder in folders}
+        now = self.snapshot()
+        used = {(table.name, path) for table in now.tables for path in now.paths(table)}
         return [f"{root}/{n}/{f}" for n, f in sorted(stored - used) if f.startswith(_WRITE_PREFIX)]
 
     @contextmanager
     def commit(self, job: str) -> Iterator[Commit]:
         """Collect the block's changes, and publish them if it ends without an error."""
-        commit = Commit(self.snapshot(), job)
+        commit = Commit(self, job)
         yield commit
         if not commit.is_empty:
-            self._publish(commit)
-            for listener in self.after_commit:
-                # A fresh context, so that what it builds outlives a micro-batch's scratch files.
-                Context().run(listener)
-
-    def _publish(self, commit: Commit) -> None:
-        for _ in range(PUBLISH_ATTEMPTS):
-            if self._manifests.publish(commit.apply(self._manifests.latest())):
-                return
-        raise ConcurrentChange(f"Could not publish a manifest in {PUBLISH_ATTEMPTS} attempts")
+            self._manifests.advance(commit.apply)
+
+    def draw_number(self) -> int:
+        """A positive number that no other caller, in any application, gets from this warehouse."""
+        return self._numbers.advance(lambda last: Manifest(last.version + 1)).version

@@ -17,7 +17,8 @@ class Table:
     Rows are kept in a folder per month of ``month_of`` and sorted by ``sort_by`` within each file.
     Appending to a table with a ``key`` is an upsert: readers see only the row with the greatest
     ``precedence``, whatever the order of the writes. Sort and precedence terms are SQL expressions.
-    Compaction drops superseded rows unless the table ``keeps_history``.
+    Compaction drops superseded rows unless the table ``keeps_history``. Rows are deleted by key, or
+    in a table without one by the columns of their ``batch``.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     key: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
     keeps_history: bool = False
+    batch: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -72,6 +74,7 @@ TRANSACTIONS_RAW = Table(
     f"{TRANSACTION_COLUMNS}, _batch_id string, {_LINEAGE}, {_TIE_BREAK}",
     month_of="created_at",
     sort_by=("to_date(created_at)", "transaction_id"),
+    batch=("_source", "_batch_id"),
 )
 
 CANCELLATIONS_RAW = Table(
@@ -109,6 +112,10 @@ USERS = Table(
     keeps_history=True,
 )
 
+# The ids of the real users, packed at a bit each. It changes together with the directory, so loads
+# and micro-batches share one small lookup that is never out of date.
+REAL_USERS = Table("real_users", "_word bigint, _bits bigint", sort_by=("_word",))
+
 TEST_USERS = Table(
     "test_users",
     "test_user_uuid string",
@@ -132,6 +139,9 @@ REJECTS = Table(
     month_of="_loaded_at",
 )
 
+# The lines for which a file failed. They stay on record after the file is repaired.
+BROKEN_LINES = Table("broken_lines", "file_path string, line_text string, first_seen_at timestamp")
+
 # One row per slot, day or directory file that was ever tried, so that a loader finds its work
 # without reading the raw tables. The outcome 'loaded' is final and beats 'failed'.
 FILE_LOADS = Table(

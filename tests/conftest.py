@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import json
 import os
 import time
 from contextlib import contextmanager
@@ -31,14 +32,20 @@ def spark():
     return session
 
 
+def _sample_export(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample exports")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_export():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_export("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_export():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_export("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -89,7 +96,7 @@ def crash(monkeypatch):
     @contextmanager
     def dying(job, after=False):
         def publish_and_die(folder, manifest):
-            if manifest.jobs.get(job, {}).get("version") != manifest.version:
+            if not manifest.was_made_by(job):
                 return publish(folder, manifest)
             if after:
                 publish(folder, manifest)
@@ -102,6 +109,34 @@ def crash(monkeypatch):
     return dying
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """A function that runs an action and counts, from an event log, the rows its scans read."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def measure(action):
+        folder = tmp_path_factory.mktemp("events")
+        conf = context.getConf().set("spark.eventLog.compress", "false")
+        conf.set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture
 def forgetful_cluster(spark, monkeypatch):
     """Drop every cached block before each write, as if the executors that held them were lost."""

@@ -30,7 +30,7 @@ def test_views_show_the_rows_of_the_moment(spark, warehouse, files):
     elsewhere = Warehouse(spark.newSession(), warehouse.root)
     load_slots(elsewhere, files.landing)
     create_tables(elsewhere)
-    assert_rows(catalog.sql(REVENUE), [(200.0,)])
+    assert_rows(spark.sql(REVENUE), [(200.0,)])
     count = "SELECT count(*) FROM transactions_raw WHERE _batch_id = :batch"
     assert_rows(catalog.sql(count, batch="2026-05-01_10-10"), [(1,)])
 
@@ -41,7 +41,15 @@ def test_views_show_the_rows_of_the_moment(spark, warehouse, files):
         catch_up(watcher)
     finally:
         watcher.stop()
-    assert_rows(spark.sql(REVENUE), [(300.0,)])
+    assert_rows(spark.read.table("mart_revenue_daily").select("revenue_tgrk"), [(300.0,)])
+
+
+def test_no_mart_is_published_while_a_directory_is_broken(warehouse, files, topic):
+    # A cut-off line, made up for the test.
+    files.put("reference/users.jsonl", '{"user_id":')
+    topic.send(transaction(1))
+    assert not build_warehouse(warehouse, files.landing, topic.stream)
+    assert not set(PUBLISHED.values()) & set(warehouse.snapshot().tables)
 
 
 def test_a_built_warehouse_is_complete_and_a_second_build_adds_nothing(

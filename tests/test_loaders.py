@@ -4,6 +4,7 @@ from datetime import UTC
 
 import pytest
 
+from tallyhouse.filesystem import SharedPath
 from tallyhouse.jobs.cleaning import read_clean, rebuild_clean, reclean, update_users
 from tallyhouse.jobs.daily import load_days, run_daily_load
 from tallyhouse.jobs.directories import load_directories
@@ -49,6 +50,32 @@ def test_a_slot_is_loaded_once_and_a_late_one_when_it_appears(warehouse, files):
     assert ids(warehouse.read(TRANSACTIONS_RAW)) == [1, 1, 2]
 
 
+def test_a_range_lists_only_its_own_days(warehouse, files, monkeypatch):
+    for number, date in enumerate(["04-30", "05-01", "05-02"]):
+        files.put(f"day=2026-{date}/slot=10-00/transactions.jsonl", transaction(number))
+    files.put_slot("10-10", transaction(3))
+    listed, list_names = [], SharedPath.child_names
+
+    def note_and_list(path):
+        listed.extend(str(path).split(files.root.name)[1:])
+        return list_names(path)
+
+    monkeypatch.setattr(SharedPath, "child_names", note_and_list)
+    assert ids(load_slots(warehouse, files.landing, slot("10:00"), slot("10:00"))) == [1]
+    assert listed == []
+    assert ids(load_slots(warehouse, files.landing, slot("09:00"), slot("11:00"))) == [3]
+    assert listed == ["/day=2026-05-01"]
+    assert ids(load_slots(warehouse, files.landing)) == [0, 2]
+
+
+def test_a_long_backfill_is_committed_in_parts_with_unique_numbers(warehouse, files):
+    for number in range(5):
+        files.put_slot(f"10-{number}0", *["{" if number == 1 else transaction(number)] * 2)
+    assert ids(load_slots(warehouse, files.landing, files_per_commit=2)) == [0, 0, 2, 2, 3, 3, 4, 4]
+    assert len(warehouse.snapshot().folders(TRANSACTIONS_RAW)) == 3
+    assert warehouse.read(TRANSACTIONS_RAW).select("_ingest_seq").distinct().count() == 8
+
+
 def test_a_broken_file_is_reported_and_loads_once_repaired(warehouse, files, caplog):
     files.put_slot("10-00", transaction(1), '{"transaction_id": 2')
     files.put_slot("10-10", transaction(3))
@@ -56,6 +83,9 @@ def test_a_broken_file_is_reported_and_loads_once_repaired(warehouse, files, cap
     assert "2026-05-01_10-00" in caplog.text
     failed = warehouse.read(tables.FILE_LOADS).where("outcome = 'failed'")
     assert_rows(failed.select("batch", "broken_lines"), [("2026-05-01_10-00", 1)])
+    assert ids(load_slots(warehouse, files.landing)) == []
+    broken = warehouse.read(tables.BROKEN_LINES).select("line_text")
+    assert_rows(broken, [('{"transaction_id": 2',)])
 
     files.put_slot("10-00", transaction(1), transaction(2))
     assert ids(load_slots(warehouse, files.landing)) == [1, 2]
@@ -121,12 +151,13 @@ def test_the_daily_job_goes_on_after_a_failed_file_and_repeats_nothing(warehouse
     files.put("cancellations/day=2026-05-03/cancellations.jsonl", unreadable)
     files.put("cancellations/day=2026-05-04/cancellations.jsonl", cancellation(4))
     files.put("exchange_rates/day=2026-05-01/rates.jsonl", rate(at("05-01"), 2, 4))
+    files.put("exchange_rates/day=2026-05-02/rates.jsonl")
     assert run_days(warehouse, files) == {
         ("cancellations", 1): ("failed", 0, 0, 0),
         ("cancellations", 2): ("loaded", 1, 1, 1),
         ("cancellations", 3): ("loaded", 0, 1, 0),
         ("exchange_rates", 1): ("loaded", 1, 0, 1),
-        ("exchange_rates", 2): ("absent", 0, 0, 0),
+        ("exchange_rates", 2): ("loaded", 0, 0, 0),
         ("exchange_rates", 3): ("absent", 0, 0, 0),
     }
     again = run_days(warehouse, files)

@@ -99,9 +99,10 @@ def test_failure_streaks_end_up_exact(rough_ride, awkward_export):
     assert_matches_spec(streaks.read_streaks(result), "stream_failure_streaks", awkward_export)
 
 
-def test_recent_volume_ends_up_exact(rough_ride, awkward_export):
+def test_recent_volume_ends_up_exact_without_stream_state(rough_ride, awkward_export, tmp_path):
     windows = rough_ride(volume.recent_volume()).read(volume.RECENT_VOLUME)
     assert_matches_spec(windows, "stream_recent_volume", awkward_export)
+    assert list(tmp_path.rglob("offsets")) and not list(tmp_path.rglob("state"))
 
 
 def test_the_clean_log_ends_up_exact(rough_ride, warehouse, export, awkward_export):
@@ -163,21 +164,36 @@ def test_a_success_that_is_read_late_withdraws_a_streak(warehouse, topic):
 
 
 @pytest.mark.usefixtures("one_user")
-def test_the_promo_watch_waits_for_the_codes_and_moves_an_alert_forward(warehouse, files, topic):
+def test_a_use_before_the_codes_counts_and_a_late_one_moves_the_alert(warehouse, files, topic):
     def alerts_after(minute):
         topic.send(transaction(minute, promo_code_id=7), received_at=at(f"05-01 12:0{minute}"))
         return promo_alerts.read_alerts(promo_alerts.promo_watch().drain(warehouse, topic.stream))
 
-    assert_rows(alerts_after(0), [])
+    assert_rows(alerts_after(4), [])
     files.put("reference/promo_codes.jsonl", '{"promo_code_id": 7, "expiry_date": "2026-12-31"}')
     load_directories(warehouse, files.landing)
-    assert_rows(alerts_after(5), [(7, 0, 0, 5, at("05-01 12:05"), 1)])
-    assert_rows(alerts_after(3), [(7, 0, 0, 3, at("05-01 12:03"), 2)])
+    assert_rows(alerts_after(5), [(7, 0, 0, 4, at("05-01 12:04"), 2)])
+    assert_rows(alerts_after(3), [(7, 0, 0, 3, at("05-01 12:03"), 3)])
+
+
+@pytest.mark.usefixtures("one_user")
+def test_a_failure_that_is_read_late_reaches_back_over_weeks(warehouse, topic):
+    for time in ("04-01", "05-02", "05-01"):
+        topic.send(transaction(1, status="failed"), received_at=at(time))
+        found = streaks.read_streaks(streaks.streak_watch().drain(warehouse, topic.stream))
+    assert_rows(found, [(1, 1, at("04-01"), at("05-02"), 3, True)])
+
+
+def test_a_consumer_cannot_go_on_with_other_targets(warehouse, topic):
+    topic.send(transaction(1), rate(at("05-01"), punk=2, rub=4))
+    ingest.fan_out([tables.TRANSACTIONS_RAW]).drain(warehouse, topic.stream)
+    with pytest.raises(ValueError, match="began with the targets transactions_raw"):
+        ingest.fan_out([tables.EXCHANGE_RATES_RAW]).drain(warehouse, topic.stream)
 
 
 def test_the_volume_window_has_the_length_that_is_asked_for(warehouse, topic):
     topic.send(transaction(1), received_at=at("05-01 12:00"))
-    job = volume.recent_volume(window_minutes=10, max_lateness="1 day")
+    job = volume.recent_volume(window_minutes=10)
     windows = job.drain(warehouse, topic.stream).read(volume.RECENT_VOLUME)
     assert_rows(
         windows.select("window_start", "window_end"),

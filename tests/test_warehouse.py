@@ -8,13 +8,15 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse import scratch
+from tallyhouse import filesystem, scratch
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.filesystem import SharedPath
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.importing import import_tables
 from tallyhouse.sources.dataset import Export
-from tallyhouse.warehouse.store import ConcurrentChange, Warehouse
+from tallyhouse.warehouse import manifest
+from tallyhouse.warehouse.manifest import ConcurrentChange
+from tallyhouse.warehouse.store import MANIFESTS, Warehouse
 from tallyhouse.warehouse.tables import RAW_TABLES, TRANSACTIONS_CLEAN, TRANSACTIONS_RAW, Table
 from tests.builders import at
 from tests.compare import assert_rows, physical_plan
@@ -108,6 +110,18 @@ def test_a_name_that_is_taken_at_the_last_moment_is_not_overwritten(spark, tmp_p
     assert target.read_text() == str(drafts[won.index(True)])
 
 
+def test_where_a_rename_overwrites_writers_take_turns_or_fail(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(filesystem, "_LINKING_SCHEMES", ())
+    writers = [Warehouse(spark, warehouse.root) for _ in range(8)]
+    drawn = map_concurrently(spark, Warehouse.draw_number, writers)
+    assert sorted(drawn) == list(range(1, 9))
+
+    monkeypatch.setattr(manifest, "PUBLISH_ATTEMPTS", 2)
+    SharedPath(spark, f"{warehouse.root}/{MANIFESTS}/{1:012d}.json.claims/rival").write_text("")
+    with pytest.raises(ConcurrentChange):
+        append(warehouse, (1, 1, MAY))
+
+
 def test_rows_appended_during_a_rewrite_survive_it(warehouse):
     append(warehouse, (1, 1, MAY))
     with warehouse.commit("rewriter") as commit:
