@@ -1,10 +1,12 @@
 """Run numpy code over the rows of a DataFrame, a few megabytes at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from posixpath import basename
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,7 @@ TEXT_BYTES_PER_BATCH = 2**21
 _ARROW_BYTES_PER_BATCH = 2**23
 
 _shipped: set[str] = set()
+_shipping = threading.Lock()
 
 
 class Ragged(NamedTuple):
@@ -84,9 +87,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in the workers of a cluster that has not installed it."""
-    package = Path(__file__).parents[1]
-    path = f"{application_folder(spark)}/{package.name}.zip"
-    if path not in _shipped:
+    package, folder = Path(__file__).parents[1], application_folder(spark)
+    path = f"{folder}/{basename(folder)}.zip"
+    with _shipping:
+        if path in _shipped:
+            return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in package.rglob("*.py"):
