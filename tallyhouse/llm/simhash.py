@@ -140,7 +140,8 @@ def group_fingerprints(
         raise ValueError(f"The radius must be from 0 to {_BITS - 1}")
     pairs = _tile_pairs(_tiles(rows.select("fingerprint"), radius, tile_size, shelf_size), radius)
     compare = partial(_link_tiles, radius=radius)
-    links = map_partitions(pairs, compare, "fingerprint long, other long")
+    # A task that runs again may choose other stars, so they are fixed before they are shuffled.
+    links = materialize(map_partitions(pairs, compare, "fingerprint long, other long"))
     groups = connected_components(links).toDF("fingerprint", "group")
     grouped = lookup(rows, groups, "fingerprint")
     return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
