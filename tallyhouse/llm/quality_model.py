@@ -163,13 +163,13 @@ def score(docs: DataFrame, model: np.ndarray, metadata: Sequence[Column] = ()) -
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score. A third of the ids, ``held_out``, give the model no labels.
 
-    The only metadata is the order of magnitude of the declared length: language and source are
-    left out, so that neither is judged as a whole.
+    The only metadata is the size class, counted afresh so that equal texts score equally. Language
+    and source are left out, so that neither is judged as a whole.
     """
     docs = read_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    metadata = [F.floor(F.log2("n_chars"))] if "n_chars" in docs.columns else []
+    metadata = [F.floor(F.log2(F.char_length("text")))]
     model = fit(docs, labels.selectExpr("doc_id", "quality AS label"), metadata)
     return score(docs, model, metadata).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
