@@ -13,9 +13,13 @@ from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import following, preceding, scan_groups
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.trailing import trailing_sums
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import cached, materialize
 from tallyhouse.sources.dataset import open_dataset
 
+LINKS_PER_PART = 100_000
+
+_CODE = "promo_code_id"
+
 
 def bursts(clean: DataFrame, seconds: int = 600, min_count: int = 5) -> DataFrame:
     """Rows whose user made at least ``min_count`` in the ``seconds`` up to and including them."""
@@ -107,14 +111,26 @@ def failure_spikes(clean: DataFrame, min_failures: int = 5, factor: int = 2) ->
     )
 
 
+def _laid_out(links: DataFrame, node: str) -> DataFrame:
+    """The links partitioned by one of their ends. A hub's links are dealt into bounded parts."""
+    parts = links.groupBy(node).agg(F.ceil(F.count("*") / LINKS_PER_PART).alias("parts"))
+    part = F.pmod(F.xxhash64("user_id", _CODE), F.col("parts"))
+    dealt = lookup(links, parts, node).select(*links.columns, part.alias("part"))
+    return dealt.repartition(node, "part").sortWithinPartitions(node, "part")
+
+
+def _with_scores(layout: DataFrame, scores: DataFrame, node: str) -> DataFrame:
+    parts = F.sequence(F.lit(0), F.ceil(F.col("link_count") / LINKS_PER_PART) - 1)
+    return layout.join(scores.select(node, "score", F.explode(parts).alias("part")), [node, "part"])
+
+
 def spread_suspicion(clean: DataFrame, cancellations: DataFrame, passes: int = 10) -> DataFrame:
     """A score from 0 to 1 for each user and code that a promo use links.
 
     Users who had a transaction cancelled for fraud bear the mark 1. Each pass scores a code by its
-    users, then a user half by their own mark and half by codes. The links are written once with
-    their user's mark. A pass is two joins of scores to the links, each followed by a mean that is
-    taken partly before the shuffle, so hubs stay spread out. The codes' scores are written after
-    each pass, which cuts the lineage.
+    users, then a user half by their own mark and half by codes. The links are laid out once by code
+    and once by user, so a pass shuffles only scores and partial means. The codes' scores are
+    written after each pass, which cuts the lineage.
     """
     marked = with_cancelled_flag(clean, cancellations.where("reason = 'fraud'"))
     seen = materialize(
@@ -127,13 +143,15 @@ def spread_suspicion(clean: DataFrame, cancellations: DataFrame, passes: int = 1
     link_count = F.count("*").alias("link_count")
     blended = (F.max("mark") + F.avg("score")) / 2
 
-    scored_links = links.withColumn("score", F.col("mark"))
-    for _ in range(passes):
-        by_code = scored_links.groupBy("promo_code_id")
-        codes = materialize(by_code.agg(link_count, F.avg("score").alias("score")))
-        reached = lookup(links, codes.drop("link_count"), "promo_code_id")
-        users = reached.groupBy("user_id").agg(link_count, blended.alias("score"))
-        scored_links = lookup(links, users.drop("link_count"), "user_id")
+    with cached(_laid_out(links, _CODE)) as by_code, cached(_laid_out(links, "user_id")) as by_user:
+        scored = by_user.withColumn("score", F.col("mark"))
+        for _ in range(passes):
+            mean = F.avg("score").alias("score")
+            codes = materialize(scored.groupBy(_CODE).agg(link_count, mean))
+            reached = _with_scores(by_code, codes, _CODE)
+            users = reached.groupBy("user_id").agg(link_count, blended.alias("score"))
+            scored = _with_scores(by_user, users, "user_id")
+        users = materialize(users)
 
     nodes = users.select(F.lit("user"), "*").union(codes.select(F.lit("promo"), "*"))
     return nodes.toDF("node_kind", "node_id", "link_count", "risk_score")

@@ -112,7 +112,8 @@ def test_a_pause_of_just_half_an_hour_continues_a_session(run):
     assert_rows(sessions, expected)
 
 
-def test_suspicion_spreads_over_shared_codes_only(run):
+def test_suspicion_spreads_over_shared_codes_only(run, monkeypatch):
+    monkeypatch.setattr(risk, "LINKS_PER_PART", 1)
     scores = run(
         risk.fraud_risk_propagation,
         {"user_id": 1},

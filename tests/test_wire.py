@@ -5,10 +5,11 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.json_text import json_type, with_variant_fields
 from tallyhouse.sources import wire
-from tallyhouse.sources.topic import decode_events, kafka_messages
+from tallyhouse.sources.topic import decode_events, read_kafka
 from tests.builders import at
 from tests.compare import assert_rows, physical_plan
 
@@ -131,7 +132,8 @@ def test_filters_do_not_repeat_the_parse(texts):
     assert physical_plan(filtered).count("from_json") == 1
 
 
-def test_kafka_records_become_messages_with_unique_rising_ids(spark):
+def test_kafka_records_become_messages_with_unique_rising_ids(spark, monkeypatch):
+    """Made-up records stand in for the connector and its broker."""
     now = at("05-01 10:00")
     records = spark.createDataFrame(
         [
@@ -142,7 +144,17 @@ def test_kafka_records_become_messages_with_unique_rising_ids(spark):
         ],
         "partition int, offset bigint, timestamp timestamp, value binary",
     )
-    events = decode_events(kafka_messages(records)).orderBy("message_id").collect()
+    asked = {}
+    monkeypatch.setattr(DataStreamReader, "options", lambda own, **some: asked.update(some) or own)
+    monkeypatch.setattr(DataStreamReader, "load", lambda own: records)
+    messages = read_kafka(spark, "broker:9092", "payments", minPartitions="64")
+    assert asked == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "payments",
+        "startingOffsets": "earliest",
+        "minPartitions": "64",
+    }
+    events = decode_events(messages).orderBy("message_id").collect()
     assert len({event.message_id for event in events}) == 3
     decoded = [(event.is_broken, event.amount) for event in events]
     assert decoded == [(False, 1), (True, None), (False, None)]
