@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from tallyhouse.llm.batches import Columns, map_texts
 from tallyhouse.llm.documents import text_bytes
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.membership import having_keys
 from tallyhouse.operators.ordered import preceding, running_sum, scan_groups
 from tallyhouse.scratch import materialize
 
@@ -104,16 +105,21 @@ def _replies(parsed: DataFrame) -> DataFrame:
 
 
 def _climb(replies: DataFrame) -> DataFrame:
-    """Add each reply's ``root`` and ``depth``. Every pass doubles the distance covered."""
-    reach = materialize(replies.selectExpr("*", "parent AS root", "1L AS depth", "true AS moved"))
-    while not reach.where("moved").isEmpty():
-        onward = reach.selectExpr("row AS via", "root AS further", "depth AS steps")
-        jumped = lookup(reach.withColumn("via", F.col("root.row")), onward, "via").selectExpr(
-            *["row", "parent", "coalesce(further, root) AS root"],
-            *["depth + coalesce(steps, 0) AS depth", "further IS NOT NULL AS moved"],
+    """Add each reply's ``root`` and ``depth``.
+
+    Every pass doubles the stride. A reply that comes less far has met its root and drops out.
+    """
+    reach = materialize(replies.selectExpr("*", "parent AS root", "1L AS depth"))
+    settled, stride = reach.limit(0), 1
+    while not (climbing := reach.where(F.col("depth") == stride)).isEmpty():
+        climbing = climbing.withColumn("via", F.col("root.row"))
+        onward = settled.union(reach).selectExpr("row AS via", "root AS further", "depth AS steps")
+        jumped = lookup(climbing, having_keys(onward, climbing, "via"), "via").selectExpr(
+            "row", "parent", "coalesce(further, root) AS root", "depth + nvl(steps, 0) AS depth"
         )
-        reach = materialize(jumped)
-    return reach
+        settled = settled.union(reach.where(F.col("depth") < stride))
+        reach, stride = materialize(jumped), 2 * stride
+    return settled.union(reach)
 
 
 def link_messages(messages: DataFrame) -> DataFrame:
