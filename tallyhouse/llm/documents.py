@@ -55,11 +55,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def packed_ids(rows: DataFrame) -> DataFrame:
+    """The set of the rows' ``id_key``, stored so that Spark broadcasts it only if it is small."""
+    return materialize(pack_ids(rows, "id_key"))
+
+
 def ids_sharing(rows: DataFrame, value: Column) -> DataFrame:
     """The packed ``id_key`` of each row that has its ``value`` in common with another row."""
     values = rows.select(id_key(), value.alias("value"))
     shared = values.groupBy("value").count().where("count > 1")
-    return materialize(pack_ids(lookup(values, shared, "value", "left_semi"), "id_key"))
+    return packed_ids(lookup(values, shared, "value", "left_semi"))
 
 
 def _filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -24,9 +24,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import Anchoring, Windows
 from tallyhouse.llm.batches import Columns, Ragged, map_partitions, map_texts, run_starts, slices
-from tallyhouse.llm.documents import doc_id, id_key, let, read_table, row_hash, text_bytes
+from tallyhouse.llm.documents import (
+    doc_id,
+    id_key,
+    let,
+    packed_ids,
+    read_table,
+    row_hash,
+    text_bytes,
+)
 from tallyhouse.llm.suffix_sort import hash_bases
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.membership import filter_packed
 from tallyhouse.scratch import materialize
 
 MIN_BYTES = 400
@@ -86,6 +95,7 @@ def _recurring_contexts(pieces: DataFrame, anchoring: Anchoring, part_size: int)
     wanted = lookup(listed, recurring, "anchor", "inner").groupBy(*_PIECE)
     wanted = materialize(wanted.agg(F.collect_set(context).alias("contexts")))
 
+    pieces = filter_packed(pieces, packed_ids(wanted), "id_key")
     # Two copies of a repeated row prove as much as all of them.
     texts = pieces.groupBy(*_PIECE).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     cut = """inline(transform(if(copies > 1, concat(contexts, contexts), contexts), c -> struct(
@@ -167,7 +177,10 @@ def _with_spans(docs: DataFrame, row: Column, min_bytes: int, part_size: int) ->
             break
         choices = max(1, choices // _FEWER_CHOICES)
     spans = materialize(_merge(reduce(DataFrame.union, found)))
-    rows = lookup(docs.select(row_hash(), id_key(), row.alias("row")), spans, _ROW)
+    keyed, ids = docs.select(row_hash(), id_key(), row.alias("row")), packed_ids(spans)
+    touched = lookup(filter_packed(keyed, ids, "id_key"), spans, _ROW)
+    untouched = filter_packed(keyed, ids, "id_key", "left_anti")
+    rows = touched.unionByName(untouched, allowMissingColumns=True)
     text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     return rows.select("row", text.alias("text"), F.coalesce("spans", F.array()).alias("spans"))
 
