@@ -5,12 +5,13 @@ bit per set, and tens of millions of them still pass Spark's size check for a br
 that the join is shuffled and its hot partitions are split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, splittable
+from tallyhouse.scratch import materialize
 
 
 def _word(column: str) -> Column:
@@ -66,19 +67,28 @@ def filter_packed(
     return rows.join(ids, (_word(column) == splittable("_word")) & _is_set("_bits", column), how)
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def key_filter(
+    others: DataFrame, *key: str, settle: bool = False
+) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that semi- or anti-joins rows to the keys of ``others``.
+
+    Unless the keys are written out first with ``settle``, Spark takes them to be as large as the
+    column that they come from, and may shuffle the rows before it learns better.
+    """
     keys = others.select(*key)
-    if [kind for _, kind in keys.dtypes] != ["bigint"]:
-        return lookup(rows, keys.distinct(), key, how)
-    (column,) = key
-    return filter_packed(rows, pack_ids(keys, column), column, how)
+    is_id = [kind for _, kind in keys.dtypes] == ["bigint"]
+    known = pack_ids(keys, *key) if is_id else keys.distinct()
+    known = materialize(known) if settle else known
+    if is_id:
+        return lambda rows, how: filter_packed(rows, known, *key, how)
+    return lambda rows, how: lookup(rows, known, key, how)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. The key may be hot on both sides."""
-    return _filter_by_keys(rows, others, key, "left_semi")
+    return key_filter(others, *key)(rows, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The ``rows`` that :func:`having_keys` leaves out."""
-    return _filter_by_keys(rows, others, key, "left_anti")
+    return key_filter(others, *key)(rows, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.filesystem import SharedPath
 from tallyhouse.operators.latest import latest_by_key
-from tallyhouse.operators.membership import having_keys, lacking_keys
+from tallyhouse.operators.membership import having_keys, key_filter, lacking_keys
 from tallyhouse.operators.ranges import Ranges, id_ranges, within
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.manifest import ATTACHED, COMPACTED, Folder, Manifest
@@ -56,8 +56,9 @@ class Snapshot:
         compacted = [folder for folder in self.folders(table) if folder.kind == COMPACTED]
         if compacted:
             old = self.scan(table, compacted)
-            untouched = lacking_keys(old, rivals, *key)
-            rivals = rivals.unionByName(having_keys(old, rivals, *key))
+            by_recent_keys = key_filter(rivals, *key, settle=settle)
+            untouched = by_recent_keys(old, "left_anti")
+            rivals = rivals.unionByName(by_recent_keys(old, "left_semi"))
         winners = latest_by_key(rivals, key, table.precedence)
         if settle:
             winners = materialize(winners)
