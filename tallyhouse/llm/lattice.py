@@ -10,10 +10,10 @@ Its scores are the exact remaining gain of the backward A-star search, which the
 in order and follows no dead end.
 """
 
+from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ from tallyhouse.llm.vocabulary import begins_character, cut_fragments
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10
 
+_FRAGMENTS_WORTH_A_VECTOR = 8
+
 
 class Pieces:
     """A model's pieces as arrays by id. Here a space stands for the model's space mark."""
@@ -139,6 +141,10 @@ class Lattice:
         starts, lengths = fragments.bounds[:-1], fragments.lengths
         for offset in range(lengths.max(initial=0)):
             starts, lengths = starts[lengths > offset], lengths[lengths > offset]
+            if len(starts) < _FRAGMENTS_WORTH_A_VECTOR:
+                for start, end in zip(starts.tolist(), (starts + lengths).tolist()):
+                    self._finish(slice(start, end), offset, last_pieces, margins)
+                break
             nodes, each = starts + offset, np.arange(len(starts))
             longest = self._longest[nodes]
             edges = pieces.suffixes[longest, : pieces.suffix_counts[longest].max()].T.copy()
@@ -151,6 +157,19 @@ class Lattice:
             margins[nodes] = np.minimum(earlier, forward[nodes] - totals.max(axis=0))
         return last_pieces, margins
 
+    def _finish(self, own: slice, done: int, last_pieces: np.ndarray, margins: np.ndarray) -> None:
+        """The same pass, node by node, over the rest of one long fragment."""
+        forward = [0.0, *self._forward[own][:done].tolist()]
+        leads, chosen = [np.inf, *margins[own][:done].tolist()], []
+        for longest in self._longest[own][done:].tolist():
+            edges = self._pieces.edges[longest]
+            totals = sorted([(forward[-size] + score, size, piece) for piece, size, score in edges])
+            best, size, piece = totals.pop()
+            leads.append(min(leads[-size], best - totals[-1][0] if totals else np.inf))
+            forward.append(best)
+            chosen.append(piece)
+        self._forward[own], margins[own], last_pieces[own][done:] = forward[1:], leads[1:], chosen
+
     def _trace_back(self, last_pieces: np.ndarray) -> Ragged:
         on_path = np.zeros(len(last_pieces), bool)
         starts, nodes = self._bounds[:-1], self._bounds[1:] - 1
@@ -161,11 +180,12 @@ class Lattice:
         nodes = np.flatnonzero(on_path)
         return Ragged(last_pieces[nodes], np.searchsorted(nodes, self._bounds))
 
-    def search(self, chain: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """Backward A-star through a chain of fragments: each path's loss and its ids by fragment.
+    def search(self, chain: list[int], n_best: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """Backward A-star through chained fragments: the best paths' losses and ids by fragment.
 
         A hypothesis is ranked by its loss against the best path: the best score, less its own, less
-        the forward score of the node it has reached. Of equal ones the most advanced goes on.
+        the forward score of the node it has reached. Of equal ones the most advanced goes on. Each
+        leads to a path of just that loss, so the agenda need hold no more than are still wanted.
         """
         forward, longest, link = [0.0], [-1], [-1]
         for place, fragment in enumerate(chain):
@@ -175,18 +195,20 @@ class Lattice:
             link += [place] * (end - start)
         agenda, arrivals = [(0.0, len(forward) - 1, 0, None)], count(1)
         while agenda:
-            loss, node, _, path = heappop(agenda)
+            loss, node, _, path = agenda.pop(0)
             if node:
                 for piece, length, score in self._pieces.edges[longest[node]]:
                     detour = forward[node] - forward[node - length] - score
                     step = (piece, link[node], path)
-                    heappush(agenda, (loss + detour, node - length, next(arrivals), step))
+                    insort(agenda, (loss + detour, node - length, next(arrivals), step))
             else:
                 ids = [[] for _ in chain]
                 while path:
                     piece, place, path = path
                     ids[place].append(piece)
                 yield loss, ids
+                n_best -= 1
+            del agenda[n_best:]
 
 
 def best_segmentations(
@@ -207,7 +229,7 @@ def best_segmentations(
         around = zip([0, *(closest + 1)], [*closest, len(chain)])
         fixed = [best.values[bounds[first] : bounds[last]] for first, last in around]
         score = lattice.scores[chain].sum()
-        paths = lattice.search(chain[closest].tolist())
-        for rank, (loss, ids) in enumerate(islice(paths, n_best), 1):
+        paths = lattice.search(chain[closest].tolist(), n_best)
+        for rank, (loss, ids) in enumerate(paths, 1):
             parts = [part for pair in zip(fixed, ids) for part in pair]
             yield number, rank, score - loss, np.concatenate([*parts, fixed[-1]], dtype=np.int32)

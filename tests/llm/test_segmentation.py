@@ -63,7 +63,7 @@ def test_the_sample_has_its_best_scores_and_round_trips(spark, model, scores, sm
 
 
 def test_odd_rows_round_trip(spark):
-    rows = [*ODD_ROWS, (1, prose(100_000, 1)), (2, "a" * 5000)]
+    rows = [*ODD_ROWS, (1, prose(100_000, 1)), (2, "a" * 200_000)]
     encoded = encode(documents(spark, rows), n_best=1)
     assert_rows(decode(encoded), [(n, text or "") for n, text in rows])
     assert decode(encode(documents(spark, []))).collect() == []
