@@ -13,6 +13,7 @@ Texts are UTF-8 bytes and null is empty. Matches never cross documents, may over
 on the input. Every occurrence is removed, so a repeated row loses its text like any other copy.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -22,9 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_text import computed_once
 from tallyhouse.llm.anchors import Anchoring, Windows
 from tallyhouse.llm.batches import Columns, Ragged, map_partitions, map_texts, run_starts, slices
 from tallyhouse.llm.documents import (
+    WHITESPACE,
     doc_id,
     id_key,
     let,
@@ -39,18 +42,33 @@ from tallyhouse.operators.membership import filter_packed
 from tallyhouse.scratch import materialize
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 SUFFIXES_PER_PART = 4096
 WINDOWS_PER_PIECE = 2**18
 
 _SORTED_BYTES = 2**20
 _FEWER_CHOICES = 16
 
+# A byte that UTF-8 never uses.
+_FILLER = b"\xff"
+
 _ROW = ["row_hash", "id_key"]
 _PIECE = [*_ROW, "start"]
 _PIECE_SCHEMA = "row_hash long, id_key long, start long"
 
 
-def _pieces(docs: DataFrame, length: int) -> DataFrame:
+def _replace_bytes(text: Column, old: bytes, new: bytes) -> Column:
+    return F.replace(*[F.lit(value).cast("string") for value in (text, old, new)]).cast("binary")
+
+
+def _padded(text: Column, padding: int) -> Column:
+    """``text`` with that many filler bytes after each whitespace character."""
+    for space in map(str.encode, WHITESPACE if padding else ""):
+        text = _replace_bytes(text, space, space + padding * _FILLER)
+    return text
+
+
+def _pieces(docs: DataFrame, length: int, padding: int) -> DataFrame:
     """The texts in overlapping pieces of bounded size. Every window lies in exactly one."""
 
     def cut(text: Column) -> Column:
@@ -63,7 +81,7 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
         return F.when(last >= 0, F.transform(starts, piece))
 
     whole = docs.select(row_hash(), id_key(), text_bytes())
-    return whole.select(*_ROW, F.inline(let(F.col("text"), cut)))
+    return whole.select(*_ROW, F.inline(let(_padded(F.col("text"), padding), cut)))
 
 
 def _list_contexts(batch: pa.RecordBatch, anchoring: Anchoring) -> Columns:
@@ -159,11 +177,13 @@ def _merge(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy(*_ROW).agg(*ends).selectExpr(*_ROW, spans)
 
 
-def _with_spans(docs: DataFrame, row: Column, min_bytes: int, part_size: int) -> DataFrame:
-    """``row``, ``text`` as bytes and its repeated ``spans``, for every document."""
+def _with_spans(
+    docs: DataFrame, row: Column, min_bytes: int, part_size: int, padding: int = 0
+) -> DataFrame:
+    """``row``, ``text`` as padded bytes and its repeated ``spans``, for every document."""
     if min_bytes < 1 or part_size < 2:
         raise ValueError("A repeat needs at least one byte, and a part at least two suffixes")
-    pieces, choices, found = _pieces(docs, min_bytes), min_bytes - min_bytes // 4, []
+    pieces, choices, found = _pieces(docs, min_bytes, padding), min_bytes - min_bytes // 4, []
     for base in hash_bases():
         anchoring = Anchoring(min_bytes, choices, base)
         contexts = _recurring_contexts(pieces, anchoring, part_size)
@@ -182,6 +202,7 @@ def _with_spans(docs: DataFrame, row: Column, min_bytes: int, part_size: int) ->
     untouched = filter_packed(keyed, ids, "id_key", "left_anti")
     rows = touched.unionByName(untouched, allowMissingColumns=True)
     text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
+    text = computed_once(_padded(text, padding)) if padding else text
     return rows.select("row", text.alias("text"), F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -221,16 +242,35 @@ def find_repeats(
 
 
 def drop_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, part_size: int = SUFFIXES_PER_PART
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    part_size: int = SUFFIXES_PER_PART,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """The documents, with all their columns, without the repeats in their ``text``.
 
+    A passage of ``min_words`` words is often shorter than ``min_bytes``, and goes as well. To find
+    both kinds in one search, whitespace is padded until that many one-letter words fill a window.
+    A run of repeated windows is then removed if, without the padding, it reaches either length.
+
     A character that a span cuts goes with it. A row whose whole text is removed goes too.
     """
-    rows = _with_spans(docs, F.struct("*"), min_bytes, part_size)
+    if min_words < 2:
+        raise ValueError("A passage needs at least two words")
+
+    def is_long(span: Column) -> Column:
+        padded = F.substring("text", span["start"] + 1, span["end"] - span["start"])
+        passage = _replace_bytes(padded, _FILLER, b"")
+        words = F.regexp_count(passage.cast("string"), F.lit(f"[^{WHITESPACE}]+"))
+        return (F.length(passage) >= min_bytes) | (words >= min_words)
+
+    padding = max(0, math.ceil((min_bytes - min_words) / (min_words - 1)) - 1)
+    rows = _with_spans(docs, F.struct("*"), min_bytes, part_size, padding)
+    rows = rows.withColumn("spans", F.filter("spans", is_long))
     rows = rows.where("NOT exists(spans, span -> span.start = 0 AND span.end = length(text))")
     untouched = F.when(F.size("spans") == 0, F.col("row.text"))
-    text = untouched.otherwise(_remainder(whole_characters=True))
+    remainder = _replace_bytes(_remainder(whole_characters=True), _FILLER, b"")
+    text = untouched.otherwise(remainder.cast("string"))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -10,6 +10,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pytest
 
+from tallyhouse.llm.documents import WHITESPACE
 from tallyhouse.llm.repeats import drop_repeats, find_repeats, repeated_passages
 from tallyhouse.llm.suffix_sort import hash_bases, sort_suffixes
 from tests.compare import assert_rows
@@ -95,5 +96,38 @@ def test_dropping_keeps_whole_characters_and_other_columns(spark):
     assert_rows(kept, [(1, "ab"), (2, "cd"), (4, None), (5, ""), (6, "own")])
 
 
+def test_dropping_takes_many_short_words_as_well_as_many_bytes(spark):
+    rng = random.Random(1)
+    long_enough = [
+        " ".join(rng.choices("abcdefgh", k=51)),
+        "".join(rng.choice("éü") + rng.choice(WHITESPACE) for _ in range(51)).strip(),
+        " ".join("".join(rng.choices("abcdefgh", k=size)) for size in (200, 199)),
+    ]
+    too_short = [
+        " ".join(rng.choices(["one", "three", "eleven"], k=50)),
+        " ".join("".join(rng.choices("abcdefgh", k=size)) for size in (200, 198)),
+        " " * 399,
+    ]
+    rows, expected = [], []
+    for passage in [*long_enough, *too_short]:
+        for frame in ("own words\n({}) stay", "[{}]\tso do these"):
+            expected.append((len(rows), frame.format(passage if passage in too_short else "")))
+            rows.append((len(rows), frame.format(passage)))
+    kept = ids_and_texts(drop_repeats(documents(spark, [*ODD_ROWS, *rows])))
+    assert_rows(kept, [*ODD_ROWS, *expected])
+
+
+def test_no_shared_passage_of_the_sample_is_left(spark, small_export):
+    def passages(text):
+        words = list(re.finditer(f"[^{WHITESPACE}]+", text or ""))
+        return {hash(text[first.start() : last.end()]) for first, last in zip(words, words[50:])}
+
+    rows = sample_rows(spark, small_export)
+    holders = Counter(passage for _, text in rows for passage in passages(text))
+    kept = ids_and_texts(drop_repeats(documents(spark, rows)))
+    assert max(holders.values()) > 1
+    assert max(holders[passage] for _, text in kept for passage in passages(text)) == 1
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert find_repeats(documents(spark, [])).collect() == []
