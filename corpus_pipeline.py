@@ -32,7 +32,10 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, drop documents that were nothing else, and recount ``n_chars``."""
+    """Cut out repeats of 400 bytes or of over 50 words, and recount ``n_chars``.
+
+    A document that was nothing else is dropped.
+    """
     kept = drop_repeats(docs)
     if "n_chars" not in docs.columns:
         return kept
