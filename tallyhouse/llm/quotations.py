@@ -15,14 +15,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.batches import Columns, map_texts
 from tallyhouse.llm.documents import text_bytes
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.membership import having_keys
+from tallyhouse.operators.membership import having_keys, key_filter
 from tallyhouse.operators.ordered import preceding, running_sum, scan_groups
 from tallyhouse.scratch import materialize
 
@@ -54,30 +54,35 @@ def quote_levels(text: str) -> dict[int, list[str]]:
     return levels
 
 
-def _passages(levels: dict[int, list[str]]) -> Iterator[tuple[int, str]]:
-    """Case and line breaks are ignored, since mail programs wrap quotes anew."""
+def _passages(levels: dict[int, list[str]]) -> Iterator[tuple[int, str, bool]]:
+    """Each passage's level, its text and whether that is one sentence; a level's longest is first.
+
+    Case and line breaks are ignored, since mail programs wrap quotes anew.
+    """
     texts = {level: " ".join(" ".join(lines).casefold().split()) for level, lines in levels.items()}
     for level, text in sorted(texts.items()):
         if text:
-            yield level, text
+            sentences = [s for s in _SENTENCE_END.split(text) if len(s) >= MIN_SENTENCE_CHARS]
             if texts.get(level + 1):
-                yield level, f"{text}\n{texts[level + 1]}"
-            for sentence in _SENTENCE_END.split(text):
-                if len(sentence) >= MIN_SENTENCE_CHARS:
-                    yield level, sentence
+                yield level, f"{text}\n{texts[level + 1]}", False
+            if sentences != [text]:
+                yield level, text, False
+            for sentence in sentences:
+                yield level, sentence, True
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:
-    bodies, passages = [], []
+    columns = {"text": [], "own": [], "quoted": []}
     for text in batch["text"].to_pylist():
-        levels, found = quote_levels(text.decode(errors="replace")), {}
-        for level, passage in _passages(levels):
+        levels, own, quoted = quote_levels(text.decode(errors="replace")), {}, {}
+        for level, passage, is_sentence in _passages(levels):
             digest = xxh3_128_digest(passage.encode())
-            found.setdefault((digest, level > 0), (digest, level, len(passage)))
-        bodies.append("\n".join(levels[0]).strip())
-        passages.append(list(found.values()))
-    kept = {name: batch[name] for name in ("message_id", "sent_at", "role")}
-    return kept | {"text": bodies, "passages": passages}
+            found = quoted if level else own
+            found.setdefault(digest, (digest, level, len(passage), is_sentence))
+        columns["text"].append("\n".join(levels[0]).strip())
+        columns["own"].append(list(own.values()))
+        columns["quoted"].append(list(quoted.values()))
+    return {name: batch[name] for name in ("message_id", "sent_at", "role")} | columns
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -87,16 +92,19 @@ def _parsed(messages: DataFrame) -> DataFrame:
         F.col("role").cast("string"),
         text_bytes(),
     )
-    passages = "passages array<struct<digest: binary, level: int, size: long>>"
-    schema = f"message_id long, sent_at long, role string, text string, {passages}"
-    parsed = map_texts(typed, _parse, schema)
+    passages = "array<struct<digest: binary, level: int, size: long, is_sentence: boolean>>"
+    schema = "message_id long, sent_at long, role string, text string"
+    parsed = map_texts(typed, _parse, f"{schema}, own {passages}, quoted {passages}")
     return materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _replies(parsed: DataFrame) -> DataFrame:
-    """Each reply's ``row`` and its ``parent``, which is earlier, so that replies form a forest."""
-    passages = parsed.select(*_MESSAGE_ORDER, F.inline("passages"))
-    passages = passages.withColumn("is_own", F.col("level") == 0)
+def _listed(parsed: DataFrame, passages: Column | str) -> DataFrame:
+    return parsed.select(*_MESSAGE_ORDER, F.inline(passages))
+
+
+def _trace(passages: DataFrame) -> DataFrame:
+    """Per ``row`` with a quote that an earlier one wrote, the ``parent`` of its best such quote."""
+    passages = passages.drop("is_sentence").withColumn("is_own", F.col("level") == 0)
     author = preceding(F.when(F.col("is_own"), F.struct(*_MESSAGE_ORDER)))
     traced = scan_groups(passages, ["digest"], [*_MESSAGE_ORDER, "is_own"], source=author)
     matches = traced.where("NOT is_own AND source IS NOT NULL")
@@ -104,18 +112,33 @@ def _replies(parsed: DataFrame) -> DataFrame:
     return matches.groupBy("row").agg(best.alias("parent"))
 
 
+def _replies(parsed: DataFrame) -> DataFrame:
+    """Each reply's ``row`` and its ``parent``, which is earlier, so that replies form a forest.
+
+    Most replies quote a whole message, and no other match can beat that. It is tried first, so
+    that sentences, which are many, are sorted only where one of the remaining messages quotes them.
+    """
+    own, longest = _listed(parsed, "own"), _listed(parsed, F.slice("quoted", 1, 1))
+    settled = materialize(_trace(own.union(longest).where("NOT is_sentence")))
+    quoted = _listed(key_filter(settled, "row", settle=True)(parsed, "left_anti"), "quoted")
+    wanted = key_filter(quoted, "digest", settle=True)(own, "left_semi")
+    return settled.union(_trace(wanted.unionByName(quoted)))
+
+
 def _climb(replies: DataFrame) -> DataFrame:
-    """Add each reply's ``root`` and ``depth``.
+    """Per reply: ``row``, ``parent_id``, ``depth``, and the row and the id of its ``root``.
 
     Every pass doubles the stride. A reply that comes less far has met its root and drops out.
     """
-    reach = materialize(replies.selectExpr("*", "parent AS root", "1L AS depth"))
+    root = "struct(parent.row AS row, parent.message_id AS message_id) AS root"
+    reach = replies.selectExpr("row", "parent.message_id AS parent_id", root, "1L AS depth")
+    reach = materialize(reach)
     settled, stride = reach.limit(0), 1
     while not (climbing := reach.where(F.col("depth") == stride)).isEmpty():
         climbing = climbing.withColumn("via", F.col("root.row"))
         onward = settled.union(reach).selectExpr("row AS via", "root AS further", "depth AS steps")
         jumped = lookup(climbing, having_keys(onward, climbing, "via"), "via").selectExpr(
-            "row", "parent", "coalesce(further, root) AS root", "depth + nvl(steps, 0) AS depth"
+            "row", "parent_id", "coalesce(further, root) AS root", "depth + nvl(steps, 0) AS depth"
         )
         settled = settled.union(reach.where(F.col("depth") < stride))
         reach, stride = materialize(jumped), 2 * stride
@@ -132,14 +155,14 @@ def link_messages(messages: DataFrame) -> DataFrame:
     turn, and first messages that share an id, or lack one, share their conversation.
     """
     parsed = _parsed(messages)
-    turns = parsed.drop("passages").join(_climb(_replies(parsed)), "row", "left")
+    turns = parsed.select(_MESSAGE_ORDER).join(_climb(_replies(parsed)), "row", "left")
     turns = turns.selectExpr(
         "struct(if(root IS NULL, message_id, root.message_id) AS id) AS conversation",
-        *["parent.message_id AS parent_id", "coalesce(depth, 0) AS depth"],
-        *[*_MESSAGE_ORDER, "role", "text"],
+        *["parent_id", "coalesce(depth, 0) AS depth", *_MESSAGE_ORDER],
     )
     order = ["depth", *_MESSAGE_ORDER]
-    return scan_groups(turns, ["conversation"], order, rank=running_sum(F.lit(1))).selectExpr(
+    ranked = scan_groups(turns, ["conversation"], order, rank=running_sum(F.lit(1)))
+    return parsed.select("row", "role", "text").join(materialize(ranked), "row").selectExpr(
         *["conversation.id AS conversation_id", "rank - 1 AS position"],
         *["message_id", "parent_id", "depth", "role", "text"],
     )

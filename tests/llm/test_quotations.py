@@ -57,6 +57,14 @@ def test_replies_find_their_parents(spark):
     assert_rows(turns.drop("role"), expected)
 
 
+def test_a_quoted_sentence_goes_to_its_last_writer_whether_alone_or_among_others(spark):
+    sentence = "This one sentence is long enough to count."
+    reply = "Agreed.\n" + quote(sentence)
+    texts = [sentence, reply, f"Hello. {sentence} Bye.", reply, sentence, reply]
+    turns = link_messages(mail(spark, [(n, n, "user", text) for n, text in enumerate(texts)]))
+    assert_rows(turns.select("message_id", "parent_id"), enumerate([None, 0, None, 2, None, 4]))
+
+
 def test_a_random_forest_with_a_hub_and_a_long_chain_is_rebuilt(spark, cluster_plans):
     rng, rows, expected = random.Random(1), [(0, 0, "user", prose(30, 0))], [(0, 0, None, 0)]
     for n in range(1, 300):
