@@ -6,18 +6,20 @@ than the radius are never paired. A crowded count is cut into more tiles, whose
 different tasks.
 
 Pairing all tiles would still cost the square of the corpus, so tiles stand on shelves. Of
-``radius + 1`` separate bit ranges, linked fingerprints agree in at least one. Each fingerprint is
-shelved under each range, by just enough of its bits to keep shelves small. No link is lost.
+``radius + k`` separate bit ranges, linked fingerprints agree in at least ``k``. Each fingerprint is
+shelved under each choice of ``k`` ranges, by just enough of their bits to keep shelves small. A
+larger ``k`` offers more bits for more copies, so it grows with the corpus. No link is lost.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -69,14 +71,42 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(texts, compute, "doc_id long, row_hash long, fingerprint long")
 
 
+class Shelving(NamedTuple):
+    """Each of the ``choices`` lists bit positions. The ``bits`` from each of them name a shelf."""
+
+    choices: list[tuple[int, ...]]
+    bits: int
+
+    def shelves(self) -> Iterator[Column]:
+        """For each choice, the number of the shelf on which ``fingerprint`` stands."""
+        for number, starts in enumerate(self.choices):
+            shelf = F.lit(number).cast("long")
+            for start in starts:
+                value = F.shiftrightunsigned("fingerprint", start).bitwiseAND(2**self.bits - 1)
+                shelf = shelf * 2**self.bits + value
+            yield shelf
+
+
+def plan_shelves(count: int, radius: int = RADIUS, shelf_size: int = SHELF_SIZE) -> Shelving:
+    """The shelving of ``count`` fingerprints with the least product of copies and shelf size."""
+    wanted_bits = math.ceil(math.log2(max(1, count / shelf_size)))
+    if not wanted_bits:
+        return Shelving([()], 0)
+
+    def bits(k: int) -> int:
+        return min(_BITS // (radius + k), math.ceil(wanted_bits / k))
+
+    def work(k: int) -> int:
+        return math.comb(radius + k, k) * 2 ** max(0, wanted_bits - k * bits(k))
+
+    k = min(range(1, _BITS - radius + 1), key=work)
+    starts = [n * (_BITS // (radius + k)) for n in range(radius + k)]
+    return Shelving(list(combinations(starts, k)), bits(k))
+
+
 def _tiles(prints: DataFrame, radius: int, tile_size: int, shelf_size: int) -> DataFrame:
     """Arrays of fingerprints by ``part`` and ``cell``, which is a shelf and a population count."""
-    width = _BITS // (radius + 1)
-    bits = min(width, math.ceil(math.log2(max(1, prints.count() / shelf_size))))
-    shelves = [
-        F.shiftrightunsigned("fingerprint", n * width).bitwiseAND(2**bits - 1) + n * 2**bits
-        for n in range(radius + 1 if bits else 1)
-    ]
+    shelves = plan_shelves(prints.count(), radius, shelf_size).shelves()
     cells = [shelf * 2 * _BITS + F.bit_count("fingerprint") for shelf in shelves]
     entries = prints.distinct().select("fingerprint", F.explode(F.array(*cells)).alias("cell"))
     parts = entries.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts"))

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -53,7 +54,7 @@ def test_odd_rows_match_all_pairs(spark, tmp_path):
     assert_rows(simhash.simhash_groups(spark, str(tmp_path)), expected)
 
 
-@pytest.mark.parametrize("radius, shelf_size", [(3, 10_000), (3, 20), (6, 1), (0, 20)])
+@pytest.mark.parametrize("radius, shelf_size", [(3, 10_000), (3, 20), (6, 1), (9, 1), (0, 20)])
 def test_tiles_and_shelves_lose_no_link(spark, cluster_plans, radius, shelf_size):
     rng, prints = random.Random(1), [0, 1, 2**64 - 1, 2**63 - 1]
     for _ in range(800):
@@ -67,6 +68,17 @@ def test_tiles_and_shelves_lose_no_link(spark, cluster_plans, radius, shelf_size
     assert_rows(grouped, [(value, min(groups[value])) for value in prints])
 
 
+@pytest.mark.parametrize("count, copies", [(10**4, 1), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_shelves_of_any_corpus_stay_small_and_separate_no_linked_pair(count, copies):
+    choices, bits = simhash.plan_shelves(count)
+    masks = [sum((2**bits - 1) << start for start in starts) for starts in choices]
+    assert len(masks) == copies and max(masks) < 2**64
+    assert all(count / 2 ** mask.bit_count() <= simhash.SHELF_SIZE for mask in masks)
+    for flipped in combinations(range(64), simhash.RADIUS):
+        difference = sum(1 << bit for bit in flipped)
+        assert any(not mask & difference for mask in masks)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(3000, 1), prose(3000, 2)
     rows = [(7, text), (4, text + " end"), (4, text + " end"), (None, text), (7, other), (9, None)]
