@@ -192,9 +192,10 @@ class LandingArchive:
         return iter(sorted(batch for (batch,) in fitting.collect() if batch not in skip))
 
     def lines(self, feed: Feed, batches: Sequence[str]) -> DataFrame:
+        """The chosen files lie in few row groups, so their lines are spread before parsing."""
         span = Span(min(batches, default=None), max(batches, default=None))
         lines = self._lines_in(feed, span).drop("line_id")
-        return lines.join(feed.files(self.spark, batches), "file_path")
+        return lines.join(feed.files(self.spark, batches), "file_path").hint("rebalance")
 
     def all_lines(self, archive: str) -> DataFrame:
         """``line_id``, ``file_path`` and ``line_text`` of every file in one table."""
