@@ -1,33 +1,57 @@
 """Totals and exact distinct counts for every subset of some dimensions."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _rollups(dimensions: Sequence[str]) -> list[tuple[list[str], int]]:
+    """Sort orders, each with a least length. Every subset is one of their prefixes exactly once."""
+    rollups = [([], 0)]
+    for name in dimensions:
+        ending = [([*order, name], least) for order, least in rollups]
+        led = [([name, *order[:-1]], least + 1) for order, least in rollups if len(order) > least]
+        rollups = ending + led
+    return rollups
+
+
 def cube_with_distinct(
     rows: DataFrame, dimensions: Sequence[str], counted: str, **summed: Column
 ) -> DataFrame:
     """The cube's cells with each ``summed`` value and the ``distinct_count`` of column ``counted``.
 
-    A dimension that is left out is null. Spark's ``cube`` would shuffle every counted value once
-    per cell it falls in. Here the finest cells, which no value has many of, are brought together by
-    that value first, so the coarser cells are found in place and only their totals are shuffled.
+    A dimension that is left out is null. Spark's ``cube`` would hold and shuffle every counted
+    value once per cell it falls in. Here the finest cells, which no value has many of, are brought
+    together by that value and sorted. A value then counts for a coarser cell at the row where that
+    cell's dimensions change. Six sort orders serve the sixteen subsets of four dimensions; they
+    read the same shuffle, and a task holds just one sort and the totals per cell.
     """
     totals = [F.sum(name).alias(name) for name in summed]
-    subsets = F.explode(F.lit(list(range(2 ** len(dimensions)))))
-    kept = {
-        name: F.when(F.bit_get("_subset", F.lit(bit)) == 1, F.col(name))
-        for bit, name in enumerate(dimensions)
-    }
     finest = rows.withColumns(summed).groupBy(counted, *dimensions).agg(*totals)
-    return (
-        finest.repartition(counted)
-        .withColumn("_subset", subsets)
-        .withColumns(kept)
-        .groupBy(counted, *dimensions)
-        .agg(*totals)
-        .groupBy(*dimensions)
-        .agg(*totals, F.count("*").alias("distinct_count"))
-    )
+
+    def roll_up(order: list[str], least: int) -> DataFrame:
+        in_order = Window.partitionBy(counted).orderBy(*order or [counted])
+        changes = [~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order]
+        is_first = list(accumulate(changes, or_, initial=F.row_number().over(in_order) == 1))
+        # A null dimension falls into the cell that leaves it out, where the value counts already.
+        is_named = list(accumulate(map(F.isnotnull, order), and_, initial=F.lit(True)))
+        lengths = {f"_first_{length}": length for length in range(least, len(order) + 1)}
+
+        def cell(count: str) -> Column:
+            subset = order[: lengths[count]]
+            kept = [F.when(F.lit(name in subset), F.col(name)).alias(name) for name in dimensions]
+            return F.struct(*kept, F.col(count).alias("distinct_count"))
+
+        return (
+            finest.withColumns({name: is_first[n] & is_named[n] for name, n in lengths.items()})
+            .groupBy(*dimensions)
+            .agg(*totals, *[F.count_if(name).alias(name) for name in lengths])
+            .select(*summed, F.inline(F.array(*map(cell, lengths))))
+        )
+
+    parts = reduce(DataFrame.union, [roll_up(*rollup) for rollup in _rollups(dimensions)])
+    return parts.groupBy(*dimensions).agg(*totals, F.sum("distinct_count").alias("distinct_count"))

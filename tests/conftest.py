@@ -110,8 +110,8 @@ def crash(monkeypatch):
 
 
 @pytest.fixture
-def rows_read(spark, tmp_path_factory):
-    """A function that runs an action and counts, from an event log, the rows its scans read."""
+def task_metrics(spark, tmp_path_factory):
+    """A function that runs an action and returns, from an event log, the metrics of its tasks."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     def measure(action):
@@ -131,8 +131,17 @@ def rows_read(spark, tmp_path_factory):
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, (folder / "log").read_text().splitlines())
-        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    return measure
+
+
+@pytest.fixture
+def rows_read(task_metrics):
+    """A function that runs an action and counts the rows its scans read."""
+
+    def measure(action):
+        return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(action))
 
     return measure
 
