@@ -23,10 +23,10 @@ def user_flags(users: DataFrame) -> DataFrame:
     return users.groupBy("user_id").agg(F.max("is_test_user").alias("is_test"))
 
 
-def with_test_flag(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of listed users, with ``is_test``."""
+def with_test_flag(rows: DataFrame, users: DataFrame, settle: bool = False) -> DataFrame:
+    """The rows of listed users, with ``is_test``. ``settle`` writes the packed flags out first."""
     flags = users.selectExpr("user_id", "is_test_user AS is_test")
-    return with_label(rows, flags, "user_id", "is_test")
+    return with_label(rows, flags, "user_id", "is_test", settle)
 
 
 def with_user_kind(rows: DataFrame, users: DataFrame) -> DataFrame:

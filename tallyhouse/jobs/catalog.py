@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse import period
 from tallyhouse.jobs.importing import rehearsal
 from tallyhouse.plans.marts import all_marts
-from tallyhouse.scratch import scratch_path
+from tallyhouse.scratch import lasting_scratch, scratch_path
 from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.warehouse.snapshot import Snapshot
 from tallyhouse.warehouse.store import MANIFESTS, Warehouse
@@ -59,8 +59,11 @@ class Catalog:
         return refresh_and_read
 
     def refresh(self) -> None:
-        """Declare the views again if anything was committed since they were declared."""
-        with self._lock:
+        """Declare the views again if anything was committed since they were declared.
+
+        The packed ids that the views join to are written to scratch, and must last as they do.
+        """
+        with self._lock, lasting_scratch():
             snapshot = self._warehouse.snapshot()
             if snapshot.manifest.version == self._version:
                 return

@@ -3,6 +3,10 @@
 Integer ids are packed into words of 64 bits. Ids that were handed out in sequence so take about a
 bit per set, and tens of millions of them still pass Spark's size check for a broadcast. Beyond
 that the join is shuffled and its hot partitions are split.
+
+Spark takes a set that is still to be computed to be as large as the column that it comes from, and
+may shuffle all the rows before it learns better. A settled set is written to scratch first, so its
+true size is known when the join is planned.
 """
 
 from collections.abc import Callable
@@ -37,14 +41,16 @@ def with_memberships(
 ) -> DataFrame:
     """For each named condition, add whether the row's id has an entry that meets it.
 
-    An inner join may drop rows that are in none of the sets.
+    An inner join may drop rows that are in none of the sets. The sets are settled at once.
     """
-    words = _packed(entries, column, **sets)
+    words = materialize(_packed(entries, column, **sets))
     joined = lookup(rows.withColumn("_word", _word(column)), words, "_word", how)
     return joined.withColumns({name: _is_set(name, column) for name in sets}).drop("_word")
 
 
-def with_label(rows: DataFrame, entries: DataFrame, column: str, label: str) -> DataFrame:
+def with_label(
+    rows: DataFrame, entries: DataFrame, column: str, label: str, settle: bool = False
+) -> DataFrame:
     """The rows whose id has entries, with the greatest ``label`` among those.
 
     Each value of the label is a packed set, so this suits a label with few values.
@@ -52,6 +58,7 @@ def with_label(rows: DataFrame, entries: DataFrame, column: str, label: str) ->
     by_word = entries.withColumn("_word", _word(column)).repartition("_word")
     greatest = by_word.groupBy("_word", column).agg(F.max(label).alias(label))
     words = greatest.groupBy("_word", label).agg(F.bit_or(_bit(column)).alias("_bits"))
+    words = materialize(words) if settle else words
     return filter_packed(rows, words, column, "inner").drop("_word", "_bits")
 
 
@@ -70,11 +77,7 @@ def filter_packed(
 def key_filter(
     others: DataFrame, *key: str, settle: bool = False
 ) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that semi- or anti-joins rows to the keys of ``others``.
-
-    Unless the keys are written out first with ``settle``, Spark takes them to be as large as the
-    column that they come from, and may shuffle the rows before it learns better.
-    """
+    """A function that semi- or anti-joins rows to the keys of ``others``, settled if asked."""
     keys = others.select(*key)
     is_id = [kind for _, kind in keys.dtypes] == ["bigint"]
     known = pack_ids(keys, *key) if is_id else keys.distinct()

@@ -117,10 +117,10 @@ def cancellations_by_reason(cancellations: DataFrame, clean: DataFrame) -> DataF
     )
 
 
-def traffic_by_test_flag(raw: DataFrame, users: DataFrame) -> DataFrame:
+def traffic_by_test_flag(raw: DataFrame, users: DataFrame, settle: bool = False) -> DataFrame:
     """Daily totals of all deliveries of listed users, with copies and with currencies mixed."""
     keys = ["is_test", "transaction_type", "status"]
-    known = with_test_flag(raw, users)
+    known = with_test_flag(raw, users, settle)
     return count_and_total(known, rules.created_date(), *keys).orderBy("date", *keys)
 
 
@@ -156,7 +156,7 @@ def all_marts(
         "mart_revenue_daily": lambda: revenue_daily(clean, data.rates),
         "mart_promo_analysis": lambda: promo_analysis(clean, data.promo_codes, as_of),
         "mart_cancellations": lambda: cancellations_by_reason(data.cancellations, data.cancelled),
-        "mart_test_vs_real": lambda: traffic_by_test_flag(data.raw, data.users),
+        "mart_test_vs_real": lambda: traffic_by_test_flag(data.raw, data.users, settle=True),
         "mart_cohort_users": lambda: cohort_users(clean),
     }
 

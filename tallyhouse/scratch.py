@@ -71,6 +71,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             SharedPath(spark, path).remove()
 
 
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Keep what is materialized inside the block, even when a surrounding scope ends."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. The lineage stays, so lost partitions are computed again.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.core.cleaning import clean_rows
 from tallyhouse.filesystem import SharedPath
 from tallyhouse.operators.latest import latest_by_key
-from tallyhouse.operators.membership import having_keys
+from tallyhouse.operators.membership import having_keys, key_filter
 from tallyhouse.scratch import materialize
 from tallyhouse.session import configure
 from tallyhouse.sources.landing import LandingArchive
@@ -126,7 +126,7 @@ class LiveTables(Dataset):
 
     def clean_among(self, ids: DataFrame) -> DataFrame:
         table = tables.TRANSACTIONS_CLEAN
-        rivals = having_keys(self._snapshot.scan(table), ids, *table.key)
+        rivals = key_filter(ids, *table.key, settle=True)(self._snapshot.scan(table), "left_semi")
         return latest_by_key(rivals, table.key, table.precedence)
 
 

@@ -46,8 +46,9 @@ class Snapshot:
         """The table's current rows.
 
         In a keyed table only the keys written since the last compaction need a winner to be chosen;
-        the other compacted rows pass straight through. With ``settle`` the winners are chosen now
-        and written to scratch, which pays off if the result is read several times.
+        the other compacted rows pass straight through. Those keys are written to scratch now, or
+        Spark would shuffle the compacted rows to meet them. With ``settle`` the winners are written
+        too, which pays off if the result is read several times.
         """
         recent = self.uncompacted(table)
         if not (table.key and recent):
@@ -56,7 +57,7 @@ class Snapshot:
         compacted = [folder for folder in self.folders(table) if folder.kind == COMPACTED]
         if compacted:
             old = self.scan(table, compacted)
-            by_recent_keys = key_filter(rivals, *key, settle=settle)
+            by_recent_keys = key_filter(rivals, *key, settle=True)
             untouched = by_recent_keys(old, "left_anti")
             rivals = rivals.unionByName(by_recent_keys(old, "left_semi"))
         winners = latest_by_key(rivals, key, table.precedence)
