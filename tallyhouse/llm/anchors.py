@@ -57,12 +57,12 @@ class Anchoring:
     base: int
 
     def find(self, texts: Ragged) -> Anchors:
-        """The anchors of all windows. At least one text must be as long as a window."""
+        """The anchors of all windows."""
         size, span = self.length - self.choices + 1, _WINDOWS_PER_STRETCH + self.length - 1
         powers = powers_of(self.base, span)
         to_one_scale, numbers = powers[::-1].copy(), np.arange(span, dtype=np.uint64)
         low_bits = np.uint64(2 ** span.bit_length() - 1)
-        found = []
+        found = [np.empty((len(Anchors._fields), 0), np.int64)]
         for start in range(0, len(texts.values) - self.length + 1, _WINDOWS_PER_STRETCH):
             prefixes = prefix_hashes(texts.values[start : start + span], powers)
             hashes = prefixes[size:] - prefixes[:-size]

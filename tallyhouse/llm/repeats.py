@@ -11,6 +11,8 @@ the whole window, a part passes on just one, so the passes soon end.
 
 Texts are UTF-8 bytes and null is empty. Matches never cross documents, may overlap, and are judged
 on the input. Every occurrence is removed, so a repeated row loses its text like any other copy.
+
+A window is a number of bytes or of words (see ``units``). Places in a text are always in bytes.
 """
 
 import math
@@ -25,7 +27,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import computed_once
 from tallyhouse.llm.anchors import Anchoring, Windows
-from tallyhouse.llm.batches import Columns, Ragged, map_partitions, map_texts, run_starts, slices
+from tallyhouse.llm.batches import (
+    Columns,
+    Ragged,
+    map_partitions,
+    map_texts,
+    places,
+    run_starts,
+    slices,
+)
 from tallyhouse.llm.documents import (
     WHITESPACE,
     doc_id,
@@ -37,6 +47,7 @@ from tallyhouse.llm.documents import (
     text_bytes,
 )
 from tallyhouse.llm.suffix_sort import hash_bases
+from tallyhouse.llm.units import Bytes, Unit, Words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.membership import filter_packed
 from tallyhouse.scratch import materialize
@@ -44,7 +55,9 @@ from tallyhouse.scratch import materialize
 MIN_BYTES = 400
 MIN_WORDS = 51
 SUFFIXES_PER_PART = 4096
+BYTES_PER_PART = 2**23
 WINDOWS_PER_PIECE = 2**18
+WORD_WINDOWS_PER_PIECE = 2**15
 
 _SORTED_BYTES = 2**20
 _FEWER_CHOICES = 16
@@ -84,32 +97,68 @@ def _pieces(docs: DataFrame, length: int, padding: int) -> DataFrame:
     return whole.select(*_ROW, F.inline(let(_padded(F.col("text"), padding), cut)))
 
 
-def _list_contexts(batch: pa.RecordBatch, anchoring: Anchoring) -> Columns:
+def _cut_between_words(batch: pa.RecordBatch, length: int) -> Columns:
+    texts = Ragged.of_binary(batch["text"])
+    words = Words(texts)
+    windows = np.maximum(words.symbols.lengths - length + 1, 0)
+    row, number = places(-(-windows // WORD_WINDOWS_PER_PIECE))
+    first = words.symbols.bounds[row] + number * WORD_WINDOWS_PER_PIECE
+    stop = np.minimum(first + WORD_WINDOWS_PER_PIECE + length - 1, words.symbols.bounds[row + 1])
+    starts, ends = words.byte_ranges(first, stop)
+    return {name: batch[name].take(row) for name in _ROW} | {
+        "start": starts - texts.bounds[row],
+        "text": [texts.values[start:end].tobytes() for start, end in zip(starts, ends)],
+    }
+
+
+def _word_pieces(docs: DataFrame, length: int) -> DataFrame:
+    """Like :func:`_pieces` for windows of words. Only long texts need their words found for it."""
+    whole = docs.select(row_hash(), id_key(), F.lit(0).cast("long").alias("start"), text_bytes())
+    is_long = F.length("text") > WINDOWS_PER_PIECE
+    cut, schema = partial(_cut_between_words, length=length), f"{_PIECE_SCHEMA}, text binary"
+    # Written out, or each task that reads them would run a second Python worker.
+    long_pieces = materialize(map_texts(whole.where(is_long), cut, schema))
+    return whole.where(~is_long).unionByName(long_pieces)
+
+
+def _list_contexts(batch: pa.RecordBatch, anchoring: Anchoring, unit: Unit) -> Columns:
     """A context is the text of neighbouring windows that have equal anchors.
 
     It mostly holds one anchor, but in periodic text one per period.
     """
     texts = Ragged.of_binary(batch["text"])
-    anchors = anchoring.find(texts)
+    units = unit(texts)
+    anchors = anchoring.find(units.hashed(anchoring.base))
     runs = run_starts(anchors.row, anchors.hash)
     into_run = anchors.first - anchors.first[runs].repeat(np.diff(runs, append=len(anchors.row)))
     begins = run_starts(anchors.row, anchors.hash, into_run // anchoring.length)
     row, suffixes = anchors.row[begins], np.diff(begins, append=len(anchors.row))
+    last = anchors.last[begins + suffixes - 1]
+    starts, ends = units.byte_ranges(anchors.first[begins], last + anchoring.length)
     return {name: batch[name].take(row) for name in _PIECE} | {
         "anchor": anchors.hash[begins],
-        "offset": anchors.first[begins] - texts.bounds[row],
-        "size": anchors.last[begins + suffixes - 1] + anchoring.length - anchors.first[begins],
+        "offset": starts - texts.bounds[row],
+        "size": ends - starts,
         "suffixes": suffixes,
     }
 
 
-def _recurring_contexts(pieces: DataFrame, anchoring: Anchoring, part_size: int) -> DataFrame:
+def _recurring_contexts(
+    pieces: DataFrame, anchoring: Anchoring, unit: Unit, part_size: int
+) -> DataFrame:
     """The contexts whose anchor occurs more than once, with their text."""
     schema = f"{_PIECE_SCHEMA}, anchor long, offset int, size int, suffixes int"
-    listed = materialize(map_texts(pieces, partial(_list_contexts, anchoring=anchoring), schema))
-    recurring = listed.groupBy("anchor").agg(F.sum("suffixes").alias("total")).where("total > 1")
-    parts = F.ceil(F.col("total") / part_size).alias("parts")
-    context = F.struct("anchor", "offset", "size", parts)
+    list_contexts = partial(_list_contexts, anchoring=anchoring, unit=unit)
+    listed = materialize(map_texts(pieces, list_contexts, schema))
+    total = F.sum("suffixes")
+    parts = F.ceil(total / part_size)
+    if unit is Words:
+        # Words have any length. Parts still average two suffixes, or the passes would not end.
+        by_bytes = F.least(F.ceil(F.sum("size") / BYTES_PER_PART), F.floor(total / 2))
+        parts = F.greatest(parts, by_bytes)
+    counted = listed.groupBy("anchor").agg(total.alias("total"), parts.alias("parts"))
+    recurring = counted.where("total > 1")
+    context = F.struct("anchor", "offset", "size", "parts")
     wanted = lookup(listed, recurring, "anchor", "inner").groupBy(*_PIECE)
     wanted = materialize(wanted.agg(F.collect_set(context).alias("contexts")))
 
@@ -141,24 +190,28 @@ def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ranges(windows: Windows, row: np.ndarray, length: int, bridge: bool) -> tuple[np.ndarray, ...]:
-    """Row, start and end of the bytes that the windows cover, with or without the gaps between."""
+    """Row, start and end of the units that the windows cover, with or without the gaps between."""
     row, first, last = (values[windows.first >= 0] for values in (row, *windows))
     gaps = first > np.roll(last, 1) + length
     begins = run_starts(row) if bridge else run_starts(row, np.cumsum(gaps))
     return row[begins], first[begins], np.maximum.reduceat(last, begins) + length
 
 
-def _settle_parts(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[Columns]:
+def _settle_parts(
+    batches: Iterator[pa.RecordBatch], anchoring: Anchoring, unit: Unit
+) -> Iterator[Columns]:
     """Ranges without a text are repeated. Those with one are the pieces of the next pass."""
     for contexts in _whole_parts(batches):
         texts = Ragged.of_binary(contexts["text"])
-        anchors = anchoring.find(texts)
+        units = unit(texts)
+        anchors = anchoring.find(units.hashed(anchoring.base))
         sizes = np.diff(anchors.row.searchsorted(_part_starts(contexts)), append=len(anchors.row))
-        repeated, distinct = anchoring.match(texts.values, anchors, sizes)
+        repeated, distinct = anchoring.match(units.symbols.values, anchors, sizes)
         distinct.first[~contexts["is_split"].to_numpy(zero_copy_only=False)[anchors.row]] = -1
         shift = contexts["start"].to_numpy() - texts.bounds[:-1]
         for windows, passed_on in ((repeated, False), (distinct, True)):
             row, starts, ends = _ranges(windows, anchors.row, anchoring.length, bridge=passed_on)
+            starts, ends = units.byte_ranges(starts, ends)
             cuts = (texts.values[start:end].tobytes() for start, end in zip(starts, ends))
             yield {name: contexts[name].take(row) for name in _ROW} | {
                 "start": starts + shift[row],
@@ -177,18 +230,16 @@ def _merge(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy(*_ROW).agg(*ends).selectExpr(*_ROW, spans)
 
 
-def _with_spans(
-    docs: DataFrame, row: Column, min_bytes: int, part_size: int, padding: int = 0
-) -> DataFrame:
-    """``row``, ``text`` as padded bytes and its repeated ``spans``, for every document."""
-    if min_bytes < 1 or part_size < 2:
+def _search(pieces: DataFrame, length: int, unit: Unit, part_size: int) -> DataFrame:
+    """The ``spans`` that repeated windows of ``length`` units cover, for the rows that have any."""
+    if length < 1 or part_size < 2:
         raise ValueError("A repeat needs at least one byte, and a part at least two suffixes")
-    pieces, choices, found = _pieces(docs, min_bytes, padding), min_bytes - min_bytes // 4, []
+    choices, found = length - length // 4, []
     for base in hash_bases():
-        anchoring = Anchoring(min_bytes, choices, base)
-        contexts = _recurring_contexts(pieces, anchoring, part_size)
+        anchoring = Anchoring(length, choices, base)
+        contexts = _recurring_contexts(pieces, anchoring, unit, part_size)
         parts = contexts.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-        settle = partial(_settle_parts, anchoring=anchoring)
+        settle = partial(_settle_parts, anchoring=anchoring, unit=unit)
         schema = f"{_PIECE_SCHEMA}, end long, text binary"
         settled = materialize(map_partitions(parts, settle, schema))
         found.append(settled.where("text IS NULL"))
@@ -196,14 +247,20 @@ def _with_spans(
         if pieces.isEmpty():
             break
         choices = max(1, choices // _FEWER_CHOICES)
-    spans = materialize(_merge(reduce(DataFrame.union, found)))
+    return _merge(reduce(DataFrame.union, found))
+
+
+def _with_spans(docs: DataFrame, row: Column, spans: DataFrame, padding: int = 0) -> DataFrame:
+    """``row``, ``text`` as padded bytes and each array of ``spans``, for every document."""
+    spans = materialize(spans)
     keyed, ids = docs.select(row_hash(), id_key(), row.alias("row")), packed_ids(spans)
     touched = lookup(filter_packed(keyed, ids, "id_key"), spans, _ROW)
     untouched = filter_packed(keyed, ids, "id_key", "left_anti")
     rows = touched.unionByName(untouched, allowMissingColumns=True)
     text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
     text = computed_once(_padded(text, padding)) if padding else text
-    return rows.select("row", text.alias("text"), F.coalesce("spans", F.array()).alias("spans"))
+    arrays = [F.coalesce(name, F.array()).alias(name) for name in spans.columns if name not in _ROW]
+    return rows.select("row", text.alias("text"), *arrays)
 
 
 def _remainder(whole_characters: bool) -> Column:
@@ -229,15 +286,29 @@ def _remainder(whole_characters: bool) -> Column:
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, part_size: int = SUFFIXES_PER_PART
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    part_size: int = SUFFIXES_PER_PART,
+    min_words: int | None = None,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, the removed half-open ``spans`` and the ``kept`` bytes."""
-    rows = _with_spans(docs, F.struct(doc_id(), "text"), min_bytes, part_size)
-    return rows.select(
+    """Per row: ``doc_id``, ``n_bytes``, the removed half-open ``spans`` and the ``kept`` bytes.
+
+    With ``min_words``, ``passages`` follows: the byte ranges covered by that many words in a row
+    that also occur elsewhere, however short they are and whatever whitespace parts them. They are
+    found independently of ``spans`` and take nothing from ``kept``.
+    """
+    if min_words is not None and min_words < 2:
+        raise ValueError("A passage needs at least two words")
+    spans = _search(_pieces(docs, min_bytes, padding=0), min_bytes, Bytes, part_size)
+    if min_words:
+        passages = _search(_word_pieces(docs, min_words), min_words, Words, part_size)
+        spans = spans.join(passages.withColumnRenamed("spans", "passages"), _ROW, "full")
+    return _with_spans(docs, F.struct(doc_id(), "text"), spans).select(
         "row.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         "spans",
         _remainder(whole_characters=False).cast("binary").alias("kept"),
+        *(["passages"] if min_words else []),
     )
 
 
@@ -265,7 +336,8 @@ def drop_repeats(
         return (F.length(passage) >= min_bytes) | (words >= min_words)
 
     padding = max(0, math.ceil((min_bytes - min_words) / (min_words - 1)) - 1)
-    rows = _with_spans(docs, F.struct("*"), min_bytes, part_size, padding)
+    spans = _search(_pieces(docs, min_bytes, padding), min_bytes, Bytes, part_size)
+    rows = _with_spans(docs, F.struct("*"), spans, padding)
     rows = rows.withColumn("spans", F.filter("spans", is_long))
     rows = rows.where("NOT exists(spans, span -> span.start = 0 AND span.end = length(text))")
     untouched = F.when(F.size("spans") == 0, F.col("row.text"))
@@ -275,11 +347,16 @@ def drop_repeats(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much of it lies in repeats of 400 bytes, and a digest of the rest."""
-    return find_repeats(read_table(spark, data_dir)).selectExpr(
+    """For every document, how much of it lies in repeats of 400 bytes, and a digest of the rest.
+
+    Repeated passages of over 50 words, which may be shorter than that, are counted beside them.
+    """
+    return find_repeats(read_table(spark, data_dir), min_words=MIN_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (removed, span) -> removed + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (n, span) -> n + span.end - span.start) AS n_passage_bytes",
+        "bigint(size(passages)) AS n_passages",
     )

@@ -4,6 +4,8 @@ Prefix sums of a polynomial hash tell in constant time whether two substrings lo
 binary search finds the common extension of two suffixes and the byte after it orders them. A
 mergesort runs these comparisons for all groups of a batch at once. The order is then verified
 against the bytes, and sorted anew under another base if a collision spoiled it.
+
+Unsigned 32-bit symbols, such as the numbers of words, may stand in for the bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -77,7 +79,7 @@ class _HashedSuffixes:
         """The byte of ``a`` at ``offset`` less that of ``b``, where an ended suffix has -1."""
 
         def byte(suffix: np.ndarray) -> np.ndarray:
-            value = self.data.take(self.starts[suffix] + offset, mode="clip").astype(np.int16)
+            value = self.data.take(self.starts[suffix] + offset, mode="clip").astype(np.int64)
             return np.where(offset < self.lengths[suffix], value, -1)
 
         return byte(a) - byte(b)

@@ -10,6 +10,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pytest
 
+from tallyhouse.llm import repeats
 from tallyhouse.llm.documents import WHITESPACE
 from tallyhouse.llm.repeats import drop_repeats, find_repeats, repeated_passages
 from tallyhouse.llm.suffix_sort import hash_bases, sort_suffixes
@@ -36,6 +37,27 @@ def assert_finds_all(spark, rows, length, part_size):
     assert_rows(found, plain_repeats(rows, length))
 
 
+def plain_passages(rows, length):
+    texts = [(text or "").encode() for _, text in rows]
+    windows = [
+        [hash(tuple(words[n : n + length])) for n in range(len(words) - length + 1)]
+        for words in map(bytes.split, texts)
+    ]
+    counts = Counter(window for own in windows for window in own)
+    for (doc_id, _), text, own in zip(rows, texts, windows):
+        words, stays = list(re.finditer(rb"\S+", text)), bytearray([1] * len(text))
+        for first, last, window in zip(words, words[length - 1 :], own):
+            if counts[window] > 1:
+                stays[first.start() : last.end()] = bytes(last.end() - first.start())
+        yield doc_id, [run.span() for run in re.finditer(b"\0+", stays)]
+
+
+def assert_finds_all_passages(spark, rows, length, part_size):
+    found = find_repeats(documents(spark, rows), part_size=part_size, min_words=length).collect()
+    found = [(row.doc_id, list(map(tuple, row.passages))) for row in found]
+    assert_rows(found, plain_passages(rows, length))
+
+
 @pytest.mark.parametrize("weak_bases", [[], [1, 0]])
 def test_suffixes_are_sorted_in_their_groups_despite_collisions(weak_bases):
     rng = np.random.default_rng(1)
@@ -58,13 +80,60 @@ def test_a_collision_is_noticed():
 
 
 def test_the_sample_matches_counting_every_window(spark, small_export):
-    expected = [
+    rows = sample_rows(spark, small_export)
+    by_bytes = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_repeats(sample_rows(spark, small_export), 400)
+        for doc_id, size, spans, kept in plain_repeats(rows, 400)
+    ]
+    expected = [
+        (*row, sum(end - start for start, end in passages), len(passages))
+        for row, (_, passages) in zip(by_bytes, plain_passages(rows, 51))
     ]
     assert_rows(repeated_passages(spark, small_export), expected)
 
 
+def test_the_report_counts_51_short_words_but_removes_only_400_bytes(spark, tmp_path):
+    many, few = (" ".join(f"{word}{n}" for n in range(size)) for word, size in zip("ab", (51, 50)))
+    rows = list(enumerate([f"one {many} two", f"{many} three", f"four {few}", f"{few} five", None]))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, size, 0, 0, hashlib.sha256(kept).hexdigest(), count * len(many), count)
+        for (doc_id, size, _, kept), count in zip(plain_repeats(rows, 400), [1, 1, 0, 0, 0])
+    ]
+    assert_rows(repeated_passages(spark, str(tmp_path)), expected)
+
+
+def test_passages_at_borders_in_periods_and_in_very_long_texts(spark):
+    words, long = prose(200, 1).split(), prose(90_000, 2)
+    long_words, cut = long.split(), repeats.WORD_WINDOWS_PER_PIECE
+    texts = [
+        *[" ".join(words[:51]), WHITESPACE.join(["", *words[:51], ""]), "\xa0".join(words[:51])],
+        *[" ".join(words[60:111]), " ".join(words[60:111]) + "s"],
+        *[" ".join(words[120:160]), " ".join(words[160:]), " ".join(words[120:])],
+        *["x " * 51, "y " * 52, "z " * 20_000, "tick tock " * 300, " " * 300_000],
+        *[f"\n{long}", *[" ".join(long_words[n : n + 51]) for n in (cut - 1, 2 * cut, 89_949)]],
+    ]
+    assert_finds_all_passages(spark, [*ODD_ROWS, *enumerate(texts)], 51, 4096)
+
+
+@pytest.mark.parametrize("part_size, part_bytes", [(24, 2**23), (4096, 1000)])
+def test_hot_words_are_split_without_loss(spark, cluster_plans, monkeypatch, part_size, part_bytes):
+    monkeypatch.setattr(repeats, "BYTES_PER_PART", part_bytes)
+    rng = random.Random(part_size)
+    passages = [" ".join(rng.choices(["a", "ab"], k=size)) for size in (5, 11, 13, 30)]
+    texts = [
+        " ".join(" ".join([rng.choice(passages), *rng.choices("abé", k=5)]) for _ in range(n % 4))
+        for n in range(300)
+    ]
+    repeated_row = [(7, prose(20, 1))] * 50
+    assert_finds_all_passages(spark, [*ODD_ROWS, *enumerate(texts), *repeated_row], 12, part_size)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], ODD_ROWS])
+def test_texts_of_few_words_have_no_passages(spark, rows):
+    assert_finds_all_passages(spark, rows, 51, 4096)
+
+
 def test_borders_periods_and_very_long_texts(spark):
     passage = "".join(random.Random(1).choices("abcdefgh", k=1200))
     long = prose(90_000, 2)
