@@ -15,7 +15,13 @@ from tallyhouse.scratch import lasting_scratch, scratch_path
 from tallyhouse.sources.dataset import Export, LiveTables
 from tallyhouse.warehouse.snapshot import Snapshot
 from tallyhouse.warehouse.store import MANIFESTS, Warehouse
-from tallyhouse.warehouse.tables import MAIN_TABLES, MART_SCHEMAS, TIE_BREAK_COLUMNS, Table
+from tallyhouse.warehouse.tables import (
+    MAIN_TABLES,
+    MART_SCHEMAS,
+    TIE_BREAK_COLUMNS,
+    TRANSACTIONS_CLEAN,
+    Table,
+)
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -25,10 +31,10 @@ def create_tables(warehouse: Warehouse) -> None:
             commit.create(table)
 
 
-def _for_analysts(snapshot: Snapshot, table: Table) -> DataFrame:
+def _for_analysts(snapshot: Snapshot, table: Table, settle: bool) -> DataFrame:
     """Monthly raw tables also show ``yyyymm``, by which a query can skip whole months."""
     by_month = table.month_of and not table.key
-    rows = snapshot.scan(table, with_month=True) if by_month else snapshot.read(table)
+    rows = snapshot.scan(table, with_month=True) if by_month else snapshot.read(table, settle)
     return rows.drop(*TIE_BREAK_COLUMNS)
 
 
@@ -39,11 +45,15 @@ class Catalog:
     when the view is declared, and has no hook that runs before a query. So the catalog wraps
     ``sql`` and ``table`` of this one session: they first look for a newer commit by any writer,
     which takes two probes of the storage. A session follows the catalog that was opened in it last.
+
+    ``settle`` suits a reader that goes through most of the marts after each change: what they have
+    in common is then worked out once, and written to scratch, when the views are declared.
     """
 
-    def __init__(self, warehouse: Warehouse, as_of: date | None = None):
+    def __init__(self, warehouse: Warehouse, as_of: date | None = None, settle: bool = False):
         self._warehouse = warehouse
         self._as_of = as_of
+        self._settle = settle
         self._version = None
         self._lock = threading.Lock()
         self.refresh()
@@ -67,10 +77,14 @@ class Catalog:
             snapshot = self._warehouse.snapshot()
             if snapshot.manifest.version == self._version:
                 return
-            for name, table in {t.name: t for t in (*snapshot.tables, *MAIN_TABLES)}.items():
-                _for_analysts(snapshot, table).createOrReplaceTempView(name)
-            data = LiveTables(snapshot)
-            for name, build in all_marts(data, data.clean, self._as_of).items():
+            views = {
+                name: _for_analysts(snapshot, table, self._settle and table == TRANSACTIONS_CLEAN)
+                for name, table in {t.name: t for t in (*snapshot.tables, *MAIN_TABLES)}.items()
+            }
+            for name, rows in views.items():
+                rows.createOrReplaceTempView(name)
+            data, clean = LiveTables(snapshot), views[TRANSACTIONS_CLEAN.name]
+            for name, build in all_marts(data, clean, self._as_of).items():
                 build().createOrReplaceTempView(name)
             self._version = snapshot.manifest.version
 

@@ -53,7 +53,7 @@ def live_warehouse_run(
     stored = *tables.RAW_TABLES, tables.USERS, tables.PROMO_CODES, tables.TRANSACTIONS_CLEAN
     root = rehearsal(Export(spark, data_dir), *stored).root
     analyst = sibling_session(spark)
-    Catalog(Warehouse(analyst, root), clock.date())
+    Catalog(Warehouse(analyst, root), clock.date(), settle=True)
     before = spark.read.parquet(_save_totals(analyst))
 
     def run_alone(writer: Callable[[Warehouse, Export], object]) -> None:
