@@ -28,7 +28,7 @@ def publish_marts(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Store all seven marts, computed from one snapshot and made visible together."""
     with scratch_scope(warehouse.spark), warehouse.commit("publish_marts") as commit:
         clean = commit.before.read(TRANSACTIONS_CLEAN, settle=True)
-        builders = all_marts(LiveTables(commit.before), clean, as_of)
+        builders = all_marts(LiveTables(commit.before), clean, as_of, settle=True)
         map_concurrently(
             warehouse.spark, lambda m: commit.replace(PUBLISHED[m], builders[m]()), builders
         )

@@ -84,7 +84,7 @@ class Catalog:
             for name, rows in views.items():
                 rows.createOrReplaceTempView(name)
             data, clean = LiveTables(snapshot), views[TRANSACTIONS_CLEAN.name]
-            for name, build in all_marts(data, clean, self._as_of).items():
+            for name, build in all_marts(data, clean, self._as_of, self._settle).items():
                 build().createOrReplaceTempView(name)
             self._version = snapshot.manifest.version
 

@@ -13,12 +13,31 @@ from tallyhouse.functions import rules
 from tallyhouse.functions.numbers import round_half_even
 from tallyhouse.functions.times import hour_boundaries, hour_bucket
 from tallyhouse.operators.joins import lookup
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.dataset import Dataset, open_dataset
 
+# The column that says how many transactions a row of ``hourly_subtotals`` stands for.
+_WEIGHT = "_transactions"
+
+
+def hourly_subtotals(clean: DataFrame) -> DataFrame:
+    """One row for the transactions of an hour that agree in type, currency, status and sign.
+
+    Their summed ``amount`` has that sign too, so the rules judge the row as they would each of
+    them. The hourly marts and the revenue mart can so take these rows in place of ``clean``.
+    """
+    hour, sign = hour_bucket("created_at").alias("created_at"), F.signum("amount").alias("_sign")
+    alike = clean.groupBy(hour, "transaction_type", "currency", "status", sign)
+    return alike.agg(F.count("*").alias(_WEIGHT), F.sum("amount").alias("amount")).drop("_sign")
+
+
+def _tx_count(rows: DataFrame) -> Column:
+    return (F.sum(_WEIGHT) if _WEIGHT in rows.columns else F.count("*")).alias("tx_count")
+
 
 def count_and_total(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """``tx_count`` and the signed, unconverted ``total_amount`` per group."""
-    totals = F.count("*").alias("tx_count"), F.sum("amount").alias("total_amount")
+    totals = _tx_count(rows), F.sum("amount").alias("total_amount")
     return rows.groupBy(*keys).agg(*totals)
 
 
@@ -47,7 +66,7 @@ def native_revenue(clean: DataFrame, *more: Column) -> DataFrame:
     return (
         clean.where(rules.is_revenue())
         .groupBy(rules.created_date(), "currency")
-        .agg(F.count("*").alias("tx_count"), signed_native, *more)
+        .agg(_tx_count(clean), signed_native, *more)
     )
 
 
@@ -147,13 +166,17 @@ def cohort_users(clean: DataFrame) -> DataFrame:
 
 
 def all_marts(
-    data: Dataset, clean: DataFrame, as_of: date | None = None
+    data: Dataset, clean: DataFrame, as_of: date | None = None, settle: bool = False
 ) -> dict[str, Callable[[], DataFrame]]:
-    """For the name under which each mart is published, a function that builds it."""
+    """For the name under which each mart is published, a function that builds it.
+
+    ``settle`` writes :func:`hourly_subtotals` to scratch now, so that three marts share one scan.
+    """
+    amounts = materialize(hourly_subtotals(clean)) if settle else clean
     return {
-        "mart_hourly_distribution": lambda: hourly_distribution(clean),
-        "mart_purchases_hourly": lambda: purchases_hourly(clean),
-        "mart_revenue_daily": lambda: revenue_daily(clean, data.rates),
+        "mart_hourly_distribution": lambda: hourly_distribution(amounts),
+        "mart_purchases_hourly": lambda: purchases_hourly(amounts),
+        "mart_revenue_daily": lambda: revenue_daily(amounts, data.rates),
         "mart_promo_analysis": lambda: promo_analysis(clean, data.promo_codes, as_of),
         "mart_cancellations": lambda: cancellations_by_reason(data.cancellations, data.cancelled),
         "mart_test_vs_real": lambda: traffic_by_test_flag(data.raw, data.users, settle=True),

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallyhouse.jobs.build import publish_marts
 from tallyhouse.jobs.catalog import Catalog
 from tallyhouse.jobs.live import CONTROL_COLUMNS, live_warehouse_run
 from tallyhouse.period import AS_OF
@@ -13,6 +14,7 @@ from tallyhouse.warehouse.tables import (
     CANCELLATIONS_RAW,
     EXCHANGE_RATES_RAW,
     PROMO_CODES,
+    PUBLISHED,
     TRANSACTIONS_CLEAN,
 )
 from tests.builders import EPOCH, at, day, deliveries, real_users, transaction, write_export
@@ -86,3 +88,17 @@ def test_settled_views_hold_the_same_rows(odd_warehouse):
     settled = Catalog(odd_warehouse, AS_OF, settle=True)
     for name, rows in expected.items():
         assert_rows(settled.sql(f"TABLE {name}"), rows)
+
+
+def test_the_hourly_and_revenue_marts_are_published_from_one_scan(odd_warehouse, rows_read):
+    # One scan each for the upserts, the subtotals, promo uses, cancellations and cohorts.
+    assert rows_read(lambda: publish_marts(odd_warehouse, AS_OF)) < 6 * STORED
+    row_by_row = Catalog(odd_warehouse, AS_OF)
+    for mart, table in PUBLISHED.items():
+        assert_rows(odd_warehouse.read(table), row_by_row.sql(f"TABLE {mart}").collect())
+
+
+def test_an_empty_warehouse_publishes_empty_marts(warehouse):
+    publish_marts(warehouse, AS_OF)
+    assert set(warehouse.snapshot().tables) == set(PUBLISHED.values())
+    assert all(warehouse.read(table).isEmpty() for table in PUBLISHED.values())
