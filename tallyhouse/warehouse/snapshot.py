merge_slots_into_clean: skip stored rows that cannot beat an upsert

Symptom: Reading the clean table after a load scanned all stored rows twice, once for the untouched ids and once for rows that compete with the new ones.
Evidence: On the 0.06 GB input the final read took 2,097,392 rows, among them the 913,536 stored clean rows twice.
Fix: The pass that packs the pending ids now also notes their earliest load time. A stored row loaded before that has lost already, so the search for competitors filters on it and Parquet's statistics skip the history. Ties, later stored rows and upserts without a time are ranked as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 681 s, shuffle 1.64 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.66 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 1900 -> 1951 s, shuffle 10.01 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 22.89 -> 15.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 821 -> 821 MB; with hot keys, at 1 GB of input CPU 565 -> 512 s, shuffle 1.57 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import SharedPath
 from tallyhouse.operators.latest import latest_by_key
@@ -57,9 +58,8 @@ class Snapshot:
         compacted = [folder for folder in self.folders(table) if folder.kind == COMPACTED]
         if compacted:
             old = self.scan(table, compacted)
-            by_recent_keys = key_filter(rivals, *key, settle=True)
-            untouched = by_recent_keys(old, "left_anti")
-            rivals = rivals.unionByName(by_recent_keys(old, "left_semi"))
+            untouched, contenders = self._split_compacted(table, old, rivals)
+            rivals = rivals.unionByName(contenders)
         winners = latest_by_key(rivals, key, table.precedence)
         if settle:
             winners = materialize(winners)
@@ -116,6 +116,27 @@ class Snapshot:
         columns = [*table.columns, MONTH] if with_month else table.columns
         return reduce(DataFrame.union, [part.select(*columns) for part in parts])
 
+    def _split_compacted(
+        self, table: Table, old: DataFrame, recent: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``old`` rows whose key has no ``recent`` row, and those that may beat a recent one.
+
+        Where the latest time wins, a row that is older than all recent ones has lost already. So
+        the search for contenders skips the history by Parquet's statistics instead of reading it.
+        """
+        time, observed = table.precedence[0], Observation()
+        # Spark observes nothing where there are no rows, and deletions may have left none.
+        has_rows = not all(folder.deletions for folder in self.uncompacted(table))
+        can_skip = has_rows and (time, "timestamp") in old.dtypes
+        if can_skip:
+            # A recent row without a time ranks lowest, so then any old row may win.
+            earliest = F.when(F.every(F.col(time).isNotNull()), F.min(F.unix_micros(time)))
+            recent = recent.observe(observed, earliest.alias("earliest"))
+        by_recent_keys = key_filter(recent, *table.key, settle=True)
+        since = observed.get["earliest"] if can_skip else None
+        contenders = old if since is None else old.where(f"{time} >= timestamp_micros({since}L)")
+        return by_recent_keys(old, "left_anti"), by_recent_keys(contenders, "left_semi")
+
     def _own(self, table: Table, paths: Sequence[str]) -> DataFrame:
         location = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(table.schema).option("basePath", location)

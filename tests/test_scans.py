@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.jobs.build import publish_marts
 from tallyhouse.jobs.catalog import Catalog
+from tallyhouse.jobs.cleaning import read_clean
 from tallyhouse.jobs.live import CONTROL_COLUMNS, live_warehouse_run
 from tallyhouse.period import AS_OF
 from tallyhouse.session import sibling_session
@@ -102,3 +103,47 @@ def test_an_empty_warehouse_publishes_empty_marts(warehouse):
     publish_marts(warehouse, AS_OF)
     assert set(warehouse.snapshot().tables) == set(PUBLISHED.values())
     assert all(warehouse.read(table).isEmpty() for table in PUBLISHED.values())
+
+
+def upsert_over(warehouse, old, new):
+    """Store clean rows given as id, amount and load time: ``old`` compacted, ``new`` pending."""
+    blank = warehouse.read(TRANSACTIONS_CLEAN)
+    for rank, rows in enumerate([old, new]):
+        given = warehouse.spark.createDataFrame(
+            [(*row, rank) for row in rows],
+            "transaction_id bigint, amount int, _loaded_at timestamp, _channel_rank int",
+        )
+        with warehouse.commit("fill") as commit:
+            write = commit.append if rank else commit.replace
+            write(TRANSACTIONS_CLEAN, given.unionByName(blank, allowMissingColumns=True))
+
+
+def clean_amounts(warehouse):
+    return read_clean(warehouse).select("transaction_id", "amount")
+
+
+def test_rows_from_before_the_pending_upserts_are_read_once(warehouse, rows_read):
+    old = [(n, 1, at("05-01")) for n in range(STORED)]
+    upsert_over(warehouse, old, [(n, 2, at("05-02")) for n in range(0, STORED, 100)])
+    expected = [(n, 1 if n % 100 else 2) for n in range(STORED)]
+    assert rows_read(lambda: assert_rows(clean_amounts(warehouse), expected)) < 1.1 * STORED
+
+
+@pytest.mark.parametrize(
+    ("loaded_at", "amounts"), [(at("05-02"), [2, 2, 2, 1, 3]), (None, [2, 1, 1, 1, 3])]
+)
+def test_a_compacted_row_beats_only_earlier_upserts(warehouse, loaded_at, amounts):
+    times = [None, at("05-01"), at("05-02"), at("05-02 00:00:00.000001"), at("05-03")]
+    old = [(None, 1, at("05-01")), *[(n, 1, time) for n, time in enumerate(times)]]
+    new = [(n, 2, loaded_at) for n, _, _ in old] + [(4, 3, at("05-04"))]
+    upsert_over(warehouse, old, new)
+    assert_rows(clean_amounts(warehouse), [(None, 1), (None, 2), *enumerate(amounts)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_all_pending_upserts_may_have_been_deleted(warehouse, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    upsert_over(warehouse, [(1, 1, at("05-01"))], [(2, 2, at("05-02"))])
+    with warehouse.commit("delete") as commit:
+        commit.delete(TRANSACTIONS_CLEAN, clean_amounts(warehouse).where("amount = 2"))
+    assert_rows(clean_amounts(warehouse), [(1, 1)])
