@@ -98,8 +98,10 @@ class FileReader:
         if not batches:
             return []
         spark, now = commit.before.spark, F.lit(clock or datetime.now(UTC))
-        with cached(self._parse(landing.lines(self.feed, batches), now)) as lines:
-            failed = dict(lines.where("fate = 'broken'").groupBy("batch").count().collect())
+        with cached(self._parse(landing.lines(self.feed, batches), now), fill=False) as lines:
+            outcomes = self._outcomes(lines, batches).withColumn("attempted_at", now)
+            failures = commit.append(FILE_LOADS, outcomes).where("outcome = 'failed'")
+            failed = dict(failures.select("batch", "broken_lines").collect())
             for batch, broken_lines in sorted(failed.items()):
                 log.warning("%s %s failed: %d broken lines", self.feed.name, batch, broken_lines)
             sound = lines.where(~F.col("batch").isin(list(failed)))
@@ -108,11 +110,7 @@ class FileReader:
                 sound.where("fate = 'row'"),
                 sound.where("fate = 'reject'"),
             )
-            outcomes = self._outcomes(lines, batches).withColumn("attempted_at", now)
-            writes = [
-                partial(self.store, commit, self.table, delivery),
-                partial(commit.append, FILE_LOADS, outcomes),
-            ]
+            writes = [partial(self.store, commit, self.table, delivery)]
             if failed:
                 writes.append(partial(_record_broken_lines, commit, lines, now))
             map_concurrently(spark, lambda write: write(), writes)

@@ -82,14 +82,16 @@ def lasting_scratch() -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Cache ``rows`` for the block. The lineage stays, so lost partitions are computed again.
 
-    The cache is filled first, or readers that start together would each compute it.
+    The cache is filled first, or readers that start together would each compute it. A block that
+    begins with one reader of all rows needs no ``fill``.
     """
     rows.persist()
     try:
-        rows.select().write.format("noop").mode("append").save()
+        if fill:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -8,15 +8,18 @@ from tallyhouse.jobs.build import publish_marts
 from tallyhouse.jobs.catalog import Catalog
 from tallyhouse.jobs.cleaning import read_clean
 from tallyhouse.jobs.live import CONTROL_COLUMNS, live_warehouse_run
+from tallyhouse.jobs.slots import load_slots
 from tallyhouse.period import AS_OF
 from tallyhouse.session import sibling_session
 from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.tables import (
     CANCELLATIONS_RAW,
     EXCHANGE_RATES_RAW,
+    FILE_LOADS,
     PROMO_CODES,
     PUBLISHED,
     TRANSACTIONS_CLEAN,
+    TRANSACTIONS_RAW,
 )
 from tests.builders import EPOCH, at, day, deliveries, real_users, transaction, write_export
 from tests.compare import assert_rows
@@ -147,3 +150,18 @@ def test_all_pending_upserts_may_have_been_deleted(warehouse, settings, broadcas
     with warehouse.commit("delete") as commit:
         commit.delete(TRANSACTIONS_CLEAN, clean_amounts(warehouse).where("amount = 2"))
     assert_rows(clean_amounts(warehouse), [(1, 1)])
+
+
+def test_one_pass_over_the_parsed_lines_judges_every_file(warehouse, files, settings, rows_read):
+    # Spark counts a cached batch as one row read.
+    settings({"spark.sql.inMemoryColumnarStorage.batchSize": "1"})
+    lines = [transaction(1)] * 500
+    files.put_slot("10-00", *lines, " ")
+    files.put_slot("10-10")
+    # Cut-off lines, made up for the test.
+    files.put_slot("10-20", transaction(2), '{"amount":', '{"amount":')
+    # One pass each to parse, to judge the files, to store the rows and to list broken lines.
+    assert rows_read(lambda: load_slots(warehouse, files.landing)) < 5 * len(lines)
+    outcomes = warehouse.read(FILE_LOADS).select("outcome", "broken_lines", "appended_rows")
+    assert_rows(outcomes, [("loaded", 0, len(lines)), ("loaded", 0, 0), ("failed", 2, 0)])
+    assert warehouse.read(TRANSACTIONS_RAW).count() == len(lines)
